@@ -11,12 +11,22 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staycast.functions.numbers import finite_or_null
-
 # The white space and the number grammar of JSON.
 WHITE_SPACE = " \t\r\n"
 NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
+# The JSON type behind each SQL type that a parsed value can have.
+_JSON_TYPES = {
+    "STRING": "string",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
+
 
 def field(document: Column | str, name: str) -> Column:
     """One field as a variant; null if it is absent."""
@@ -32,10 +42,9 @@ def fields(document: Column | str, without: Iterable[str] = ()) -> Column:
 
 def json_type(value: Column | str) -> Column:
     """One of string, number, boolean, null, array and object."""
-    by_sql_type = {"STRI": "string", "BOOL": "boolean", "VOID": "null", "ARRA": "array", "OBJE": "object"}
-    by_sql_type |= dict.fromkeys(["BIGI", "DECI", "DOUB"], "number")
-    names = F.create_map(*(F.lit(text) for entry in by_sql_type.items() for text in entry))
-    return F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 4))
+    sql_type = F.substring(F.schema_of_variant(value), 1, 4)
+    entries = ", ".join(f"'{name[:4]}', '{kind}'" for name, kind in _JSON_TYPES.items())
+    return F.try_element_at(F.expr(f"map({entries})"), sql_type)
 
 
 def as_text(value: Column | str) -> Column:
@@ -48,21 +57,23 @@ def text_field(document: Column | str, name: str) -> Column:
     return F.try_variant_get(document, f"$.{name}", "string")
 
 
+def written_field(document: Column | str, name: str) -> Column:
+    """Like :func:`text_field`, but a whole number that was written with a fraction ends in ``.0``."""
+    # Integers are parsed as decimals only from 19 digits on.
+    had_fraction = F.schema_of_variant(field(document, name)).rlike(r"\ADECIMAL\(([0-9]|1[0-8]),0\)")
+    return F.concat(text_field(document, name), F.when(had_fraction, ".0").otherwise(""))
+
+
 def string_field(document: Column | str, name: str) -> Column:
     """One field if it is a JSON string, else null."""
     return F.when(F.schema_of_variant(field(document, name)) == "STRING", text_field(document, name))
 
 
-def to_number(text: Column | str) -> Column:
-    """The nearest double if the text is a JSON number, spaces around it aside; it may be infinite."""
-    return F.regexp_extract(text, rf"\A *({NUMBER}) *\z", 1).try_cast("double")
-
-
-def to_finite_number(text: Column | str) -> Column:
-    """Like :func:`to_number`, with null for numbers beyond the range of a double."""
-    return finite_or_null(to_number(text))
+def number_in(text: Column | str) -> Column:
+    """The JSON number that the text holds, without the spaces around it; empty if it holds anything else."""
+    return F.regexp_extract(text, rf"\A *({NUMBER}) *\z", 1)
 
 
-def to_integer(text: Column | str, sql_type: str = "int") -> Column:
-    """The integer that the text spells, leading zeros allowed, if it fits the type."""
-    return F.regexp_extract(text, r"\A(-?[0-9]+)\z", 1).try_cast(sql_type)
+def integer_in(text: Column | str) -> Column:
+    """The text if it spells an integer, leading zeros allowed; else empty."""
+    return F.regexp_extract(text, r"\A-?[0-9]+\z", 0)

@@ -58,7 +58,7 @@ def encode(lat: str, lng: str, length: int = 5) -> Column:
         return f"(shiftright({axes[axis]}, {unread[axis]}) & {(1 << count) - 1})"
 
     offsets = [f"{next_bits(i % 2, 3)} * 4 + {next_bits(1 - i % 2, 2)}" for i in range(length)]
-    characters = [f"substring('{_CHARACTER_BY_AXES}', INT({offset}) + 1, 1)" for offset in offsets]
+    characters = [f"get(split('{_CHARACTER_BY_AXES}', ''), INT({offset}))" for offset in offsets]
     return F.expr(f"concat({', '.join(characters)})")
 
 

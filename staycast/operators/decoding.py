@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions import documents, geohash
+from staycast.functions.evaluation import evaluate_once
+from staycast.functions.numbers import finite_or_null
 from staycast.operators.matching import is_indexable
 from staycast.session import configure
 from staycast.sources.inputs import WEATHER_FIELDS
@@ -34,12 +36,6 @@ def is_plain_reading() -> Column:
     return F.col("value").rlike(_PLAIN_READING).eqNullSafe(True)
 
 
-def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Set costly columns through a generator, so that filters on them do not repeat their work."""
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))
-
-
 def parse_records(records: DataFrame, skip: Column | None = None) -> DataFrame:
     """Add ``document``, the value parsed as a strict JSON object, and ``reason``.
 
@@ -82,14 +78,16 @@ def _reject_unless(usable: Column, reason: str) -> Column:
 
 def _declared_field(name: str, sql_type: str, position: int) -> Column:
     """A typed field, cut out of a plain reading or else taken from the parsed document."""
-    token = f"substring_index(substring_index(value, ',', {position}), ':', -1)"
-    plain = F.expr(f"try_cast(btrim({token}, '\"}}') AS {sql_type})")
+    delimiter, count = (",", position) if position < len(WEATHER_FIELDS) else ("}", 1)
+    token = F.substring_index(F.substring_index("value", delimiter, count), ":", -1)
+    plain = F.col("plain")
     if sql_type == "string":
-        parsed = documents.string_field("document", name)
-    else:
-        convert = documents.to_integer if sql_type == "int" else documents.to_finite_number
-        parsed = convert(documents.text_field("document", name))
-    return F.when(F.col("plain"), plain).otherwise(parsed)
+        return F.when(plain, F.replace(token, F.lit('"'))).otherwise(documents.string_field("document", name))
+    if sql_type == "int":
+        digits = documents.integer_in(documents.written_field("document", name))
+        return F.when(plain, token).otherwise(digits).try_cast("int")
+    number = documents.number_in(documents.text_field("document", name))
+    return finite_or_null(F.when(plain, token).otherwise(number).try_cast("double"))
 
 
 def decode_readings(records: DataFrame) -> DataFrame:
@@ -113,14 +111,14 @@ def decode_weather(records: DataFrame) -> DataFrame:
     Adds the typed fields, ``geohash``, and ``weather``: the whole document as compact JSON, unknown
     fields included, with the computed geohash in place of any that it came with.
     """
-    placed = evaluate_once(decode_readings(records), lat=F.col("lat"), lng=F.col("lng"))
+    placed = evaluate_once(decode_readings(records), "lat", "lng")
     located = evaluate_once(placed, geohash=geohash.encode("lat", "lng"))
     other_fields = (
         F.when(F.col("plain"), F.col("value"))
         .when(F.isnull(documents.field("document", "geohash")), F.to_json("document"))
         .otherwise(F.to_json(documents.fields("document", without=["geohash"])))
     )
-    weather = F.concat(F.lit('{"geohash":"'), "geohash", F.lit('",'), F.ltrim(other_fields, F.lit("{")))
+    weather = F.concat(F.lit('{"geohash":"'), "geohash", F.lit('",'), F.substr(other_fields, F.lit(2)))
     return located.withColumns(
         {"weather": weather, "reason": _reject_unless(F.isnotnull("geohash"), "bad_coordinates")}
     )

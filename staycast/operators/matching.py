@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,42 +68,39 @@ def occupancy_of(hotels: DataFrame) -> DataFrame:
     entries, about 15 MB, so it can always be broadcast.
     """
     fifth = geohash.digit("hotel_geohash", 5)
-    fifth_bit = F.when((F.length("hotel_geohash") == 5) & (fifth >= 0), F.call_function("shiftleft", F.lit(1), fifth))
+    has_fifth = (F.length("hotel_geohash") == 5) & (fifth >= 0)
+    fifth_bit = F.when(has_fifth, F.call_function("shiftleft", F.lit(1), fifth)).otherwise(0)
     return (
         hotels.filter(is_indexable("hotel_geohash"))
         .withColumn("region", F.substring("hotel_geohash", 1, 3))
         .filter(geohash.is_cell("region"))
         .groupBy("region", geohash.digit("hotel_geohash", 4).alias("fourth"))
-        .agg(F.bit_or(fifth_bit.otherwise(0)).alias("fifths"))
+        .agg(F.bit_or(fifth_bit).alias("fifths"))
         .groupBy("region")
         .agg(F.map_from_entries(F.collect_list(F.struct("fourth", "fifths"))).alias("occupied"))
     )
 
 
-def resolve_cells(readings: DataFrame, occupancy: DataFrame) -> DataFrame:
-    """Add each reading's finest occupied ``cell`` and its length, ``precision``; both null on a miss."""
-    fifths = F.try_element_at("occupied", geohash.digit("geohash", 4))
-    precision = (
-        F.when(F.isnull("occupied"), None)
-        .when(F.isnull(fifths), 3)
-        .when(F.getbit(fifths, geohash.digit("geohash", 5)) == 0, 4)
-        .otherwise(5)
-    )
+def resolve_cells(readings: DataFrame, occupancy: DataFrame, keep_misses: bool = False) -> DataFrame:
+    """Add each reading's finest occupied ``cell`` and its length, ``precision``; both null on a kept miss."""
+    in_region = F.substring("geohash", 1, 3) == F.col("region")
+    precision = F.when(F.isnull("fifths"), 3).when(F.getbit("fifths", geohash.digit("geohash", 5)) == 0, 4).otherwise(5)
     return (
-        readings.join(F.broadcast(occupancy), F.substring("geohash", 1, 3) == F.col("region"), "left")
-        .withColumn("precision", precision)
-        .select(*readings.columns, "precision", F.left("geohash", "precision").alias("cell"))
+        readings.join(F.broadcast(occupancy), in_region, "left" if keep_misses else "inner")
+        .withColumn("fifths", F.try_element_at("occupied", geohash.digit("geohash", 4)))
+        .withColumn("precision", F.when(F.isnotnull("region"), precision) if keep_misses else precision)
+        .selectExpr(*readings.columns, "precision", "left(geohash, precision) AS cell")
     )
 
 
 def matched_cells(readings: DataFrame, hotels: DataFrame) -> DataFrame:
     """The readings that match any of the hotels, once each, with their ``cell`` and ``precision``."""
-    return resolve_cells(readings, occupancy_of(hotels)).filter(F.isnotnull("precision"))
+    return resolve_cells(readings, occupancy_of(hotels))
 
 
 def explode_matches(resolved: DataFrame, entries: Lookup) -> DataFrame:
     """One row per resolved reading and hotel in its cell."""
-    return entries.attach(resolved.filter(F.isnotnull("precision")), ["cell"])
+    return entries.attach(resolved, ["cell"])
 
 
 @dataclass(frozen=True)
@@ -117,9 +115,9 @@ class HotelIndex:
         """Index rows that have a ``hotel_geohash``. All their columns appear in the matches."""
         return cls(Lookup(expand_prefixes(hotels)), occupancy_of(hotels))
 
-    def resolve(self, readings: DataFrame) -> DataFrame:
-        """Each reading once, with its ``cell`` and ``precision``."""
-        return resolve_cells(readings, self.occupancy)
+    def resolve(self, readings: DataFrame, keep_misses: bool = False) -> DataFrame:
+        """Each matched reading once, with its ``cell`` and ``precision``."""
+        return resolve_cells(readings, self.occupancy, keep_misses)
 
     def match(self, readings: DataFrame) -> DataFrame:
         """One row per reading and matched hotel."""
@@ -127,4 +125,8 @@ class HotelIndex:
 
     def with_hotel_count(self, rows: DataFrame) -> DataFrame:
         """Add the ``hotel_count`` of each row's ``cell``; 0 if that is null."""
-        return Lookup(count_by_cell(self.entries.rows)).attach(rows, ["cell"], "left").fillna({"hotel_count": 0})
+        return self._cell_sizes.attach(rows, ["cell"], "left").fillna({"hotel_count": 0})
+
+    @cached_property
+    def _cell_sizes(self) -> Lookup:
+        return Lookup(count_by_cell(self.entries.rows))

@@ -12,10 +12,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from staycast.functions import sphere
+from staycast.functions.evaluation import evaluate_once
 from staycast.operators.joins import Lookup
 from staycast.sources.scratch import materialize
 
@@ -39,13 +40,12 @@ def cube_of(lat: str, lng: str, side_km: float) -> Column:
     return F.struct(*(F.floor(value / side_km).alias(axis) for axis, value in zip(AXES, position)))
 
 
-def with_cubes_around(rows: DataFrame, lat: str, lng: str, reach_km: float, side_km: float, name: str) -> DataFrame:
-    """Repeat each row for every grid cube within reach of it: eight if the side is twice the reach."""
-    for axis, value in zip(AXES, sphere.position_km(lat, lng)):
-        steps = F.sequence(F.floor((value - reach_km) / side_km), F.floor((value + reach_km) / side_km))
-        rows = rows.withColumn(f"_step_{axis}", F.explode(steps))
-    steps = {f"_step_{axis}": axis for axis in AXES}
-    return rows.withColumn(name, F.struct(*(F.col(step).alias(axis) for step, axis in steps.items()))).drop(*steps)
+def with_cubes_around(rows: DataFrame, side_km: float, name: str) -> DataFrame:
+    """Repeat each row for the eight grid cubes that hold all places within half a side of its ``lat`` and ``lng``."""
+    lowest = [F.floor(value / side_km - 0.5).alias(axis) for axis, value in zip(AXES, sphere.position_km("lat", "lng"))]
+    cube = ", ".join(f"_lowest.{axis} + getbit(_corner, {bit}) AS {axis}" for bit, axis in enumerate(AXES))
+    corners = evaluate_once(rows, _lowest=F.struct(*lowest)).selectExpr("*", "explode(sequence(0, 7)) AS _corner")
+    return corners.selectExpr(*rows.columns, f"struct({cube}) AS {name}")
 
 
 def clique_side_km(radius_km: float) -> float:
@@ -109,7 +109,7 @@ class PlaceIndex:
     def _search_columns(self, origins: DataFrame) -> list[str]:
         return list(dict.fromkeys([*origins.columns, *self._labels]))
 
-    def _per_search(self, origins: DataFrame) -> Window:
+    def _per_search(self, origins: DataFrame) -> WindowSpec:
         return Window.partitionBy(*self._search_columns(origins))
 
     def _filed(self, depth: int) -> DataFrame:
@@ -142,8 +142,8 @@ class PlaceIndex:
     def _descend(self, origins: DataFrame, count: int | None = None, settle: bool = False) -> DataFrame:
         """Pair each origin with the unsplit cubes that can hold its answers."""
         position = {f"_{axis}": value for axis, value in zip(AXES, sphere.position_km("lat", "lng"))}
-        placed = origins.withColumns(position | {"_bound": F.lit(self._reach_km)})
-        around = with_cubes_around(placed, "lat", "lng", self._reach_km, 2 * self._reach_km, "_root").selectExpr(
+        placed = evaluate_once(origins, **position).withColumn("_bound", F.lit(self._reach_km))
+        around = with_cubes_around(placed, 2 * self._reach_km, "_root").selectExpr(
             *placed.columns, "0 AS _level", *(f"_root.{axis} AS _cube_{axis}" for axis in AXES)
         )
         own_label = [name for name in self._labels if name in origins.columns]

@@ -30,7 +30,7 @@ def similar_names_nearby(rows: DataFrame, reach_km: float, crowd_size: int = CRO
     side_km = 2 * reach_km
     filed = rows.select("id", "name", cube_of("lat", "lng", side_km).alias("cube"))
     cubes = Lookup.stored(filed.groupBy("cube").agg((F.count("*") > crowd_size).alias("crowded")))
-    around = with_cubes_around(rows, "lat", "lng", reach_km, side_km, "cube")
+    around = with_cubes_around(rows, side_km, "cube")
 
     def signed(side: DataFrame, end: str, surpluses: list[tuple[int, int]]) -> DataFrame:
         signatures = F.when(F.col("crowded"), _signatures(surpluses)).otherwise(F.expr("array(0L)"))

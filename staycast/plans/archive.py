@@ -20,6 +20,8 @@ from staycast.sources.records import Folder
 from staycast.sources.scratch import output_folder
 from staycast.sources.table import Load, Table
 
+_BACKFILL_COLUMNS = "reading_id hotel_id precision geohash hotel_geohash wthr_date avg_tmpr_c hotel_name".split()
+
 
 def backfill_archive_matches(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, dates: Sequence[date] | None = None
@@ -39,12 +41,12 @@ def backfill_archive_matches(
     )
 
     index = HotelIndex.of(directory(spark, data_dir).selectExpr("hotel_id", "hotel_geohash", "name AS hotel_name"))
-    matches = index.match(locate(readings)).select(
-        *("reading_id", "hotel_id", "precision", "geohash", "hotel_geohash"),
-        *("wthr_date", "avg_tmpr_c", "hotel_name", "weather_date"),
-    )
     table = Table(spark, f"{out_dir}/archive_matches", partition_by="weather_date")
-    table.replace(matches, dates)
+    located = locate(readings).select("reading_id", "geohash", "wthr_date", "avg_tmpr_c", "weather_date")
+    # A broadcast match leaves rows where they are, so they can be shuffled before they multiply.
+    clustered = index.entries.is_small
+    matches = index.match(table.cluster(located) if clustered else located)
+    table.replace(matches.select(*_BACKFILL_COLUMNS, "weather_date"), dates, clustered=clustered)
     return table.read().drop("weather_date")
 
 

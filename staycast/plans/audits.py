@@ -83,7 +83,7 @@ def geohash_repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     moves = located_readings(spark, data_dir).select("geohash")
     for time, index in indexes.items():
-        moves = index.resolve(moves).withColumnRenamed("cell", f"cell_{time}").drop("precision")
+        moves = index.resolve(moves, keep_misses=True).withColumnRenamed("cell", f"cell_{time}").drop("precision")
     moves = moves.groupBy("cell_before", "cell_after").count().join(overlaps, ["cell_before", "cell_after"], "left")
     for time, index in indexes.items():
         sizes = count_by_cell(index.entries.rows).toDF(f"cell_{time}", f"hotels_{time}")

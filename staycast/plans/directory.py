@@ -67,44 +67,49 @@ def refresh_hotel_index(spark: SparkSession, data_dir: str, out_dir: str | None
     return counted.selectExpr("cell", "hotel_id", "action", "coalesce(hotel_count, 0) AS hotels_after")
 
 
-def match_corrections(readings: DataFrame, before: HotelIndex, after: HotelIndex) -> DataFrame:
-    """The pairs of reading and hotel whose match differs between two indexes, with their ``action``.
-
-    Readings with one geohash fare alike, so the indexes are compared per distinct geohash.
-    """
-    geohashes = readings.select("geohash").distinct()
+def match_differences(geohashes: DataFrame, before: HotelIndex, after: HotelIndex) -> DataFrame:
+    """The pairs of ``geohash`` and hotel whose match differs between two indexes, with their ``action``."""
     old = before.match(geohashes).selectExpr("geohash", "hotel_id", "precision AS precision_before")
     new = after.match(geohashes).selectExpr("geohash", "hotel_id", "precision AS precision_after")
-    differences = old.join(new, ["geohash", "hotel_id"], "full").filter("NOT precision_before <=> precision_after")
     action = F.when(F.isnull("precision_before"), "add").when(F.isnull("precision_after"), "retract")
-    return Lookup.stored(differences).attach(readings, ["geohash"]).withColumn("action", action.otherwise("regrade"))
+    return (
+        old.join(new, ["geohash", "hotel_id"], "full")
+        .filter("NOT precision_before <=> precision_after")
+        .withColumn("action", action.otherwise("regrade"))
+    )
 
 
-def matches_table(spark: SparkSession, out_dir: str) -> Table:
-    """The stored matches, split by the first geohash character so that corrections stay local."""
-    return Table(spark, f"{out_dir}/matches", partition_by="tile")
+def correct_matches(matches: Table, readings: DataFrame, differences: Lookup) -> None:
+    """Drop the stored matches that differ, and add them anew where they still hold."""
+    stored = matches.read()
+    unaffected = differences.attach(stored, ["geohash", "hotel_id"], "left").filter(F.isnull("action"))
+    redone = differences.attach(readings, ["geohash"]).withColumnRenamed("precision_after", "precision")
+    matches.replace(unaffected.select(stored.columns).union(redone.filter("action <> 'retract'").select(stored.columns)))
 
 
 def forecast_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The past matches that hotel changes add, retract or regrade; they are applied to the stored matches.
+    """The past matches that hotel changes add, retract or regrade; they are applied to the table ``matches``.
 
-    The matches against the unchanged directory are stored first if there are none.
+    The table ``matched_hotels`` remembers the directory that the matches reflect; a first run starts
+    from the unchanged one. Readings with one geohash fare alike, so directories are compared per
+    distinct geohash.
     """
     hotels, changes = read_table(spark, data_dir, "hotels"), read_table(spark, data_dir, "hotel_changes")
+    readings = located_readings(spark, data_dir).select("reading_id", "geohash")
+    out_dir = output_folder(spark, out_dir)
+    matches, matched_hotels = Table(spark, f"{out_dir}/matches"), Table(spark, f"{out_dir}/matched_hotels")
+
     columns = ["hotel_id", "geohash AS hotel_geohash"]
-    before = HotelIndex.of(hotels.selectExpr(*columns))
-    after = HotelIndex.of(materialize(apply_changes(hotels, changes).selectExpr(*columns)))
-    readings = located_readings(spark, data_dir).selectExpr("reading_id", "geohash", "left(geohash, 1) AS tile")
+    before = HotelIndex.of(matched_hotels.read() if matched_hotels.exists() else hotels.selectExpr(*columns))
+    if not matches.exists():
+        matches.replace(before.match(readings).select("reading_id", "geohash", "hotel_id", "precision"))
 
-    table = matches_table(spark, output_folder(spark, out_dir))
-    if not table.exists():
-        table.replace(before.match(readings).select("reading_id", "hotel_id", "precision", "tile"))
-    corrections = match_corrections(readings, before, after)
-    table.upsert(
-        corrections.withColumn("precision", F.col("precision_after")),
-        ["reading_id", "hotel_id"],
-        keep=F.col("action") != "retract",
-    )
+    updated = materialize(apply_changes(hotels, changes).selectExpr(*columns))
+    geohashes = readings.select("geohash").distinct()
+    differences = Lookup.stored(match_differences(geohashes, before, HotelIndex.of(updated)))
+    correct_matches(matches, readings, differences)
+    matched_hotels.replace(updated)
+    corrections = differences.attach(readings, ["geohash"])
     return corrections.select("reading_id", "hotel_id", "action", "precision_before", "precision_after")
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staycast.functions import geohash
 from staycast.operators.joins import Lookup
 from staycast.operators.matching import cells_of, occupancy_of, resolve_cells
 from staycast.operators.proximity import PlaceIndex
@@ -64,7 +65,7 @@ def missed_nearest_hotels(spark: SparkSession, data_dir: str, radius_km: float =
     nearest = nearest_hotels_of(sites_of(located_readings(spark, data_dir)), located_hotels(spark, data_dir), radius_km)
     is_matched = F.array_contains(cells_of("hotel_geohash"), F.col("cell")).eqNullSafe(True)
     return (
-        resolve_cells(nearest, occupancy_of(directory(spark, data_dir)))
+        resolve_cells(nearest, occupancy_of(directory(spark, data_dir)), keep_misses=True)
         .filter(~is_matched)
         .groupBy("hotel_id")
         .agg(
@@ -81,7 +82,13 @@ def interpolate_hotel_temperature(spark: SparkSession, data_dir: str, radius_km:
     hotels = located_hotels(spark, data_dir).select("hotel_id", *HOTEL_PLACE)
     pairs = PlaceIndex(hotels.select(*HOTEL_PLACE).distinct(), radius_km).within(readings.select(*SITE).distinct())
     weight = 1 / F.pow(F.greatest("distance_km", F.lit(MIN_WEIGHING_DISTANCE_KM)), 2)
-    site_days = readings.groupBy(*SITE, "weather_date").agg(F.avg("avg_tmpr_c").alias("mean_c"))
+    # With a region's sites of one day in one task, a hotel's terms are summed before they are shuffled.
+    site_days = (
+        readings.groupBy(*SITE, "weather_date")
+        .agg(F.avg("avg_tmpr_c").alias("mean_c"))
+        .withColumn("region", geohash.encode(*SITE, length=3))
+        .hint("rebalance", "region", "weather_date")
+    )
     place_days = (
         Lookup.stored(pairs.select(*SITE, *HOTEL_PLACE, weight.alias("weight")))
         .attach(site_days, SITE)

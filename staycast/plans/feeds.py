@@ -28,7 +28,7 @@ def weather_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hotel_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hotel feed from its beginning to its current end. Reading it stores no progress."""
-    return read_table(spark, data_dir, "hotel_records")
+    return spread(read_table(spark, data_dir, "hotel_records"))
 
 
 def _objects(weather_records: DataFrame, hotel_records: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def coerce_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
         status = (
             F.when(in_range & F.isnotnull(documents.string_field("document", name)), "quoted")
             .when(in_range, "number")
-            .when(F.isnotnull(F.coalesce(name, documents.to_number(text))), "out_of_range")
+            .when(F.isnotnull(name) | (documents.number_in(text) != ""), "out_of_range")
             .when(F.isnotnull(text), "not_numeric")
             .otherwise("missing")
         )

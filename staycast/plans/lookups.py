@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staycast.functions import geohash
+from staycast.functions.evaluation import evaluate_once
 from staycast.operators.joins import Lookup
 from staycast.operators.matching import LEVELS, HotelIndex, expand_prefixes, group_by_cell, prefixes
 from staycast.sources.archive import directory, locate, located_hotels, located_readings
@@ -66,7 +67,7 @@ def fallback_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     index = HotelIndex.of(directory(spark, data_dir))
     resolved = (
-        index.resolve(located_readings(spark, data_dir).select("reading_id", "geohash"))
+        index.resolve(located_readings(spark, data_dir).select("reading_id", "geohash"), keep_misses=True)
         .fillna({"precision": min(LEVELS)})
         .withColumn("cell", F.left("geohash", "precision"))
     )
@@ -115,12 +116,13 @@ def neighbor_attempts(geohashes: DataFrame) -> DataFrame:
         for east in (-1, 0, 1)
         if bool(north or east) == adjacent
     ]
-    return (
-        geohashes.withColumns(geohash.bounds("geohash"))
+    stepped = (
+        evaluate_once(geohashes, **geohash.bounds("geohash"))
         .selectExpr("*", f"inline(array({', '.join(steps)})) AS (attempt, length, adjacent, up, across)")
         .selectExpr("*", "(south + north) / 2 + up AS lat", "pmod((west + east) / 2 + across + 180, 360) - 180 AS lng")
-        .select("geohash", "attempt", "adjacent", F.left(geohash.encode("lat", "lng"), "length").alias("cell"))
     )
+    reached = evaluate_once(evaluate_once(stepped, "lat", "lng"), cell=F.left(geohash.encode("lat", "lng"), "length"))
+    return reached.select("geohash", "attempt", "adjacent", "cell")
 
 
 def neighbor_cell_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

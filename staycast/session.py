@@ -13,11 +13,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Small aggregates often fan out to many hotels next, so they should not end in one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The JVM does not compile longer methods, and interpreting them is slower than not fusing a stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # No reading is too late, so state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A busy sender's records are merged into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -27,7 +30,9 @@ def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session for the library. Calling it again is harmless."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    for key, value in DEFAULT_SETTINGS.items():
+    # Listing a table's folders needs one task per core, not one per folder.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    for key, value in (DEFAULT_SETTINGS | listing).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions import dates, geohash
+from staycast.functions.evaluation import evaluate_once
 from staycast.functions.numbers import is_finite
 from staycast.sources.inputs import read_table
 
@@ -22,9 +23,14 @@ def locate(readings: DataFrame, length: int = 5) -> DataFrame:
     )
 
 
+def with_date(located: DataFrame) -> DataFrame:
+    """The located readings that have a real date."""
+    return evaluate_once(located, "weather_date").filter(F.isnotnull("weather_date"))
+
+
 def with_temperature(located: DataFrame) -> DataFrame:
     """The located readings that have a real date and a finite temperature."""
-    return located.filter(is_finite("avg_tmpr_c") & F.isnotnull("weather_date"))
+    return with_date(located.filter(is_finite("avg_tmpr_c")))
 
 
 def located_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +40,7 @@ def located_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's readings that have a place and a date."""
-    return located_readings(spark, data_dir).filter(F.isnotnull("weather_date"))
+    return with_date(located_readings(spark, data_dir))
 
 
 def temperature_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,12 +82,17 @@ class Table:
         reader = self._spark.read.schema(schema).option("basePath", str(self._root))
         return reader.parquet(*folders).select(*schema.names)
 
-    def replace(self, rows: DataFrame, partitions: Iterable | None = None, load: Load | None = None) -> None:
-        """Replace all rows, or all rows of the given partitions, which ``rows`` must stay within."""
+    def replace(
+        self, rows: DataFrame, partitions: Iterable | None = None, load: Load | None = None, clustered: bool = False
+    ) -> None:
+        """Replace all rows, or all rows of the given partitions, which ``rows`` must stay within.
+
+        ``clustered`` says that the rows come from :meth:`cluster` and need no further shuffle.
+        """
         if self.has(load):
             return
         manifest = self._manifest()
-        written = self._write(rows)
+        written = self._write(rows if clustered else self.cluster(rows))
         replaced = set(manifest.write_by_partition) if partitions is None else self._folder_names(partitions)
         if partitions is not None and not written.keys() <= replaced:
             raise ValueError(f"rows lie outside the partitions to replace: {sorted(written.keys() - replaced)}")
@@ -114,7 +119,7 @@ class Table:
             self.replace(combine(self.read(), changes), load=load)
         else:
             with cached(changes):
-                touched = self.partitions_of(changes)
+                touched = [row[0] for row in changes.select(self._partition_by).distinct().collect()]
                 self.replace(combine(self.read(touched), changes), touched, load)
 
     def upsert(
@@ -134,9 +139,9 @@ class Table:
         """Add rows, and let ``reduce`` fold them together with the stored ones."""
         self.merge(rows, lambda stored, new: reduce(stored.unionByName(new)), load)
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partition values that occur in the rows."""
-        return [row[0] for row in rows.select(self._partition_by).distinct().collect()]
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that a partition gets few files, yet a huge one is spread over many tasks."""
+        return rows if self._partition_by is None else rows.hint("rebalance", self._partition_by)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention policy to act on."""
@@ -150,8 +155,7 @@ class Table:
         if self._partition_by is None:
             rows.write.parquet(str(folder))
             return {"": write}
-        # Rebalancing gives few files per partition, yet spreads a huge partition over many tasks.
-        arranged = rows.hint("rebalance", self._partition_by).sortWithinPartitions(self._partition_by, *self._sort_by)
+        arranged = rows.sortWithinPartitions(self._partition_by, *self._sort_by)
         arranged.write.partitionBy(self._partition_by).parquet(str(folder))
         return {name: write for name in folder.names() if name.startswith(f"{self._partition_by}=")}
 

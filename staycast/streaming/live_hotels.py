@@ -11,6 +11,7 @@ from staycast.operators.decoding import decode_hotels, decode_weather, distinct_
 from staycast.operators.matching import expand_prefixes
 from staycast.operators.temporal import FOREVER, match_at
 from staycast.sources.inputs import spread, stream_table
+from staycast.sources.records import Folder
 from staycast.sources.scratch import materialize, output_folder
 from staycast.sources.table import Load, Table
 from staycast.streaming.batches import Progress
@@ -35,7 +36,7 @@ class LiveMatches:
 
     def __init__(self, spark: SparkSession, path: str):
         self.hotels = Table(spark, f"{path}/hotels")
-        self.readings = Table(spark, f"{path}/readings", partition_by="sent_date")
+        self.readings = Folder(f"{path}/readings")
         self.matches = Table(spark, f"{path}/matches", partition_by="sent_date")
 
     def start(self, weather_records: DataFrame, hotel_records: DataFrame, progress: Progress) -> StreamingQuery:
@@ -46,20 +47,17 @@ class LiveMatches:
 
     def _apply(self, batch: DataFrame, load: Load) -> None:
         arrived_hotels = materialize(distinct_hotels(decode_hotels(batch.filter("is_hotel"))).drop("copies"))
-        arrived_readings = materialize(
-            drop_invalid(decode_weather(spread(batch.filter("NOT is_hotel")))).select(
-                "record_id", "geohash", "sent_at", dates.utc_date("sent_at").alias("sent_date")
-            )
-        )
-        to_match = arrived_readings
-        if not self.hotels.exists() or not arrived_hotels.isEmpty():
+        weather = drop_invalid(decode_weather(spread(batch.filter("NOT is_hotel"))))
+        to_match = materialize(weather.select("record_id", "geohash", "sent_at"))
+        self.readings.append(to_match, str(load))
+        if not self.hotels.exists():
+            self.hotels.replace(arrived_hotels, load=load)
+        elif not arrived_hotels.isEmpty():
             self.hotels.accumulate(arrived_hotels, _earliest, load)
-            if self.readings.exists():
-                to_match = materialize(arrived_readings.union(self._concerned_by(arrived_hotels)).distinct())
-        self.readings.accumulate(arrived_readings, lambda rows: rows, load)
-        # Hotels never vanish, so a reading that had matches still has some to replace them with.
-        matches = match_known_hotels(to_match, self.hotels.read())
+            to_match = materialize(to_match.union(self._concerned_by(arrived_hotels)).distinct())
+        matches = match_known_hotels(to_match, self.hotels.read()).withColumn("sent_date", dates.utc_date("sent_at"))
         columns = ["record_id", "hotel_id", "hotel_geohash", "known_at", "precision", "sent_date"]
+        # Hotels never vanish, so a reading that had matches still has some to replace them with.
         self.matches.upsert(matches.select(*columns), ["record_id"], load=load)
 
     def _concerned_by(self, hotels: DataFrame) -> DataFrame:
@@ -70,8 +68,9 @@ class LiveMatches:
             .agg(F.min("known_at").alias("changed_at"))
             .filter(geohash.is_cell("region"))
         )
-        first_date = hotels.select(F.min(dates.utc_date("known_at"))).first()[0]
-        recent = self.readings.read().filter(F.col("sent_date") >= F.lit(first_date))
+        earliest = F.timestamp_micros(F.lit(hotels.select(F.unix_micros(F.min("known_at"))).first()[0]))
+        stored = self.readings.read_snapshot(hotels.sparkSession, "record_id BIGINT, geohash STRING, sent_at TIMESTAMP")
+        recent = stored.filter(F.col("sent_at") >= earliest)
         return recent.join(regions, F.expr("left(geohash, 3) = region AND sent_at >= changed_at"), "left_semi")
 
 

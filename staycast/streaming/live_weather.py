@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staycast.functions import dates
+from staycast.functions.evaluation import evaluate_once
 from staycast.operators import temperatures
 from staycast.operators.changes import latest
-from staycast.operators.decoding import decode_weather, drop_invalid, evaluate_once
+from staycast.operators.decoding import decode_weather, drop_invalid
 from staycast.operators.joins import Lookup
 from staycast.operators.matching import HotelIndex, explode_matches
 from staycast.plans.feeds import hotel_feed
@@ -39,7 +40,7 @@ def start_daily_weather(records: DataFrame, index: HotelIndex, table: Table, pro
 
     def write(batch: DataFrame, load: Load) -> None:
         decoded = drop_invalid(decode_weather(spread(batch)))
-        readings = evaluate_once(decoded, weather_date=dates.real_date("wthr_date"), avg_tmpr_c=F.col("avg_tmpr_c"))
+        readings = evaluate_once(decoded, "wthr_date", "avg_tmpr_c").withColumn("weather_date", dates.real_date("wthr_date"))
         cell_days = (
             index.resolve(with_temperature(readings))
             .groupBy("cell", "precision", "weather_date")
@@ -94,9 +95,9 @@ def start_jump_alerts(
     Each reading is filed under two days: as its own day's value, and as the next day's previous
     one. A late or corrected reading so updates both comparisons, and revises or withdraws alerts.
     """
-    matched = index.resolve(with_temperature(locate(readings))).filter(F.isnotnull("precision"))
     comparisons = (
-        matched.selectExpr("*", "explode(array(0, 1)) AS days_ago")
+        index.resolve(with_temperature(locate(readings)))
+        .selectExpr("*", "explode(array(0, 1)) AS days_ago")
         .groupBy("geohash", F.expr("date_add(weather_date, days_ago) AS weather_date"))
         .agg(
             F.expr("max(IF(days_ago = 1, struct(sent_at, reading_id, avg_tmpr_c), NULL)).avg_tmpr_c AS previous_c"),
@@ -109,6 +110,7 @@ def start_jump_alerts(
         alerts = index.with_hotel_count(index.resolve(changed)).selectExpr(
             "geohash AS cell", "weather_date", "previous_c", "current_c", "hotel_count"
         )
+        alerts = alerts.withColumn("month", F.trunc("weather_date", "month"))
         table.upsert(alerts, ["cell", "weather_date"], F.expr("abs(current_c - previous_c)") > max_change_c, load)
 
     return progress.start_stateful_batches(comparisons, write, "update")
@@ -119,7 +121,7 @@ def stream_temperature_jumps(
 ) -> DataFrame:
     """Alert when the temperature in a cell that serves hotels jumps from one day to the next."""
     out_dir = f"{output_folder(spark, out_dir)}/temperature_jumps"
-    table = Table(spark, f"{out_dir}/table", partition_by="weather_date")
+    table = Table(spark, f"{out_dir}/table", partition_by="month")
     readings, index = stream_table(spark, data_dir, "weather_readings"), _directory_index(spark, data_dir)
     start_jump_alerts(readings, index, table, Progress(f"{out_dir}/progress"), max_change_c).awaitTermination()
-    return table.read()
+    return table.read().drop("month")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staycast.functions import dates
-from staycast.operators.decoding import decode_weather, drop_invalid, evaluate_once
+from staycast.functions.evaluation import evaluate_once
+from staycast.operators.decoding import decode_weather, drop_invalid
 from staycast.operators.matching import HotelIndex
 from staycast.plans.feeds import hotel_feed
 from staycast.plans.forecasts import index_feed
@@ -37,7 +38,7 @@ def start_match_rates(
 
     def write(batch: DataFrame, load: Load) -> None:
         slides = (
-            index.resolve(decode_weather(spread(batch)).select("sent_at", "geohash"))
+            index.resolve(decode_weather(spread(batch)).select("sent_at", "geohash"), keep_misses=True)
             .groupBy("cell", F.window("sent_at", slide)["start"].alias("slide_start"))
             .agg(F.count("*").alias("records"), F.count("geohash").alias("valid"), F.count("cell").alias("matched"))
         )
