@@ -45,7 +45,7 @@ def with_cubes_around(rows: DataFrame, side_km: float, name: str) -> DataFrame:
     lowest = [F.floor(value / side_km - 0.5).alias(axis) for axis, value in zip(AXES, sphere.position_km("lat", "lng"))]
     cube = ", ".join(f"_lowest.{axis} + getbit(_corner, {bit}) AS {axis}" for bit, axis in enumerate(AXES))
     corners = evaluate_once(rows, _lowest=F.struct(*lowest)).selectExpr("*", "explode(sequence(0, 7)) AS _corner")
-    return corners.selectExpr(*rows.columns, f"struct({cube}) AS {name}")
+    return corners.withColumn(name, F.expr(f"struct({cube})")).drop("_lowest", "_corner")
 
 
 def clique_side_km(radius_km: float) -> float:
