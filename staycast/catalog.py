@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame
 from staycast import models, plans, streaming
 
 
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function, eval_str=True)
+    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+
+
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job packages that takes a session and the folder of the input tables."""
+    """Every public function of the job packages that turns a session and a data folder into a DataFrame."""
     found = {}
     for package in (plans, streaming, models):
-        for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(info.name), inspect.isfunction):
-                is_own = function.__module__ == info.name and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+                if function.__module__ == module.name and not name.startswith("_") and _is_job(function):
                     found[name] = function
     return dict(sorted(found.items()))

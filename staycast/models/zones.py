@@ -7,10 +7,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staycast.functions.numbers import is_finite
 from staycast.sources.archive import daily_cell_means, temperature_readings
 from staycast.sources.scratch import materialize, output_folder
 from staycast.sources.table import Table
 
+_MAX_STARTS = 5
 _MAX_ITERATIONS = 100
 
 # Learning stops when no center moves further than this, in degrees.
@@ -32,13 +34,21 @@ def cell_climates(readings: DataFrame, min_days: int) -> DataFrame:
     )
 
 
-def learn_zones(climates: DataFrame, count: int, seed: int = 1) -> DataFrame:
-    """The centers of up to ``count`` zones, by k-means, numbered from the coldest."""
-    centers = []
-    if not climates.isEmpty():
-        points = climates.select(array_to_vector(F.array("mean_c", "sd_c")).alias("features"))
+def _occupied_centers(points: DataFrame, count: int) -> list[list[float]]:
+    """Run k-means, and start over in the rare case that it leaves a center without points."""
+    for seed in range(1, _MAX_STARTS + 1):
         model = KMeans(k=count, seed=seed, initSteps=5, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE_C).fit(points)
-        centers = sorted(center.tolist() for center in model.clusterCenters())
+        centers = list(zip(model.clusterCenters(), model.summary.clusterSizes))
+        if all(size for _, size in centers):
+            break
+    return [center.tolist() for center, size in centers if size]
+
+
+def learn_zones(climates: DataFrame, count: int) -> DataFrame:
+    """The centers of up to ``count`` zones, by k-means, numbered from the coldest."""
+    finite = climates.filter(is_finite("mean_c") & is_finite("sd_c"))
+    points = finite.select(array_to_vector(F.array("mean_c", "sd_c")).alias("features"))
+    centers = [] if points.isEmpty() else sorted(_occupied_centers(points, count))
     rows = climates.sparkSession.tvf.posexplode(F.lit(centers).cast("array<array<double>>"))
     return rows.selectExpr("pos + 1 AS zone", "col[0] AS mean_c", "col[1] AS sd_c")
 

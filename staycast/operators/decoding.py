@@ -72,6 +72,11 @@ def rejects(decoded: DataFrame, source: str) -> DataFrame:
     )
 
 
+def reject_columns() -> list[Column]:
+    """What :func:`rejects` needs besides the id and key, without the payloads of usable records."""
+    return [F.col("reason"), F.when(F.isnotnull("reason"), F.col("value")).alias("value")]
+
+
 def _reject_unless(usable: Column, reason: str) -> Column:
     return F.coalesce("reason", F.when(usable, None).otherwise(reason))
 

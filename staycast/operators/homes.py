@@ -43,4 +43,4 @@ def to_hotels(by_home: DataFrame, hotels: DataFrame, *hotel_columns: str) -> Dat
     """Give each home's rows to every hotel in it."""
     residents = Lookup(with_home(hotels).select("home", "hotel_id", *hotel_columns))
     values = [name for name in by_home.columns if name != "home"]
-    return residents.attach(by_home, ["home"]).select("hotel_id", *hotel_columns, *values)
+    return residents.attach(by_home, ["home"], costly=True).select("hotel_id", *hotel_columns, *values)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,9 @@ DEFAULT_BROADCAST_BYTES = 128 << 20
 _ROW_BYTES = 48
 _VALUE_BYTES = 16
 
+# Pieces land on tasks at random, so they must be smaller than a task's share to even out.
+_PIECES_PER_TASK = 8
+
 _FIXED_WIDTH_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 
 
@@ -28,15 +31,15 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def measure_bytes(rows: DataFrame) -> int:
-    """Scan the rows and return the memory that broadcasting them would take."""
+def _total_bytes(rows: DataFrame) -> Column:
+    """An aggregate of the memory that broadcasting the rows would take."""
     sizes = [f"{_ROW_BYTES + _VALUE_BYTES * len(rows.columns)}L"]
     for column in rows.schema:
         if isinstance(column.dataType, T.StringType | T.BinaryType):
             sizes.append(f"coalesce(octet_length(`{column.name}`), 0)")
         elif not isinstance(column.dataType, _FIXED_WIDTH_TYPES):
             sizes.append(f"4L * coalesce(octet_length(to_json(`{column.name}`)), 0)")
-    return rows.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0) AS bytes")
 
 
 class Lookup:
@@ -53,29 +56,34 @@ class Lookup:
 
     @classmethod
     def stored(cls, rows: DataFrame) -> Lookup:
-        return cls(materialize(rows))
+        """Compute the rows once, measuring them on their way to scratch space."""
+        written = Observation()
+        return cls(materialize(rows.observe(written, _total_bytes(rows))), written.get["bytes"])
 
     @cached_property
     def size(self) -> int:
-        return measure_bytes(self.rows)
+        return self.rows.select(_total_bytes(self.rows)).first().bytes
 
     @property
     def is_small(self) -> bool:
         limit = broadcast_limit(self.rows.sparkSession)
         return limit >= 0 and self.size <= limit
 
-    def attach(self, facts: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-        """Join ``facts``, the left side, to these rows. ``how`` is inner or left."""
+    def attach(self, facts: DataFrame, on: list[str], how: str = "inner", costly: bool = False) -> DataFrame:
+        """Join ``facts``, the left side, to these rows. ``how`` is inner or left.
+
+        Salting reads the facts twice. If they are ``costly`` to compute, they are stored for that.
+        """
         if self.is_small:
             return facts.join(F.broadcast(self.rows), on, how)
         if facts.isStreaming:
             # A stream's keys cannot be counted ahead; adaptive execution splits each batch instead.
-            return facts.join(self.rows, on, how)
-        return salted_join(facts, self.rows, on, how)
+            return facts.join(self.rows.hint("merge"), on, how)
+        return salted_join(materialize(facts) if costly else facts, self.rows, on, how)
 
 
 def salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that cuts every key with more than one task's share of the work into pieces.
+    """A shuffle join that cuts every key with a notable part of one task's work into pieces.
 
     For such a key, the side with more rows is dealt out over the pieces and the other is repeated
     for each. Work is counted in output rows, so this also catches a key whose inputs are small
@@ -83,24 +91,30 @@ def salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "in
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how}")
-    hot = F.broadcast(materialize(_hot_keys(left, right, on, deal_right=how == "inner")))
+    hot = F.broadcast(_hot_keys(left, right, on, deal_right=how == "inner"))
     salted_left = _salt(left, hot, on, dealt="_left_pieces", repeated="_right_pieces")
     salted_right = _salt(right, hot, on, dealt="_right_pieces", repeated="_left_pieces")
     return salted_left.join(salted_right.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(left: DataFrame, right: DataFrame, on: list[str], deal_right: bool) -> DataFrame:
-    """The keys to cut and their pieces. There are fewer of them than shuffle partitions."""
-    sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
-    counts = sides.groupBy(*on).agg(
-        F.expr("greatest(count_if(_is_left), 1) AS _left"),
-        F.expr("greatest(count_if(NOT _is_left), 1) AS _right"),
+    """The keys to cut and their pieces; a few per shuffle partition at most."""
+    all_pieces = _PIECES_PER_TASK * shuffle_partitions(left.sparkSession)
+    overall = Observation()
+    heaviest = materialize(
+        left.select(*on, F.lit(True).alias("_is_left"))
+        .union(right.select(*on, F.lit(False)))
+        .groupBy(*on)
+        .agg(F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right"))
+        .withColumn("_work", F.expr("greatest(_left, 1D) * greatest(_right, 1D)"))
+        .observe(overall, F.sum("_work").alias("work"))
+        .orderBy(F.desc("_work"))
+        .limit(all_pieces)
     )
-    work = F.expr("DOUBLE(_left) * _right")
-    pieces = F.ceil(shuffle_partitions(left.sparkSession) * work / counts.select(F.sum(work)).scalar())
+    pieces = F.ceil(F.col("_work") * (all_pieces / (overall.get["work"] or 1)))
     deal_left = F.expr("_left >= _right") if deal_right else F.lit(True)
     return (
-        counts.withColumn("_pieces", pieces.cast("int"))
+        heaviest.withColumn("_pieces", pieces.cast("int"))
         .filter("_pieces > 1")
         .select(
             *(F.col(name).alias(f"_hot_{name}") for name in on),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from staycast.functions import geohash
 from staycast.operators.joins import Lookup
+from staycast.sources.scratch import materialize
 
 LEVELS = (5, 4, 3)
 
@@ -115,6 +116,10 @@ class HotelIndex:
         """Index rows that have a ``hotel_geohash``. All their columns appear in the matches."""
         return cls(Lookup(expand_prefixes(hotels)), occupancy_of(hotels))
 
+    def for_streaming(self) -> HotelIndex:
+        """The index with its occupancy stored, so that not every batch works it out from the hotels."""
+        return HotelIndex(self.entries, materialize(self.occupancy))
+
     def resolve(self, readings: DataFrame, keep_misses: bool = False) -> DataFrame:
         """Each matched reading once, with its ``cell`` and ``precision``."""
         return resolve_cells(readings, self.occupancy, keep_misses)

@@ -44,7 +44,9 @@ def scan_in_order(rows: DataFrame, keys: list[str], order: str, weight: str) ->
     )
 
 
-def _pick_quantiles(scanned: DataFrame, keys: list[str], value: str, percents: dict[str, int], *more: Column):
+def _pick_quantiles(
+    scanned: DataFrame, keys: list[str], value: str, percents: dict[str, int], *more: Column
+) -> DataFrame:
     quantiles = [
         F.min(F.when(F.expr(f"running * 100 >= total * {percent}"), F.col(value))).alias(name)
         for name, percent in percents.items()
@@ -82,11 +84,7 @@ def approximate_quantiles(
 
 def _with_running_weight(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy(value)
-    ends = {"running": Window.currentRow, "total": Window.unboundedFollowing}
-    return (
-        rows.groupBy(*keys, value)
-        .agg(F.sum("weight").alias("weight"))
-        .withColumns(
-            {name: F.sum("weight").over(in_order.rowsBetween(Window.unboundedPreceding, end)) for name, end in ends.items()}
-        )
-    )
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = rows.groupBy(*keys, value).agg(F.sum("weight").alias("weight"))
+    return counted.withColumns({"running": F.sum("weight").over(so_far), "total": F.sum("weight").over(whole)})

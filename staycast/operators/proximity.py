@@ -34,15 +34,18 @@ _MARGIN_KM = 1e-6
 _TIE_KM = 1e-3
 
 
+def _position(lat: str, lng: str, prefix: str = "") -> dict[str, Column]:
+    return {prefix + axis: value for axis, value in zip(AXES, sphere.position_km(lat, lng))}
+
+
 def cube_of(lat: str, lng: str, side_km: float) -> Column:
     """The grid cube with the given side in which a place lies."""
-    position = sphere.position_km(lat, lng)
-    return F.struct(*(F.floor(value / side_km).alias(axis) for axis, value in zip(AXES, position)))
+    return F.struct(*(F.floor(value / side_km).alias(axis) for axis, value in _position(lat, lng).items()))
 
 
 def with_cubes_around(rows: DataFrame, side_km: float, name: str) -> DataFrame:
     """Repeat each row for the eight grid cubes that hold all places within half a side of its ``lat`` and ``lng``."""
-    lowest = [F.floor(value / side_km - 0.5).alias(axis) for axis, value in zip(AXES, sphere.position_km("lat", "lng"))]
+    lowest = [F.floor(value / side_km - 0.5).alias(axis) for axis, value in _position("lat", "lng").items()]
     cube = ", ".join(f"_lowest.{axis} + getbit(_corner, {bit}) AS {axis}" for bit, axis in enumerate(AXES))
     corners = evaluate_once(rows, _lowest=F.struct(*lowest)).selectExpr("*", "explode(sequence(0, 7)) AS _corner")
     return corners.withColumn(name, F.expr(f"struct({cube})")).drop("_lowest", "_corner")
@@ -65,7 +68,8 @@ _TO_TARGET = _length("_target_{0} - _{0}")
 
 _CUBE = ["_level", *(f"_cube_{axis}" for axis in AXES)]
 _PARENT_CUBE = ["_level - 1", *(f"shiftright(_cube_{axis}, {_SPLIT_BITS})" for axis in AXES)]
-_BOX = [f"_{end}_{axis}" for axis in AXES for end in ("low", "high")]
+_BOX_ENDS = {"low": "min", "high": "max"}
+_BOX = [f"_{end}_{axis}" for axis in AXES for end in _BOX_ENDS]
 
 
 class PlaceIndex:
@@ -81,8 +85,7 @@ class PlaceIndex:
         self._reach_km = sphere.chord_km(radius_km) + _MARGIN_KM
         self._labels = [label] if label else []
         self._target_columns = targets.columns
-        position = {f"_target_{axis}": value for axis, value in zip(AXES, sphere.position_km("latitude", "longitude"))}
-        self._targets = materialize(targets.withColumns(position))
+        self._targets = Lookup.stored(targets.withColumns(_position("latitude", "longitude", "_target_")))
         self._cubes = Lookup.stored(self._build_cubes(leaf_size))
         self._depth = self._cubes.rows.agg(F.max("_level")).first()[0] or 0
 
@@ -115,7 +118,7 @@ class PlaceIndex:
     def _filed(self, depth: int) -> DataFrame:
         """Each target once per level, with its cube there."""
         root_side = 2 * self._reach_km
-        return self._targets.selectExpr("*", f"explode(sequence(0, {depth})) AS _level").selectExpr(
+        return self._targets.rows.selectExpr("*", f"explode(sequence(0, {depth})) AS _level").selectExpr(
             "*",
             *(
                 f"floor(_target_{axis} / {root_side!r}D * shiftleft(1L, {_SPLIT_BITS} * _level)) AS _cube_{axis}"
@@ -126,7 +129,7 @@ class PlaceIndex:
     def _build_cubes(self, leaf_size: int) -> DataFrame:
         """The root cubes and the parts of every crowded cube, with their counts and bounding boxes."""
         max_depth = max(0, math.ceil(math.log2(2 * self._reach_km / _FINEST_SIDE_KM) / _SPLIT_BITS))
-        box = [f"{pick}(_target_{axis}) AS _{end}_{axis}" for axis in AXES for end, pick in (("low", "min"), ("high", "max"))]
+        box = [f"{pick}(_target_{axis}) AS _{end}_{axis}" for axis in AXES for end, pick in _BOX_ENDS.items()]
         cubes = self._filed(max_depth).groupBy(*_CUBE, *self._labels).agg(*map(F.expr, ["count(*) AS _count", *box]))
         parent = [f"_parent{name}" for name in _CUBE]
         crowded = cubes.filter(f"_count > {leaf_size} AND {_length('_high_{0} - _low_{0}')} > 0").selectExpr(
@@ -141,17 +144,14 @@ class PlaceIndex:
 
     def _descend(self, origins: DataFrame, count: int | None = None, settle: bool = False) -> DataFrame:
         """Pair each origin with the unsplit cubes that can hold its answers."""
-        position = {f"_{axis}": value for axis, value in zip(AXES, sphere.position_km("lat", "lng"))}
-        placed = evaluate_once(origins, **position).withColumn("_bound", F.lit(self._reach_km))
+        placed = evaluate_once(origins, **_position("lat", "lng", "_")).withColumn("_bound", F.lit(self._reach_km))
         around = with_cubes_around(placed, 2 * self._reach_km, "_root").selectExpr(
             *placed.columns, "0 AS _level", *(f"_root.{axis} AS _cube_{axis}" for axis in AXES)
         )
         own_label = [name for name in self._labels if name in origins.columns]
         roots = Lookup(self._cubes.rows.filter("_level = 0"), self._cubes.size)
-        frontier = self._prune(roots.attach(around, [*_CUBE, *own_label]), origins, count, settle)
+        frontier = self._prune(roots.attach(around, [*_CUBE, *own_label], costly=True), origins, count, settle)
         for level in range(1, self._depth + 1):
-            if not self._cubes.is_small:
-                frontier = materialize(frontier)
             frontier = self._prune(self._split(frontier, level), origins, count, settle)
         return frontier.drop("_count", *_BOX)
 
@@ -163,7 +163,7 @@ class PlaceIndex:
             *self._labels,
             *(f"{name} AS _part{name}" for name in described),
         )
-        joined = Lookup(parts, 2 * self._cubes.size).attach(frontier, [*_CUBE, *self._labels], "left")
+        joined = Lookup(parts, 2 * self._cubes.size).attach(frontier, [*_CUBE, *self._labels], "left", costly=True)
         return joined.selectExpr(
             *(f"coalesce(_part{name}, {name}) AS {name}" if name in described else name for name in frontier.columns)
         )
@@ -191,7 +191,9 @@ class PlaceIndex:
 
     def _measure(self, frontier: DataFrame, origins: DataFrame) -> DataFrame:
         """The targets in the frontier's cubes that are within the bound and the radius."""
-        pairs = Lookup(self._filed(self._depth)).attach(frontier, [*_CUBE, *self._labels])
+        # A target's cube takes less room than the target itself.
+        members = Lookup(self._filed(self._depth), 2 * (self._depth + 1) * self._targets.size)
+        pairs = members.attach(frontier, [*_CUBE, *self._labels], costly=True)
         distance = sphere.distance_km("lat", "lng", "latitude", "longitude")
         return (
             pairs.filter(f"{_TO_TARGET} <= _bound")

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from itertools import combinations, product
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.operators.joins import Lookup
@@ -13,10 +13,13 @@ from staycast.operators.proximity import cube_of, with_cubes_around
 MAX_EDITS = 2
 
 # A neighborhood with more rows than this is searched by signature.
-CROWD_SIZE = 64
+CROWD_SIZE = 256
 
 _SEGMENTS = 10
 
+# How many characters two edits can add to each of two segments without making the name shorter.
+_SURPLUSES = [(0, 0), (1, 0), (0, 1), (1, -1), (-1, 1), (1, 1), (2, 0), (0, 2)]
+
 
 def similar_names_nearby(rows: DataFrame, reach_km: float, crowd_size: int = CROWD_SIZE) -> DataFrame:
     """Pairs of ids, ``a`` and ``b``, whose names are at most two edits apart.
@@ -32,15 +35,9 @@ def similar_names_nearby(rows: DataFrame, reach_km: float, crowd_size: int = CRO
     cubes = Lookup.stored(filed.groupBy("cube").agg((F.count("*") > crowd_size).alias("crowded")))
     around = with_cubes_around(rows, side_km, "cube")
 
-    def signed(side: DataFrame, end: str, surpluses: list[tuple[int, int]]) -> DataFrame:
-        signatures = F.when(F.col("crowded"), _signatures(surpluses)).otherwise(F.expr("array(0L)"))
-        return cubes.attach(side, ["cube"]).select(
-            "cube", F.explode(signatures).alias("signature"), F.col("id").alias(end), F.col("name").alias(f"name_{end}")
-        )
-
-    edits = range(-MAX_EDITS, MAX_EDITS + 1)
-    surpluses = [(x, y) for x, y in product(edits, edits) if abs(x) + abs(y) <= MAX_EDITS and x + y >= 0]
-    candidates = Lookup(signed(filed, "b", [(0, 0)])).attach(signed(around, "a", surpluses), ["cube", "signature"])
+    sought = _signed(cubes.attach(filed, ["cube"]), [(0, 0)]).toDF("cube", "signature", "b", "name_b")
+    seeking = _signed(cubes.attach(around, ["cube"]), _SURPLUSES).toDF("cube", "signature", "a", "name_a")
+    candidates = Lookup(sought).attach(seeking, ["cube", "signature"])
     return (
         candidates.filter("length(name_a) > length(name_b) OR length(name_a) = length(name_b) AND a > b")
         .filter(F.levenshtein("name_a", "name_b", MAX_EDITS) >= 0)
@@ -49,25 +46,24 @@ def similar_names_nearby(rows: DataFrame, reach_km: float, crowd_size: int = CRO
     )
 
 
-def _signatures(surpluses: list[tuple[int, int]]) -> Column:
-    """Hashes of ``name`` with two of its segments left out, for every choice of the two.
+def _signed(rows: DataFrame, surpluses: list[tuple[int, int]]) -> DataFrame:
+    """The ``cube``, signature, ``id`` and ``name`` of each row, once per signature; quiet cubes have just one.
 
     Cut the shorter of two similar names into segments: two edits spoil two of them at most, so the
-    rest occurs in the longer name too. A surplus says how many more characters this name has in
-    each of the two segments; the shorter name itself uses (0, 0).
+    rest occurs in the longer name too. A signature is a hash of that rest, for one choice of the two
+    segments and of this name's surplus in them. The shorter name itself has none.
     """
-    choices = ", ".join(
-        f"array({i}, {j}, {x}, {y})" for i, j in combinations(range(_SEGMENTS), 2) for x, y in surpluses
-    )
-    i, j, x, y = (f"choice[{position}]" for position in range(4))
-    shorter = f"(length(name) - {x} - {y})"
+    choices = [f"({i}, {j}, {x}, {y})" for i, j in combinations(range(_SEGMENTS), 2) for x, y in surpluses]
 
     def start(segment: str) -> str:
-        return f"INT(BIGINT({shorter}) * ({segment}) DIV {_SEGMENTS})"
+        return f"INT(shorter * ({segment}) DIV {_SEGMENTS})"
 
-    def part(first: str, end: str, shift: str) -> str:
+    def segments(first: str, end: str, shift: str) -> str:
         return f"substring(name, {start(first)} + {shift} + 1, {start(end)} - {start(first)})"
 
-    kept = [part("0", i, "0"), part(f"{i} + 1", j, x), part(f"{j} + 1", str(_SEGMENTS), f"{x} + {y}")]
-    signature = f"xxhash64({shorter}, {i}, {j}, {', '.join(kept)})"
-    return F.expr(f"array_distinct(transform(array({choices}), choice -> {signature}))")
+    rest = [segments("0", "i", "0"), segments("i + 1", "j", "x"), segments("j + 1", str(_SEGMENTS), "x + y")]
+    return (
+        rows.selectExpr("*", f"inline(IF(crowded, array({', '.join(choices)}), array({choices[0]}))) AS (i, j, x, y)")
+        .withColumn("shorter", F.expr("BIGINT(length(name) - x - y)"))
+        .selectExpr("cube", f"IF(crowded, xxhash64(shorter, i, j, {', '.join(rest)}), 0)", "id", "name")
+    )

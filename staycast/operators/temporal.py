@@ -42,7 +42,7 @@ def match_at(readings: DataFrame, time: Column, entries: DataFrame, occupied: Da
     timelines = _timelines(readings.select("geohash").distinct(), occupied)
     stays = (
         Lookup(entries)
-        .attach(timelines, ["cell"])
+        .attach(timelines, ["cell"], costly=True)
         .withColumns({"since": F.greatest("since", "finest_since"), "until": F.least("until", "finest_until")})
         .filter("since < until")
         .withColumn("precision", F.length("cell"))

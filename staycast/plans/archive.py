@@ -18,9 +18,22 @@ from staycast.sources.archive import dated_readings, directory, locate, located_
 from staycast.sources.inputs import WEATHER_FIELDS, read_table, spread
 from staycast.sources.records import Folder
 from staycast.sources.scratch import output_folder
-from staycast.sources.table import Load, Table
+from staycast.sources.table import Table
 
-_BACKFILL_COLUMNS = "reading_id hotel_id precision geohash hotel_geohash wthr_date avg_tmpr_c hotel_name".split()
+_BACKFILL_COLUMNS = [
+    *("reading_id", "hotel_id", "precision", "geohash", "hotel_geohash"),
+    *("wthr_date", "avg_tmpr_c", "hotel_name", "weather_date"),
+]
+
+
+def store_matches(
+    table: Table, readings: DataFrame, index: HotelIndex, columns: list[str], partitions: Sequence | None = None
+) -> None:
+    """Replace a partitioned table, or some partitions of it, by the readings' matches."""
+    # A broadcast match leaves rows where they are, so they can be shuffled before they multiply.
+    clustered = index.entries.is_small
+    matches = index.match(table.cluster(readings) if clustered else readings)
+    table.replace(matches.select(columns), partitions, clustered=clustered)
 
 
 def backfill_archive_matches(
@@ -42,11 +55,7 @@ def backfill_archive_matches(
 
     index = HotelIndex.of(directory(spark, data_dir).selectExpr("hotel_id", "hotel_geohash", "name AS hotel_name"))
     table = Table(spark, f"{out_dir}/archive_matches", partition_by="weather_date")
-    located = locate(readings).select("reading_id", "geohash", "wthr_date", "avg_tmpr_c", "weather_date")
-    # A broadcast match leaves rows where they are, so they can be shuffled before they multiply.
-    clustered = index.entries.is_small
-    matches = index.match(table.cluster(located) if clustered else located)
-    table.replace(matches.select(*_BACKFILL_COLUMNS, "weather_date"), dates, clustered=clustered)
+    store_matches(table, locate(readings), index, _BACKFILL_COLUMNS, dates)
     return table.read().drop("weather_date")
 
 
@@ -68,30 +77,42 @@ def publish_weather_archive(spark: SparkSession, data_dir: str, out_dir: str | N
 def merge_readings(table: Table, readings: DataFrame) -> None:
     """Merge a load of dated readings into a table of the current reading per place and day.
 
-    Loads may come in any order but must not overlap. A repeated load is recognized by its ids.
+    Loads may come in any order, repeat and overlap. For that, the table also holds a bare receipt of
+    every reading that it has counted, which :func:`current_readings` leaves out.
     """
 
-    def newest(rows: DataFrame) -> DataFrame:
-        keys, order = ["lat", "lng", "weather_date"], ["sent_at", "reading_id"]
-        return latest(rows, keys, order, F.sum("versions").alias("versions")).select(*rows.columns)
+    def combine(stored: DataFrame, loaded: DataFrame) -> DataFrame:
+        receipts = stored.filter(F.isnull("versions")).select("reading_id", "weather_date")
+        fresh = loaded.join(receipts, "reading_id", "left_anti")
+        current = latest(
+            stored.filter(F.isnotnull("versions")).unionByName(fresh),
+            ["lat", "lng", "weather_date"],
+            ["sent_at", "reading_id"],
+            F.sum("versions").alias("versions"),
+        )
+        all_receipts = receipts.union(fresh.select(receipts.columns))
+        return current.select(loaded.columns).unionByName(all_receipts, allowMissingColumns=True)
 
-    rows = readings.selectExpr(
-        "reading_id", "lat", "lng", "weather_date", "avg_tmpr_f", "avg_tmpr_c", "sent_at", "1L AS versions"
-    )
-    table.accumulate(rows, newest, Load.of(rows, "reading_id"))
+    columns = ["reading_id", "lat", "lng", "weather_date", "avg_tmpr_f", "avg_tmpr_c", "sent_at", "1L AS versions"]
+    table.merge(readings.selectExpr(*columns), combine)
+
+
+def current_readings(table: Table) -> DataFrame:
+    """Each place and day's current reading, with its number of ``versions``."""
+    return table.read().filter(F.isnotnull("versions"))
 
 
 def upsert_latest_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = 2) -> DataFrame:
     """Keep one current reading per place and day, loading the archive in equal spans of sending time."""
     readings = dated_readings(spark, data_dir)
     table = Table(spark, f"{output_folder(spark, out_dir)}/latest_readings", partition_by="weather_date")
-    sent = F.unix_micros("sent_at")
-    first, last = readings.agg(F.min(sent).alias("first"), F.max(sent).alias("last")).fillna(0).first()
+    sent = read_table(spark, data_dir, "weather_readings").selectExpr("unix_micros(sent_at) AS micros")
+    first, last = sent.selectExpr("coalesce(min(micros), 0)", "coalesce(max(micros), 0)").first()
     span = (last - first) // loads + 1
     for load in range(loads):
         start, end = (F.timestamp_micros(F.lit(first + span * step)) for step in (load, load + 1))
         merge_readings(table, readings.filter((F.col("sent_at") >= start) & (F.col("sent_at") < end)))
-    return table.read()
+    return current_readings(table)
 
 
 class Area(NamedTuple):

@@ -85,7 +85,7 @@ def match_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     places = expand_prefixes(located_hotels(spark, data_dir)).groupBy("cell", "latitude", "longitude").count()
     distance = sphere.distance_km("lat", "lng", "latitude", "longitude")
     profile = exact_quantiles(
-        Lookup(places).attach(sites, ["cell"]).withColumn("km", distance),
+        Lookup(places).attach(sites, ["cell"], costly=True).withColumn("km", distance),
         ["precision"],
         "km",
         F.col("readings") * F.col("count"),

@@ -10,6 +10,7 @@ from staycast.operators.changes import apply_changes, as_changes, last_changes,
 from staycast.operators.joins import Lookup
 from staycast.operators.matching import HotelIndex, count_by_cell, expand_prefixes
 from staycast.operators.temporal import ALWAYS, FOREVER, match_at, occupied_periods
+from staycast.plans.archive import store_matches
 from staycast.sources.archive import dated_readings, directory, located_readings
 from staycast.sources.inputs import read_table
 from staycast.sources.scratch import materialize, output_folder
@@ -80,11 +81,17 @@ def match_differences(geohashes: DataFrame, before: HotelIndex, after: HotelInde
 
 
 def correct_matches(matches: Table, readings: DataFrame, differences: Lookup) -> None:
-    """Drop the stored matches that differ, and add them anew where they still hold."""
-    stored = matches.read()
+    """Drop the stored matches that differ and add them anew where they still hold, in their tiles only."""
+    tiles = matches.partitions_of(_with_tile(differences.rows))
+    stored = matches.read(tiles)
     unaffected = differences.attach(stored, ["geohash", "hotel_id"], "left").filter(F.isnull("action"))
     redone = differences.attach(readings, ["geohash"]).withColumnRenamed("precision_after", "precision")
-    matches.replace(unaffected.select(stored.columns).union(redone.filter("action <> 'retract'").select(stored.columns)))
+    still_matched = matches.cluster(redone.filter(F.isnotnull("precision")).select(stored.columns))
+    matches.replace(unaffected.select(stored.columns).union(still_matched), tiles, clustered=differences.is_small)
+
+
+def _with_tile(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("tile", F.substring("geohash", 1, 1))
 
 
 def forecast_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -95,14 +102,15 @@ def forecast_corrections(spark: SparkSession, data_dir: str, out_dir: str | None
     distinct geohash.
     """
     hotels, changes = read_table(spark, data_dir, "hotels"), read_table(spark, data_dir, "hotel_changes")
-    readings = located_readings(spark, data_dir).select("reading_id", "geohash")
+    readings = _with_tile(located_readings(spark, data_dir).select("reading_id", "geohash"))
     out_dir = output_folder(spark, out_dir)
-    matches, matched_hotels = Table(spark, f"{out_dir}/matches"), Table(spark, f"{out_dir}/matched_hotels")
+    matches = Table(spark, f"{out_dir}/matches", partition_by="tile")
+    matched_hotels = Table(spark, f"{out_dir}/matched_hotels")
 
     columns = ["hotel_id", "geohash AS hotel_geohash"]
     before = HotelIndex.of(matched_hotels.read() if matched_hotels.exists() else hotels.selectExpr(*columns))
     if not matches.exists():
-        matches.replace(before.match(readings).select("reading_id", "geohash", "hotel_id", "precision"))
+        store_matches(matches, readings, before, ["reading_id", "geohash", "hotel_id", "precision", "tile"])
 
     updated = materialize(apply_changes(hotels, changes).selectExpr(*columns))
     geohashes = readings.select("geohash").distinct()

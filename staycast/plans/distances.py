@@ -13,6 +13,7 @@ from staycast.operators.joins import Lookup
 from staycast.operators.matching import cells_of, occupancy_of, resolve_cells
 from staycast.operators.proximity import PlaceIndex
 from staycast.sources.archive import directory, located_hotels, located_readings, sites_of, temperature_readings
+from staycast.sources.inputs import spread
 
 SITE = ["lat", "lng"]
 HOTEL_PLACE = ["latitude", "longitude"]
@@ -31,7 +32,7 @@ def nearest_hotels_of(sites: DataFrame, hotels: DataFrame, radius_km: float) ->
 
 def _per_reading(by_site: DataFrame, readings: DataFrame, how: str) -> DataFrame:
     found = Lookup.stored(by_site.select(*SITE, "hotel_id", "distance_km"))
-    return found.attach(readings.select("reading_id", *SITE), SITE, how).drop(*SITE)
+    return found.attach(spread(readings.select("reading_id", *SITE)), SITE, how).drop(*SITE)
 
 
 def nearest_hotel(spark: SparkSession, data_dir: str, radius_km: float = 150.0) -> DataFrame:
@@ -91,8 +92,9 @@ def interpolate_hotel_temperature(spark: SparkSession, data_dir: str, radius_km:
     )
     place_days = (
         Lookup.stored(pairs.select(*SITE, *HOTEL_PLACE, weight.alias("weight")))
-        .attach(site_days, SITE)
+        .attach(site_days, SITE, costly=True)
         .groupBy(*HOTEL_PLACE, "weather_date")
         .agg(F.count("*").alias("sites"), F.expr("sum(weight * mean_c) / sum(weight) AS temperature_c"))
     )
-    return Lookup(hotels).attach(place_days, HOTEL_PLACE).select("hotel_id", "weather_date", "sites", "temperature_c")
+    hotel_days = Lookup(hotels).attach(place_days, HOTEL_PLACE, costly=True)
+    return hotel_days.select("hotel_id", "weather_date", "sites", "temperature_c")

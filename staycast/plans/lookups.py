@@ -12,7 +12,7 @@ from staycast.functions.evaluation import evaluate_once
 from staycast.operators.joins import Lookup
 from staycast.operators.matching import LEVELS, HotelIndex, expand_prefixes, group_by_cell, prefixes
 from staycast.sources.archive import directory, locate, located_hotels, located_readings
-from staycast.sources.inputs import read_table
+from staycast.sources.inputs import read_table, spread
 
 FINE_LEVELS = (7, 6, 5, 4, 3)
 
@@ -43,7 +43,7 @@ def archive_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per archived reading and hotel of its finest occupied cell."""
     index = HotelIndex.of(directory(spark, data_dir).select("hotel_id", "hotel_geohash"))
     readings = located_readings(spark, data_dir).select("reading_id", "geohash")
-    return index.match(readings).select("reading_id", "hotel_id", "precision")
+    return index.match(spread(readings)).select("reading_id", "hotel_id", "precision")
 
 
 def _with_hotel_lists(readings: DataFrame, entries: DataFrame) -> DataFrame:
@@ -81,10 +81,10 @@ def match_first_attempt(readings: DataFrame, attempts: DataFrame, entries: DataF
     choice is made there, so the readings themselves take part in a single join.
     """
     hotels = Lookup(entries)
-    found = Lookup(entries.select("cell").distinct(), hotels.size).attach(attempts, ["cell"])
+    found = Lookup(entries.select("cell").distinct(), hotels.size).attach(attempts, ["cell"], costly=True)
     first = F.min("attempt").over(Window.partitionBy("geohash"))
     chosen = found.withColumn("first", first).filter("attempt = first").drop("attempt", "first")
-    matches = Lookup.stored(hotels.attach(chosen, ["cell"])).attach(readings, ["geohash"])
+    matches = Lookup.stored(hotels.attach(chosen, ["cell"], costly=True)).attach(readings, ["geohash"])
     return matches.withColumn("precision", F.length("cell"))
 
 
@@ -99,7 +99,8 @@ def fallback_custom_levels(spark: SparkSession, data_dir: str, levels: Sequence[
     cells = prefixes("geohash", levels)
     attempts = readings.select("geohash").distinct().select("geohash", F.posexplode(cells).alias("attempt", "cell"))
     entries = hotels.select("hotel_id", F.explode(cells).alias("cell"))
-    return match_first_attempt(readings, attempts, entries).select("reading_id", "hotel_id", "precision", "cell")
+    matches = match_first_attempt(spread(readings), attempts, entries)
+    return matches.select("reading_id", "hotel_id", "precision", "cell")
 
 
 def neighbor_attempts(geohashes: DataFrame) -> DataFrame:
@@ -129,5 +130,5 @@ def neighbor_cell_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """A border-aware fallback match, which tries the adjacent cells before a coarser one."""
     readings = located_readings(spark, data_dir).select("reading_id", "geohash")
     attempts = neighbor_attempts(readings.select("geohash").distinct())
-    matches = match_first_attempt(readings, attempts, index_entries(spark, data_dir).select("cell", "hotel_id"))
+    matches = match_first_attempt(spread(readings), attempts, index_entries(spark, data_dir).select("cell", "hotel_id"))
     return matches.select("reading_id", "hotel_id", "cell", "precision", "adjacent")

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staycast.functions import documents
-from staycast.operators.decoding import decode_hotels, decode_weather
 from staycast.plans.feeds import hotel_feed, is_declared, payload_shapes, weather_feed
-from staycast.plans.forecasts import forecast_table, typed_forecasts
+from staycast.plans.forecasts import store_typed_forecasts
 from staycast.plans.hotel_feed import HOTEL_FIELDS
 from staycast.sources.inputs import WEATHER_FIELDS
 from staycast.sources.scratch import materialize, output_folder
@@ -23,7 +22,11 @@ BASE_COLUMNS = {"weather": [*WEATHER_FIELDS, "geohash"], "hotel": HOTEL_FIELDS}
 MAX_NEW_FIELDS = 2_000
 
 # From a variant's type to a column's. Text holds whatever has no common type, or none yet.
-_TYPE_REWRITES = {r"DECIMAL\(\d+,\d+\)": "DOUBLE", r"\b(VOID|VARIANT|OBJECT<>)(?![\w:])": "STRING", "OBJECT<": "STRUCT<"}
+_TYPE_REWRITES = {
+    r"DECIMAL\(\d+,\d+\)": "DOUBLE",
+    r"\b(VOID|VARIANT|OBJECT<>)(?![\w:])": "STRING",
+    "OBJECT<": "STRUCT<",
+}
 _OUTSIDE_QUOTED_NAMES = r"(?=(?:[^`]*+`[^`]*+`)*+[^`]*+\z)"
 
 
@@ -106,8 +109,6 @@ def infer_payload_schema(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     weather, hotels = weather_feed(spark, data_dir), hotel_feed(spark, data_dir)
     fields = materialize(infer_fields(payload_shapes(weather, hotels)))
-    widened = typed_forecasts(
-        decode_weather(weather), decode_hotels(hotels), new_columns(fields, "weather"), new_columns(fields, "hotel")
-    )
-    forecast_table(spark, output_folder(spark, out_dir)).replace(widened)
+    more_fields = new_columns(fields, "weather"), new_columns(fields, "hotel")
+    store_typed_forecasts(weather, hotels, output_folder(spark, out_dir), *more_fields)
     return fields

@@ -61,8 +61,8 @@ bisection AS (
 ),
 geohashes AS MATERIALIZED (
     SELECT lat, lng,
-           array_to_string(['0123456789bcdefghjkmnpqrstuvwxyz'[((code >> (45 - 5 * i)) & 31) + 1] FOR i IN range(10)], '')
-               AS fine_geohash
+           array_to_string(['0123456789bcdefghjkmnpqrstuvwxyz'[((code >> (45 - 5 * i)) & 31) + 1]
+                            FOR i IN range(10)], '') AS fine_geohash
     FROM bisection WHERE bits = 50
 ),
 

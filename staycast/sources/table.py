@@ -31,12 +31,6 @@ class Load(NamedTuple):
     writer: str
     number: int = 0
 
-    @classmethod
-    def of(cls, rows: DataFrame, unique_id: str) -> Load:
-        """Name a load after the ids that it holds."""
-        count, digest = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(unique_id))).first()
-        return cls(f"rows-{count}-{(digest or 0) % 2**64:016x}")
-
     def __str__(self) -> str:
         return f"{self.writer}-{self.number:010d}"
 
@@ -60,6 +54,7 @@ class Table:
         self._root = SharedPath(spark, path)
         self._partition_by = partition_by
         self._sort_by = sort_by
+        self._version: int | None = None
 
     def exists(self) -> bool:
         return self._manifest().version > 0
@@ -99,7 +94,7 @@ class Table:
         kept = {name: write for name, write in manifest.write_by_partition.items() if name not in replaced}
         loads = manifest.last_load_by_writer | ({load.writer: load.number} if load else {})
         following = _Manifest(manifest.version + 1, rows.schema.jsonValue(), kept | written, loads)
-        (self._root / f"_manifests/{following.version:012d}.json").create_text(json.dumps(asdict(following)))
+        self._manifest_file(following.version).create_text(json.dumps(asdict(following)))
 
     def merge(
         self,
@@ -119,7 +114,7 @@ class Table:
             self.replace(combine(self.read(), changes), load=load)
         else:
             with cached(changes):
-                touched = [row[0] for row in changes.select(self._partition_by).distinct().collect()]
+                touched = self.partitions_of(changes)
                 self.replace(combine(self.read(touched), changes), touched, load)
 
     def upsert(
@@ -143,6 +138,10 @@ class Table:
         """Shuffle rows so that a partition gets few files, yet a huge one is spread over many tasks."""
         return rows if self._partition_by is None else rows.hint("rebalance", self._partition_by)
 
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The partition values that occur in the rows."""
+        return [row[0] for row in rows.select(self._partition_by).distinct().collect()]
+
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention policy to act on."""
         used = set(self._manifest().write_by_partition.values())
@@ -162,7 +161,14 @@ class Table:
     def _folder_names(self, values: Iterable) -> set[str]:
         return {f"{self._partition_by}={_NULL_PARTITION if value is None else value}" for value in values}
 
+    def _manifest_file(self, version: int) -> SharedPath:
+        return self._root / f"_manifests/{version:012d}.json"
+
     def _manifest(self) -> _Manifest:
-        folder = self._root / "_manifests"
-        names = [name for name in folder.names() if name.endswith(".json")]
-        return _Manifest(**json.loads((folder / names[-1]).read_text())) if names else _Manifest()
+        """The latest manifest. A stream adds one per batch, so they are listed only the first time."""
+        if self._version is None:
+            names = [name for name in (self._root / "_manifests").names() if name.endswith(".json")]
+            self._version = int(names[-1].removesuffix(".json")) if names else 0
+        while self._manifest_file(self._version + 1).exists():
+            self._version += 1
+        return _Manifest(**json.loads(self._manifest_file(self._version).read_text())) if self._version else _Manifest()

@@ -12,18 +12,19 @@ from staycast.operators import temperatures
 from staycast.operators.changes import latest
 from staycast.operators.decoding import decode_weather, drop_invalid
 from staycast.operators.joins import Lookup
-from staycast.operators.matching import HotelIndex, explode_matches
-from staycast.plans.feeds import hotel_feed
-from staycast.plans.forecasts import index_feed
+from staycast.operators.matching import HotelIndex
 from staycast.sources.archive import directory, locate, with_temperature
 from staycast.sources.inputs import spread, stream_table
-from staycast.sources.scratch import output_folder
+from staycast.sources.scratch import materialize, output_folder
 from staycast.sources.table import Load, Table
 from staycast.streaming.batches import Progress
+from staycast.streaming.enrichment import open_feeds
 
 
-def _directory_index(spark: SparkSession, data_dir: str) -> HotelIndex:
-    return HotelIndex.of(directory(spark, data_dir).select("hotel_id", "hotel_geohash"))
+def open_archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, HotelIndex]:
+    """The typed readings as a stream, and a fixed index of the directory as it is now."""
+    hotels = materialize(directory(spark, data_dir).select("hotel_id", "hotel_geohash"))
+    return stream_table(spark, data_dir, "weather_readings"), HotelIndex.of(hotels).for_streaming()
 
 
 def start_daily_weather(records: DataFrame, index: HotelIndex, table: Table, progress: Progress) -> StreamingQuery:
@@ -39,14 +40,14 @@ def start_daily_weather(records: DataFrame, index: HotelIndex, table: Table, pro
         return summaries.groupBy("hotel_id", "weather_date").agg(*temperatures.merged_summary(), best)
 
     def write(batch: DataFrame, load: Load) -> None:
-        decoded = drop_invalid(decode_weather(spread(batch)))
-        readings = evaluate_once(decoded, "wthr_date", "avg_tmpr_c").withColumn("weather_date", dates.real_date("wthr_date"))
+        decoded = evaluate_once(drop_invalid(decode_weather(spread(batch))), "wthr_date", "avg_tmpr_c")
+        readings = decoded.withColumn("weather_date", dates.real_date("wthr_date"))
         cell_days = (
             index.resolve(with_temperature(readings))
             .groupBy("cell", "precision", "weather_date")
             .agg(*temperatures.summary())
         )
-        received = explode_matches(cell_days, hotel_ids).withColumnRenamed("precision", "best_precision")
+        received = hotel_ids.attach(cell_days, ["cell"], costly=True).withColumnRenamed("precision", "best_precision")
         table.accumulate(received.drop("cell"), per_hotel_day, load)
 
     return progress.start_batches(records, write)
@@ -56,7 +57,7 @@ def stream_hotel_daily_weather(spark: SparkSession, data_dir: str, out_dir: str
     """Keep a table of weather per hotel id and day current from the raw stream."""
     out_dir = f"{output_folder(spark, out_dir)}/live_daily_weather"
     table = Table(spark, f"{out_dir}/table", partition_by="weather_date")
-    records, index = stream_table(spark, data_dir, "weather_records"), index_feed(hotel_feed(spark, data_dir))
+    records, index = open_feeds(spark, data_dir)
     start_daily_weather(records, index, table, Progress(f"{out_dir}/progress")).awaitTermination()
     return temperatures.with_mean(table.read())
 
@@ -70,7 +71,7 @@ def start_current_weather(readings: DataFrame, index: HotelIndex, table: Table,
 
     def write(batch: DataFrame, load: Load) -> None:
         resolved = index.resolve(with_temperature(locate(batch))).select("cell", *order, "avg_tmpr_c")
-        candidates = explode_matches(latest(resolved, ["cell"], order), index.entries)
+        candidates = index.entries.attach(latest(resolved, ["cell"], order), ["cell"], costly=True)
         table.accumulate(
             candidates.select("hotel_id", *order, "avg_tmpr_c"), lambda rows: latest(rows, ["hotel_id"], order), load
         )
@@ -82,7 +83,7 @@ def stream_hotel_current_weather(spark: SparkSession, data_dir: str, out_dir: st
     """Serve each hotel's most recent weather from a stream; a late reading never overwrites a newer day."""
     out_dir = f"{output_folder(spark, out_dir)}/current_weather"
     table = Table(spark, f"{out_dir}/table")
-    readings, index = stream_table(spark, data_dir, "weather_readings"), _directory_index(spark, data_dir)
+    readings, index = open_archive(spark, data_dir)
     start_current_weather(readings, index, table, Progress(f"{out_dir}/progress")).awaitTermination()
     return table.read().select("hotel_id", "reading_id", "weather_date", "precision", "avg_tmpr_c")
 
@@ -122,6 +123,6 @@ def stream_temperature_jumps(
     """Alert when the temperature in a cell that serves hotels jumps from one day to the next."""
     out_dir = f"{output_folder(spark, out_dir)}/temperature_jumps"
     table = Table(spark, f"{out_dir}/table", partition_by="month")
-    readings, index = stream_table(spark, data_dir, "weather_readings"), _directory_index(spark, data_dir)
+    readings, index = open_archive(spark, data_dir)
     start_jump_alerts(readings, index, table, Progress(f"{out_dir}/progress"), max_change_c).awaitTermination()
     return table.read().drop("month")

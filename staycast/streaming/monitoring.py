@@ -1,7 +1,7 @@
 """Watching the weather stream: match rates, overdue readings and sender outages.
 
-These aggregations have no watermark, because no record is too late for them. Their state holds one
-entry per result row and lives in RocksDB or in the result table.
+No record is too late for these results, so they cannot expire behind a watermark. Their tables are
+their only state, and a batch rewrites just the months that it can affect.
 """
 
 from __future__ import annotations
@@ -14,13 +14,12 @@ from staycast.functions import dates
 from staycast.functions.evaluation import evaluate_once
 from staycast.operators.decoding import decode_weather, drop_invalid
 from staycast.operators.matching import HotelIndex
-from staycast.plans.feeds import hotel_feed
-from staycast.plans.forecasts import index_feed
 from staycast.sources.inputs import spread, stream_table
 from staycast.sources.records import Feed, Folder
-from staycast.sources.scratch import cached, output_folder
+from staycast.sources.scratch import cached, materialize, output_folder
 from staycast.sources.table import Load, Table
 from staycast.streaming.batches import Progress
+from staycast.streaming.enrichment import open_feeds
 
 
 def start_match_rates(
@@ -46,8 +45,9 @@ def start_match_rates(
             index.with_hotel_count(slides)
             .withColumn("forecasts", F.expr("matched * hotel_count"))
             .select(F.window("slide_start", window, slide)["start"].alias("window_start"), *counts)
+            .withColumn("month", dates.utc_month("window_start"))
         )
-        table.accumulate(windows.withColumn("month", F.trunc(dates.utc_date("window_start"), "month")), per_window, load)
+        table.accumulate(windows, per_window, load)
 
     return progress.start_batches(records, write)
 
@@ -58,7 +58,7 @@ def stream_match_rate_windows(
     """Monitor the enrichment with sliding windows of input volume, match rate and output volume."""
     out_dir = f"{output_folder(spark, out_dir)}/match_rates"
     table = Table(spark, f"{out_dir}/table", partition_by="month")
-    records, index = stream_table(spark, data_dir, "weather_records"), index_feed(hotel_feed(spark, data_dir))
+    records, index = open_feeds(spark, data_dir)
     start_match_rates(records, index, table, Progress(f"{out_dir}/progress"), window, slide).awaitTermination()
     return table.read().drop("month").withColumn("match_rate", F.try_divide("matched", "valid"))
 
@@ -104,30 +104,51 @@ def stream_late_readings(spark: SparkSession, data_dir: str, out_dir: str | None
     return table.read().drop("month")
 
 
-def start_sender_sessions(records: DataFrame, table: Table, progress: Progress, max_silence: str) -> StreamingQuery:
-    """Keep each sender's periods of reporting in ``table``; a longer silence than allowed ends one.
-
-    A late record can join any two sessions, so none is ever final and the table is replaced whole.
-    """
-    sessions = (
-        records.filter("key <> ''")
-        .groupBy("key", F.session_window("sent_at", max_silence))
+def merge_sessions(sessions: DataFrame, max_silence_hours: int) -> DataFrame:
+    """Join each sender's sessions that overlap or have at most the allowed silence between them."""
+    seconds = "(unix_micros(last_sent_at) - unix_micros(first_sent_at)) * 0.000001"
+    reach = F.make_interval(hours=F.lit(max_silence_hours), secs=F.expr(seconds))
+    return (
+        sessions.groupBy("key", F.session_window("first_sent_at", reach))
         .agg(
-            F.min("sent_at").alias("first_sent_at"),
-            F.max("sent_at").alias("last_sent_at"),
-            F.count("*").alias("records"),
+            F.min("first_sent_at").alias("first_sent_at"),
+            F.max("last_sent_at").alias("last_sent_at"),
+            F.sum("records").alias("records"),
         )
         .drop("session_window")
+        .withColumn("month", dates.utc_month("last_sent_at"))
     )
-    return progress.start_stateful_batches(sessions, lambda rows, load: table.replace(rows, load=load), "complete")
+
+
+def start_sender_sessions(
+    records: DataFrame, table: Table, progress: Progress, max_silence_hours: int
+) -> StreamingQuery:
+    """Keep each sender's periods of reporting in ``table``, filed under the month in which they end.
+
+    A late record can join two sessions, but none that had ended well before it was sent.
+    """
+
+    def write(batch: DataFrame, load: Load) -> None:
+        singles = batch.selectExpr("key", "sent_at AS first_sent_at", "sent_at AS last_sent_at", "1L AS records")
+        arrived = merge_sessions(singles.filter("key <> ''"), max_silence_hours)
+        if not table.exists():
+            table.replace(arrived, load=load)
+            return
+        arrived = materialize(arrived)
+        earliest = arrived.selectExpr(f"min(first_sent_at) - make_interval(0, 0, 0, 0, {max_silence_hours}) AS reach")
+        recent = table.read().filter(F.col("month") >= F.lit(earliest.select(dates.utc_month("reach")).first()[0]))
+        affected = recent.unionByName(arrived)
+        table.replace(merge_sessions(affected, max_silence_hours), table.partitions_of(affected), load)
+
+    return progress.start_batches(records, write)
 
 
 def stream_sender_sessions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_silence: str = "36 hours"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_silence_hours: int = 36
 ) -> DataFrame:
     """Track each sender's unbroken periods of reporting, to expose outages."""
     out_dir = f"{output_folder(spark, out_dir)}/sender_sessions"
-    table = Table(spark, f"{out_dir}/table")
+    table = Table(spark, f"{out_dir}/table", partition_by="month")
     records = stream_table(spark, data_dir, "weather_records")
-    start_sender_sessions(records, table, Progress(f"{out_dir}/progress"), max_silence).awaitTermination()
-    return table.read()
+    start_sender_sessions(records, table, Progress(f"{out_dir}/progress"), max_silence_hours).awaitTermination()
+    return table.read().drop("month")

@@ -5,5 +5,6 @@ WITH days AS (
 )
 SELECT today.cell, today.weather_date, yesterday.avg_tmpr_c AS previous_c, today.avg_tmpr_c AS current_c,
        today.hotel_count
-FROM days AS today JOIN days AS yesterday ON today.cell = yesterday.cell AND today.weather_date = yesterday.weather_date + 1
+FROM days AS today
+JOIN days AS yesterday ON today.cell = yesterday.cell AND today.weather_date = yesterday.weather_date + 1
 WHERE abs(current_c - previous_c) > 8

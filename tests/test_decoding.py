@@ -73,13 +73,14 @@ def test_hotels_are_equal_as_parsed_json(spark):
         '{"Id":"1","geohash":"u09wh","x":{"a":100,"b":"é"}}',
         '{ "x":{"b":"\\u00e9","a":1e2}, "geohash":"u09wh", "Id":"1", "City":null, "name":"overwritten"}',
     ]
-    different = [{"Id": 1, "geohash": "u09wh"}, {"Id": "1", "geohash": "u09wh"}, {"Id": "1", "geohash": "u09wh", "x": None}]
+    different = [{"geohash": "u09wh"} | fields for fields in ({"Id": 1}, {"Id": "1"}, {"Id": "1", "x": None})]
     hotels = distinct_hotels(decode_hotels(records(spark, *alike, *different)))
     assert sorted(row.copies for row in hotels.collect()) == [1, 1, 1, 2]
 
 
 def test_only_the_declared_hotel_names_are_lowercased(spark, awkward_dir):
-    parsed = {row["record_id"]: brute_force.parse_object(row["value"]) for row in table_rows(awkward_dir, "hotel_records")}
+    feed = table_rows(awkward_dir, "hotel_records")
+    parsed = {row["record_id"]: brute_force.parse_object(row["value"]) for row in feed}
     expected = {record_id: brute_force.lowercased(hotel) for record_id, hotel in parsed.items() if hotel is not None}
     normalized = normalized_hotel_records(spark, awkward_dir).collect()
     assert {row.record_id: json.loads(row.value) for row in normalized} == expected

@@ -107,7 +107,8 @@ def test_unusable_records_are_reported_and_no_hotels_give_a_warning(spark, tmp_p
     assert written(spark, job) == []
     weather = Folder(f"{job.state_dir}/rejected_weather").read_snapshot(spark, "value STRING, reason STRING")
     hotels = Table(spark, f"{job.state_dir}/rejected_hotels").read().select("value", "reason")
-    assert [tuple(row) for row in weather.union(hotels).collect()] == [(" {oops\n", "malformed"), ('{"Id":', "malformed")]
+    assert weather.collect() == [(" {oops\n", "malformed")]
+    assert hotels.collect() == [('{"Id":', "malformed")]
 
 
 def test_a_signal_stops_the_stream_cleanly(spark, job):

@@ -35,7 +35,10 @@ def test_when_no_lookup_can_be_broadcast(spark, awkward_dir, no_broadcasts, name
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", STATED)
 def test_in_another_time_zone_without_ansi_mode(spark, awkward_dir, name):
-    with setting(spark, "spark.sql.session.timeZone", "Asia/Kathmandu"), setting(spark, "spark.sql.ansi.enabled", "false"):
+    with (
+        setting(spark, "spark.sql.session.timeZone", "Asia/Kathmandu"),
+        setting(spark, "spark.sql.ansi.enabled", "false"),
+    ):
         assert_same_rows(JOBS[name](spark, awkward_dir), expected_result(JOBS[name], awkward_dir))
 
 

@@ -8,7 +8,7 @@ from staycast.plans.forecasts import batch_forecasts
 from staycast.plans.hotel_feed import build_hotel_index
 from staycast.plans.lookups import archive_matches
 from tests import brute_force
-from tests.support import physical_plan, table_rows
+from tests.support import physical_plan, setting, table_rows
 
 
 @pytest.mark.parametrize(
@@ -30,7 +30,8 @@ def test_fallback(spark, hotel_geohashes, expected):
 
 def test_occupancy_does_not_grow_with_junk_geohashes(spark):
     junk = "decode(unhex(hex(id)), 'UTF-16BE')"
-    hotels = spark.range(0x4E00, 0x5E00).selectExpr(f"explode(array('ezs' || {junk}, {junk} || 'zs4')) AS hotel_geohash")
+    geohashes = f"explode(array('ezs' || {junk}, {junk} || 'zs4')) AS hotel_geohash"
+    hotels = spark.range(0x4E00, 0x5E00).selectExpr(geohashes)
     assert [(row.region, len(row.occupied)) for row in occupancy_of(hotels).collect()] == [("ezs", 1)]
 
 
@@ -49,7 +50,9 @@ def test_the_stored_index_lists_every_document_under_its_cells(spark, awkward_di
 
 
 def test_readings_are_pruned_and_reach_their_hotels_without_a_shuffle(spark, sample_dir):
-    plan = physical_plan(archive_matches(spark, sample_dir))
+    # Small splits make the sample look like a large table, which has a split for every core.
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1k"):
+        plan = physical_plan(archive_matches(spark, sample_dir))
     down_to_the_readings, found, _ = plan.partition("ReadSchema: struct<reading_id:bigint,lng:double,lat:double>")
     assert found
     assert "Exchange" not in down_to_the_readings

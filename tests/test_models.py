@@ -84,7 +84,9 @@ def test_the_surface_beats_the_daily_mean(spark, sample_dir):
 
 def test_the_surface_does_not_see_held_out_cells(spark, awkward_dir, tmp_path):
     changed_dir = warmed(tmp_path, lambda row: (brute_force.geohash(row["lat"], row["lng"]) or "z")[-1].isdigit())
-    original, changed = (learn_temperature_surface(spark, folder).drop("actual_c") for folder in (awkward_dir, changed_dir))
+    original, changed = (
+        learn_temperature_surface(spark, folder).drop("actual_c") for folder in (awkward_dir, changed_dir)
+    )
     assert original.filter("abs(predicted_c) < 100").count() == original.count() > 0
     assert_same_rows(changed, original)
 
@@ -92,7 +94,8 @@ def test_the_surface_does_not_see_held_out_cells(spark, awkward_dir, tmp_path):
 def test_held_out_countries_are_predicted(spark, sample_dir):
     predictions = impute_hotel_country(spark, sample_dir)
     held_out = "SELECT hotel_id, country AS known_country FROM located_hotels WHERE country IS NULL OR hotel_id % 5 = 0"
-    assert_same_rows(predictions.filter(F.isnotnull("predicted_country")).drop("predicted_country"), query(sample_dir, held_out))
+    assert_same_rows(predictions.drop("predicted_country"), query(sample_dir, held_out))
+    assert predictions.filter(F.isnull("predicted_country")).isEmpty()
     assert predictions.selectExpr("avg(INT(known_country = predicted_country))").first()[0] >= 0.85
 
 

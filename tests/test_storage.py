@@ -118,7 +118,11 @@ def test_topics_are_read_from_the_start_and_the_environment_names_the_brokers(mo
 
 def test_kafka_messages_convert_to_records_and_back(spark):
     messages = spark.range(4).selectExpr(
-        "BINARY(NULL) AS key", "BINARY('é') AS value", "INT(id % 2) AS partition", "id DIV 2 AS offset", "now() AS timestamp"
+        "BINARY(NULL) AS key",
+        "BINARY('é') AS value",
+        "INT(id % 2) AS partition",
+        "id DIV 2 AS offset",
+        "now() AS timestamp",
     )
     received = from_kafka(messages)
     assert received.dtypes == records(spark).dtypes

@@ -8,6 +8,7 @@ from staycast.operators.changes import as_changes, open_hotels
 from staycast.plans.archive import (
     Area,
     backfill_archive_matches,
+    current_readings,
     located_archive,
     merge_readings,
     read_area,
@@ -53,11 +54,11 @@ def test_reloading_the_forecast_table_replaces_its_rows(spark, awkward_dir, empt
     assert load_forecast_table(spark, empty_dir, tmp_path).isEmpty()
 
 
-def test_readings_may_be_loaded_in_any_order_and_twice(spark, awkward_dir, tmp_path):
+def test_loads_of_readings_may_be_unordered_repeated_and_overlapping(spark, awkward_dir, tmp_path):
     table = Table(spark, tmp_path, partition_by="weather_date")
-    for part in (2, 0, 2, 1):
-        merge_readings(table, dated_readings(spark, awkward_dir).filter(f"reading_id % 3 = {part}"))
-    assert_same_rows(table.read(), expected_result(upsert_latest_readings, awkward_dir))
+    for load in ("reading_id > 900", "reading_id < 400", "reading_id > 900", "reading_id BETWEEN 300 AND 1000"):
+        merge_readings(table, dated_readings(spark, awkward_dir).filter(load))
+    assert_same_rows(current_readings(table), expected_result(upsert_latest_readings, awkward_dir))
 
 
 def test_hotel_changes_may_be_merged_in_any_order_and_twice(spark, awkward_dir, tmp_path):
@@ -78,7 +79,8 @@ def test_a_refreshed_index_equals_a_new_one(spark, awkward_dir, tmp_path):
 
 def test_corrected_matches_equal_a_full_match_as_changes_keep_coming(spark, awkward_dir, tmp_path):
     earlier = awkward.tables() | {"hotel_changes": awkward.tables()["hotel_changes"][:120]}
-    rematched = """SELECT reading_id, geohash, hotel_id, "precision" FROM all_matches WHERE edition = 'updated'"""
+    rematched = """SELECT reading_id, geohash, hotel_id, "precision", left(geohash, 1) AS tile
+                   FROM all_matches WHERE edition = 'updated'"""
     for data_dir in (write_tables(tmp_path / "earlier", **earlier), awkward_dir):
         forecast_corrections(spark, data_dir, tmp_path / "out")
         assert_same_rows(Table(spark, tmp_path / "out/matches").read(), query(data_dir, rematched))

@@ -50,10 +50,11 @@ def test_shuffled_deliveries_with_a_crash_between_them(spark, awkward_dir, tmp_p
 
 def test_a_late_record_joins_two_sessions_at_exactly_the_allowed_silence(spark, tmp_path):
     just_over = 36 + 1 / 3_600_000_000
-    early = [record(1, None, "a", 0), record(2, None, "a", 72), record(3, None, "a", 72 + just_over)]
+    # The first record is sent in August and the others in September.
+    early = [record(1, None, "a", 700), record(2, None, "a", 772), record(3, None, "a", 772 + just_over)]
     data_dir = write_tables(tmp_path / "in", weather_records=early)
     assert stream_sender_sessions(spark, data_dir, tmp_path / "out").count() == 3
-    deliver(data_dir, "weather_records", [record(4, None, "a", 36)])
+    deliver(data_dir, "weather_records", [record(4, None, "a", 736)])
     sessions = stream_sender_sessions(spark, data_dir, tmp_path / "out").orderBy("first_sent_at")
     assert [row.records for row in sessions.collect()] == [3, 1]
 
