@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staycast.catalog import jobs
 from staycast.session import build_session
-from staycast.sources.records import BROKERS_VARIABLE, DEFAULT_BROKERS, parse_feed
+from staycast.sources.records import BROKERS_VARIABLE, DEFAULT_BROKERS, StoredSnapshot, parse_feed
 from staycast.streaming.enrichment import FORECAST_TOPIC, HOTEL_TOPIC, WEATHER_TOPIC, Enrichment
 
 logger = logging.getLogger(__name__)
@@ -40,6 +40,8 @@ def run_until_stopped(query: StreamingQuery) -> None:
 def _enrich(args: argparse.Namespace) -> None:
     addresses = {name: getattr(args, name) for name in ("weather", "hotels", "forecasts", "rejected")}
     feeds = {name: parse_feed(address, args.brokers) for name, address in addresses.items() if address}
+    if args.hotel_table:
+        feeds["hotels"] = StoredSnapshot(args.hotel_table)
     spark = build_session("staycast-enrich", args.master)
     run_until_stopped(Enrichment(args.state, **feeds).start(spark, None if args.once else args.interval))
 
@@ -83,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     enrich.add_argument("--state", required=True, help="shared folder for the progress and the hotel snapshot")
     for name, topic in (("weather", WEATHER_TOPIC), ("hotels", HOTEL_TOPIC), ("forecasts", FORECAST_TOPIC)):
         enrich.add_argument(f"--{name}", metavar="FEED", default=f"topic:{topic}", help="default: %(default)s")
+    enrich.add_argument("--hotel-table", metavar="PATH", help="a table from compact_hotel_records, instead of --hotels")
     enrich.add_argument("--rejected", metavar="FEED", help="for unusable weather records; default: inside --state")
     enrich.add_argument("--brokers", default=DEFAULT_BROKERS, help=f"Kafka brokers; ${BROKERS_VARIABLE} overrides it")
     enrich.add_argument("--interval", default="10 seconds", help="how often to look for new records")

@@ -12,9 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The white space and the number grammar of JSON.
-WHITE_SPACE = " \t\r\n"
+WHITE_SPACE = r"[ \t\r\n]*+"
 NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
+# An escape for half a surrogate pair without its other half, after any escaped backslashes.
+_LONE_SURROGATE = (
+    r"(?i)(?<!\\)((?:\\\\)*+)"
+    r"(?:\\ud[89ab]\p{XDigit}{2}(?!\\ud[c-f])|(?<!\\ud[89ab]..)\\ud[c-f]\p{XDigit}{2})"
+)
+
 # The JSON type behind each SQL type that a parsed value can have.
 _JSON_TYPES = {
     "STRING": "string",
@@ -28,6 +34,15 @@ _JSON_TYPES = {
 }
 
 
+def without_lone_surrogates(text: Column) -> Column:
+    """JSON text with U+FFFD for the escapes that UTF-8 cannot hold.
+
+    Names that differ only in them would otherwise collide inside a variant and fail the task.
+    """
+    repaired = F.regexp_replace(text, _LONE_SURROGATE, "$1\ufffd")
+    return F.when(text.contains("\\u"), repaired).otherwise(text)
+
+
 def field(document: Column | str, name: str) -> Column:
     """One field as a variant; null if it is absent."""
     return F.try_variant_get(document, f"$.{name}", "variant")

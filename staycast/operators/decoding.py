@@ -6,6 +6,8 @@ says why the record is not. :func:`drop_invalid` and :func:`rejects` then split
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,19 +47,18 @@ def parse_records(records: DataFrame, skip: Column | None = None) -> DataFrame:
     skip = F.lit(False) if skip is None else skip
     # Spark's parser ignores whatever follows the first JSON value. Inside an array that must end
     # with the text's own hash, nothing can follow it unnoticed.
-    seal = F.xxhash64("value")
-    sealed = F.concat(F.lit("["), "value", F.lit(","), seal.cast("string"), F.lit("]"))
-    content = F.ltrim("value", F.lit(documents.WHITE_SPACE))
+    value, seal = F.col("value"), F.xxhash64("value")
+    sealed = F.concat(F.lit("["), documents.without_lone_surrogates(value), F.lit(","), seal.cast("string"), F.lit("]"))
     reason = (
         F.when(skip, None)
-        .when(F.isnull("value"), "null_value")
-        .when(content == "", "blank")
+        .when(value.isNull(), "null_value")
+        .when(value.rlike(rf"\A{documents.WHITE_SPACE}\z"), "blank")
         .when(~F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal), "malformed")
-        .when(~content.startswith("{"), "not_object")
+        .when(~value.rlike(rf"\A{documents.WHITE_SPACE}\{{"), "not_object")
     )
-    parsed = evaluate_once(records, _sealed=F.when(~skip, F.try_parse_json(sealed)))
-    judged = evaluate_once(parsed, reason=reason, document=F.try_variant_get("_sealed", "$[0]", "variant"))
-    return judged.drop("_sealed")
+    judged = evaluate_once(evaluate_once(records, _sealed=F.when(~skip, F.try_parse_json(sealed))), reason=reason)
+    document = F.when(F.isnull("reason"), F.try_variant_get("_sealed", "$[0]", "variant"))
+    return evaluate_once(judged, document=document).drop("_sealed")
 
 
 def drop_invalid(decoded: DataFrame) -> DataFrame:
@@ -81,8 +82,12 @@ def _reject_unless(usable: Column, reason: str) -> Column:
     return F.coalesce("reason", F.when(usable, None).otherwise(reason))
 
 
+@cache
 def _declared_field(name: str, sql_type: str, position: int) -> Column:
-    """A typed field, cut out of a plain reading or else taken from the parsed document."""
+    """A typed field, cut out of a plain reading or else taken from the parsed document.
+
+    Streams decode every batch anew, so the expression is kept rather than built each time.
+    """
     delimiter, count = (",", position) if position < len(WEATHER_FIELDS) else ("}", 1)
     token = F.substring_index(F.substring_index("value", delimiter, count), ":", -1)
     plain = F.col("plain")

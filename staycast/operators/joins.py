@@ -31,15 +31,21 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def _value_bytes(path: str, data_type: T.DataType) -> str:
+    if isinstance(data_type, T.StructType):
+        return " + ".join(_value_bytes(f"{path}.`{member.name}`", member.dataType) for member in data_type)
+    if isinstance(data_type, _FIXED_WIDTH_TYPES):
+        return f"{_VALUE_BYTES}"
+    if isinstance(data_type, T.StringType | T.BinaryType):
+        return f"{_VALUE_BYTES} + coalesce(octet_length({path}), 0)"
+    # An 8-byte element of a collection takes at least 2 bytes of JSON.
+    return f"{_VALUE_BYTES} + 4L * coalesce(octet_length(to_json({path})), 0)"
+
+
 def _total_bytes(rows: DataFrame) -> Column:
     """An aggregate of the memory that broadcasting the rows would take."""
-    sizes = [f"{_ROW_BYTES + _VALUE_BYTES * len(rows.columns)}L"]
-    for column in rows.schema:
-        if isinstance(column.dataType, T.StringType | T.BinaryType):
-            sizes.append(f"coalesce(octet_length(`{column.name}`), 0)")
-        elif not isinstance(column.dataType, _FIXED_WIDTH_TYPES):
-            sizes.append(f"4L * coalesce(octet_length(to_json(`{column.name}`)), 0)")
-    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0) AS bytes")
+    values = " + ".join(_value_bytes(f"`{column.name}`", column.dataType) for column in rows.schema)
+    return F.expr(f"coalesce(sum({_ROW_BYTES}L + {values}), 0) AS bytes")
 
 
 class Lookup:

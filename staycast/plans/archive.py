@@ -50,7 +50,7 @@ def backfill_archive_matches(
 
     unlocated = readings.filter(~geohash.is_located("lat", "lng").eqNullSafe(True))
     Table(spark, f"{out_dir}/unlocated_readings").merge(
-        unlocated, lambda stored, new: stored.filter(~chosen.eqNullSafe(True)).union(new).hint("rebalance")
+        unlocated, lambda stored, new: stored.filter(chosen.isNull() | ~chosen).union(new).hint("rebalance")
     )
 
     index = HotelIndex.of(directory(spark, data_dir).selectExpr("hotel_id", "hotel_geohash", "name AS hotel_name"))

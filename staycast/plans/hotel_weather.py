@@ -58,7 +58,8 @@ def hotel_rolling_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").over(week).cast("int").alias("days_7"),
         F.avg("mean_c").over(week).alias("mean_7_c"),
     )
-    return to_hotels(rolling, hotels)
+    # The window gathered each home's days in one task; a crowded home must not fan out there.
+    return to_hotels(rolling.repartition(*_BY_DATE), hotels)
 
 
 def hotel_weather_gaps(

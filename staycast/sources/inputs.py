@@ -51,20 +51,26 @@ SCHEMAS = {
 }
 
 
-def table_pattern(data_dir: str, name: str) -> str:
-    """A pattern that matches just this table. File streams accept single files only as patterns."""
-    return f"{data_dir}/{{{name}.parquet}}"
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def stream_pattern(path: str) -> str:
+    """A pattern that matches just this path. File streams accept a single file only as a pattern."""
+    parent, separator, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{separator}{{{name}}}" if name.endswith((".parquet", ".json", ".orc")) else path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, with its declared schema."""
-    return configure(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return configure(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream, from its earliest file."""
     reader = configure(spark).readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BATCH_BYTES)
-    return reader.parquet(table_pattern(data_dir, name))
+    return reader.parquet(stream_pattern(table_path(data_dir, name)))
 
 
 def spread(rows: DataFrame) -> DataFrame:

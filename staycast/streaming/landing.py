@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from staycast.functions import dates
-from staycast.sources.inputs import RECORD_SCHEMA, stream_table, table_pattern
+from staycast.sources.inputs import RECORD_SCHEMA, stream_table, table_path
 from staycast.sources.records import Feed, Folder
 from staycast.sources.scratch import output_folder
 from staycast.streaming.batches import Progress
@@ -20,7 +20,7 @@ def start_relay(spark: SparkSession, source: Feed, sink: Feed, progress: Progres
 def relay_weather_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the weather feed into a folder of its own, and return what has arrived there."""
     out_dir = f"{output_folder(spark, out_dir)}/relay"
-    source, sink = Folder(table_pattern(data_dir, "weather_records")), Folder(f"{out_dir}/records")
+    source, sink = Folder(table_path(data_dir, "weather_records")), Folder(f"{out_dir}/records")
     start_relay(spark, source, sink, Progress(f"{out_dir}/progress")).awaitTermination()
     return sink.read_snapshot(spark)
 

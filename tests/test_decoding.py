@@ -43,7 +43,9 @@ def test_weather_rejection_reasons(spark):
         '{"lat":91,"lng":2,"lat":1}': None,
         '\n{"l\\u0061t":" -90 ","lng":1.8E2,"x":{"y":1,"y":2}} ': None,
     }
-    assert column(decode_weather(records(spark, *cases)), "reason") == list(cases.values())
+    decoded = decode_weather(records(spark, *cases))
+    assert column(decoded, "reason") == list(cases.values())
+    assert [cell is None for cell in column(decoded, "geohash")] == [reason is not None for reason in cases.values()]
 
 
 def test_hotel_rejection_reasons(spark):
@@ -51,6 +53,25 @@ def test_hotel_rejection_reasons(spark):
     assert column(decode_hotels(records(spark, *hotels)), "reason") == ["bad_geohash"] * 5 + [None]
 
 
+def test_hostile_payloads_do_not_stop_decoding(spark):
+    start = '{"lat":1,"lng":2,"geohash":"s01mt",'
+    hostile = [
+        start + '"\\ud83d":1,"\\ud83e":2}',
+        start + '"deep":' + "[" * 5000 + "]" * 5000 + "}",
+        start + '"long":' + "9" * 5000 + "}",
+        start + ",".join(f'"field{n}":{n}' for n in range(5000)) + "}",
+    ]
+    feed = records(spark, *hostile)
+    for decoded in (decode_weather(feed).select("reason", "weather"), decode_hotels(feed).select("reason", "hotel")):
+        assert [row.reason for row in decoded.collect()] == [None, "malformed", "malformed", None]
+
+
+def test_only_unpaired_surrogates_are_replaced(spark):
+    notes = {"\ud83d": "\ufffd", "a\ude00": "a\ufffd", "\\\ud83d": "\\\ufffd", "😀é": "😀é", "\\ud83d": "\\ud83d"}
+    decoded = decode_weather(records(spark, *({"lat": 1, "lng": 2, "note": note} for note in notes)))
+    assert [json.loads(weather)["note"] for weather in column(decoded, "weather")] == list(notes.values())
+
+
 def test_a_wrong_value_nulls_only_its_own_field(spark):
     payload = {"lng": "1d", "lat": " 1e1 ", "avg_tmpr_f": "1e999", "avg_tmpr_c": 3, "wthr_date": 20230801}
     payload |= {"year": 2**31, "month": "08", "day": 1.0}

@@ -4,6 +4,7 @@ import json
 import random
 from datetime import date
 
+from staycast import cli
 from staycast.operators.changes import as_changes, open_hotels
 from staycast.plans.archive import (
     Area,
@@ -11,6 +12,7 @@ from staycast.plans.archive import (
     current_readings,
     located_archive,
     merge_readings,
+    publish_weather_archive,
     read_area,
     readings_in_box,
     upsert_latest_readings,
@@ -18,7 +20,7 @@ from staycast.plans.archive import (
 from staycast.plans.cells import hotel_cell_map
 from staycast.plans.directory import forecast_corrections, merge_changes, merge_hotel_changes, refresh_hotel_index
 from staycast.plans.feeds import rejected_records
-from staycast.plans.forecasts import forecast_table, index_feed, load_forecast_table, retry_unmatched_readings
+from staycast.plans.forecasts import forecast_table, load_forecast_table, retry_unmatched_readings
 from staycast.plans.hotel_feed import compact_hotel_records
 from staycast.plans.schemas import infer_payload_schema
 from staycast.sources.archive import dated_readings
@@ -26,7 +28,7 @@ from staycast.sources.inputs import read_table
 from staycast.sources.records import Folder
 from staycast.sources.table import Table
 from tests import awkward
-from tests.support import assert_same_rows, expected_result, physical_plan, query, record, rows_of, write_tables
+from tests.support import START, assert_same_rows, expected_result, physical_plan, query, record, rows_of, write_tables
 
 
 def test_a_backfill_of_chosen_dates_replaces_only_those(spark, awkward_dir, tmp_path):
@@ -98,11 +100,18 @@ def test_a_retry_delivers_the_recovered_and_keeps_the_rest_parked(spark, tmp_pat
         assert (forecast.record_id, json.loads(forecast.value)["hotel"]["id"]) == (2, "new")
 
 
-def test_the_compacted_snapshot_can_replace_the_hotel_feed(spark, awkward_dir, tmp_path):
-    compact_hotel_records(spark, awkward_dir, tmp_path)
-    snapshot = Table(spark, tmp_path / "compact_hotel_records").read()
-    indexed = index_feed(snapshot).entries.rows.filter("cell = hotel_geohash")
-    assert_same_rows(indexed.selectExpr("hotel_id AS key"), snapshot.select("key"))
+def test_the_published_archive_and_the_compacted_hotels_can_feed_the_enrichment(spark, tmp_path):
+    readings = [{"reading_id": 7, "lat": 42.6, "lng": -5.6, "sent_at": START}]
+    hotels = [record(1, {"Id": "1", "geohash": "ezs42"}), record(2, {"Id": 1, "geohash": "ezs00"})]
+    data_dir = write_tables(tmp_path / "in", weather_readings=readings, hotel_records=hotels)
+    publish_weather_archive(spark, data_dir, tmp_path)
+    compact_hotel_records(spark, data_dir, tmp_path)
+
+    sources = ["--weather", f"{tmp_path}/published_weather", "--hotel-table", f"{tmp_path}/compact_hotel_records"]
+    cli.main(["enrich", "--once", "--state", f"{tmp_path}/state", "--forecasts", f"{tmp_path}/forecasts", *sources])
+
+    [forecast] = Folder(f"{tmp_path}/forecasts").read_snapshot(spark).collect()
+    assert (forecast.key, json.loads(forecast.value)["precision"]) == ("7", 3)
 
 
 def test_an_area_is_read_from_its_tiles_only(spark, awkward_dir, tmp_path):
