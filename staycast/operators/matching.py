@@ -120,6 +120,15 @@ class HotelIndex:
         """The index with its occupancy stored, so that not every batch works it out from the hotels."""
         return HotelIndex(self.entries, materialize(self.occupancy))
 
+    def narrowed_to(self, readings: DataFrame) -> HotelIndex:
+        """The part of a large index that a batch of readings needs, which is often small enough to broadcast."""
+        if self.entries.is_small:
+            return self
+        wanted = Lookup.stored(self.resolve(readings).select("cell").distinct())
+        if not wanted.is_small:
+            return self
+        return HotelIndex(Lookup.stored(wanted.attach(self.entries.rows, ["cell"])), self.occupancy)
+
     def resolve(self, readings: DataFrame, keep_misses: bool = False) -> DataFrame:
         """Each matched reading once, with its ``cell`` and ``precision``."""
         return resolve_cells(readings, self.occupancy, keep_misses)

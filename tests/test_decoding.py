@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from staycast.operators.decoding import decode_hotels, decode_readings, decode_weather, distinct_hotels
 from staycast.plans.archive import publish_weather_archive
 from staycast.plans.feeds import decode_json_open, weather_feed
-from staycast.plans.hotel_feed import normalized_hotel_records
+from staycast.plans.hotel_feed import distinct_records, normalized_hotel_records
 from staycast.sources.inputs import WEATHER_FIELDS
 from tests import brute_force
-from tests.support import assert_same_rows, records, rows_of, table_rows
+from tests.support import assert_same_rows, record, records, rows_of, table_rows, write_tables
 
 
 def column(frame, name):
@@ -99,6 +99,13 @@ def test_hotels_are_equal_as_parsed_json(spark):
     assert sorted(row.copies for row in hotels.collect()) == [1, 1, 1, 2]
 
 
+def test_distinct_records_count_their_undeclared_fields(spark, tmp_path):
+    hotels = [{}, {"id": "1"}, {"geohash": None}, {"Stars": 4}, {"Id": 1.0, "geohash": "u", "Stars": 4, "Geohash": "v"}]
+    data_dir = write_tables(tmp_path, hotel_records=[record(number, hotel) for number, hotel in enumerate(hotels)])
+    rows = distinct_records(spark, data_dir).select("record_id", "copies", "id", "other_fields").collect()
+    assert sorted(rows) == [(0, 2, None, 0), (2, 1, None, 0), (3, 1, None, 1), (4, 1, "1.0", 2)]
+
+
 def test_only_the_declared_hotel_names_are_lowercased(spark, awkward_dir):
     feed = table_rows(awkward_dir, "hotel_records")
     parsed = {row["record_id"]: brute_force.parse_object(row["value"]) for row in feed}

@@ -3,12 +3,13 @@ from collections import defaultdict
 
 import pytest
 
+from staycast.operators.joins import BROADCAST_BYTES_SETTING
 from staycast.operators.matching import HotelIndex, occupancy_of
 from staycast.plans.forecasts import batch_forecasts
 from staycast.plans.hotel_feed import build_hotel_index
 from staycast.plans.lookups import archive_matches
 from tests import brute_force
-from tests.support import physical_plan, setting, table_rows
+from tests.support import assert_same_rows, physical_plan, setting, table_rows
 
 
 @pytest.mark.parametrize(
@@ -28,6 +29,15 @@ def test_fallback(spark, hotel_geohashes, expected):
     assert sorted(tuple(row) for row in matches.select("hotel_geohash", "precision").collect()) == expected
 
 
+def test_a_large_index_is_narrowed_to_what_a_batch_needs(spark):
+    hotels = spark.range(1000).selectExpr("id AS hotel_id", "IF(id < 2, 'ezs40', 'u09wh') AS hotel_geohash")
+    index, readings = HotelIndex.of(hotels), spark.sql("SELECT 'ezs42' AS geohash")
+    with setting(spark, BROADCAST_BYTES_SETTING, "1000"):
+        narrowed = index.narrowed_to(readings)
+        assert narrowed.entries.is_small and not index.entries.is_small
+        assert_same_rows(narrowed.match(readings), index.match(readings))
+
+
 def test_occupancy_does_not_grow_with_junk_geohashes(spark):
     junk = "decode(unhex(hex(id)), 'UTF-16BE')"
     geohashes = f"explode(array('ezs' || {junk}, {junk} || 'zs4')) AS hotel_geohash"
