@@ -28,7 +28,7 @@ def predict_countries(training: DataFrame, hotels: DataFrame, neighbors: int) ->
     origins = hotels.selectExpr("latitude AS lat", "longitude AS lng").distinct()
     winners = (
         PlaceIndex(places, ANY_DISTANCE_KM)
-        .nearest(origins, neighbors, ["latitude", "longitude"])
+        .nearest(origins, neighbors)
         .groupBy("lat", "lng", "vote")
         .agg(F.expr("sum(1 / (distance_km + 1)) AS weight"))
         .groupBy(F.col("lat").alias("latitude"), F.col("lng").alias("longitude"))

@@ -10,7 +10,7 @@ targets lie in one town.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -33,6 +33,9 @@ _MARGIN_KM = 1e-6
 # Nearness is judged in whole metres, so targets this much further away can still tie.
 _TIE_KM = 1e-3
 
+# Only in cubes smaller than this can very many targets tie.
+_TIE_SIDE_KM = 0.03
+
 
 def _position(lat: str, lng: str, prefix: str = "") -> dict[str, Column]:
     return {prefix + axis: value for axis, value in zip(AXES, sphere.position_km(lat, lng))}
@@ -62,14 +65,21 @@ def _length(term: str) -> str:
     return f"sqrt({' + '.join(f'{component} * {component}' for component in components)})"
 
 
-_TO_NEAREST_POINT_OF_BOX = _length("greatest(_low_{0} - _{0}, _{0} - _high_{0}, 0D)")
-_TO_FURTHEST_POINT_OF_BOX = _length("greatest(_{0} - _low_{0}, _high_{0} - _{0})")
+def _whole_metres(chord: str) -> str:
+    radius = sphere.EARTH_RADIUS_KM
+    return f"floor({2000 * radius}D * asin(least(({chord}) / {2 * radius}D, 1D)) + 0.5D)"
+
+
+_TO_BOX = _length("greatest(_low_{0} - _{0}, _{0} - _high_{0}, 0D)")
+_TO_FIRST = _length("_first._target_{0} - _{0}")
 _TO_TARGET = _length("_target_{0} - _{0}")
 
 _CUBE = ["_level", *(f"_cube_{axis}" for axis in AXES)]
 _PARENT_CUBE = ["_level - 1", *(f"shiftright(_cube_{axis}, {_SPLIT_BITS})" for axis in AXES)]
 _BOX_ENDS = {"low": "min", "high": "max"}
-_BOX = [f"_{end}_{axis}" for axis in AXES for end in _BOX_ENDS]
+
+# What is known of a cube's targets: the first by the tie-break, and the box around all of them.
+_SUMMARY = ["_first", *(f"_{end}_{axis}" for axis in AXES for end in _BOX_ENDS)]
 
 
 class PlaceIndex:
@@ -80,9 +90,17 @@ class PlaceIndex:
     column, every label is searched separately; an origin that has this column searches only its own.
     """
 
-    def __init__(self, targets: DataFrame, radius_km: float, label: str | None = None, leaf_size: int = LEAF_SIZE):
+    def __init__(
+        self,
+        targets: DataFrame,
+        radius_km: float,
+        tie_break: Sequence[str] = ("latitude", "longitude"),
+        label: str | None = None,
+        leaf_size: int = LEAF_SIZE,
+    ):
         self._radius_km = radius_km
         self._reach_km = sphere.chord_km(radius_km) + _MARGIN_KM
+        self._tie_break = list(tie_break)
         self._labels = [label] if label else []
         self._target_columns = targets.columns
         self._targets = Lookup.stored(targets.withColumns(_position("latitude", "longitude", "_target_")))
@@ -91,23 +109,55 @@ class PlaceIndex:
 
     def within(self, origins: DataFrame) -> DataFrame:
         """Every pair of an origin and a target within the radius."""
-        return self._measure(self._descend(origins), origins)
+        return self._measure(self._descend(origins, lambda frontier, _: frontier), origins)
 
-    def nearest(self, origins: DataFrame, count: int, tie_break: Sequence[str]) -> DataFrame:
+    def nearest(self, origins: DataFrame, count: int) -> DataFrame:
         """Each origin's nearest targets within the radius, with their ``place`` from 1 to ``count``.
 
-        Targets are ordered by distance in whole metres, then by the ``tie_break`` columns.
+        Targets are ordered by distance in whole metres, then by the tie-break. Each cube's first
+        target is a real candidate, so a cube is dropped once ``count`` of those beat all it can hold.
         """
-        closest_first = self._per_search(origins).orderBy(F.expr("floor(distance_km * 1000 + 0.5D)"), *tie_break)
-        candidates = self._measure(self._descend(origins, count), origins)
+        search = self._per_search(origins)
+
+        def last_needed(key: Column) -> Column:
+            if count == 1:
+                return F.min(key).over(search)
+            ranked = search.orderBy(key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            return F.nth_value(key, count).over(ranked)
+
+        def rank(chord: str) -> Column:
+            return F.expr(f"struct({_whole_metres(chord)} AS metres, _first)")
+
+        def keep_contenders(frontier: DataFrame, level: int) -> DataFrame:
+            bound = F.least("_bound", last_needed(F.expr(_TO_FIRST)) + (_TIE_KM + _MARGIN_KM))
+            frontier = frontier.withColumn("_bound", bound).filter(f"{_TO_BOX} <= _bound")
+            if self._side_km(level) > _TIE_SIDE_KM:
+                return frontier
+            is_beaten = rank(f"{_TO_BOX} - {_MARGIN_KM}") > last_needed(rank(f"{_TO_FIRST} + {_MARGIN_KM}"))
+            return frontier.withColumn("_beaten", is_beaten).filter("_beaten IS NOT TRUE").drop("_beaten")
+
+        closest_first = search.orderBy(F.expr("floor(distance_km * 1000 + 0.5D)"), *self._tie_break)
+        candidates = self._measure(self._descend(origins, keep_contenders), origins)
         return candidates.withColumn("place", F.row_number().over(closest_first)).filter(F.col("place") <= count)
 
     def labels_within(self, origins: DataFrame) -> DataFrame:
-        """Each origin with each label that has a target within the radius; rows may repeat."""
-        frontier = materialize(self._descend(origins, count=1, settle=True))
-        columns = self._search_columns(origins)
-        settled = frontier.filter("_level < 0").select(*columns)
-        return settled.union(self._measure(frontier.filter("_level >= 0"), origins).select(*columns))
+        """Each origin with each label that has a target within the radius; rows may repeat.
+
+        A search ends as soon as some cube's first target is close enough. Level -1 marks that.
+        """
+        is_proof = F.expr(_TO_FIRST) < self._reach_km - 2 * _MARGIN_KM
+
+        def end_proven(frontier: DataFrame, _: int) -> DataFrame:
+            return (
+                frontier.withColumn("_proven", F.max(is_proof).over(self._per_search(origins)))
+                .filter(is_proof | ~F.col("_proven"))
+                .withColumn("_level", F.expr("IF(_proven, -1, _level)"))
+                .drop("_proven")
+            )
+
+        frontier, columns = materialize(self._descend(origins, end_proven)), self._search_columns(origins)
+        measured = self._measure(frontier.filter("_level >= 0"), origins)
+        return frontier.filter("_level < 0").select(columns).union(measured.select(columns))
 
     def _search_columns(self, origins: DataFrame) -> list[str]:
         return list(dict.fromkeys([*origins.columns, *self._labels]))
@@ -115,49 +165,48 @@ class PlaceIndex:
     def _per_search(self, origins: DataFrame) -> WindowSpec:
         return Window.partitionBy(*self._search_columns(origins))
 
+    def _side_km(self, level: int) -> float:
+        return 2 * self._reach_km / (1 << _SPLIT_BITS * level)
+
     def _filed(self, depth: int) -> DataFrame:
         """Each target once per level, with its cube there."""
-        root_side = 2 * self._reach_km
-        return self._targets.rows.selectExpr("*", f"explode(sequence(0, {depth})) AS _level").selectExpr(
-            "*",
-            *(
-                f"floor(_target_{axis} / {root_side!r}D * shiftleft(1L, {_SPLIT_BITS} * _level)) AS _cube_{axis}"
-                for axis in AXES
-            ),
-        )
+        cubes = [
+            f"floor(_target_{axis} / {self._side_km(0)!r}D * shiftleft(1L, {_SPLIT_BITS} * _level)) AS _cube_{axis}"
+            for axis in AXES
+        ]
+        return self._targets.rows.selectExpr("*", f"explode(sequence(0, {depth})) AS _level").selectExpr("*", *cubes)
 
     def _build_cubes(self, leaf_size: int) -> DataFrame:
-        """The root cubes and the parts of every crowded cube, with their counts and bounding boxes."""
-        max_depth = max(0, math.ceil(math.log2(2 * self._reach_km / _FINEST_SIDE_KM) / _SPLIT_BITS))
-        box = [f"{pick}(_target_{axis}) AS _{end}_{axis}" for axis in AXES for end, pick in _BOX_ENDS.items()]
-        cubes = self._filed(max_depth).groupBy(*_CUBE, *self._labels).agg(*map(F.expr, ["count(*) AS _count", *box]))
-        parent = [f"_parent{name}" for name in _CUBE]
-        crowded = cubes.filter(f"_count > {leaf_size} AND {_length('_high_{0} - _low_{0}')} > 0").selectExpr(
-            *(f"{name} AS {alias}" for name, alias in zip(_CUBE, parent)), *self._labels, "true AS _needed"
-        )
+        """The root cubes and the parts of every crowded cube, with their summaries."""
+        max_depth = max(0, math.ceil(math.log2(self._side_km(0) / _FINEST_SIDE_KM) / _SPLIT_BITS))
+        first = F.min(F.struct(*self._tie_break, *(f"_target_{axis}" for axis in AXES))).alias("_first")
+        box = [F.expr(f"{pick}(_target_{axis}) AS _{end}_{axis}") for axis in AXES for end, pick in _BOX_ENDS.items()]
+        cubes = self._filed(max_depth).groupBy(*_CUBE, *self._labels).agg(F.count("*").alias("_count"), first, *box)
+        siblings = Window.partitionBy(*map(F.expr, _PARENT_CUBE), *self._labels)
+        extent = sum(F.max(f"_high_{axis}").over(siblings) - F.min(f"_low_{axis}").over(siblings) for axis in AXES)
         return (
-            cubes.selectExpr("*", *(f"{value} AS {alias}" for value, alias in zip(_PARENT_CUBE, parent)))
-            .join(crowded, [*parent, *self._labels], "left")
-            .filter("_level = 0 OR _needed")
-            .select(*_CUBE, *self._labels, "_count", *_BOX)
+            cubes.withColumn("_parent_is_crowded", (F.sum("_count").over(siblings) > leaf_size) & (extent > 0))
+            .filter("_level = 0 OR _parent_is_crowded")
+            .select(*_CUBE, *self._labels, *_SUMMARY)
         )
 
-    def _descend(self, origins: DataFrame, count: int | None = None, settle: bool = False) -> DataFrame:
-        """Pair each origin with the unsplit cubes that can hold its answers."""
+    def _descend(self, origins: DataFrame, prune: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+        """The frontier: each origin with the unsplit cubes that are within its bound and survive ``prune``."""
         placed = evaluate_once(origins, **_position("lat", "lng", "_")).withColumn("_bound", F.lit(self._reach_km))
-        around = with_cubes_around(placed, 2 * self._reach_km, "_root").selectExpr(
+        around = with_cubes_around(placed, self._side_km(0), "_root").selectExpr(
             *placed.columns, "0 AS _level", *(f"_root.{axis} AS _cube_{axis}" for axis in AXES)
         )
         own_label = [name for name in self._labels if name in origins.columns]
         roots = Lookup(self._cubes.rows.filter("_level = 0"), self._cubes.size)
-        frontier = self._prune(roots.attach(around, [*_CUBE, *own_label], costly=True), origins, count, settle)
-        for level in range(1, self._depth + 1):
-            frontier = self._prune(self._split(frontier, level), origins, count, settle)
-        return frontier.drop("_count", *_BOX)
+        frontier = roots.attach(around, [*_CUBE, *own_label], costly=True)
+        for level in range(self._depth + 1):
+            reached = self._split(frontier, level) if level else frontier
+            frontier = prune(reached.filter(f"{_TO_BOX} <= _bound"), level)
+        return frontier.drop(*_SUMMARY)
 
     def _split(self, frontier: DataFrame, level: int) -> DataFrame:
         """Replace each crowded cube by its parts at this level."""
-        described = [*_CUBE, "_count", *_BOX]
+        described = [*_CUBE, *_SUMMARY]
         parts = self._cubes.rows.filter(f"_level = {level}").selectExpr(
             *(f"{value} AS {name}" for value, name in zip(_PARENT_CUBE, _CUBE)),
             *self._labels,
@@ -168,35 +217,14 @@ class PlaceIndex:
             *(f"coalesce(_part{name}, {name}) AS {name}" if name in described else name for name in frontier.columns)
         )
 
-    def _prune(self, frontier: DataFrame, origins: DataFrame, count: int | None, settle: bool) -> DataFrame:
-        """Drop the cubes beyond each search's bound.
-
-        A cube with ``count`` targets proves that no answer lies beyond its far corner. With
-        ``settle``, a cube wholly inside the radius ends the search, which level -1 marks.
-        """
-        in_reach = f"{_TO_NEAREST_POINT_OF_BOX} <= _bound"
-        frontier = frontier.filter(in_reach)
-        if count is None:
-            return frontier
-        far = F.expr(_TO_FURTHEST_POINT_OF_BOX)
-        proven = F.min(F.when(F.col("_count") >= count, far)).over(self._per_search(origins))
-        slack = _MARGIN_KM if settle else _MARGIN_KM + _TIE_KM
-        frontier = frontier.withColumn("_bound", F.least("_bound", proven + slack)).filter(in_reach)
-        if not settle:
-            return frontier
-        is_settled = F.col("_bound") < self._reach_km - 2 * _MARGIN_KM
-        return frontier.filter(~is_settled | (far <= F.col("_bound"))).withColumn(
-            "_level", F.when(is_settled, -1).otherwise(F.col("_level"))
-        )
-
     def _measure(self, frontier: DataFrame, origins: DataFrame) -> DataFrame:
         """The targets in the frontier's cubes that are within the bound and the radius."""
         # A target's cube takes less room than the target itself.
         members = Lookup(self._filed(self._depth), 2 * (self._depth + 1) * self._targets.size)
-        pairs = members.attach(frontier, [*_CUBE, *self._labels], costly=True)
         distance = sphere.distance_km("lat", "lng", "latitude", "longitude")
         return (
-            pairs.filter(f"{_TO_TARGET} <= _bound")
+            members.attach(frontier, [*_CUBE, *self._labels], costly=True)
+            .filter(f"{_TO_TARGET} <= _bound")
             .select(*dict.fromkeys([*origins.columns, *self._target_columns]), distance.alias("distance_km"))
             .filter(F.col("distance_km") <= self._radius_km)
         )

@@ -39,10 +39,10 @@ def match_at(readings: DataFrame, time: Column, entries: DataFrame, occupied: Da
     ``occupied`` holds their cells' disjoint periods with hotels. The fallback is worked out once
     per distinct geohash, as a timeline, so the readings themselves take part in a single join.
     """
-    timelines = _timelines(readings.select("geohash").distinct(), occupied)
+    spans = readings.groupBy("geohash").agg(F.min(time).alias("first_read"), F.max(time).alias("last_read"))
     stays = (
         Lookup(entries)
-        .attach(timelines, ["cell"], costly=True)
+        .attach(_timelines(spans, occupied), ["cell"], costly=True)
         .withColumns({"since": F.greatest("since", "finest_since"), "until": F.least("until", "finest_until")})
         .filter("since < until")
         .withColumn("precision", F.length("cell"))
@@ -52,16 +52,20 @@ def match_at(readings: DataFrame, time: Column, entries: DataFrame, occupied: Da
     return matches.filter((F.col("since") <= time) & (time < F.col("until"))).drop("since", "until")
 
 
-def _timelines(geohashes: DataFrame, occupied: DataFrame) -> DataFrame:
-    """Per geohash, the periods in which one ``cell`` around it is the finest with hotels."""
-    in_order = Window.partitionBy("geohash").orderBy("finest_since")
+def _timelines(spans: DataFrame, occupied: DataFrame) -> DataFrame:
+    """Per geohash, the periods between its first and last reading in which one ``cell`` is the finest with hotels."""
+    in_order = Window.partitionBy("geohash").orderBy("time")
     moves = (
-        geohashes.withColumn("cell", F.explode(prefixes("geohash")))
+        spans.withColumn("cell", F.explode(prefixes("geohash")))
         .join(occupied, "cell")
-        .selectExpr("geohash", "length(cell) AS level", "stack(2, since, 1, until, -1) AS (finest_since, move)")
+        .selectExpr("*", "length(cell) AS level", "stack(2, since, 1, until, -1) AS (time, move)")
     )
     is_occupied = {level: F.sum(F.expr(f"IF(level = {level}, move, 0)")).over(in_order) > 0 for level in LEVELS}
     finest = F.coalesce(*(F.when(is_occupied[level], F.substring("geohash", 1, level)) for level in LEVELS))
+    next_move = F.lead("time", default=FOREVER).over(in_order)
     return moves.select(
-        "geohash", finest.alias("cell"), "finest_since", F.lead("finest_since").over(in_order).alias("finest_until")
+        "geohash",
+        finest.alias("cell"),
+        F.greatest("time", "first_read").alias("finest_since"),
+        F.least(next_move, F.col("last_read") + 1).alias("finest_until"),
     ).filter("cell IS NOT NULL AND finest_since < finest_until")

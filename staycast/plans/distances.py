@@ -27,7 +27,7 @@ def nearest_hotels_of(sites: DataFrame, hotels: DataFrame, radius_km: float) ->
     first_per_place = hotels.groupBy(*HOTEL_PLACE).agg(
         F.min("hotel_id").alias("hotel_id"), F.min_by("hotel_geohash", "hotel_id").alias("hotel_geohash")
     )
-    return PlaceIndex(first_per_place, radius_km).nearest(sites, 1, ["hotel_id"])
+    return PlaceIndex(first_per_place, radius_km, tie_break=["hotel_id"]).nearest(sites, 1)
 
 
 def _per_reading(by_site: DataFrame, readings: DataFrame, how: str) -> DataFrame:
@@ -53,7 +53,7 @@ def nearest_weather_sites(spark: SparkSession, data_dir: str, count: int = 3, ra
     """Each hotel's closest reporting places, as its main and backup sources of weather."""
     sites = sites_of(located_readings(spark, data_dir)).selectExpr("lat AS latitude", "lng AS longitude", "readings")
     hotels = located_hotels(spark, data_dir).selectExpr("hotel_id", "latitude AS lat", "longitude AS lng")
-    nearest = PlaceIndex(sites, radius_km).nearest(hotels.select(*SITE).distinct(), count, ["latitude", "longitude"])
+    nearest = PlaceIndex(sites, radius_km).nearest(hotels.select(*SITE).distinct(), count)
     return (
         Lookup.stored(nearest)
         .attach(hotels, SITE)

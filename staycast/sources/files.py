@@ -25,11 +25,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The names in this folder, sorted; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+    def names(self, prefix: str = "") -> list[str]:
+        """The names in this folder that start with the prefix, sorted; none if it does not exist."""
+        statuses = self._fs.listStatus(self._path) if self.exists() else []
+        return sorted(name for status in statuses if (name := status.getPath().getName()).startswith(prefix))
 
     def rename(self, target: SharedPath) -> None:
         """Give this file or folder a name that must not be taken yet."""

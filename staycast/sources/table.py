@@ -29,7 +29,7 @@ class Load(NamedTuple):
     """Names a change, so that repeating it does nothing. A writer's numbers must rise."""
 
     writer: str
-    number: int = 0
+    number: int
 
     def __str__(self) -> str:
         return f"{self.writer}-{self.number:010d}"
@@ -143,10 +143,19 @@ class Table:
         return [row[0] for row in rows.select(self._partition_by).distinct().collect()]
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the current version does not use, for a retention policy to act on."""
-        used = set(self._manifest().write_by_partition.values())
-        writes = [name for name in self._root.names() if name.startswith(_WRITE_COLUMN)]
-        return [f"{self._root}/{name}" for name in writes if name not in used]
+        """Folders that the current version does not use, for a retention policy to act on.
+
+        A running change or an older reader may still use them, so the policy should spare recent ones.
+        """
+        current = self._manifest().write_by_partition
+        unused = []
+        for write in self._root.names(f"{_WRITE_COLUMN}="):
+            if write not in current.values():
+                unused.append(f"{self._root}/{write}")
+            elif self._partition_by is not None:
+                partitions = (self._root / write).names(f"{self._partition_by}=")
+                unused += [f"{self._root}/{write}/{name}" for name in partitions if current.get(name) != write]
+        return unused
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         write = f"{_WRITE_COLUMN}=w{uuid.uuid4().hex}"
@@ -156,7 +165,7 @@ class Table:
             return {"": write}
         arranged = rows.sortWithinPartitions(self._partition_by, *self._sort_by)
         arranged.write.partitionBy(self._partition_by).parquet(str(folder))
-        return {name: write for name in folder.names() if name.startswith(f"{self._partition_by}=")}
+        return dict.fromkeys(folder.names(f"{self._partition_by}="), write)
 
     def _folder_names(self, values: Iterable) -> set[str]:
         return {f"{self._partition_by}={_NULL_PARTITION if value is None else value}" for value in values}

@@ -35,6 +35,8 @@ def test_replacing_partitions_leaves_the_others_and_can_empty_them(spark, table)
     table.replace(days(spark, (MONDAY, 4, 40)), [MONDAY, None])
     assert contents(table) == [(2, TUESDAY, 20), (4, MONDAY, 40)]
     assert earlier.count() == 3
+    superseded = [folder.rpartition("/")[2] for folder in table.superseded_folders()]
+    assert superseded == ["day=2023-05-01", "day=__HIVE_DEFAULT_PARTITION__"]
 
 
 def test_a_failed_change_leaves_the_table_as_it_was(spark, table):
