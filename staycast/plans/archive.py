@@ -54,7 +54,7 @@ def backfill_archive_matches(
     )
 
     index = HotelIndex.of(directory(spark, data_dir).selectExpr("hotel_id", "hotel_geohash", "name AS hotel_name"))
-    table = Table(spark, f"{out_dir}/archive_matches", partition_by="weather_date")
+    table = Table(spark, f"{out_dir}/archive_matches", partition_by="weather_date", split_by="reading_id")
     store_matches(table, locate(readings), index, _BACKFILL_COLUMNS, dates)
     return table.read().drop("weather_date")
 
@@ -138,7 +138,7 @@ _TILE_LENGTH = 2
 
 def located_archive(spark: SparkSession, out_dir: str) -> Table:
     """The table of readings that is split and sorted by geohash."""
-    return Table(spark, f"{out_dir}/located_readings", partition_by="tile", sort_by=["geohash"])
+    return Table(spark, f"{out_dir}/located_readings", partition_by="tile", sort_by=["geohash"], split_by="reading_id")
 
 
 def read_area(table: Table, area: Area) -> DataFrame:

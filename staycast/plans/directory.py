@@ -104,7 +104,7 @@ def forecast_corrections(spark: SparkSession, data_dir: str, out_dir: str | None
     hotels, changes = read_table(spark, data_dir, "hotels"), read_table(spark, data_dir, "hotel_changes")
     readings = _with_tile(located_readings(spark, data_dir).select("reading_id", "geohash"))
     out_dir = output_folder(spark, out_dir)
-    matches = Table(spark, f"{out_dir}/matches", partition_by="tile")
+    matches = Table(spark, f"{out_dir}/matches", partition_by="tile", split_by="reading_id")
     matched_hotels = Table(spark, f"{out_dir}/matched_hotels")
 
     columns = ["hotel_id", "geohash AS hotel_geohash"]

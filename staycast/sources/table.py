@@ -47,13 +47,22 @@ class Table:
     """A stored table, optionally split by one column of dates, numbers or geohash cells.
 
     ``sort_by`` orders the rows in a partition's files, so that filters on it skip row groups.
+    ``split_by`` names a column with many values by which a large partition is cut evenly.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, sort_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        sort_by: Sequence[str] = (),
+        split_by: str | None = None,
+    ):
         self._spark = spark
         self._root = SharedPath(spark, path)
         self._partition_by = partition_by
         self._sort_by = sort_by
+        self._split_by = split_by
         self._version: int | None = None
 
     def exists(self) -> bool:
@@ -135,8 +144,16 @@ class Table:
         self.merge(rows, lambda stored, new: reduce(stored.unionByName(new)), load)
 
     def cluster(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows so that a partition gets few files, yet a huge one is spread over many tasks."""
-        return rows if self._partition_by is None else rows.hint("rebalance", self._partition_by)
+        """Shuffle rows so that a partition gets few files, yet a huge one is spread over many tasks.
+
+        Ranges give every task the same number of rows, but need a pass over them to find the bounds.
+        Rebalancing needs none, but splits a partition only beyond Spark's advisory size.
+        """
+        if self._partition_by is None:
+            return rows
+        if self._split_by is None:
+            return rows.hint("rebalance", self._partition_by)
+        return rows.repartitionByRange(self._partition_by, *self._sort_by, self._split_by)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partition values that occur in the rows."""

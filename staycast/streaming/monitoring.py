@@ -129,8 +129,18 @@ def start_sender_sessions(
     """
 
     def write(batch: DataFrame, load: Load) -> None:
-        singles = batch.selectExpr("key", "sent_at AS first_sent_at", "sent_at AS last_sent_at", "1L AS records")
-        arrived = merge_sessions(singles.filter("key <> ''"), max_silence_hours)
+        # Records within one span of the allowed silence always share a session, so even the busiest
+        # sender is one row per span by the time that its sessions are merged.
+        spans = (
+            batch.filter("key <> ''")
+            .groupBy("key", F.window("sent_at", f"{max_silence_hours} hours"))
+            .agg(
+                F.min("sent_at").alias("first_sent_at"),
+                F.max("sent_at").alias("last_sent_at"),
+                F.count("*").alias("records"),
+            )
+        )
+        arrived = merge_sessions(spans, max_silence_hours)
         if not table.exists():
             table.replace(arrived, load=load)
             return

@@ -65,6 +65,12 @@ def test_a_repeated_load_changes_nothing(spark, table):
     assert contents(table)[0] == (1, MONDAY, 13)
 
 
+def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path):
+    table = Table(spark, tmp_path, partition_by="cell", split_by="id")
+    table.replace(spark.range(400_000).selectExpr("IF(id % 2 = 0, 'u', STRING(id % 10)) AS cell", "xxhash64(id) AS id"))
+    assert len(table.read(["u"]).inputFiles()) >= 3
+
+
 def test_cells_that_look_like_numbers_stay_text(spark, tmp_path):
     table = Table(spark, tmp_path / "cells", partition_by="cell")
     rows = spark.createDataFrame([("00", 1), ("1d", 2), ("7e", 3)], "cell STRING, id INT")
