@@ -133,7 +133,8 @@ class PlaceIndex:
             frontier = frontier.withColumn("_bound", bound).filter(f"{_TO_BOX} <= _bound")
             if self._side_km(level) > _TIE_SIDE_KM:
                 return frontier
-            is_beaten = rank(f"{_TO_BOX} - {_MARGIN_KM}") > last_needed(rank(f"{_TO_FIRST} + {_MARGIN_KM}"))
+            to_rival = f"IF({self._first_is_within_radius()}, {_TO_FIRST} + {_MARGIN_KM}, DOUBLE('inf'))"
+            is_beaten = rank(f"{_TO_BOX} - {_MARGIN_KM}") > last_needed(rank(to_rival))
             return frontier.withColumn("_beaten", is_beaten).filter("_beaten IS NOT TRUE").drop("_beaten")
 
         closest_first = search.orderBy(F.expr("floor(distance_km * 1000 + 0.5D)"), *self._tie_break)
@@ -145,7 +146,7 @@ class PlaceIndex:
 
         A search ends as soon as some cube's first target is close enough. Level -1 marks that.
         """
-        is_proof = F.expr(_TO_FIRST) < self._reach_km - 2 * _MARGIN_KM
+        is_proof = F.expr(self._first_is_within_radius())
 
         def end_proven(frontier: DataFrame, _: int) -> DataFrame:
             return (
@@ -159,6 +160,9 @@ class PlaceIndex:
         measured = self._measure(frontier.filter("_level >= 0"), origins)
         return frontier.filter("_level < 0").select(columns).union(measured.select(columns))
 
+    def _first_is_within_radius(self) -> str:
+        return f"{_TO_FIRST} < {self._reach_km - 2 * _MARGIN_KM!r}D"
+
     def _search_columns(self, origins: DataFrame) -> list[str]:
         return list(dict.fromkeys([*origins.columns, *self._labels]))
 

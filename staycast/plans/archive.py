@@ -21,8 +21,15 @@ from staycast.sources.scratch import output_folder
 from staycast.sources.table import Table
 
 _BACKFILL_COLUMNS = [
-    *("reading_id", "hotel_id", "precision", "geohash", "hotel_geohash"),
-    *("wthr_date", "avg_tmpr_c", "hotel_name", "weather_date"),
+    "reading_id",
+    "hotel_id",
+    "precision",
+    "geohash",
+    "hotel_geohash",
+    "wthr_date",
+    "avg_tmpr_c",
+    "hotel_name",
+    "weather_date",
 ]
 
 

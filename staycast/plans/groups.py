@@ -33,33 +33,37 @@ def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "clique"))
 
 
-def density_clusters(hotels: DataFrame, radius_km: float, min_neighbors: int) -> DataFrame:
-    """DBSCAN over ``hotel_id``, ``lat`` and ``lng``: each hotel's ``role`` and ``cluster_id``."""
-    places = materialize(
-        hotels.groupBy(*PLACE)
-        .agg(F.count("*").alias("hotels"), F.min("hotel_id").alias("first_id"))
-        .withColumn("cube", cube_of(*PLACE, clique_side_km(radius_km)))
+def _core_places(places: DataFrame, radius_km: float, min_neighbors: int) -> DataFrame:
+    """The places whose hotels have enough neighbors, with ``own_clique``: the lowest core id in their cube.
+
+    A cube with enough hotels holds only core ones. Elsewhere a place's nearest few places, itself
+    included, decide it exactly, since each of them has a hotel.
+    """
+    index = PlaceIndex(_as_targets(places, "hotels AS found"), radius_km)
+    cubed = places.withColumn("cube", cube_of(*PLACE, clique_side_km(radius_km)))
+    cubes = Lookup(cubed.groupBy("cube").agg((F.sum("hotels") > min_neighbors).alias("is_core")))
+    by_cube = cubes.attach(cubed, ["cube"])
+    by_search = (
+        index.nearest(by_cube.filter("NOT is_core"), min_neighbors + 1)
+        .groupBy(*cubed.columns)
+        .agg((F.sum("found") > min_neighbors).alias("is_core"))
     )
-    everywhere = PlaceIndex(_as_targets(places, "hotels AS found"), radius_km)
-    cubes = Lookup(places.groupBy("cube").agg((F.sum("hotels") > min_neighbors).alias("dense")))
-    places = cubes.attach(places, ["cube"])
+    core = materialize(by_cube.unionByName(by_search).filter("is_core"))
+    cliques = Lookup(core.groupBy("cube").agg(F.min("first_id").alias("own_clique")), cubes.size)
+    return cliques.attach(core, ["cube"]).select(*PLACE, "own_clique")
 
-    # A dense cube holds only core hotels. The others hold so few that all their pairs can be listed.
-    sparse_pairs = materialize(everywhere.within(places.filter("NOT dense")))
-    sparse = sparse_pairs.groupBy(*places.columns).agg(F.sum("found").alias("found"))
-    core = places.filter("dense").union(sparse.filter(F.col("found") > min_neighbors).drop("found"))
 
-    cliques = Lookup(core.groupBy("cube").agg(F.min("first_id").alias("clique")), cubes.size)
-    core = materialize(cliques.attach(core, ["cube"]).select(*PLACE, "clique"))
-    links = PlaceIndex(_as_targets(core, "clique AS b"), radius_km, label="b").labels_within(core)
-    core = _with_component(core, links.selectExpr("clique AS a", "b")).select(*PLACE, "component")
+def density_clusters(hotels: DataFrame, radius_km: float, min_neighbors: int) -> DataFrame:
+    """DBSCAN over ``hotel_id``, ``lat`` and ``lng``: each hotel's ``role`` and ``cluster_id``."""
+    places = materialize(hotels.groupBy(*PLACE).agg(F.count("*").alias("hotels"), F.min("hotel_id").alias("first_id")))
+    core = _core_places(places, radius_km, min_neighbors)
 
-    near_core = Lookup(_as_targets(core, "component")).attach(sparse_pairs, ["latitude", "longitude"])
+    cliques = PlaceIndex(_as_targets(core, "own_clique AS clique"), radius_km, label="clique")
+    reached = materialize(cliques.labels_within(places.select(PLACE)).join(core, PLACE, "left"))
     roles = Lookup.stored(
-        core.withColumn("is_core", F.lit(True))
-        .union(near_core.select(*PLACE, "component", F.lit(False)))
-        .groupBy(*PLACE)
-        .agg(F.expr("IF(any(is_core), 'core', 'border') AS role"), F.min("component").alias("cluster_id"))
+        _with_component(reached, reached.selectExpr("own_clique AS a", "clique AS b"))
+        .groupBy(*PLACE, F.expr("IF(own_clique IS NULL, 'border', 'core') AS role"))
+        .agg(F.min("component").alias("cluster_id"))
     )
     return roles.attach(hotels, PLACE, "left").select("hotel_id", "role", "cluster_id").fillna({"role": "noise"})
 
