@@ -75,6 +75,11 @@ class Lookup:
         limit = broadcast_limit(self.rows.sparkSession)
         return limit >= 0 and self.size <= limit
 
+    @property
+    def hinted(self) -> DataFrame:
+        """The rows, marked for broadcast if they fit: for joins in which no key is hot."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
     def attach(self, facts: DataFrame, on: list[str], how: str = "inner", costly: bool = False) -> DataFrame:
         """Join ``facts``, the left side, to these rows. ``how`` is inner or left.
 
@@ -139,5 +144,10 @@ def _salt(rows: DataFrame, hot: DataFrame, on: list[str], dealt: str, repeated:
 
 def _row_hash(rows: DataFrame) -> Column:
     """Depends on content alone, so a retried task deals every row to the same piece again."""
-    hashable = [c.name for c in rows.schema if isinstance(c.dataType, (*_FIXED_WIDTH_TYPES, T.StringType))]
-    return F.xxhash64(*hashable)
+    return F.xxhash64(*(column.name for column in rows.schema if _is_plain(column.dataType)))
+
+
+def _is_plain(data_type: T.DataType) -> bool:
+    if isinstance(data_type, T.StructType):
+        return all(_is_plain(member.dataType) for member in data_type)
+    return isinstance(data_type, (*_FIXED_WIDTH_TYPES, T.StringType, T.BinaryType))

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,6 +63,14 @@ def scope() -> Iterator[None]:
             folder.discard()
 
 
+@contextmanager
+def workspace() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`scope` that hands out a :func:`materialize` for the results that are to outlast it."""
+    outside = copy_context()
+    with scope():
+        yield lambda rows: outside.run(materialize, rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows in the executors' caches for the actions inside the block."""
