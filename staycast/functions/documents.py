@@ -1,26 +1,21 @@
-"""Reading and rewriting schemaless JSON documents, which are held as variants.
+"""Reading and rewriting schemaless JSON objects.
 
-Field names are matched by case. Variants keep their fields sorted, so ``to_json`` gives documents
-that are equal as parsed JSON the same text.
+A parsed row has its fields in the variant ``document``, but for the rare ones that only the map
+``oversized`` can hold exactly. Names are matched by case. Both keep their fields sorted, so objects
+that are equal as parsed JSON can be given the same text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The white space and the number grammar of JSON.
 WHITE_SPACE = r"[ \t\r\n]*+"
 NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
-# An escape for half a surrogate pair without its other half, after any escaped backslashes.
-_LONE_SURROGATE = (
-    r"(?i)(?<!\\)((?:\\\\)*+)"
-    r"(?:\\ud[89ab]\p{XDigit}{2}(?!\\ud[c-f])|(?<!\\ud[89ab]..)\\ud[c-f]\p{XDigit}{2})"
-)
-
 # The JSON type behind each SQL type that a parsed value can have.
 _JSON_TYPES = {
     "STRING": "string",
@@ -34,54 +29,40 @@ _JSON_TYPES = {
 }
 
 
-def without_lone_surrogates(text: Column) -> Column:
-    """JSON text with U+FFFD for the escapes that UTF-8 cannot hold.
-
-    Names that differ only in them would otherwise collide inside a variant and fail the task.
-    """
-    repaired = F.regexp_replace(text, _LONE_SURROGATE, "$1\ufffd")
-    return F.when(text.contains("\\u"), repaired).otherwise(text)
-
-
-def field(document: Column | str, name: str) -> Column:
-    """One field as a variant; null if it is absent."""
-    return F.try_variant_get(document, f"$.{name}", "variant")
+def field(name: str) -> Column:
+    """One field of ``document`` as a variant; null if it is absent."""
+    return F.try_variant_get("document", f"$.{name}", "variant")
 
 
-def fields(document: Column | str, without: Iterable[str] = ()) -> Column:
-    """An object's top-level fields as a map from name to variant."""
-    entries = F.try_variant_get(document, "$", "map<string,variant>")
+def fields(without: Iterable[str] = ()) -> Column:
+    """The fields of ``document`` as a map from name to variant."""
+    entries = F.try_variant_get("document", "$", "map<string,variant>")
     names = list(without)
     return F.map_filter(entries, lambda name, _: ~name.isin(names)) if names else entries
 
 
-def json_type(value: Column | str) -> Column:
-    """One of string, number, boolean, null, array and object."""
-    sql_type = F.substring(F.schema_of_variant(value), 1, 4)
-    entries = ", ".join(f"'{name[:4]}', '{kind}'" for name, kind in _JSON_TYPES.items())
-    return F.try_element_at(F.expr(f"map({entries})"), sql_type)
-
+def text_field(name: str) -> Column:
+    """A string's content or any other value's JSON; null if the field is absent or JSON null."""
+    ordinary, oversized = f"try_variant_get(document, '$.{name}', 'string')", f"try_element_at(oversized, '{name}')"
+    return F.expr(f"coalesce({ordinary}, {oversized}.text)")
 
-def as_text(value: Column | str) -> Column:
-    """A string's content or any other value's JSON; null for JSON null."""
-    return F.try_variant_get(value, "$", "string")
 
-
-def text_field(document: Column | str, name: str) -> Column:
-    """One field as text, whatever its type; null if it is absent or JSON null."""
-    return F.try_variant_get(document, f"$.{name}", "string")
+def string_field(name: str) -> Column:
+    """One field if it is a JSON string, else null."""
+    sql_type = F.coalesce(F.schema_of_variant(field(name)), F.upper(oversized_field(name)["json_type"]))
+    return F.when(sql_type == "STRING", text_field(name))
 
 
-def written_field(document: Column | str, name: str) -> Column:
+def written_field(name: str) -> Column:
     """Like :func:`text_field`, but a whole number that was written with a fraction ends in ``.0``."""
     # Integers are parsed as decimals only from 19 digits on.
-    had_fraction = F.schema_of_variant(field(document, name)).rlike(r"\ADECIMAL\(([0-9]|1[0-8]),0\)")
-    return F.concat(text_field(document, name), F.when(had_fraction, ".0").otherwise(""))
+    had_fraction = F.schema_of_variant(field(name)).rlike(r"\ADECIMAL\(([0-9]|1[0-8]),0\)")
+    return F.concat(text_field(name), F.when(had_fraction, ".0").otherwise(""))
 
 
-def string_field(document: Column | str, name: str) -> Column:
-    """One field if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(field(document, name)) == "STRING", text_field(document, name))
+def integer_field(name: str) -> Column:
+    """The digits of a field that is written as an integer, quoted or not, leading zeros allowed; else empty."""
+    return F.regexp_extract(written_field(name), r"\A-?[0-9]+\z", 0)
 
 
 def number_in(text: Column | str) -> Column:
@@ -89,6 +70,54 @@ def number_in(text: Column | str) -> Column:
     return F.regexp_extract(text, rf"\A *({NUMBER}) *\z", 1)
 
 
-def integer_in(text: Column | str) -> Column:
-    """The text if it spells an integer, leading zeros allowed; else empty."""
-    return F.regexp_extract(text, r"\A-?[0-9]+\z", 0)
+def canonical(value: Column | str) -> Column:
+    """A variant or a map of variants, parsed again. That sorts the names and spells 1e2 like 100."""
+    return F.try_parse_json(F.to_json(value))
+
+
+def oversized_field(name: Column | str) -> Column:
+    """One entry of ``oversized``; null if the field is absent or ordinary.
+
+    Subscripts are avoided here: Spark 4.1 fails when it prunes several of them through a generator.
+    """
+    return F.try_element_at("oversized", F.lit(name))
+
+
+def oversized_members() -> Column:
+    """The oversized fields as an array of ``"name":value`` texts."""
+    return F.transform(F.map_values("oversized"), lambda spelled: spelled.member)
+
+
+def json_object(value: Column | str, *members: Column) -> Column:
+    """The JSON text of a variant object or a map, with further ``"name":value`` texts or arrays of them."""
+    inside = F.regexp_extract_all(F.to_json(value), F.lit(r"(?s)\A\{(.+)\}\z"))
+    return F.concat(F.lit("{"), F.concat_ws(",", *members, inside), F.lit("}"))
+
+
+def explode_fields(parsed: DataFrame) -> DataFrame:
+    """One row per top-level field, or one with nulls for an empty object.
+
+    Adds its ``position``, its name as ``field``, its ``json_type``, ``json_text``, ``text`` as in
+    :func:`text_field`, its number of ``members``, and ``content``: the variant, unless it is oversized.
+    """
+    ordinary = F.transform(F.map_entries(fields()), lambda it: _entry(it.key, it.value, F.lit(None)))
+    oversized = F.transform(F.map_entries("oversized"), lambda it: _entry(it.key, F.lit(None), it.value))
+    types = ", ".join(f"'{name[:4]}', '{kind}'" for name, kind in _JSON_TYPES.items())
+    of_content = {
+        "json_type": f"map({types})[left(schema_of_variant(content), 4)]",
+        "json_text": "to_json(content)",
+        "text": "try_variant_get(content, '$', 'string')",
+        "members": """coalesce(array_size(map_keys(try_variant_get(content, '$', 'map<string,variant>'))),
+                               array_size(try_variant_get(content, '$', 'array<variant>')))""",
+    }
+    entries = F.posexplode_outer(F.concat(ordinary, F.coalesce(oversized, F.array())))
+    return (
+        parsed.select("*", entries.alias("position", "_entry"))
+        .select("*", "_entry.*")
+        .withColumns({name: F.expr(f"coalesce(_spelled.{name}, {value})") for name, value in of_content.items()})
+        .drop("document", "oversized", "_entry", "_spelled")
+    )
+
+
+def _entry(name: Column, content: Column, spelled: Column) -> Column:
+    return F.struct(name.alias("field"), content.alias("content"), spelled.alias("_spelled"))

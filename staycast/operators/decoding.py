@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from staycast.functions import documents, geohash
 from staycast.functions.evaluation import evaluate_once
 from staycast.functions.numbers import finite_or_null
+from staycast.functions.oversized import split_oversized
 from staycast.operators.matching import is_indexable
 from staycast.session import configure
 from staycast.sources.inputs import WEATHER_FIELDS
@@ -21,6 +22,7 @@ from staycast.sources.inputs import WEATHER_FIELDS
 # The hotel field names that are lowercased, because warehouse tables have no upper-case columns.
 CAPITALIZED_HOTEL_FIELDS = ("Id", "Name", "Longitude", "Latitude", "Address", "City", "Country")
 DECLARED_HOTEL_FIELDS = (*CAPITALIZED_HOTEL_FIELDS, "geohash")
+_LOWERCASED = [name.lower() for name in CAPITALIZED_HOTEL_FIELDS]
 
 # A reading as senders normally write it: the declared fields in order, simple values, no spaces.
 _PLAIN_VALUES = {
@@ -39,16 +41,17 @@ def is_plain_reading() -> Column:
 
 
 def parse_records(records: DataFrame, skip: Column | None = None) -> DataFrame:
-    """Add ``document``, the value parsed as a strict JSON object, and ``reason``.
+    """Add ``document`` and ``oversized``, the value parsed as a strict JSON object, and ``reason``.
 
     Records for which ``skip`` is true are known to be objects and are not parsed.
     """
     configure(records.sparkSession)
     skip = F.lit(False) if skip is None else skip
+    split = records.withColumn("_split", split_oversized(F.when(~skip, F.col("value"))))
     # Spark's parser ignores whatever follows the first JSON value. Inside an array that must end
     # with the text's own hash, nothing can follow it unnoticed.
     value, seal = F.col("value"), F.xxhash64("value")
-    sealed = F.concat(F.lit("["), documents.without_lone_surrogates(value), F.lit(","), seal.cast("string"), F.lit("]"))
+    sealed = F.concat(F.lit("["), F.coalesce("_split.rest", value), F.lit(","), seal.cast("string"), F.lit("]"))
     reason = (
         F.when(skip, None)
         .when(value.isNull(), "null_value")
@@ -56,9 +59,9 @@ def parse_records(records: DataFrame, skip: Column | None = None) -> DataFrame:
         .when(~F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal), "malformed")
         .when(~value.rlike(rf"\A{documents.WHITE_SPACE}\{{"), "not_object")
     )
-    judged = evaluate_once(evaluate_once(records, _sealed=F.when(~skip, F.try_parse_json(sealed))), reason=reason)
+    judged = evaluate_once(evaluate_once(split, _sealed=F.when(~skip, F.try_parse_json(sealed))), reason=reason)
     document = F.when(F.isnull("reason"), F.try_variant_get("_sealed", "$[0]", "variant"))
-    return evaluate_once(judged, document=document).drop("_sealed")
+    return evaluate_once(judged, document=document, oversized=F.col("_split.fields")).drop("_sealed", "_split")
 
 
 def drop_invalid(decoded: DataFrame) -> DataFrame:
@@ -66,10 +69,10 @@ def drop_invalid(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.isnull("reason")).drop("reason")
 
 
-def rejects(decoded: DataFrame, source: str) -> DataFrame:
+def rejects(decoded: DataFrame, source: str, *keep: str) -> DataFrame:
     """The unusable records, verbatim, with the name of their feed and the reason."""
     return decoded.filter(F.isnotnull("reason")).select(
-        F.lit(source).alias("source"), "record_id", "key", "value", "reason"
+        F.lit(source).alias("source"), "record_id", "key", "value", "reason", *keep
     )
 
 
@@ -92,11 +95,10 @@ def _declared_field(name: str, sql_type: str, position: int) -> Column:
     token = F.substring_index(F.substring_index("value", delimiter, count), ":", -1)
     plain = F.col("plain")
     if sql_type == "string":
-        return F.when(plain, F.replace(token, F.lit('"'))).otherwise(documents.string_field("document", name))
+        return F.when(plain, F.replace(token, F.lit('"'))).otherwise(documents.string_field(name))
     if sql_type == "int":
-        digits = documents.integer_in(documents.written_field("document", name))
-        return F.when(plain, token).otherwise(digits).try_cast("int")
-    number = documents.number_in(documents.text_field("document", name))
+        return F.when(plain, token).otherwise(documents.integer_field(name)).try_cast("int")
+    number = documents.number_in(documents.text_field(name))
     return finite_or_null(F.when(plain, token).otherwise(number).try_cast("double"))
 
 
@@ -123,41 +125,58 @@ def decode_weather(records: DataFrame) -> DataFrame:
     """
     placed = evaluate_once(decode_readings(records), "lat", "lng")
     located = evaluate_once(placed, geohash=geohash.encode("lat", "lng"))
-    other_fields = (
-        F.when(F.col("plain"), F.col("value"))
-        .when(F.isnull(documents.field("document", "geohash")), F.to_json("document"))
-        .otherwise(F.to_json(documents.fields("document", without=["geohash"])))
+    stale = F.coalesce(documents.oversized_field("geohash")["member"], F.lit(""))
+    members = F.expr("""concat('"geohash":"', geohash, '"')"""), F.array_remove(documents.oversized_members(), stale)
+    weather = (
+        F.when(F.col("plain"), F.expr("""concat('{"geohash":"', geohash, '",', substr(value, 2))"""))
+        .when(F.isnull("geohash"), None)
+        .when(F.isnull(documents.field("geohash")), documents.json_object("document", *members))
+        .otherwise(documents.json_object(documents.fields(without=["geohash"]), *members))
     )
-    weather = F.concat(F.lit('{"geohash":"'), "geohash", F.lit('",'), F.substr(other_fields, F.lit(2)))
     return located.withColumns(
         {"weather": weather, "reason": _reject_unless(F.isnotnull("geohash"), "bad_coordinates")}
     )
 
 
 def lowercase_fields(parsed: DataFrame) -> DataFrame:
-    """Add ``hotel``: the document as canonical JSON, with the declared names in lower case.
+    """Add ``hotel``, the object as canonical JSON with the declared names in lower case, and ``declared``.
 
     Each renamed field overwrites one that already has the lower-case name, with null if it is absent.
+    ``declared`` is a struct of those fields and the geohash as text. The id is read from the canonical
+    form, so that 100, 100.0 and 1e2 are "100" in every job.
     """
-    lowercase = [name.lower() for name in CAPITALIZED_HOTEL_FIELDS]
-    renamed = F.map_from_arrays(
-        F.lit(lowercase), F.array(*(documents.field("document", name) for name in CAPITALIZED_HOTEL_FIELDS))
-    )
-    others = documents.fields("document", without=[*CAPITALIZED_HOTEL_FIELDS, *lowercase])
-    # Parsing again sorts the names and spells 1e2 like 100.
-    return parsed.withColumn("hotel", F.to_json(F.try_parse_json(F.to_json(F.map_concat(renamed, others)))))
+    return parsed.withColumn("_hotel", _renamed_document()).withColumns(_hotel_texts()).drop("_hotel")
+
+
+@cache
+def _renamed_document() -> Column:
+    renamed = F.map_from_arrays(F.lit(_LOWERCASED), F.array(*map(documents.field, CAPITALIZED_HOTEL_FIELDS)))
+    fitting = F.map_filter(renamed, lambda name, _: documents.oversized_field(F.initcap(name)).isNull())
+    others = documents.fields(without=[*CAPITALIZED_HOTEL_FIELDS, *_LOWERCASED])
+    return documents.canonical(F.map_concat(fitting, others))
+
+
+@cache
+def _hotel_texts() -> dict[str, Column]:
+    def renamed_member(name: Column, field: Column) -> Column:
+        lowercased = F.concat(F.lit('"'), F.lower(name), F.lit('":'), field.json_text)
+        return F.when(name.isin(*CAPITALIZED_HOTEL_FIELDS), lowercased).when(~name.isin(_LOWERCASED), field.member)
+
+    texts = {name.lower(): documents.written_field(name) for name in DECLARED_HOTEL_FIELDS}
+    texts["id"] = F.coalesce(F.try_variant_get("_hotel", "$.id", "string"), documents.oversized_field("Id")["text"])
+    return {
+        "hotel": documents.json_object("_hotel", F.map_values(F.transform_values("oversized", renamed_member))),
+        "declared": F.struct(*(text.alias(name) for name, text in texts.items())),
+    }
 
 
 def decode_hotels(records: DataFrame) -> DataFrame:
     """Decode hotel records, rejecting those whose geohash cannot be indexed.
 
-    Adds ``hotel``, and its id and geohash as the texts ``hotel_id`` and ``hotel_geohash``.
+    Adds what :func:`lowercase_fields` does, and the texts ``hotel_id`` and ``hotel_geohash``.
     """
     parsed = lowercase_fields(parse_records(records)).withColumns(
-        {
-            "hotel_id": documents.text_field("document", "Id"),
-            "hotel_geohash": documents.string_field("document", "geohash"),
-        }
+        {"hotel_id": F.col("declared.id"), "hotel_geohash": documents.string_field("geohash")}
     )
     return parsed.withColumn("reason", _reject_unless(is_indexable("hotel_geohash"), "bad_geohash"))
 

@@ -66,22 +66,14 @@ def decode_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_json_open(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record and undeclared field: what typed decoding would lose, nested values included."""
     objects = _objects(weather_feed(spark, data_dir).filter(~is_plain_reading()), hotel_feed(spark, data_dir))
-    kind = F.col("json_type")
-    names = F.size(documents.fields("content"))
-    elements = F.size(F.col("content").cast("array<variant>"))
     return (
-        objects.select("source", "record_id", F.explode(documents.fields("document")).alias("field", "content"))
+        documents.explode_fields(objects)
         .filter(~is_declared("field"))
-        .withColumn("json_type", documents.json_type("content"))
-        .select(
-            "source",
-            "record_id",
-            "field",
-            "json_type",
-            F.when(kind.isin("string", "boolean"), documents.as_text("content")).alias("text_value"),
-            F.when(kind == "number", F.col("content").cast("double")).alias("number_value"),
-            F.when(kind == "object", names).when(kind == "array", elements).alias("members"),
-            F.to_json("content").alias("json_text"),
+        .selectExpr(
+            *("source", "record_id", "field", "json_type"),
+            "IF(json_type IN ('string', 'boolean'), text, NULL) AS text_value",
+            "IF(json_type = 'number', DOUBLE(text), NULL) AS number_value",
+            *("members", "json_text"),
         )
     )
 
@@ -120,9 +112,9 @@ def coerce_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     values, statuses = [], []
     for name, limit in (("lat", 90), ("lng", 180)):
         in_range = F.abs(name) <= limit
-        text = documents.text_field("document", name)
+        text = documents.text_field(name)
         status = (
-            F.when(in_range & F.isnotnull(documents.string_field("document", name)), "quoted")
+            F.when(in_range & F.isnotnull(documents.string_field(name)), "quoted")
             .when(in_range, "number")
             .when(F.isnotnull(name) | (documents.number_in(text) != ""), "out_of_range")
             .when(F.isnotnull(text), "not_numeric")
@@ -138,8 +130,8 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     shapes = payload_shapes(weather_feed(spark, data_dir), hotel_feed(spark, data_dir))
     # Each object is counted where its first field is, so the totals need no second parse.
     profile = materialize(
-        shapes.select("*", F.posexplode_outer(documents.fields("document")).alias("position", "field", "content"))
-        .groupBy("source", "field", documents.json_type("content").alias("json_type"))
+        documents.explode_fields(shapes)
+        .groupBy("source", "field", "json_type")
         .agg(
             F.expr("sum(IF(position > 0, 0, records)) AS objects"),
             F.sum("records").alias("records"),

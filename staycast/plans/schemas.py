@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staycast.functions import documents
+from staycast.operators.decoding import DECLARED_HOTEL_FIELDS
 from staycast.plans.feeds import hotel_feed, is_declared, payload_shapes, weather_feed
 from staycast.plans.forecasts import store_typed_forecasts
 from staycast.plans.hotel_feed import HOTEL_FIELDS
@@ -18,45 +19,56 @@ from staycast.sources.scratch import materialize, output_folder
 # The fields that each side of the table has already. Undeclared fields so named are overwritten.
 BASE_COLUMNS = {"weather": [*WEATHER_FIELDS, "geohash"], "hotel": HOTEL_FIELDS}
 
-# More new fields than this means that a sender uses data as field names, which no table can hold.
-MAX_NEW_FIELDS = 2_000
+# A sender may use data as field names. So only this many fields per side, with types of modest size,
+# become columns. All other values are stored too, as JSON texts in the map OTHER_FIELDS.
+MAX_NEW_COLUMNS = 200
+_MAX_TYPE_CHARS = 2_000
+OTHER_FIELDS = "other_fields"
 
 # From a variant's type to a column's. Text holds whatever has no common type, or none yet.
-_TYPE_REWRITES = {
-    r"DECIMAL\(\d+,\d+\)": "DOUBLE",
-    r"\b(VOID|VARIANT|OBJECT<>)(?![\w:])": "STRING",
-    "OBJECT<": "STRUCT<",
-}
-_OUTSIDE_QUOTED_NAMES = r"(?=(?:[^`]*+`[^`]*+`)*+[^`]*+\z)"
+_TYPE_REWRITES = {r"\b(VOID|VARIANT|OBJECT<>)(?![\w:])": "STRING", "OBJECT<": "STRUCT<"}
 
+# A double keeps 15 digits, and a decimal that has grown to its limit has given some up.
+_LONG_NUMBER = r"[0-9](?:\.?[0-9]){15}"
+_ROUNDING_TYPE = r"\bDOUBLE\b|DECIMAL\(38,[1-9]"
 
-def _column_type(variant_type: Column) -> Column:
+
+def _rewritten(variant_type: Column, pattern: str, replacement: str) -> Column:
+    """Replace a pattern outside the quoted names of a type."""
+    return F.regexp_replace(variant_type, rf"\G((?:`[^`]*+`|(?!{pattern})[^`])*+){pattern}", f"$1{replacement}")
+
+
+def _column_type(variant_type: Column, has_long_numbers: Column) -> Column:
+    exact = F.when(variant_type.rlike(_ROUNDING_TYPE), "VARIANT").otherwise(variant_type)
+    sql_type = F.when(has_long_numbers, exact).otherwise(_rewritten(variant_type, r"DECIMAL\(\d+,\d+\)", "DOUBLE"))
     for pattern, replacement in _TYPE_REWRITES.items():
-        variant_type = F.regexp_replace(variant_type, pattern + _OUTSIDE_QUOTED_NAMES, replacement)
-    return variant_type
+        sql_type = _rewritten(sql_type, pattern, replacement)
+    return sql_type
 
 
 def infer_fields(shapes: DataFrame) -> DataFrame:
     """One row per source and top-level field, with the nested SQL type that covers its values.
 
     ``inferred_type`` merges all values of the field's most frequent JSON type other than null, and
-    ``conflicting_records`` counts the values of other types. ``is_new`` says that the typed forecast
-    table lacks the field.
+    ``conflicting_records`` counts the values of other types. Values that no SQL type holds exactly
+    count as a type of their own, which is text. ``is_new`` says that the typed forecast table lacks the field.
     """
     in_table = {source: F.col("field").isin(names) for source, names in BASE_COLUMNS.items()}
     is_stored = F.when(F.col("source") == "weather", in_table["weather"]).otherwise(in_table["hotel"])
+    has_long_numbers = F.bool_or(F.col("json_text").rlike(_LONG_NUMBER))
     return (
-        shapes.select("*", F.explode(documents.fields("document")).alias("field", "content"))
-        .groupBy("source", "field", documents.json_type("content").alias("json_type"))
+        documents.explode_fields(shapes)
+        .filter(F.isnotnull("field"))
+        .groupBy("source", "field", "json_type", F.isnull("content"))
         .agg(
             F.sum("records").alias("records"),
             F.min("first_sent_at").alias("first_sent_at"),
-            _column_type(F.schema_of_variant_agg("content")).alias("merged_type"),
+            _column_type(F.schema_of_variant_agg("content"), has_long_numbers).alias("merged_type"),
         )
         .withColumn("typed_records", F.expr("IF(json_type = 'null', 0, records)"))
         .groupBy("source", "field")
         .agg(
-            F.expr("max_by(merged_type, struct(typed_records, json_type)) AS inferred_type"),
+            F.expr("max_by(merged_type, struct(typed_records, json_type, merged_type)) AS inferred_type"),
             F.sum("records").alias("records"),
             F.expr("sum(typed_records) - max(typed_records) AS conflicting_records"),
             F.min("first_sent_at").alias("first_sent_at"),
@@ -65,23 +77,34 @@ def infer_fields(shapes: DataFrame) -> DataFrame:
     )
 
 
-def new_columns(fields: DataFrame, source: str) -> list[Column]:
-    """Expressions that read a source's new fields from ``document``, under lower-case names.
+def new_columns(fields: DataFrame, source: str, max_columns: int = MAX_NEW_COLUMNS) -> list[Column]:
+    """Expressions that read all of a source's new fields: the earliest under lower-case names, the rest as a map.
 
     A field with conflicting types is kept as text. Of fields that differ only in case, the one seen
     first gets the plain name, so names stay put as the feed grows.
     """
-    new = fields.filter(F.col("is_new") & (F.col("source") == source)).orderBy("first_sent_at", "field")
-    rows = new.take(MAX_NEW_FIELDS + 1)
-    if len(rows) > MAX_NEW_FIELDS:
-        raise ValueError(f"the {source} feed has more than {MAX_NEW_FIELDS} undeclared field names")
-    taken = set(BASE_COLUMNS[source])
+    new = fields.filter(f"is_new AND source = '{source}' AND length(field || inferred_type) <= {_MAX_TYPE_CHARS}")
+    rows = new.orderBy("first_sent_at", "field").take(max_columns)
+    taken = {*BASE_COLUMNS[source], OTHER_FIELDS}
     columns = []
     for row in rows:
         as_sent = T.StringType() if row.conflicting_records else T.DataType.fromDDL(row.inferred_type)
-        value = F.try_element_at(documents.fields("document"), F.lit(row.field))
-        columns.append(value.try_cast(as_sent).cast(_lowercased(as_sent)).alias(_free_name(row.field, taken)))
-    return columns
+        is_simple = re.fullmatch(r"\w+", row.field, re.ASCII)
+        value = documents.field(row.field) if is_simple else F.try_element_at(documents.fields(), F.lit(row.field))
+        value = value.try_cast(as_sent).cast(_lowercased(as_sent))
+        if as_sent == T.StringType():
+            value = F.coalesce(value, documents.oversized_field(row.field)["text"])
+        columns.append(value.alias(_free_name(row.field, taken)))
+    declared = DECLARED_HOTEL_FIELDS if source == "hotel" else ()
+    return [*columns, _other_fields([*BASE_COLUMNS[source], *declared, *(row.field for row in rows)])]
+
+
+def _other_fields(stored: list[str]) -> Column:
+    ordinary = F.transform_values(documents.fields(without=stored), lambda _, content: F.to_json(content))
+    oversized = F.map_filter("oversized", lambda name, _: ~name.isin(stored))
+    names = F.concat(F.map_keys(ordinary), F.coalesce(F.map_keys(oversized), F.array()))
+    texts = F.concat(F.map_values(ordinary), F.coalesce(F.map_values(oversized)["json_text"], F.array()))
+    return F.map_from_arrays(names, texts).alias(OTHER_FIELDS)
 
 
 def _lowercased(data_type: T.DataType) -> T.DataType:
@@ -102,13 +125,15 @@ def _free_name(field: str, taken: set[str]) -> str:
     return name
 
 
-def infer_payload_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def infer_payload_schema(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_columns: int = MAX_NEW_COLUMNS
+) -> DataFrame:
     """Infer both feeds' nested schemas, and reload the typed forecast table with their new fields.
 
-    The table's declared fields keep their names, types and order. Returns the inferred fields.
+    The table's declared fields keep their names, types and order. Returns all inferred fields.
     """
     weather, hotels = weather_feed(spark, data_dir), hotel_feed(spark, data_dir)
     fields = materialize(infer_fields(payload_shapes(weather, hotels)))
-    more_fields = new_columns(fields, "weather"), new_columns(fields, "hotel")
+    more_fields = (new_columns(fields, source, max_columns) for source in ("weather", "hotel"))
     store_typed_forecasts(weather, hotels, output_folder(spark, out_dir), *more_fields)
     return fields

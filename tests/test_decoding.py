@@ -2,14 +2,18 @@
 
 import json
 import math
+import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from staycast.functions.oversized import split_oversized
 from staycast.operators.decoding import decode_hotels, decode_readings, decode_weather, distinct_hotels
 from staycast.plans.archive import publish_weather_archive
 from staycast.plans.feeds import decode_json_open, weather_feed
-from staycast.plans.hotel_feed import distinct_records, normalized_hotel_records
+from staycast.plans.forecasts import batch_forecasts, enrich, index_feed, load_forecast_table
+from staycast.plans.hotel_feed import compact_hotel_records, distinct_records, normalized_hotel_records
 from staycast.sources.inputs import WEATHER_FIELDS
 from tests import brute_force
 from tests.support import assert_same_rows, record, records, rows_of, table_rows, write_tables
@@ -53,23 +57,70 @@ def test_hotel_rejection_reasons(spark):
     assert column(decode_hotels(records(spark, *hotels)), "reason") == ["bad_geohash"] * 5 + [None]
 
 
-def test_hostile_payloads_do_not_stop_decoding(spark):
-    start = '{"lat":1,"lng":2,"geohash":"s01mt",'
-    hostile = [
-        start + '"\\ud83d":1,"\\ud83e":2}',
-        start + '"deep":' + "[" * 5000 + "]" * 5000 + "}",
-        start + '"long":' + "9" * 5000 + "}",
-        start + ",".join(f'"field{n}":{n}' for n in range(5000)) + "}",
-    ]
-    feed = records(spark, *hostile)
-    for decoded in (decode_weather(feed).select("reason", "weather"), decode_hotels(feed).select("reason", "hotel")):
-        assert [row.reason for row in decoded.collect()] == [None, "malformed", "malformed", None]
+def exactly(text):
+    return json.loads(text, parse_float=Decimal, parse_int=Decimal)
 
 
-def test_only_unpaired_surrogates_are_replaced(spark):
-    notes = {"\ud83d": "\ufffd", "a\ude00": "a\ufffd", "\\\ud83d": "\\\ufffd", "😀é": "😀é", "\\ud83d": "\\ud83d"}
+def test_oversized_fields_reach_the_forecasts_unchanged(spark):
+    members = [
+        '"deep":' + "[" * 50_000 + "]" * 50_000,
+        '"just_too_deep":' + '{"a":' * 999 + "1" + "}" * 999,
+        '"long":' + "9" * 5000,
+        f'"{"n" * 50_001}":1',
+        f'"text":"{"é" * 100_000}"',
+        '"huge":[1e999,-12e-999]',
+        '"precise":0.12345678901234567890123456789012345678901',
+        '"\\ud83d":1,"\\ud83e":"\\ude00"',
+    ]
+    feed = records(spark, *(f'{{"lat":1.{"0" * 50}1,"lng":2,{member},"geohash":"s01mt"}}' for member in members))
+    forecasts = enrich(feed, index_feed(feed)).collect()
+    assert len(forecasts) == len(members) ** 2
+    for number, member in enumerate(members):
+        sides = [row.value.split(',"hotel":') for row in forecasts if row.record_id == number]
+        assert all(member in weather for weather, _ in sides)
+        assert sum(member in hotel for _, hotel in sides) == 1
+
+
+def test_oversized_payloads_must_still_be_strict_objects(spark):
+    deep = "[" * 2000 + "]" * 2000
+    start = f'{{"lat":1,"lng":2,"deep":{deep}'
+    endings = ("", "]", "}}", "} x", "}{}", ",}", ',"a":NaN}', ',"a":01}', ',"a":"\n"}', ',"a}')
+    malformed = [start + ending for ending in endings]
+    many_fields = start + "".join(f',"field{n}":{n}' for n in range(100_000)) + "}"
+    decoded = decode_weather(records(spark, *malformed, deep, many_fields))
+    assert column(decoded, "reason") == ["malformed"] * len(malformed) + ["not_object", None]
+
+
+def test_numbers_are_equal_by_value_however_they_are_spelled(spark):
+    rng = random.Random(1)
+    numbers = [Decimal(f"{rng.getrandbits(bits)}e{power}") for bits in (3, 40, 126, 140) for power in range(-45, 45, 2)]
+    spellings = [f"{number:{form}}" for number in numbers for form in ("f", "e", ".60f")]
+    feed = records(spark, *(f'{{"Id":{spelling},"geohash":"u09wh"}}' for spelling in spellings))
+    hotels = distinct_hotels(decode_hotels(feed)).collect()
+    assert sorted(exactly(row.hotel)["id"] for row in hotels) == sorted(set(numbers))
+    assert all(Decimal(row.hotel_id) == exactly(row.hotel)["id"] for row in hotels)
+
+
+def test_one_rule_turns_ids_into_text(spark, tmp_path):
+    long_ids = ["1" + "0" * 39, "1" + "0" * 38 + "1"]
+    spellings = enumerate(["100", "1e2", "100.0", *long_ids])
+    hotels = [record(number, f'{{"Id":{spelling},"geohash":"ezs42"}}') for number, spelling in spellings]
+    data_dir = write_tables(tmp_path, hotel_records=hotels, weather_records=[record(1, {"lat": 42.6, "lng": -5.6})])
+    for job in (batch_forecasts, load_forecast_table, compact_hotel_records, distinct_records):
+        ids = job(spark, data_dir).withColumnRenamed("id", "hotel_id").select("hotel_id").collect()
+        assert sorted(row.hotel_id for row in ids) == ["100", *long_ids]
+
+
+def test_ordinary_payloads_stay_out_of_python(spark):
+    payloads = [{"Name": "é😀\\ud83d", "n": [10**37, -2.5]}, '{"lng":1.8E2,"lat":-25e-1}', {"note": "long " * 5000}, "{"]
+    splits = records(spark, *payloads).select(split_oversized(F.col("value"))).collect()
+    assert splits == [(None,)] * len(payloads)
+
+
+def test_unpaired_surrogates_pass_through(spark):
+    notes = ["\ud83d", "a\ude00", "\\\ud83d", "😀é", "\\ud83d", "\\ud83d\ude00"]
     decoded = decode_weather(records(spark, *({"lat": 1, "lng": 2, "note": note} for note in notes)))
-    assert [json.loads(weather)["note"] for weather in column(decoded, "weather")] == list(notes.values())
+    assert [json.loads(weather)["note"] for weather in column(decoded, "weather")] == notes
 
 
 def test_a_wrong_value_nulls_only_its_own_field(spark):
@@ -103,7 +154,7 @@ def test_distinct_records_count_their_undeclared_fields(spark, tmp_path):
     hotels = [{}, {"id": "1"}, {"geohash": None}, {"Stars": 4}, {"Id": 1.0, "geohash": "u", "Stars": 4, "Geohash": "v"}]
     data_dir = write_tables(tmp_path, hotel_records=[record(number, hotel) for number, hotel in enumerate(hotels)])
     rows = distinct_records(spark, data_dir).select("record_id", "copies", "id", "other_fields").collect()
-    assert sorted(rows) == [(0, 2, None, 0), (2, 1, None, 0), (3, 1, None, 1), (4, 1, "1.0", 2)]
+    assert sorted(rows) == [(0, 2, None, 0), (2, 1, None, 0), (3, 1, None, 1), (4, 1, "1", 2)]
 
 
 def test_only_the_declared_hotel_names_are_lowercased(spark, awkward_dir):
