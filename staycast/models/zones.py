@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions.numbers import is_finite
@@ -12,9 +13,6 @@ from staycast.sources.archive import daily_cell_means, temperature_readings
 from staycast.sources.scratch import materialize, output_folder
 from staycast.sources.table import Table
 
-_MAX_STARTS = 5
-_MAX_ITERATIONS = 100
-
 # Learning stops when no center moves further than this, in degrees.
 _TOLERANCE_C = 0.01
 
@@ -34,31 +32,49 @@ def cell_climates(readings: DataFrame, min_days: int) -> DataFrame:
     )
 
 
-def _occupied_centers(points: DataFrame, count: int) -> list[list[float]]:
-    """Run k-means, and start over in the rare case that it leaves a center without points."""
-    for seed in range(1, _MAX_STARTS + 1):
-        model = KMeans(k=count, seed=seed, initSteps=5, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE_C).fit(points)
-        centers = list(zip(model.clusterCenters(), model.summary.clusterSizes))
-        if all(size for _, size in centers):
-            break
-    return [center.tolist() for center, size in centers if size]
+def _nearest(centers: list[list[float]]) -> dict[str, Column]:
+    """The number of the nearest center, from 1, and the distance to it."""
+    gaps = F.array(*(F.hypot(F.col("mean_c") - mean, F.col("sd_c") - sd) for mean, sd in centers)).cast("array<double>")
+    return {"zone": F.array_position(gaps, F.array_min(gaps)).cast("int"), "gap": F.array_min(gaps)}
+
+
+def settle_centers(points: DataFrame, centers: list[list[float]], count: int) -> list[list[float]]:
+    """Run k-means from these centers until they rest, in ascending order, each with points of its own.
+
+    A missing or empty center starts anew at the point farthest from all others, so there are fewer
+    than ``count`` only if there are fewer distinct points.
+    """
+    while True:
+        zones = (
+            points.withColumns(_nearest(centers))
+            .groupBy("zone")
+            .agg(F.expr("array(avg(mean_c), avg(sd_c)) AS middle"), F.expr("max(array(gap, mean_c, sd_c)) AS farthest"))
+            .collect()
+        )
+        moved = sorted(zone.middle for zone in zones)
+        gap, *farthest = max(zone.farthest for zone in zones)
+        if len(moved) < count and gap > 0 and points.distinct().limit(count).count() > len(moved):
+            moved = sorted([*moved, farthest])
+        elif len(moved) == len(centers) and np.allclose(moved, centers, atol=_TOLERANCE_C):
+            return centers
+        centers = moved
 
 
 def learn_zones(climates: DataFrame, count: int) -> DataFrame:
-    """The centers of up to ``count`` zones, by k-means, numbered from the coldest."""
-    finite = climates.filter(is_finite("mean_c") & is_finite("sd_c"))
-    points = finite.select(array_to_vector(F.array("mean_c", "sd_c")).alias("features"))
-    centers = [] if points.isEmpty() else sorted(_occupied_centers(points, count))
+    """The centers of ``count`` zones, or of one per distinct point, by k-means, numbered from the coldest."""
+    points, centers = climates.filter(is_finite("mean_c") & is_finite("sd_c")).select("mean_c", "sd_c"), []
+    if not points.isEmpty():
+        features = points.select(array_to_vector(F.array("mean_c", "sd_c")).alias("features"))
+        first_guess = KMeans(k=count, seed=1, initSteps=5, tol=_TOLERANCE_C).fit(features).clusterCenters()
+        centers = settle_centers(points, sorted(center.tolist() for center in first_guess), count)
     rows = climates.sparkSession.tvf.posexplode(F.lit(centers).cast("array<array<double>>"))
     return rows.selectExpr("pos + 1 AS zone", "col[0] AS mean_c", "col[1] AS sd_c")
 
 
 def assign_zones(climates: DataFrame, zones: DataFrame) -> DataFrame:
     """Give each cell, known or new, the ``zone`` with the nearest center."""
-    centers = zones.orderBy("zone").collect()
-    gaps = F.array(*(F.hypot(F.col("mean_c") - zone.mean_c, F.col("sd_c") - zone.sd_c) for zone in centers))
-    gaps = gaps.cast("array<double>")
-    return climates.withColumn("zone", F.array_position(gaps, F.array_min(gaps)).cast("int"))
+    centers = [[zone.mean_c, zone.sd_c] for zone in zones.orderBy("zone").collect()]
+    return climates.withColumn("zone", _nearest(centers)["zone"])
 
 
 def climate_zones(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from staycast.models.countries import impute_hotel_country
 from staycast.models.temperature import learn_temperature_surface, next_day_temperature
-from staycast.models.zones import assign_zones, climate_zones, learn_zones
+from staycast.models.zones import assign_zones, climate_zones, learn_zones, settle_centers
 from staycast.sources.table import Table
 from tests import awkward, brute_force
 from tests.support import assert_same_rows, query, write_tables
@@ -51,6 +51,13 @@ def test_every_point_is_a_zone_when_there_are_few(spark, distinct_points):
     assert sorted((row.mean_c, row.zone) for row in assigned.collect()) == [(n, n + 1) for n in range(distinct_points)]
 
 
+def test_empty_zones_are_seeded_again_until_all_have_points(spark):
+    points = spark.range(500).selectExpr("DOUBLE(least(id, 5)) AS mean_c", "0.1D AS sd_c")
+    centers = settle_centers(points, [[5.0, 0.0], [100.0, 0.0], [200.0, 0.0]], 5)
+    nearest = {min(range(5), key=lambda zone: abs(centers[zone][0] - value)) for value in range(6)}
+    assert nearest == set(range(5))
+
+
 def test_next_day_beats_repeating_today(spark, sample_dir):
     predictions = next_day_temperature(spark, sample_dir)
     statement = f"""
