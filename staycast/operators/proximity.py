@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -78,8 +79,8 @@ _CUBE = ["_level", *(f"_cube_{axis}" for axis in AXES)]
 _PARENT_CUBE = ["_level - 1", *(f"shiftright(_cube_{axis}, {_SPLIT_BITS})" for axis in AXES)]
 _BOX_ENDS = {"low": "min", "high": "max"}
 
-# What is known of a cube's targets: the first by the tie-break, and the box around all of them.
-_SUMMARY = ["_first", *(f"_{end}_{axis}" for axis in AXES for end in _BOX_ENDS)]
+# What is known of a cube's targets: whether they are many, the first by the tie-break, and the box around them.
+_SUMMARY = ["_crowded", "_first", *(f"_{end}_{axis}" for axis in AXES for end in _BOX_ENDS)]
 
 
 class PlaceIndex:
@@ -105,7 +106,8 @@ class PlaceIndex:
         self._target_columns = targets.columns
         self._targets = Lookup.stored(targets.withColumns(_position("latitude", "longitude", "_target_")))
         self._cubes = Lookup.stored(self._build_cubes(leaf_size))
-        self._depth = self._cubes.rows.agg(F.max("_level")).first()[0] or 0
+        self._cubes_per_level = dict(self._cubes.rows.groupBy("_level").count().collect())
+        self._depth = max(self._cubes_per_level, default=0)
 
     def within(self, origins: DataFrame) -> DataFrame:
         """Every pair of an origin and a target within the radius."""
@@ -191,6 +193,7 @@ class PlaceIndex:
         return (
             cubes.withColumn("_parent_is_crowded", (F.sum("_count").over(siblings) > leaf_size) & (extent > 0))
             .filter("_level = 0 OR _parent_is_crowded")
+            .withColumn("_crowded", F.col("_count") > leaf_size)
             .select(*_CUBE, *self._labels, *_SUMMARY)
         )
 
@@ -201,23 +204,36 @@ class PlaceIndex:
             *placed.columns, "0 AS _level", *(f"_root.{axis} AS _cube_{axis}" for axis in AXES)
         )
         own_label = [name for name in self._labels if name in origins.columns]
-        roots = Lookup(self._cubes.rows.filter("_level = 0"), self._cubes.size)
-        frontier = roots.attach(around, [*_CUBE, *own_label], costly=True)
-        for level in range(self._depth + 1):
-            reached = self._split(frontier, level) if level else frontier
-            frontier = prune(reached.filter(f"{_TO_BOX} <= _bound"), level)
-        return frontier.drop(*_SUMMARY)
-
-    def _split(self, frontier: DataFrame, level: int) -> DataFrame:
-        """Replace each crowded cube by its parts at this level."""
-        described = [*_CUBE, *_SUMMARY]
+        roots = Lookup(self._cubes.rows.filter("_level = 0"), self._level_bytes(0))
+        reached = roots.attach(around, [*_CUBE, *own_label], costly=True)
+        frontier, finished = prune(reached.filter(f"{_TO_BOX} <= _bound"), 0), []
+        for level in range(1, self._depth + 1):
+            parts = self._parts(level)
+            if not parts.is_small:
+                # The frontier must be stored for this join anyway, so searches with nothing to split stay behind.
+                goes_on = F.max(F.expr(f"_crowded AND _level = {level - 1}")).over(self._per_search(origins))
+                stored = materialize(frontier.withColumn("_goes_on", goes_on))
+                finished.append(stored.filter("NOT _goes_on").drop("_goes_on"))
+                frontier = stored.filter("_goes_on").drop("_goes_on")
+            frontier = prune(self._split(frontier, parts).filter(f"{_TO_BOX} <= _bound"), level)
+        return reduce(DataFrame.unionByName, finished, frontier).drop(*_SUMMARY)
+
+    def _level_bytes(self, level: int) -> int:
+        return self._cubes.size * self._cubes_per_level.get(level, 0) // max(sum(self._cubes_per_level.values()), 1)
+
+    def _parts(self, level: int) -> Lookup:
+        """The cubes of one level, filed under their parents. A parent takes less room than half a cube."""
         parts = self._cubes.rows.filter(f"_level = {level}").selectExpr(
             *(f"{value} AS {name}" for value, name in zip(_PARENT_CUBE, _CUBE)),
             *self._labels,
-            *(f"{name} AS _part{name}" for name in described),
+            *(f"{name} AS _part{name}" for name in (*_CUBE, *_SUMMARY)),
         )
-        joined = Lookup(parts, 2 * self._cubes.size).attach(frontier, [*_CUBE, *self._labels], "left", costly=True)
-        return joined.selectExpr(
+        return Lookup(parts, self._level_bytes(level) * 3 // 2)
+
+    def _split(self, frontier: DataFrame, parts: Lookup) -> DataFrame:
+        """Replace each crowded cube by its parts."""
+        described = [*_CUBE, *_SUMMARY]
+        return parts.attach(frontier, [*_CUBE, *self._labels], "left").selectExpr(
             *(f"coalesce(_part{name}, {name}) AS {name}" if name in described else name for name in frontier.columns)
         )
 

@@ -1,69 +1,86 @@
-"""Finding nearby rows with almost equal names, without comparing all pairs in a crowded place."""
+"""Finding nearby rows with almost equal names, without comparing pairs in a crowded place.
 
-from __future__ import annotations
+A *pattern* is a name with two gaps, each for one character or none. Names are at most two edits apart
+exactly if they fit a common pattern, so all names of a pattern are alike without being compared. Two
+names' first edit lies where their beginnings part ways, and their last where their endings do. So a
+name needs gaps only at its *forks*, the few places where some other name branches off from it.
+"""
 
-from itertools import combinations
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.operators.joins import Lookup
 from staycast.operators.proximity import cube_of, with_cubes_around
+from staycast.session import shuffle_partitions
+from staycast.sources.scratch import materialize
 
 MAX_EDITS = 2
 
-# A neighborhood with more rows than this is searched by signature.
+# A neighborhood with more rows than this is searched by pattern.
 CROWD_SIZE = 256
 
-_SEGMENTS = 10
-
-# How many characters two edits can add to each of two segments without making the name shorter.
-_SURPLUSES = [(0, 0), (1, 0), (0, 1), (1, -1), (-1, 1), (1, 1), (2, 0), (0, 2)]
-
-
-def similar_names_nearby(rows: DataFrame, reach_km: float, crowd_size: int = CROWD_SIZE) -> DataFrame:
-    """Pairs of ids, ``a`` and ``b``, whose names are at most two edits apart.
 
-    ``rows`` has a unique ``id``, a ``name``, ``lat`` and ``lng``, and is read several times. Every
-    such pair within ``reach_km`` is returned once; some that are a little further apart are too.
+def similar_groups_nearby(rows: DataFrame, reach_km: float, crowd_size: int = CROWD_SIZE) -> DataFrame:
+    """Rows of ``group`` and ``id``, such that all names of a group are at most two edits apart.
 
-    A row is compared with the few rows of a quiet neighborhood directly. In a crowded one it meets
-    only rows that share a signature with it, which all similar names do.
+    ``rows`` has a unique ``id``, a ``name``, ``lat`` and ``lng``, and is read several times. Any two
+    rows with similar names within ``reach_km`` share a group; some that are a little further apart do too.
+    A row is compared directly only with the few rows of a quiet neighborhood.
     """
     side_km = 2 * reach_km
     filed = rows.select("id", "name", cube_of("lat", "lng", side_km).alias("cube"))
     cubes = Lookup.stored(filed.groupBy("cube").agg((F.count("*") > crowd_size).alias("crowded")))
-    around = with_cubes_around(rows, side_km, "cube")
-
-    sought = _signed(cubes.attach(filed, ["cube"]), [(0, 0)]).toDF("cube", "signature", "b", "name_b")
-    seeking = _signed(cubes.attach(around, ["cube"]), _SURPLUSES).toDF("cube", "signature", "a", "name_a")
-    candidates = Lookup(sought).attach(seeking, ["cube", "signature"])
-    return (
-        candidates.filter("length(name_a) > length(name_b) OR length(name_a) = length(name_b) AND a > b")
-        .filter(F.levenshtein("name_a", "name_b", MAX_EDITS) >= 0)
-        .select("a", "b")
+    visitors = cubes.attach(with_cubes_around(rows.select("id", "name", "lat", "lng"), side_km, "cube"), ["cube"])
+
+    quiet = cubes.attach(filed, ["cube"]).filter("NOT crowded").selectExpr("cube", "id AS other", "name AS other_name")
+    pairs = (
+        Lookup.stored(quiet)
+        .attach(visitors, ["cube"])
+        .filter(f"id <> other AND levenshtein(name, other_name, {MAX_EDITS}) >= 0")
+        .selectExpr("xxhash64(least(id, other), greatest(id, other)) AS group", "explode(array(id, other)) AS id")
         .distinct()
     )
-
-
-def _signed(rows: DataFrame, surpluses: list[tuple[int, int]]) -> DataFrame:
-    """The ``cube``, signature, ``id`` and ``name`` of each row, once per signature; quiet cubes have just one.
-
-    Cut the shorter of two similar names into segments: two edits spoil two of them at most, so the
-    rest occurs in the longer name too. A signature is a hash of that rest, for one choice of the two
-    segments and of this name's surplus in them. The shorter name itself has none.
-    """
-    choices = [f"({i}, {j}, {x}, {y})" for i, j in combinations(range(_SEGMENTS), 2) for x, y in surpluses]
-
-    def start(segment: str) -> str:
-        return f"INT(shorter * ({segment}) DIV {_SEGMENTS})"
-
-    def segments(first: str, end: str, shift: str) -> str:
-        return f"substring(name, {start(first)} + {shift} + 1, {start(end)} - {start(first)})"
-
-    rest = [segments("0", "i", "0"), segments("i + 1", "j", "x"), segments("j + 1", str(_SEGMENTS), "x + y")]
+    if cubes.rows.filter("crowded").isEmpty():
+        return pairs
+    crowds = visitors.filter("crowded").select("cube", "id", "name")
+    patterns = materialize(_patterns(materialize(crowds.repartition(shuffle_partitions(rows.sparkSession), "id"))))
+    shared = patterns.groupBy("group").count().filter("count > 1").select("group")
+    return pairs.union(Lookup.stored(shared).attach(patterns, ["group"]))
+
+
+def _patterns(names: DataFrame) -> DataFrame:
+    """Each name's patterns within its cube, hashed into ``group``."""
+    cuts = (
+        names.selectExpr("cube", "id", "stack(2, true, name, false, reverse(name)) AS (forward, text)")
+        .selectExpr("*", "explode(sequence(0, length(text))) AS cut")
+        .selectExpr(
+            *("cube", "id", "forward", "cut"),
+            "xxhash64(cube, forward, left(text, cut)) AS stem",
+            "xxhash64(substr(text, cut + 1, 1)) AS next",
+        )
+    )
+    branching = cuts.groupBy("stem").agg(F.expr("min(next) <> max(next) AS forks")).filter("forks").select("stem")
+    forks = (
+        Lookup.stored(branching)
+        .attach(cuts, ["stem"])
+        .groupBy("cube", "id")
+        .agg(
+            F.expr("collect_list(cut) FILTER (WHERE forward) AS heads"),
+            F.expr("collect_list(cut) FILTER (WHERE NOT forward) AS tails"),
+        )
+    )
+    # Equal names meet at their full length. Where one name merely lacks a stretch, both gaps lie together.
+    heads = "array_union(coalesce(heads, array()), array(length(name)))"
+    stops = "array_union(sequence(head, head + 2), transform(coalesce(tails, array()), tail -> length(name) - tail))"
+    middle = "substr(name, head + first_gap + 1, stop - head - first_gap - last_gap)"
     return (
-        rows.selectExpr("*", f"inline(IF(crowded, array({', '.join(choices)}), array({choices[0]}))) AS (i, j, x, y)")
-        .withColumn("shorter", F.expr("BIGINT(length(name) - x - y)"))
-        .selectExpr("cube", f"IF(crowded, xxhash64(shorter, i, j, {', '.join(rest)}), 0)", "id", "name")
+        names.join(forks, ["cube", "id"], "left")
+        .selectExpr("*", f"explode({heads}) AS head")
+        .selectExpr("*", f"explode({stops}) AS stop")
+        .selectExpr("*", "inline(array((0, 0), (0, 1), (1, 0), (1, 1))) AS (first_gap, last_gap)")
+        .filter("head + first_gap + last_gap <= stop AND stop <= length(name)")
+        .selectExpr(f"xxhash64(cube, left(name, head), {middle}, substr(name, stop + 1)) AS group", "id")
+        .distinct()
     )

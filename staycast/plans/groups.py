@@ -14,8 +14,8 @@ from staycast.functions import sphere
 from staycast.functions.text import fold_ascii
 from staycast.operators.components import connected_components
 from staycast.operators.joins import Lookup
-from staycast.operators.proximity import PlaceIndex, clique_side_km, cube_of
-from staycast.operators.similarity import similar_names_nearby
+from staycast.operators.proximity import AXES, PlaceIndex, clique_side_km, cube_of
+from staycast.operators.similarity import similar_groups_nearby
 from staycast.sources.archive import directory, located_hotels
 from staycast.sources.scratch import materialize
 
@@ -97,15 +97,32 @@ def duplicate_groups(hotels: DataFrame, radius_km: float) -> DataFrame:
 
     # A clique's first hotel is within the radius of its others, so linked cliques' first hotels
     # are at most three radii apart.
-    candidates = Lookup.stored(similar_names_nearby(cliques, 3 * sphere.chord_km(radius_km)))
-    places = members.select("clique", *PLACE).distinct()
-    origins = candidates.attach(places.withColumnRenamed("clique", "a"), ["a"])
-    sought = Lookup(candidates.rows.select("b").distinct(), candidates.size)
-    targets = sought.attach(_as_targets(places, "clique AS b"), ["b"])
-    links = PlaceIndex(targets, radius_km, label="b").labels_within(origins)
+    groups = similar_groups_nearby(cliques, 3 * sphere.chord_km(radius_km))
+    alike = materialize(groups.join(cliques, "id").selectExpr("group", "cube", "id AS clique"))
+    links = _links_within_groups(alike, members.select("clique", *PLACE).distinct(), radius_km)
     return _with_component(members, links).selectExpr("hotel_id", "component AS group_id")
 
 
+def _links_within_groups(alike: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
+    """Enough links to connect the cliques of each ``group`` that have places within the radius of each other.
+
+    A group's cliques in one cube are a *team*, all linked to the lowest. Only teams are then searched for.
+    """
+    teams = Lookup.stored(alike.groupBy("group", "cube").agg(F.expr("struct(min(clique) AS head, group) AS team")))
+    seated = Lookup.stored(teams.attach(alike, ["group", "cube"]).select("clique", "team"))
+    team_places = seated.attach(places, ["clique"], costly=True).select("team", *PLACE).distinct()
+    # The radius is less than two sides of a cube.
+    in_reach = " AND ".join(f"abs(cube.{axis} - other_cube.{axis}) <= 2" for axis in AXES)
+    others = teams.rows.selectExpr("group", "cube AS other_cube", "team AS other")
+    neighbors = teams.rows.join(others, "group").filter(f"team < other AND {in_reach}").select("team", "other")
+    neighbors = Lookup.stored(neighbors)
+    sought = Lookup(neighbors.rows.select("other").distinct(), neighbors.size)
+    targets = sought.attach(_as_targets(team_places, "team AS other"), ["other"], costly=True)
+    origins = neighbors.attach(team_places, ["team"], costly=True)
+    across = PlaceIndex(targets, radius_km, label="other").labels_within(origins)
+    return seated.rows.selectExpr("clique AS a", "team.head AS b").union(across.select("team.head", "other.head"))
+
+
 def duplicate_hotel_groups(spark: SparkSession, data_dir: str, radius_km: float = 0.2) -> DataFrame:
     """Find hotels listed under several ids: chains of close hotels with almost the same name.
 
