@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from staycast.operators.joins import Lookup
 from staycast.operators.matching import cells_of, is_indexable, matched_cells
+from staycast.session import shuffle_partitions
 
 # The home of the hotels that no reading can match.
 NO_HOME = ""
@@ -40,7 +41,8 @@ def received_by_home(readings: DataFrame, hotels: DataFrame, keys: list[str], *a
 
 
 def to_hotels(by_home: DataFrame, hotels: DataFrame, *hotel_columns: str) -> DataFrame:
-    """Give each home's rows to every hotel in it."""
-    residents = Lookup(with_home(hotels).select("home", "hotel_id", *hotel_columns))
+    """Give each home's rows to every hotel in it. Hotels are dealt out evenly, so no task gets a whole town."""
+    residents = with_home(hotels).select("home", "hotel_id", *hotel_columns)
+    dealt = residents.repartition(shuffle_partitions(hotels.sparkSession), "hotel_id")
     values = [name for name in by_home.columns if name != "home"]
-    return residents.attach(by_home, ["home"], costly=True).select("hotel_id", *hotel_columns, *values)
+    return Lookup.stored(by_home).attach(dealt, ["home"]).select("hotel_id", *hotel_columns, *values)

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterable
+from dataclasses import dataclass
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from staycast.session import shuffle_partitions
@@ -66,6 +70,61 @@ def exact_quantiles(
     return _pick_quantiles(scan_in_order(counted, keys, value, "weight"), keys, value, percents, *aggregates)
 
 
+def quantiles_by_narrowing(
+    rows: DataFrame, key: str, value: str, weight: Column, percents: dict[str, int], bins: int = 4096
+) -> DataFrame:
+    """Like :func:`exact_quantiles`, plus the ``mean``, for a few groups of rows too many to store or shuffle.
+
+    Each pass over the rows counts a histogram of the range in which each quantile must lie, and narrows
+    that range to one bin. Only histograms leave the tasks. Keys must not be null and values must be finite.
+    """
+    rows = rows.select(key, F.col(value).alias("value"), weight.alias("weight"))
+    summaries = ["sum(weight) AS total", "sum(value * weight) / sum(weight) AS mean"]
+    summaries += ["min(value) AS low", "max(value) AS high"]
+    groups = materialize(rows.groupBy(key).agg(*map(F.expr, summaries)))
+    searches = [
+        _Search(group[key], name, -(-group.total * percent // 100), group.low, group.high)
+        for group in groups.collect()
+        for name, percent in percents.items()
+    ]
+    while unsettled := [search for search in searches if search.low < search.high]:
+        bin_numbers = F.posexplode(F.array(*(search.bin_number(key, bins) for search in unsettled)))
+        histograms = (
+            rows.select("value", "weight", bin_numbers.alias("search", "bin"))
+            .filter("bin IS NOT NULL")
+            .groupBy("search", "bin")
+            .agg(F.sum("weight").alias("weight"), F.min("value").alias("low"), F.max("value").alias("high"))
+        )
+        for number, histogram in groupby(sorted(histograms.collect()), lambda row: row.search):
+            unsettled[number].narrow(histogram)
+    for name in percents:
+        found = (F.when(F.col(key) == search.group, search.low) for search in searches if search.name == name)
+        groups = groups.withColumn(name, F.coalesce(*found, "high"))
+    return groups.drop("low", "high")
+
+
+@dataclass
+class _Search:
+    """The quantile ``name`` of a group is the ``rank``-th unit of weight among its values from low to high."""
+
+    group: object
+    name: str
+    rank: int
+    low: float
+    high: float
+
+    def bin_number(self, key: str, bins: int) -> Column:
+        in_range = (F.col(key) == self.group) & F.col("value").between(self.low, self.high)
+        return F.when(in_range, F.floor((F.col("value") - self.low) / (self.high - self.low) * bins))
+
+    def narrow(self, histogram: Iterable[Row]) -> None:
+        for row in histogram:
+            self.low, self.high = row.low, row.high
+            if self.rank <= row.weight:
+                return
+            self.rank -= row.weight
+
+
 def approximate_quantiles(
     rows: DataFrame, keys: list[str], value: str, weight: Column, percents: dict[str, int], steps: int = 250
 ) -> DataFrame:

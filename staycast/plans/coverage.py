@@ -9,8 +9,9 @@ from staycast.functions import sphere
 from staycast.operators.homes import home_cells, to_hotels, with_home
 from staycast.operators.joins import Lookup
 from staycast.operators.matching import LEVELS, count_by_cell, expand_prefixes, matched_cells, occupancy_of
-from staycast.operators.ordered import exact_quantiles, scan_in_order
+from staycast.operators.ordered import quantiles_by_narrowing, scan_in_order
 from staycast.sources.archive import directory, located_hotels, located_readings, sites_of
+from staycast.sources.inputs import spread
 from staycast.sources.scratch import materialize
 
 
@@ -79,17 +80,16 @@ def cell_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far readings really are from the hotels they match, per precision, with exact quantiles.
 
-    Each distance is computed once per pair of distinct places and weighted by the pairs it stands for.
+    Distances are computed per pair of distinct places, weighted by the pairs that it stands for, and never stored.
     """
-    sites = matched_cells(sites_of(located_readings(spark, data_dir)), directory(spark, data_dir))
+    sites = materialize(matched_cells(sites_of(located_readings(spark, data_dir)), directory(spark, data_dir)))
     places = expand_prefixes(located_hotels(spark, data_dir)).groupBy("cell", "latitude", "longitude").count()
     distance = sphere.distance_km("lat", "lng", "latitude", "longitude")
-    profile = exact_quantiles(
-        Lookup(places).attach(sites, ["cell"], costly=True).withColumn("km", distance),
-        ["precision"],
+    profile = quantiles_by_narrowing(
+        Lookup.stored(places).attach(spread(sites), ["cell"]).withColumn("km", distance),
+        "precision",
         "km",
         F.col("readings") * F.col("count"),
         {"median_km": 50, "p95_km": 95, "max_km": 100},
-        F.expr("sum(km * weight) / sum(weight) AS mean_km"),
     )
-    return profile.selectExpr("precision", "total AS pairs", "mean_km", "median_km", "p95_km", "max_km")
+    return profile.selectExpr("precision", "total AS pairs", "mean AS mean_km", "median_km", "p95_km", "max_km")

@@ -12,8 +12,10 @@ from staycast.functions import geohash
 from staycast.operators.joins import Lookup
 from staycast.operators.matching import cells_of, occupancy_of, resolve_cells
 from staycast.operators.proximity import PlaceIndex
+from staycast.session import shuffle_partitions
 from staycast.sources.archive import directory, located_hotels, located_readings, sites_of, temperature_readings
 from staycast.sources.inputs import spread
+from staycast.sources.scratch import materialize
 
 SITE = ["lat", "lng"]
 HOTEL_PLACE = ["latitude", "longitude"]
@@ -21,6 +23,9 @@ HOTEL_PLACE = ["latitude", "longitude"]
 # Sites closer than this weigh the same, so that one at the hotel's door does not weigh infinitely.
 MIN_WEIGHING_DISTANCE_KM = 0.1
 
+# Interpolation wants most places near a site anyway, so finer cubes would only add rows to its search.
+_INTERPOLATION_LEAF_SIZE = 50_000
+
 
 def nearest_hotels_of(sites: DataFrame, hotels: DataFrame, radius_km: float) -> DataFrame:
     """Each site's nearest hotel within the radius; of equally near ones, that with the lowest id."""
@@ -81,18 +86,20 @@ def interpolate_hotel_temperature(spark: SparkSession, data_dir: str, radius_km:
     """Estimate each hotel's daily temperature from the sites around it, weighted by inverse squared distance."""
     readings = temperature_readings(spark, data_dir)
     hotels = located_hotels(spark, data_dir).select("hotel_id", *HOTEL_PLACE)
-    pairs = PlaceIndex(hotels.select(*HOTEL_PLACE).distinct(), radius_km).within(readings.select(*SITE).distinct())
-    weight = 1 / F.pow(F.greatest("distance_km", F.lit(MIN_WEIGHING_DISTANCE_KM)), 2)
-    # With a region's sites of one day in one task, a hotel's terms are summed before they are shuffled.
-    site_days = (
+    places = PlaceIndex(hotels.select(*HOTEL_PLACE).distinct(), radius_km, leaf_size=_INTERPOLATION_LEAF_SIZE)
+    # Sites bring their values along, and each task has neighboring ones. So a hotel's terms are summed as
+    # its pairs arise, and no pair is stored or shuffled.
+    site_years = materialize(
         readings.groupBy(*SITE, "weather_date")
         .agg(F.avg("avg_tmpr_c").alias("mean_c"))
-        .withColumn("region", geohash.encode(*SITE, length=3))
-        .hint("rebalance", "region", "weather_date")
+        .groupBy(*SITE, F.year("weather_date").alias("year"))
+        .agg(F.collect_list(F.struct("weather_date", "mean_c")).alias("days"))
     )
+    neighborhoods = site_years.repartitionByRange(shuffle_partitions(spark), geohash.encode(*SITE), *SITE, "year")
+    weight = 1 / F.pow(F.greatest("distance_km", F.lit(MIN_WEIGHING_DISTANCE_KM)), 2)
     place_days = (
-        Lookup.stored(pairs.select(*SITE, *HOTEL_PLACE, weight.alias("weight")))
-        .attach(site_days, SITE, costly=True)
+        places.within(neighborhoods)
+        .select(*HOTEL_PLACE, weight.alias("weight"), F.inline("days"))
         .groupBy(*HOTEL_PLACE, "weather_date")
         .agg(F.count("*").alias("sites"), F.expr("sum(weight * mean_c) / sum(weight) AS temperature_c"))
     )
