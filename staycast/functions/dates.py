@@ -19,11 +19,6 @@ def utc_date(instant: str) -> Column:
     return F.expr(f"date_from_unix_date(INT(floor(unix_seconds(`{instant}`) / {_SECONDS_PER_DAY})))")
 
 
-def utc_month(instant: str) -> Column:
-    """The first day of the UTC month of the named timestamp column."""
-    return F.trunc(utc_date(instant), "month")
-
-
 def year_month(date: str) -> Column:
     """The month of the named date column, as yyyy-MM."""
     return F.substring(F.col(date).cast("string"), 1, 7)

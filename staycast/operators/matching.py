@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 
 from staycast.functions import geohash
 from staycast.operators.joins import Lookup
-from staycast.sources.scratch import materialize
+from staycast.sources.scratch import materialize, new_folder
+from staycast.sources.table import Table
 
 LEVELS = (5, 4, 3)
 
 MIN_HOTEL_GEOHASH_LENGTH = 4
 
+# Cells of this length, about 1,250 by 625 km, name the folders of tables that are split by place.
+TILE_LENGTH = 2
+
 
 def is_indexable(hotel_geohash: str) -> Column:
     """Whether the named column is long enough to file a hotel under."""
@@ -40,6 +44,21 @@ def prefixes(cell: str, lengths: Sequence[int] = LEVELS) -> Column:
     return F.array(*(F.substring(cell, 1, length) for length in lengths))
 
 
+def with_region(rows: DataFrame, cell: str) -> DataFrame:
+    """Add ``region``, the coarsest cell around the named one. No match leaves its region."""
+    return rows.withColumn("region", F.substring(cell, 1, min(LEVELS)))
+
+
+def regions_of(rows: DataFrame) -> list[str]:
+    """The values of ``region`` in which a reading can lie; there are at most 32,768."""
+    return [row.region for row in rows.select("region").filter(geohash.is_cell("region")).distinct().collect()]
+
+
+def in_regions(rows: DataFrame, regions: list[str]) -> DataFrame:
+    """The rows of some of those regions, by a filter that reaches the scan."""
+    return rows.filter(f"region IN ({', '.join(map(repr, regions))})" if regions else "false")
+
+
 def expand_prefixes(hotels: DataFrame) -> DataFrame:
     """One index entry per hotel and ``cell`` that it lies in."""
     return hotels.select(F.explode(cells_of("hotel_geohash")).alias("cell"), "*")
@@ -50,15 +69,17 @@ def count_by_cell(entries: DataFrame) -> DataFrame:
     return entries.groupBy("cell").agg(F.count("*").alias("hotel_count"))
 
 
+def hotel_id_list() -> Column:
+    """An aggregate of ``hotel_ids``: the ids sorted and joined by commas."""
+    return F.array_join(F.sort_array(F.collect_list("hotel_id")).cast("array<string>"), ",").alias("hotel_ids")
+
+
 def group_by_cell(entries: DataFrame, *aggregates: Column) -> DataFrame:
-    """List each cell's hotels: ``hotel_count``, and ``hotel_ids``, sorted and joined by commas.
+    """List each cell's hotels as ``hotel_count`` and ``hotel_ids``.
 
     A row grows with its cell, so this is for results that ask for the list. No match goes through it.
     """
-    ids = F.sort_array(F.collect_list("hotel_id")).cast("array<string>")
-    return entries.groupBy("cell").agg(
-        F.count("*").alias("hotel_count"), F.array_join(ids, ",").alias("hotel_ids"), *aggregates
-    )
+    return entries.groupBy("cell").agg(F.count("*").alias("hotel_count"), hotel_id_list(), *aggregates)
 
 
 def occupancy_of(hotels: DataFrame) -> DataFrame:
@@ -110,6 +131,7 @@ class HotelIndex:
 
     entries: Lookup
     occupancy: DataFrame
+    by_tile: Table | None = None
 
     @classmethod
     def of(cls, hotels: DataFrame) -> HotelIndex:
@@ -117,17 +139,29 @@ class HotelIndex:
         return cls(Lookup(expand_prefixes(hotels)), occupancy_of(hotels))
 
     def for_streaming(self) -> HotelIndex:
-        """The index with its occupancy stored, so that not every batch works it out from the hotels."""
-        return HotelIndex(self.entries, materialize(self.occupancy))
+        """The index, prepared so that a batch need not read all of it: a large one is stored by tile."""
+        occupancy, spark = materialize(self.occupancy), self.occupancy.sparkSession
+        if self.entries.is_small:
+            return HotelIndex(self.entries, occupancy)
+        by_tile = Table(spark, new_folder(spark), partition_by="tile", sort_by=["cell"])
+        reachable = with_region(self.entries.rows.filter(geohash.is_cell("cell", longest=max(LEVELS))), "cell")
+        by_tile.replace(reachable.withColumn("tile", F.substring("cell", 1, TILE_LENGTH)))
+        return HotelIndex(self.entries, occupancy, by_tile)
+
+    def entries_for(self, resolved: DataFrame) -> Lookup:
+        """The entries that a batch of rows with a ``cell`` needs. Of a large index, they often fit a broadcast."""
+        if self.entries.is_small:
+            return self.entries
+        wanted, entries = Lookup.stored(resolved.select("cell").distinct()), self.entries.rows
+        if self.by_tile is not None:
+            regions = regions_of(with_region(wanted.rows, "cell"))
+            tiles = self.by_tile.read({region[:TILE_LENGTH] for region in regions})
+            entries = in_regions(tiles, regions).select(entries.columns)
+        return Lookup.stored(wanted.attach(entries, ["cell"]))
 
     def narrowed_to(self, readings: DataFrame) -> HotelIndex:
-        """The part of a large index that a batch of readings needs, which is often small enough to broadcast."""
-        if self.entries.is_small:
-            return self
-        wanted = Lookup.stored(self.resolve(readings).select("cell").distinct())
-        if not wanted.is_small:
-            return self
-        return HotelIndex(Lookup.stored(wanted.attach(self.entries.rows, ["cell"])), self.occupancy)
+        """The part of a large index that a batch of readings needs."""
+        return self if self.entries.is_small else HotelIndex(self.entries_for(self.resolve(readings)), self.occupancy)
 
     def resolve(self, readings: DataFrame, keep_misses: bool = False) -> DataFrame:
         """Each matched reading once, with its ``cell`` and ``precision``."""

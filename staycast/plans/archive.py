@@ -13,7 +13,7 @@ from staycast.functions import geohash
 from staycast.operators.changes import latest
 from staycast.operators.decoding import decode_readings
 from staycast.operators.encoding import encode_json
-from staycast.operators.matching import HotelIndex
+from staycast.operators.matching import TILE_LENGTH, HotelIndex
 from staycast.sources.archive import dated_readings, directory, locate, located_readings
 from staycast.sources.inputs import WEATHER_FIELDS, read_table, spread
 from staycast.sources.records import Folder
@@ -37,10 +37,10 @@ def store_matches(
     table: Table, readings: DataFrame, index: HotelIndex, columns: list[str], partitions: Sequence | None = None
 ) -> None:
     """Replace a partitioned table, or some partitions of it, by the readings' matches."""
-    # A broadcast match leaves rows where they are, so they can be shuffled before they multiply.
-    clustered = index.entries.is_small
-    matches = index.match(table.cluster(readings) if clustered else readings)
-    table.replace(matches.select(columns), partitions, clustered=clustered)
+    # Nothing is shuffled once the rows have multiplied. A broadcast match leaves them where they are, so they
+    # are clustered before it; a salted one evens out its tasks by their output, and is written as it comes.
+    matches = index.match(table.cluster(readings) if index.entries.is_small else readings)
+    table.replace(matches.select(columns), partitions, clustered=True)
 
 
 def backfill_archive_matches(
@@ -75,9 +75,12 @@ def archive_as_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_weather_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the archive into a folder that the enrichment can stream, and return it decoded again."""
+    """Replay the archive into a folder that the enrichment can stream, and return it decoded again.
+
+    A rerun adds only the readings that the folder lacks.
+    """
     sink = Folder(f"{output_folder(spark, out_dir)}/published_weather")
-    sink.append(archive_as_records(spark, data_dir))
+    sink.append(sink.undelivered(archive_as_records(spark, data_dir)))
     return decode_readings(sink.read_snapshot(spark)).select("key", "value", *WEATHER_FIELDS)
 
 
@@ -139,9 +142,6 @@ class Area(NamedTuple):
 
 SOUTH_PACIFIC = Area(south=-30.0, north=10.0, west=170.0, east=-150.0)
 
-# Cells of this length, about 1,250 by 625 km, name the folders of the located archive.
-_TILE_LENGTH = 2
-
 
 def located_archive(spark: SparkSession, out_dir: str) -> Table:
     """The table of readings that is split and sorted by geohash."""
@@ -151,16 +151,16 @@ def located_archive(spark: SparkSession, out_dir: str) -> Table:
 def read_area(table: Table, area: Area) -> DataFrame:
     """The stored readings inside the area. Only the folders of overlapping tiles are read."""
     lat, lng = F.col("lat"), F.col("lng")
-    tiles = table.read().filter(area.overlaps(**geohash.bounds("tile", _TILE_LENGTH)))
+    tiles = table.read().filter(area.overlaps(**geohash.bounds("tile", TILE_LENGTH)))
     return tiles.filter(area.overlaps(lat, lat, lng, lng)).drop("tile")
 
 
 def readings_in_box(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, area: Area = SOUTH_PACIFIC
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, area: Sequence[float] = SOUTH_PACIFIC
 ) -> DataFrame:
-    """Store the archive by geohash cell, and extract the readings of a map area from it."""
-    tile = F.substring("geohash", 1, _TILE_LENGTH).alias("tile")
+    """Store the archive by geohash cell, and extract the readings of an area: south, north, west, east."""
+    tile = F.substring("geohash", 1, TILE_LENGTH).alias("tile")
     readings = located_readings(spark, data_dir)
     table = located_archive(spark, output_folder(spark, out_dir))
     table.replace(readings.select("reading_id", "geohash", "lat", "lng", "wthr_date", "avg_tmpr_c", tile))
-    return read_area(table, area)
+    return read_area(table, Area(*area))

@@ -10,6 +10,7 @@ from staycast.operators import temperatures
 from staycast.operators.joins import Lookup
 from staycast.operators.matching import LEVELS, count_by_cell, expand_prefixes, prefixes
 from staycast.sources.archive import daily_cell_means, directory, located_hotels, temperature_readings
+from staycast.sources.files import SharedPath
 from staycast.sources.scratch import output_folder
 
 
@@ -54,11 +55,12 @@ def geojson_features(cells: DataFrame) -> DataFrame:
 def hotel_cell_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The occupied cells as map rectangles with hotel counts.
 
-    They are also exported to the new folder ``hotel_cell_map``, as one GeoJSON feature per line.
+    They are also exported to the folder ``hotel_cell_map``, as one GeoJSON feature per line. An earlier
+    export is set aside under another name once the new one is complete.
     """
     entries = expand_prefixes(directory(spark, data_dir)).filter(geohash.is_cell("cell", min(LEVELS), max(LEVELS)))
     cells = count_by_cell(entries).withColumns(geohash.bounds("cell", max(LEVELS)))
-    geojson_features(cells).write.text(f"{output_folder(spark, out_dir)}/hotel_cell_map")
+    SharedPath(spark, f"{output_folder(spark, out_dir)}/hotel_cell_map").supersede(geojson_features(cells).write.text)
     return cells
 
 

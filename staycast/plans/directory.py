@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions import dates
-from staycast.operators.changes import apply_changes, as_changes, last_changes, open_hotels, versions
+from staycast.operators.changes import apply_changes, as_changes, last_changes, latest, open_hotels, versions
 from staycast.operators.joins import Lookup
-from staycast.operators.matching import HotelIndex, count_by_cell, expand_prefixes
+from staycast.operators.matching import HotelIndex, count_by_cell, expand_prefixes, in_regions, regions_of, with_region
 from staycast.operators.temporal import ALWAYS, FOREVER, match_at, occupied_periods
 from staycast.plans.archive import store_matches
 from staycast.sources.archive import dated_readings, directory, located_readings
 from staycast.sources.inputs import read_table
+from staycast.sources.ledger import Ledger
 from staycast.sources.scratch import materialize, output_folder
 from staycast.sources.table import Table
 
@@ -22,18 +23,18 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_changes(read_table(spark, data_dir, "hotels")).unionByName(read_table(spark, data_dir, "hotel_changes"))
 
 
-def merge_changes(table: Table, changes: DataFrame) -> None:
-    """Merge changes into a stored directory. Their order, batching and repetition do not matter."""
-    table.accumulate(changes, last_changes)
+def directory_ledger(spark: SparkSession, out_dir: str) -> Ledger:
+    """The stored directory, as each hotel's last change. Order, batching and repetition of changes do not matter."""
+    return Ledger(spark, f"{out_dir}/hotel_directory", last_changes, sort_by=["hotel_id"])
 
 
 def merge_hotel_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the directory, merge openings, edits and closures into it, and return the open hotels."""
-    table = Table(spark, f"{output_folder(spark, out_dir)}/hotel_directory")
-    if not table.exists():
-        table.replace(as_changes(read_table(spark, data_dir, "hotels")))
-    merge_changes(table, read_table(spark, data_dir, "hotel_changes"))
-    return open_hotels(table.read())
+    ledger = directory_ledger(spark, output_folder(spark, out_dir))
+    if not ledger.table.exists():
+        ledger.add(as_changes(read_table(spark, data_dir, "hotels")), folded=True)
+    ledger.add(read_table(spark, data_dir, "hotel_changes"))
+    return open_hotels(ledger.read())
 
 
 def hotel_version_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,17 +55,31 @@ def index_differences(entries: DataFrame, changes: DataFrame) -> DataFrame:
     return old.join(new, keys, "full").filter("NOT old <=> new").select(*keys, action.alias("action"), "new.*")
 
 
+def index_ledger(spark: SparkSession, out_dir: str) -> Ledger:
+    """The stored index of the directory, with the last ``action`` on each entry; see :func:`current_entries`."""
+    return Ledger(spark, f"{out_dir}/directory_index", lambda rows: latest(rows, ["cell", "hotel_id"], ["revision"]))
+
+
+def current_entries(index: Ledger) -> DataFrame:
+    """The entries of an :func:`index_ledger` that have not been removed."""
+    return index.read().filter("action <> 'remove'").drop("action", "revision")
+
+
 def refresh_hotel_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the stored index of the directory up to date, and report the entries that changed.
 
-    The index is built first if there is none. Only the changed hotels are indexed anew.
+    The index is built first if there is none. Only the changed entries are written.
     """
-    table = Table(spark, f"{output_folder(spark, out_dir)}/directory_index")
-    if not table.exists():
-        table.replace(expand_prefixes(directory(spark, data_dir)))
-    differences = materialize(index_differences(table.read(), read_table(spark, data_dir, "hotel_changes")))
-    table.upsert(differences, ["cell", "hotel_id"], keep=F.col("action") != "remove")
-    counted = Lookup(count_by_cell(table.read())).attach(differences, ["cell"], "left")
+    index = index_ledger(spark, output_folder(spark, out_dir))
+
+    def record(entries: DataFrame) -> None:
+        index.add(entries.withColumn("revision", F.lit(index.revision())), folded=True)
+
+    if not index.table.exists():
+        record(expand_prefixes(directory(spark, data_dir)).withColumn("action", F.lit("add")))
+    differences = materialize(index_differences(current_entries(index), read_table(spark, data_dir, "hotel_changes")))
+    record(differences)
+    counted = Lookup.stored(count_by_cell(current_entries(index))).attach(differences, ["cell"], "left")
     return counted.selectExpr("cell", "hotel_id", "action", "coalesce(hotel_count, 0) AS hotels_after")
 
 
@@ -99,7 +114,7 @@ def forecast_corrections(spark: SparkSession, data_dir: str, out_dir: str | None
 
     The table ``matched_hotels`` remembers the directory that the matches reflect; a first run starts
     from the unchanged one. Readings with one geohash fare alike, so directories are compared per
-    distinct geohash.
+    distinct geohash, and only in the regions where they differ.
     """
     hotels, changes = read_table(spark, data_dir, "hotels"), read_table(spark, data_dir, "hotel_changes")
     readings = _with_tile(located_readings(spark, data_dir).select("reading_id", "geohash"))
@@ -108,13 +123,21 @@ def forecast_corrections(spark: SparkSession, data_dir: str, out_dir: str | None
     matched_hotels = Table(spark, f"{out_dir}/matched_hotels")
 
     columns = ["hotel_id", "geohash AS hotel_geohash"]
-    before = HotelIndex.of(matched_hotels.read() if matched_hotels.exists() else hotels.selectExpr(*columns))
+    before = matched_hotels.read() if matched_hotels.exists() else hotels.selectExpr(*columns)
     if not matches.exists():
-        store_matches(matches, readings, before, ["reading_id", "geohash", "hotel_id", "precision", "tile"])
+        stored_columns = ["reading_id", "geohash", "hotel_id", "precision", "tile"]
+        store_matches(matches, readings, HotelIndex.of(before), stored_columns)
 
     updated = materialize(apply_changes(hotels, changes).selectExpr(*columns))
-    geohashes = readings.select("geohash").distinct()
-    differences = Lookup.stored(match_differences(geohashes, before, HotelIndex.of(updated)))
+    on_one_side = before.union(updated).groupBy("hotel_id", "hotel_geohash").count().filter("count = 1")
+    changed = regions_of(with_region(on_one_side, "hotel_geohash"))
+
+    def affected(rows: DataFrame, cell: str) -> DataFrame:
+        return in_regions(with_region(rows, cell), changed).drop("region")
+
+    readings = affected(readings, "geohash")
+    indexes = (HotelIndex.of(affected(edition, "hotel_geohash")) for edition in (before, updated))
+    differences = Lookup.stored(match_differences(readings.select("geohash").distinct(), *indexes))
     correct_matches(matches, readings, differences)
     matched_hotels.replace(updated)
     corrections = differences.attach(readings, ["geohash"])

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from staycast.functions import geohash
 from staycast.functions.evaluation import evaluate_once
 from staycast.operators.joins import Lookup
-from staycast.operators.matching import LEVELS, HotelIndex, expand_prefixes, group_by_cell, prefixes
+from staycast.operators.matching import LEVELS, HotelIndex, expand_prefixes, group_by_cell, hotel_id_list, prefixes
+from staycast.operators.ordered import scan_in_order
 from staycast.sources.archive import directory, locate, located_hotels, located_readings
 from staycast.sources.inputs import read_table, spread
 
@@ -34,9 +35,14 @@ def index_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return expand_prefixes(directory(spark, data_dir).select("hotel_id", "hotel_geohash"))
 
 
-def hotels_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The directory's occupied cells, each with the number and the ids of its hotels."""
-    return group_by_cell(index_entries(spark, data_dir))
+def hotels_by_cell(spark: SparkSession, data_dir: str, chunk_size: int = 1_000) -> DataFrame:
+    """The directory's occupied cells with their hotel counts, and all their hotel ids in numbered chunks."""
+    entries = index_entries(spark, data_dir).selectExpr("cell", "hotel_id", "1 AS one")
+    return (
+        scan_in_order(entries, ["cell"], "hotel_id", "one")
+        .groupBy("cell", F.expr(f"(running - 1) DIV {chunk_size} AS chunk"), F.col("total").alias("hotel_count"))
+        .agg(hotel_id_list())
+    )
 
 
 def archive_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +53,9 @@ def archive_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_hotel_lists(readings: DataFrame, entries: DataFrame) -> DataFrame:
-    listed = Lookup(group_by_cell(entries)).attach(readings, ["cell"], "left")
+    """List each cell's hotels once, and only if a reading lies in it."""
+    used = entries.join(readings.select("cell").distinct(), "cell", "left_semi")
+    listed = Lookup.stored(group_by_cell(used)).attach(readings, ["cell"], "left")
     return listed.select(*readings.columns, "hotel_count", "hotel_ids").fillna({"hotel_count": 0, "hotel_ids": ""})
 
 

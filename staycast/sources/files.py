@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self, prefix: str = "") -> list[str]:
         """The names in this folder that start with the prefix, sorted; none if it does not exist."""
         statuses = self._fs.listStatus(self._path) if self.exists() else []
@@ -39,6 +44,15 @@ class SharedPath:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"cannot rename {self} to {target}")
 
+    def supersede(self, write: Callable[[str], None]) -> None:
+        """Let ``write`` make a new folder, and put it here. What was here is kept beside it as superseded."""
+        edition = uuid.uuid4().hex
+        draft = SharedPath(self._spark, f"{self._location}.{edition}.draft")
+        write(str(draft))
+        if self.exists():
+            self.rename(SharedPath(self._spark, f"{self._location}.{edition}.superseded"))
+        draft.rename(self)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

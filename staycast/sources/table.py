@@ -65,8 +65,12 @@ class Table:
         self._split_by = split_by
         self._version: int | None = None
 
+    def version(self) -> int:
+        """The number of changes so far."""
+        return self._manifest().version
+
     def exists(self) -> bool:
-        return self._manifest().version > 0
+        return self.version() > 0
 
     def has(self, load: Load | None) -> bool:
         """Whether this load has been applied."""
@@ -137,12 +141,6 @@ class Table:
 
         self.merge(changes, combine, load)
 
-    def accumulate(
-        self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], load: Load | None = None
-    ) -> None:
-        """Add rows, and let ``reduce`` fold them together with the stored ones."""
-        self.merge(rows, lambda stored, new: reduce(stored.unionByName(new)), load)
-
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that a partition gets few files, yet a huge one is spread over many tasks.
 
@@ -159,6 +157,11 @@ class Table:
         """The partition values that occur in the rows."""
         return [row[0] for row in rows.select(self._partition_by).distinct().collect()]
 
+    def partition_sizes(self) -> dict[str, int]:
+        """The stored bytes of each partition, by its value as text."""
+        stored = self._manifest().write_by_partition
+        return {name.partition("=")[2]: (self._root / f"{write}/{name}").size() for name, write in stored.items()}
+
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention policy to act on.
 

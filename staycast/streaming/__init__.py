@@ -1,5 +1,6 @@
 """Structured Streaming jobs.
 
 Each ``start_*`` function returns a running query. The job beside it streams the input tables to
-their current end and returns what the query has stored.
+their current end and returns what the query has stored. Given an ``interval``, such as "10 seconds",
+it keeps looking for new input until the query is stopped.
 """

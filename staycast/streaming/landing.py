@@ -17,11 +17,13 @@ def start_relay(spark: SparkSession, source: Feed, sink: Feed, progress: Progres
     return progress.start(sink.write_record_stream(source.read_record_stream(spark)))
 
 
-def relay_weather_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def relay_weather_feed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Stream the weather feed into a folder of its own, and return what has arrived there."""
     out_dir = f"{output_folder(spark, out_dir)}/relay"
     source, sink = Folder(table_path(data_dir, "weather_records")), Folder(f"{out_dir}/records")
-    start_relay(spark, source, sink, Progress(f"{out_dir}/progress")).awaitTermination()
+    start_relay(spark, source, sink, Progress(f"{out_dir}/progress", interval)).awaitTermination()
     return sink.read_snapshot(spark)
 
 
@@ -31,10 +33,12 @@ def start_archiving(records: DataFrame, archive: Folder, progress: Progress) ->
     return progress.start(archive.write_record_stream(dated).partitionBy("sent_date"))
 
 
-def archive_record_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def archive_record_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Land the raw weather stream unchanged in dated folders, so that it can be enriched again later."""
     out_dir = f"{output_folder(spark, out_dir)}/record_archive"
     archive = Folder(f"{out_dir}/records")
     records = stream_table(spark, data_dir, "weather_records")
-    start_archiving(records, archive, Progress(f"{out_dir}/progress")).awaitTermination()
+    start_archiving(records, archive, Progress(f"{out_dir}/progress", interval)).awaitTermination()
     return spark.read.schema(f"{RECORD_SCHEMA}, sent_date DATE").parquet(archive.path)

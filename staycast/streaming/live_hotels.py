@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staycast.functions import dates, geohash
 from staycast.operators.decoding import decode_hotels, decode_weather, distinct_hotels, drop_invalid
-from staycast.operators.matching import expand_prefixes
+from staycast.operators.matching import expand_prefixes, in_regions, regions_of, with_region
 from staycast.operators.temporal import FOREVER, match_at
 from staycast.sources.inputs import spread, stream_table
-from staycast.sources.records import Folder
+from staycast.sources.ledger import Ledger
 from staycast.sources.scratch import materialize, output_folder
-from staycast.sources.table import Load, Table
+from staycast.sources.table import Load
 from staycast.streaming.batches import Progress
 
+_MATCH_COLUMNS = ["record_id", "hotel_id", "hotel_geohash", "known_at", "precision"]
+
 
 def match_known_hotels(readings: DataFrame, hotels: DataFrame) -> DataFrame:
     """Match each reading against only the hotels whose ``known_at`` is not after its ``sent_at``."""
@@ -30,14 +31,14 @@ class LiveMatches:
     """The matches of each weather record with the hotels that were known when it was sent.
 
     The two streams may run ahead of each other by any amount. A hotel that arrives late can both
-    match and hide, so the stored readings that it concerns are matched again. Every step can be
-    repeated, so a batch that failed halfway is simply run again.
+    match and hide, so the stored readings that it concerns are matched again. A batch reads only its
+    own regions and only adds rows. Every step can be repeated, so a batch that failed is simply run again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.hotels = Table(spark, f"{path}/hotels")
-        self.readings = Folder(f"{path}/readings")
-        self.matches = Table(spark, f"{path}/matches", partition_by="sent_date")
+        self._hotels = Ledger(spark, f"{path}/hotels", _earliest, sort_by=["region"])
+        self._readings = Ledger(spark, f"{path}/readings", lambda rows: rows, sort_by=["region", "sent_at"])
+        self._matches = Ledger(spark, f"{path}/matches", _last_revisions)
 
     def start(self, weather_records: DataFrame, hotel_records: DataFrame, progress: Progress) -> StreamingQuery:
         """Follow both streams under one stored progress."""
@@ -45,43 +46,53 @@ class LiveMatches:
         hotels = hotel_records.withColumn("is_hotel", F.lit(True))
         return progress.start_batches(weather.unionByName(hotels), self._apply)
 
+    def read(self) -> DataFrame:
+        """The matches so far."""
+        return self._matches.read().select(_MATCH_COLUMNS)
+
     def _apply(self, batch: DataFrame, load: Load) -> None:
-        arrived_hotels = materialize(distinct_hotels(decode_hotels(batch.filter("is_hotel"))).drop("copies"))
         weather = drop_invalid(decode_weather(spread(batch.filter("NOT is_hotel"))))
-        to_match = materialize(weather.select("record_id", "geohash", "sent_at"))
-        self.readings.append(to_match, str(load))
-        if not self.hotels.exists():
-            self.hotels.replace(arrived_hotels, load=load)
-        elif not arrived_hotels.isEmpty():
-            self.hotels.accumulate(arrived_hotels, _earliest, load)
-            to_match = materialize(to_match.union(self._concerned_by(arrived_hotels)).distinct())
-        matches = match_known_hotels(to_match, self.hotels.read()).withColumn("sent_date", dates.utc_date("sent_at"))
-        columns = ["record_id", "hotel_id", "hotel_geohash", "known_at", "precision", "sent_date"]
+        to_match = materialize(with_region(weather.select("record_id", "geohash", "sent_at"), "geohash"))
+        self._readings.add(to_match, load)
+        arrived = distinct_hotels(decode_hotels(batch.filter("is_hotel"))).drop("copies")
+        hotels = news = materialize(with_region(arrived, "hotel_geohash"))
+        if self._hotels.table.exists():
+            news = materialize(self._new_or_earlier(news))
+            to_match = materialize(to_match.unionByName(self._concerned_by(news)).distinct())
+            hotels = materialize(_earliest(in_regions(self._hotels.read(), regions_of(to_match)).unionByName(news)))
         # Hotels never vanish, so a reading that had matches still has some to replace them with.
-        self.matches.upsert(matches.select(*columns), ["record_id"], load=load)
+        matches = match_known_hotels(to_match, hotels).select(_MATCH_COLUMNS)
+        self._matches.add(matches.withColumn("revision", F.lit(self._matches.revision())), load, folded=True)
+        # This comes last, so that a repeated batch finds the same news.
+        self._hotels.add(news, load, folded=True)
+
+    def _new_or_earlier(self, arrived: DataFrame) -> DataFrame:
+        known = in_regions(self._hotels.read(), regions_of(arrived)).selectExpr("hotel AS stored", "known_at AS since")
+        return arrived.join(known, F.expr("hotel = stored AND since <= known_at"), "left_anti")
 
     def _concerned_by(self, hotels: DataFrame) -> DataFrame:
         """The stored readings that share a region with one of the hotels and were not sent before it."""
-        # There are at most 32,768 regions.
-        regions = F.broadcast(
-            hotels.groupBy(F.substring("hotel_geohash", 1, 3).alias("region"))
-            .agg(F.min("known_at").alias("changed_at"))
-            .filter(geohash.is_cell("region"))
-        )
-        earliest = F.timestamp_micros(F.lit(hotels.select(F.unix_micros(F.min("known_at"))).first()[0]))
-        stored = self.readings.read_snapshot(hotels.sparkSession, "record_id BIGINT, geohash STRING, sent_at TIMESTAMP")
-        recent = stored.filter(F.col("sent_at") >= earliest)
-        return recent.join(regions, F.expr("left(geohash, 3) = region AND sent_at >= changed_at"), "left_semi")
+        regions = regions_of(hotels)
+        changes = in_regions(hotels, regions).groupBy("region").agg(F.min("known_at")).toDF("changed", "at")
+        stored = in_regions(self._readings.read(), regions)
+        return stored.join(F.broadcast(changes), F.expr("region = changed AND sent_at >= at"), "left_semi")
 
 
 def _earliest(hotels: DataFrame) -> DataFrame:
-    return hotels.groupBy("hotel", "hotel_id", "hotel_geohash").agg(F.min("known_at").alias("known_at"))
+    return hotels.groupBy("region", "hotel", "hotel_id", "hotel_geohash").agg(F.min("known_at").alias("known_at"))
+
+
+def _last_revisions(matches: DataFrame) -> DataFrame:
+    last = matches.groupBy("record_id").agg(F.max("revision").alias("revision"))
+    return matches.join(last, ["record_id", "revision"], "left_semi")
 
 
-def stream_live_hotel_matches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_live_hotel_matches(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Follow the hotel feed as a second stream, so that new hotels receive weather without a restart."""
     out_dir = f"{output_folder(spark, out_dir)}/live_matches"
     live = LiveMatches(spark, out_dir)
     weather, hotels = (stream_table(spark, data_dir, name) for name in ("weather_records", "hotel_records"))
-    live.start(weather, hotels, Progress(f"{out_dir}/progress")).awaitTermination()
-    return live.matches.read().drop("sent_date")
+    live.start(weather, hotels, Progress(f"{out_dir}/progress", interval)).awaitTermination()
+    return live.read()

@@ -15,11 +15,14 @@ from staycast.operators.joins import Lookup
 from staycast.operators.matching import HotelIndex
 from staycast.sources.archive import directory, locate, with_temperature
 from staycast.sources.inputs import spread, stream_table
+from staycast.sources.ledger import Ledger
 from staycast.sources.scratch import materialize, output_folder
-from staycast.sources.table import Load, Table
+from staycast.sources.table import Load
 from staycast.streaming.batches import Progress
 from staycast.streaming.enrichment import open_feeds
 
+_MOST_CURRENT = ["weather_date", "precision", "sent_at", "reading_id"]
+
 
 def open_archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, HotelIndex]:
     """The typed readings as a stream, and a fixed index of the directory as it is now."""
@@ -27,71 +30,91 @@ def open_archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, HotelIn
     return stream_table(spark, data_dir, "weather_readings"), HotelIndex.of(hotels).for_streaming()
 
 
-def start_daily_weather(records: DataFrame, index: HotelIndex, table: Table, progress: Progress) -> StreamingQuery:
-    """Add each batch of raw records to the summaries per hotel id and day in ``table``.
-
-    The table is the only state. A batch is summed up per cell before it meets the hotels, and only
-    the dates that it touches are rewritten.
-    """
-    hotel_ids = Lookup(index.entries.rows.select("cell", "hotel_id").dropna().distinct())
+def daily_weather_ledger(spark: SparkSession, path: str) -> Ledger:
+    """Mergeable temperature summaries per hotel id and day."""
 
     def per_hotel_day(summaries: DataFrame) -> DataFrame:
         best = F.max("best_precision").alias("best_precision")
         return summaries.groupBy("hotel_id", "weather_date").agg(*temperatures.merged_summary(), best)
 
+    return Ledger(spark, path, per_hotel_day, sort_by=["weather_date"])
+
+
+def start_daily_weather(records: DataFrame, index: HotelIndex, ledger: Ledger, progress: Progress) -> StreamingQuery:
+    """Add each batch of raw records to a :func:`daily_weather_ledger`, which is the only state.
+
+    A batch is summed up per cell before it meets the hotels.
+    """
+
     def write(batch: DataFrame, load: Load) -> None:
         decoded = evaluate_once(drop_invalid(decode_weather(spread(batch))), "wthr_date", "avg_tmpr_c")
         readings = decoded.withColumn("weather_date", dates.real_date("wthr_date"))
         cell_days = (
             index.resolve(with_temperature(readings))
-            .groupBy("cell", "precision", "weather_date")
+            .groupBy("cell", "weather_date", F.col("precision").alias("best_precision"))
             .agg(*temperatures.summary())
         )
-        received = hotel_ids.attach(cell_days, ["cell"], costly=True).withColumnRenamed("precision", "best_precision")
-        table.accumulate(received.drop("cell"), per_hotel_day, load)
+        cell_days, entries = _with_entries(cell_days, index)
+        hotel_ids = Lookup(entries.rows.select("cell", "hotel_id").dropna().distinct(), entries.size)
+        ledger.add(hotel_ids.attach(cell_days, ["cell"]), load)
 
     return progress.start_batches(records, write)
 
 
-def stream_hotel_daily_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def _with_entries(by_cell: DataFrame, index: HotelIndex) -> tuple[DataFrame, Lookup]:
+    """A batch's rows per cell and their index entries. A large index needs the rows twice, so they are stored."""
+    by_cell = by_cell if index.entries.is_small else materialize(by_cell)
+    return by_cell, index.entries_for(by_cell)
+
+
+def stream_hotel_daily_weather(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep a table of weather per hotel id and day current from the raw stream."""
     out_dir = f"{output_folder(spark, out_dir)}/live_daily_weather"
-    table = Table(spark, f"{out_dir}/table", partition_by="weather_date")
+    ledger = daily_weather_ledger(spark, f"{out_dir}/table")
     records, index = open_feeds(spark, data_dir)
-    start_daily_weather(records, index, table, Progress(f"{out_dir}/progress")).awaitTermination()
-    return temperatures.with_mean(table.read())
+    start_daily_weather(records, index, ledger, Progress(f"{out_dir}/progress", interval)).awaitTermination()
+    return temperatures.with_mean(ledger.read())
+
 
+def current_weather_ledger(spark: SparkSession, path: str) -> Ledger:
+    """Each hotel's current reading: the newest day, then the finest match, then the last sent."""
+    return Ledger(spark, path, lambda rows: latest(rows, ["hotel_id"], _MOST_CURRENT), sort_by=["hotel_id"])
 
-def start_current_weather(readings: DataFrame, index: HotelIndex, table: Table, progress: Progress) -> StreamingQuery:
-    """Keep each hotel's current reading in ``table``: the newest day, then the finest match, then the last sent.
+
+def start_current_weather(readings: DataFrame, index: HotelIndex, ledger: Ledger, progress: Progress) -> StreamingQuery:
+    """Keep a :func:`current_weather_ledger` up to date.
 
     Only a batch's best reading per cell can win for any hotel, so only that one is fanned out.
     """
-    order = ["weather_date", "precision", "sent_at", "reading_id"]
 
     def write(batch: DataFrame, load: Load) -> None:
-        resolved = index.resolve(with_temperature(locate(batch))).select("cell", *order, "avg_tmpr_c")
-        candidates = index.entries.attach(latest(resolved, ["cell"], order), ["cell"], costly=True)
-        table.accumulate(
-            candidates.select("hotel_id", *order, "avg_tmpr_c"), lambda rows: latest(rows, ["hotel_id"], order), load
-        )
+        resolved = index.resolve(with_temperature(locate(batch))).select("cell", *_MOST_CURRENT, "avg_tmpr_c")
+        best, entries = _with_entries(latest(resolved, ["cell"], _MOST_CURRENT), index)
+        ledger.add(entries.attach(best, ["cell"]).select("hotel_id", *_MOST_CURRENT, "avg_tmpr_c"), load)
 
     return progress.start_batches(readings, write)
 
 
-def stream_hotel_current_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_hotel_current_weather(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Serve each hotel's most recent weather from a stream; a late reading never overwrites a newer day."""
     out_dir = f"{output_folder(spark, out_dir)}/current_weather"
-    table = Table(spark, f"{out_dir}/table")
+    ledger = current_weather_ledger(spark, f"{out_dir}/table")
     readings, index = open_archive(spark, data_dir)
-    start_current_weather(readings, index, table, Progress(f"{out_dir}/progress")).awaitTermination()
-    return table.read().select("hotel_id", "reading_id", "weather_date", "precision", "avg_tmpr_c")
+    start_current_weather(readings, index, ledger, Progress(f"{out_dir}/progress", interval)).awaitTermination()
+    return ledger.read().select("hotel_id", "reading_id", "weather_date", "precision", "avg_tmpr_c")
+
 
+def day_changes_ledger(spark: SparkSession, path: str) -> Ledger:
+    """The latest comparison of each cell's temperature on a day with that on the day before."""
+    return Ledger(spark, path, lambda rows: latest(rows, ["cell", "weather_date"], ["revision"]), ["weather_date"])
 
-def start_jump_alerts(
-    readings: DataFrame, index: HotelIndex, table: Table, progress: Progress, max_change_c: float
-) -> StreamingQuery:
-    """Keep an alert in ``table`` for each cell and day whose temperature jumps from the day before.
+
+def start_day_changes(readings: DataFrame, index: HotelIndex, ledger: Ledger, progress: Progress) -> StreamingQuery:
+    """Keep a :func:`day_changes_ledger` up to date for the cells that serve hotels.
 
     Each reading is filed under two days: as its own day's value, and as the next day's previous
     one. A late or corrected reading so updates both comparisons, and revises or withdraws alerts.
@@ -108,21 +131,23 @@ def start_jump_alerts(
     )
 
     def write(changed: DataFrame, load: Load) -> None:
-        alerts = index.with_hotel_count(index.resolve(changed)).selectExpr(
-            "geohash AS cell", "weather_date", "previous_c", "current_c", "hotel_count"
-        )
-        alerts = alerts.withColumn("month", F.trunc("weather_date", "month"))
-        table.upsert(alerts, ["cell", "weather_date"], F.expr("abs(current_c - previous_c)") > max_change_c, load)
+        counted = index.narrowed_to(changed).with_hotel_count(index.resolve(changed))
+        columns = ["geohash AS cell", "weather_date", "previous_c", "current_c", "hotel_count"]
+        ledger.add(counted.selectExpr(*columns, f"{ledger.revision()} AS revision"), load, folded=True)
 
     return progress.start_stateful_batches(comparisons, write, "update")
 
 
 def stream_temperature_jumps(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_change_c: float = 8.0
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_change_c: float = 8.0,
+    interval: str | None = None,
 ) -> DataFrame:
     """Alert when the temperature in a cell that serves hotels jumps from one day to the next."""
     out_dir = f"{output_folder(spark, out_dir)}/temperature_jumps"
-    table = Table(spark, f"{out_dir}/table", partition_by="month")
+    ledger = day_changes_ledger(spark, f"{out_dir}/table")
     readings, index = open_archive(spark, data_dir)
-    start_jump_alerts(readings, index, table, Progress(f"{out_dir}/progress"), max_change_c).awaitTermination()
-    return table.read().drop("month")
+    start_day_changes(readings, index, ledger, Progress(f"{out_dir}/progress", interval)).awaitTermination()
+    return ledger.read().filter(F.expr("abs(current_c - previous_c)") > max_change_c).drop("revision")

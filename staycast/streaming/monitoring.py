@@ -1,7 +1,7 @@
 """Watching the weather stream: match rates, overdue readings and sender outages.
 
-No record is too late for these results, so they cannot expire behind a watermark. Their tables are
-their only state, and a batch rewrites just the months that it can affect.
+No record is too late for these results, so they cannot expire behind a watermark. Their ledgers are
+their only state, and a batch adds just its own counts to them.
 """
 
 from __future__ import annotations
@@ -13,27 +13,34 @@ from pyspark.sql.streaming import StreamingQuery
 from staycast.functions import dates
 from staycast.functions.evaluation import evaluate_once
 from staycast.operators.decoding import decode_weather, drop_invalid
-from staycast.operators.matching import HotelIndex
+from staycast.operators.joins import Lookup
+from staycast.operators.matching import HotelIndex, count_by_cell
 from staycast.sources.inputs import spread, stream_table
+from staycast.sources.ledger import Ledger
 from staycast.sources.records import Feed, Folder
-from staycast.sources.scratch import cached, materialize, output_folder
-from staycast.sources.table import Load, Table
+from staycast.sources.scratch import cached, output_folder
+from staycast.sources.table import Load
 from staycast.streaming.batches import Progress
 from staycast.streaming.enrichment import open_feeds
 
+_RATE_COUNTS = ["records", "valid", "matched", "forecasts"]
+
+
+def match_rate_ledger(spark: SparkSession, path: str) -> Ledger:
+    """The records, valid records, matches and forecasts of each window."""
+    totals = [F.sum(name).alias(name) for name in _RATE_COUNTS]
+    return Ledger(spark, path, lambda rows: rows.groupBy("window_start").agg(*totals), sort_by=["window_start"])
+
 
 def start_match_rates(
-    records: DataFrame, index: HotelIndex, table: Table, progress: Progress, window: str, slide: str
+    records: DataFrame, index: HotelIndex, ledger: Ledger, progress: Progress, window: str, slide: str
 ) -> StreamingQuery:
-    """Count records, matches and forecasts per sliding window of ``sent_at`` in ``table``.
+    """Count per sliding window of ``sent_at`` in a :func:`match_rate_ledger`.
 
     A batch is counted per cell and slide first, so a busy cell is one row when it meets the hotels.
     The window must be a multiple of the slide.
     """
-    counts = ["records", "valid", "matched", "forecasts"]
-
-    def per_window(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("window_start", "month").agg(*(F.sum(name).alias(name) for name in counts))
+    cell_sizes = Lookup.stored(count_by_cell(index.entries.rows))
 
     def write(batch: DataFrame, load: Load) -> None:
         slides = (
@@ -42,40 +49,50 @@ def start_match_rates(
             .agg(F.count("*").alias("records"), F.count("geohash").alias("valid"), F.count("cell").alias("matched"))
         )
         windows = (
-            index.with_hotel_count(slides)
-            .withColumn("forecasts", F.expr("matched * hotel_count"))
-            .select(F.window("slide_start", window, slide)["start"].alias("window_start"), *counts)
-            .withColumn("month", dates.utc_month("window_start"))
+            cell_sizes.attach(slides, ["cell"], "left", costly=True)
+            .withColumn("forecasts", F.expr("matched * coalesce(hotel_count, 0)"))
+            .select(F.window("slide_start", window, slide)["start"].alias("window_start"), *_RATE_COUNTS)
         )
-        table.accumulate(windows, per_window, load)
+        ledger.add(windows, load)
 
     return progress.start_batches(records, write)
 
 
 def stream_match_rate_windows(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, window: str = "1 hour", slide: str = "15 minutes"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    window: str = "1 hour",
+    slide: str = "15 minutes",
+    interval: str | None = None,
 ) -> DataFrame:
     """Monitor the enrichment with sliding windows of input volume, match rate and output volume."""
     out_dir = f"{output_folder(spark, out_dir)}/match_rates"
-    table = Table(spark, f"{out_dir}/table", partition_by="month")
+    ledger, progress = match_rate_ledger(spark, f"{out_dir}/table"), Progress(f"{out_dir}/progress", interval)
     records, index = open_feeds(spark, data_dir)
-    start_match_rates(records, index, table, Progress(f"{out_dir}/progress"), window, slide).awaitTermination()
-    return table.read().drop("month").withColumn("match_rate", F.try_divide("matched", "valid"))
+    start_match_rates(records, index, ledger, progress, window, slide).awaitTermination()
+    return ledger.read().withColumn("match_rate", F.try_divide("matched", "valid"))
 
 
-def start_late_readings(records: DataFrame, table: Table, side_output: Feed, progress: Progress) -> StreamingQuery:
-    """Count overdue readings per cell and day in ``table``, and append them verbatim to ``side_output``.
-
-    A reading is due on the day after the one that it describes.
-    """
+def late_readings_ledger(spark: SparkSession, path: str) -> Ledger:
+    """The overdue readings of each cell and day."""
 
     def per_cell_day(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("cell", "weather_date", "month").agg(
+        return rows.groupBy("cell", "weather_date").agg(
             F.sum("late_readings").alias("late_readings"),
             F.max("max_days_late").alias("max_days_late"),
             F.max("last_sent_at").alias("last_sent_at"),
         )
 
+    return Ledger(spark, path, per_cell_day, sort_by=["weather_date"])
+
+
+def start_late_readings(records: DataFrame, ledger: Ledger, side_output: Feed, progress: Progress) -> StreamingQuery:
+    """Count overdue readings in a :func:`late_readings_ledger`, and append them verbatim to ``side_output``.
+
+    A reading is due on the day after the one that it describes.
+    """
+
     def write(batch: DataFrame, load: Load) -> None:
         readings = evaluate_once(drop_invalid(decode_weather(spread(batch))), weather_date=dates.real_date("wthr_date"))
         days_late = F.datediff(dates.utc_date("sent_at"), "weather_date") - 1
@@ -85,23 +102,24 @@ def start_late_readings(records: DataFrame, table: Table, side_output: Feed, pro
             counts = late.selectExpr(
                 "geohash AS cell",
                 "weather_date",
-                "trunc(weather_date, 'month') AS month",
                 "1L AS late_readings",
                 "days_late AS max_days_late",
                 "sent_at AS last_sent_at",
             )
-            table.accumulate(counts, per_cell_day, load)
+            ledger.add(counts, load)
 
     return progress.start_batches(records, write)
 
 
-def stream_late_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_late_readings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Report which cells and past days received overdue readings, so that their weather can be redone."""
     out_dir = f"{output_folder(spark, out_dir)}/late_readings"
-    table, side_output = Table(spark, f"{out_dir}/table", partition_by="month"), Folder(f"{out_dir}/records")
+    ledger, side_output = late_readings_ledger(spark, f"{out_dir}/table"), Folder(f"{out_dir}/records")
     records = stream_table(spark, data_dir, "weather_records")
-    start_late_readings(records, table, side_output, Progress(f"{out_dir}/progress")).awaitTermination()
-    return table.read().drop("month")
+    start_late_readings(records, ledger, side_output, Progress(f"{out_dir}/progress", interval)).awaitTermination()
+    return ledger.read()
 
 
 def merge_sessions(sessions: DataFrame, max_silence_hours: int) -> DataFrame:
@@ -116,17 +134,18 @@ def merge_sessions(sessions: DataFrame, max_silence_hours: int) -> DataFrame:
             F.sum("records").alias("records"),
         )
         .drop("session_window")
-        .withColumn("month", dates.utc_month("last_sent_at"))
     )
 
 
+def session_ledger(spark: SparkSession, path: str, max_silence_hours: int) -> Ledger:
+    """Each sender's periods of reporting. A late record can join two of them."""
+    return Ledger(spark, path, lambda sessions: merge_sessions(sessions, max_silence_hours), sort_by=["key"])
+
+
 def start_sender_sessions(
-    records: DataFrame, table: Table, progress: Progress, max_silence_hours: int
+    records: DataFrame, ledger: Ledger, progress: Progress, max_silence_hours: int
 ) -> StreamingQuery:
-    """Keep each sender's periods of reporting in ``table``, filed under the month in which they end.
-
-    A late record can join two sessions, but none that had ended well before it was sent.
-    """
+    """Keep a :func:`session_ledger` up to date."""
 
     def write(batch: DataFrame, load: Load) -> None:
         # Records within one span of the allowed silence always share a session, so even the busiest
@@ -140,25 +159,22 @@ def start_sender_sessions(
                 F.count("*").alias("records"),
             )
         )
-        arrived = merge_sessions(spans, max_silence_hours)
-        if not table.exists():
-            table.replace(arrived, load=load)
-            return
-        arrived = materialize(arrived)
-        earliest = arrived.selectExpr(f"min(first_sent_at) - make_interval(0, 0, 0, 0, {max_silence_hours}) AS reach")
-        recent = table.read().filter(F.col("month") >= F.lit(earliest.select(dates.utc_month("reach")).first()[0]))
-        affected = recent.unionByName(arrived)
-        table.replace(merge_sessions(affected, max_silence_hours), table.partitions_of(affected), load)
+        ledger.add(spans, load)
 
     return progress.start_batches(records, write)
 
 
 def stream_sender_sessions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_silence_hours: int = 36
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_silence_hours: int = 36,
+    interval: str | None = None,
 ) -> DataFrame:
     """Track each sender's unbroken periods of reporting, to expose outages."""
     out_dir = f"{output_folder(spark, out_dir)}/sender_sessions"
-    table = Table(spark, f"{out_dir}/table", partition_by="month")
+    ledger = session_ledger(spark, f"{out_dir}/table", max_silence_hours)
+    progress = Progress(f"{out_dir}/progress", interval)
     records = stream_table(spark, data_dir, "weather_records")
-    start_sender_sessions(records, table, Progress(f"{out_dir}/progress"), max_silence_hours).awaitTermination()
-    return table.read().drop("month")
+    start_sender_sessions(records, ledger, progress, max_silence_hours).awaitTermination()
+    return ledger.read()

@@ -8,12 +8,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from typing import NamedTuple
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from staycast.expected import expected_sql, with_shared_views
 from staycast.sources.inputs import SCHEMAS
@@ -103,6 +105,27 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+class Write(NamedTuple):
+    path: str
+    plan: str
+    inputs: list[str]
+    rows: int
+
+
+@contextmanager
+def recorded_writes() -> Iterator[list[Write]]:
+    """Notes every result table and intermediate result that is written inside the block."""
+    writes, write_parquet = [], DataFrameWriter.parquet
+
+    def write_and_note(writer: DataFrameWriter, path: str) -> None:
+        write_parquet(writer, path)
+        rows = sum(pq.read_metadata(file).num_rows for file in Path(path.removeprefix("file:")).rglob("*.parquet"))
+        writes.append(Write(path, physical_plan(writer._df), writer._df.inputFiles(), rows))
+
+    with patch.object(DataFrameWriter, "parquet", write_and_note):
+        yield writes
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     previous = spark.conf.get(key, None)

@@ -6,17 +6,19 @@ import os
 import signal
 import threading
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from staycast import cli
 from staycast.plans.forecasts import batch_forecasts
-from staycast.sources.records import Folder
+from staycast.sources.inputs import RECORD_SCHEMA
+from staycast.sources.records import HEADERS, Folder, headers_as_text
 from staycast.sources.table import Table
 from staycast.streaming.enrichment import Enrichment, enrich_weather, stream_forecast_records
 from tests import brute_force
-from tests.support import deliver, record, table_rows, write_tables
+from tests.support import deliver, record, rows_of, table_rows, write_tables
 
 # A reading in the cell ezs42.
 READING = {"lat": 42.6, "lng": -5.6}
@@ -111,6 +113,18 @@ def test_unusable_records_are_reported_and_no_hotels_give_a_warning(spark, tmp_p
     assert hotels.collect() == [('{"Id":', "malformed")]
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_forecasts_inherit_the_time_and_headers_of_their_record(spark, tmp_path, job, file_format):
+    deliver(tmp_path, "hotel_records", [record(number, {"Id": number, "geohash": "ezs42"}) for number in (1, 2)])
+    job = replace(job, weather=Folder(f"{tmp_path}/in", file_format), forecasts=Folder(f"{tmp_path}/out", file_format))
+    sent = record(1, READING, hours=1 / 7) | {"headers": [("via", b"\xff\x00"), ("via", None), ("empty", b"")]}
+    job.weather.append(spark.createDataFrame([sent], f"{RECORD_SCHEMA}, {HEADERS}"))
+    job.start(spark).awaitTermination()
+    forecasts = job.forecasts.read_snapshot(spark, f"{RECORD_SCHEMA}, {HEADERS}").select("sent_at", headers_as_text())
+    assert rows_of(forecasts) == [{"sent_at": sent["sent_at"], "headers": "via=FF00,via,empty="}] * 2
+    assert not (tmp_path / "state/rejected_weather").exists()
+
+
 def test_a_signal_stops_the_stream_cleanly(spark, job):
     running = job.start(spark, interval="1 second")
     running.processAllAvailable()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from staycast.sources import scratch
 from staycast.sources.files import SharedPath
+from staycast.sources.ledger import SEGMENTS_PER_TIER, Ledger
 from staycast.sources.records import BROKERS_VARIABLE, Folder, Topic, from_kafka, parse_feed, to_kafka
 from staycast.sources.table import Load, Table
 from tests.support import assert_same_rows, records
@@ -56,13 +57,25 @@ def test_upsert_inserts_replaces_and_deletes_within_touched_partitions(spark, ta
     assert table.read([TUESDAY]).inputFiles() == untouched
 
 
-def test_a_repeated_load_changes_nothing(spark, table):
-    def summed(rows):
-        return rows.groupBy("day", "id").agg(F.sum("amount").cast("int").alias("amount"))
+@pytest.fixture
+def ledger(spark, tmp_path):
+    return Ledger(spark, tmp_path, lambda rows: rows.groupBy("id").agg(F.sum("amount").alias("amount")))
+
 
+def test_a_repeated_load_changes_nothing(spark, ledger):
     for load in (Load("a", 0), Load("a", 0), Load("a", 1), Load("a", 0), Load("b", 0)):
-        table.accumulate(days(spark, (MONDAY, 1, 1)), summed, load)
-    assert contents(table)[0] == (1, MONDAY, 13)
+        ledger.add(days(spark, (MONDAY, 1, 1)), load)
+    assert ledger.read().collect() == [(1, 3)]
+
+
+def test_small_changes_are_compacted_without_rewriting_large_ones(spark, ledger):
+    ledger.add(spark.range(100_000).selectExpr("id", "1 AS amount"))
+    large = set(ledger.table.read().inputFiles())
+    for _ in range(2 * SEGMENTS_PER_TIER):
+        ledger.add(spark.range(1).selectExpr("id", "1 AS amount"))
+        assert len(ledger.table.partition_sizes()) <= SEGMENTS_PER_TIER
+    assert large < set(ledger.table.read().inputFiles())
+    assert dict(ledger.read().groupBy("amount").count().collect()) == {1: 99_999, 1 + 2 * SEGMENTS_PER_TIER: 1}
 
 
 def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path):
@@ -138,3 +151,10 @@ def test_kafka_messages_convert_to_records_and_back(spark):
     assert tuple(to_kafka(received).first()) == (None, "é")
     [header] = to_kafka(received.withColumn("reason", F.lit("blank"))).first().headers
     assert tuple(header) == ("reason", b"blank")
+
+
+def test_kafka_headers_pass_through_and_can_carry_the_time(spark):
+    own = "array(struct('via' AS key, X'FF00' AS value), struct('via' AS key, BINARY(NULL) AS value)) AS headers"
+    message = spark.sql(f"SELECT X'' key, X'' value, 0 partition, 0 offset, timestamp_micros(7) timestamp, {own}")
+    assert to_kafka(from_kafka(message)).first().headers == [("via", b"\xff\x00"), ("via", None)]
+    assert to_kafka(from_kafka(message), "sent").first().headers[2:] == [("sent", b"7")]

@@ -18,7 +18,14 @@ from staycast.plans.archive import (
     upsert_latest_readings,
 )
 from staycast.plans.cells import hotel_cell_map
-from staycast.plans.directory import forecast_corrections, merge_changes, merge_hotel_changes, refresh_hotel_index
+from staycast.plans.directory import (
+    current_entries,
+    directory_ledger,
+    forecast_corrections,
+    index_ledger,
+    merge_hotel_changes,
+    refresh_hotel_index,
+)
 from staycast.plans.feeds import rejected_records
 from staycast.plans.forecasts import forecast_table, load_forecast_table, retry_unmatched_readings
 from staycast.plans.hotel_feed import compact_hotel_records
@@ -64,18 +71,18 @@ def test_loads_of_readings_may_be_unordered_repeated_and_overlapping(spark, awkw
 
 
 def test_hotel_changes_may_be_merged_in_any_order_and_twice(spark, awkward_dir, tmp_path):
-    table, changes = Table(spark, tmp_path), read_table(spark, awkward_dir, "hotel_changes")
+    ledger, changes = directory_ledger(spark, tmp_path), read_table(spark, awkward_dir, "hotel_changes")
     batches = [changes.filter(f"change_id % 3 = {part}") for part in (0, 1, 2, 1)]
     for batch in random.Random(1).sample([as_changes(read_table(spark, awkward_dir, "hotels")), *batches], 5):
-        merge_changes(table, batch)
-    assert_same_rows(open_hotels(table.read()), expected_result(merge_hotel_changes, awkward_dir))
+        ledger.add(batch)
+    assert_same_rows(open_hotels(ledger.read()), expected_result(merge_hotel_changes, awkward_dir))
 
 
 def test_a_refreshed_index_equals_a_new_one(spark, awkward_dir, tmp_path):
     refresh_hotel_index(spark, awkward_dir, tmp_path)
     rebuilt = """SELECT cell, hotel_id, name, country, city, address, latitude, longitude, hotel_geohash
                  FROM all_entries JOIN updated_hotels USING (hotel_id) WHERE edition = 'updated'"""
-    assert_same_rows(Table(spark, tmp_path / "directory_index").read(), query(awkward_dir, rebuilt))
+    assert_same_rows(current_entries(index_ledger(spark, tmp_path)), query(awkward_dir, rebuilt))
     assert refresh_hotel_index(spark, awkward_dir, tmp_path).isEmpty()
 
 
@@ -115,14 +122,15 @@ def test_the_published_archive_and_the_compacted_hotels_can_feed_the_enrichment(
 
 
 def test_an_area_is_read_from_its_tiles_only(spark, awkward_dir, tmp_path):
-    readings_in_box(spark, awkward_dir, tmp_path)
+    cli.main(["run", "readings_in_box", "--data", awkward_dir, "--out", str(tmp_path), "--set", "area=[0, 1, 0, 1]"])
     inside = read_area(located_archive(spark, tmp_path), Area(south=0, north=45, west=0, east=11.25))
     expected = "SELECT reading_id FROM readings WHERE lat BETWEEN 0 AND 45 AND lng BETWEEN 0 AND 11.25"
     assert_same_rows(inside.select("reading_id"), query(awkward_dir, expected))
     assert "PartitionFilters: []" not in physical_plan(inside)
 
 
-def test_the_cell_map_is_exported_as_closed_polygons(spark, awkward_dir, tmp_path):
+def test_the_cell_map_is_exported_as_closed_polygons_in_place_of_an_earlier_one(spark, awkward_dir, tmp_path):
+    hotel_cell_map(spark, awkward_dir, tmp_path)
     cells = {row.cell: row for row in hotel_cell_map(spark, awkward_dir, tmp_path).collect()}
     features = [json.loads(row.value) for row in spark.read.text(f"{tmp_path}/hotel_cell_map").collect()]
     assert sorted(feature["properties"]["cell"] for feature in features) == sorted(cells)
@@ -153,3 +161,20 @@ def test_the_forecast_table_is_widened_by_the_inferred_fields(spark, tmp_path):
     assert [first["weather"][name] for name in ("lat", "lat_", "mixed", "wind_kmh")] == [42.6, 1, "1", None]
     assert [second["weather"][name] for name in ("lat", "lat_", "mixed", "wind_kmh")] == [42.6, None, "[1]", 7]
     assert (first["hotel"]["id"], first["hotel"]["rooms"]) == ("1", [{"beds": 2}])
+
+
+def test_thousands_of_field_names_give_a_full_schema_and_lose_no_value(spark, tmp_path):
+    many = {f"name{n:04d}": n for n in range(5000)}
+    weather = [
+        record(1, '{"lat":42.6,"lng":-5.6,"serial":12345678901234567891,"huge":1e999}'),
+        record(2, {"lat": 42.6, "lng": -5.6, "nested": many} | many, hours=1),
+    ]
+    data_dir = write_tables(tmp_path / "in", weather_records=weather, hotel_records=[record(1, {"geohash": "ezs42"})])
+
+    fields = infer_payload_schema(spark, data_dir, tmp_path).filter("is_new")
+
+    assert {row.field for row in fields.collect()} == {"serial", "huge", "nested", *many}
+    first, second = (row.weather for row in forecast_table(spark, tmp_path).read().orderBy("record_id").collect())
+    assert (first.serial, first.huge, first.other_fields) == (12345678901234567891, "1e999", {})
+    stored = second.asDict() | {name: json.loads(text) for name, text in second.other_fields.items()}
+    assert {name: stored[name] for name in many} == stored["nested"] == many

@@ -1,6 +1,8 @@
 """Streams end in the same result however their input is ordered, cut up and interrupted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -48,6 +50,25 @@ def test_shuffled_deliveries_with_a_crash_between_them(spark, awkward_dir, tmp_p
     assert_same_rows(job(spark, data_dir, tmp_path / "out"), expected_result(job, awkward_dir))
 
 
+def test_a_hotel_that_arrives_while_the_job_runs_gets_weather(spark, tmp_path):
+    reading = {"lat": 42.6, "lng": -5.6}
+    far = [record(1, {"Id": "far", "geohash": "ezs00"})]
+    data_dir = write_tables(tmp_path / "in", weather_records=[record(1, reading, hours=1)], hotel_records=far)
+    with ThreadPoolExecutor(1) as background:
+        job = background.submit(stream_live_hotel_matches, spark, data_dir, tmp_path / "out", interval="0 seconds")
+        while not (job.done() or spark.streams.active):
+            time.sleep(0.05)
+        [running] = spark.streams.active
+        try:
+            running.processAllAvailable()
+            deliver(data_dir, "weather_records", [record(2, reading, hours=3)])
+            deliver(data_dir, "hotel_records", [record(2, {"Id": "near", "geohash": "ezs42"}, hours=2)])
+            running.processAllAvailable()
+        finally:
+            running.stop()
+        assert sorted(job.result().select("record_id", "hotel_id").collect()) == [(1, "far"), (2, "near")]
+
+
 def test_a_late_record_joins_two_sessions_at_exactly_the_allowed_silence(spark, tmp_path):
     just_over = 36 + 1 / 3_600_000_000
     # The first record is sent in August and the others in September.
