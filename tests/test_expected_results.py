@@ -1,23 +1,47 @@
 """Every job that SQL can state returns what its statement returns."""
 
+import re
+
 import pytest
 
 from staycast.catalog import jobs
 from staycast.expected import expected_sql
-from tests.support import assert_same_rows, expected_result, physical_plan, setting
+from tests.support import assert_same_rows, expected_result, physical_plan, recorded_writes, setting
 
 JOBS = jobs()
 STATED = [name for name, job in JOBS.items() if expected_sql(job)]
 
+# For each module, a job that always runs on the path that large lookups take. The others do so on request.
+ALWAYS_WITHOUT_BROADCASTS = {
+    "adaptive_hotel_cells",
+    "backfill_archive_matches",
+    "duplicate_hotel_groups",
+    "fallback_lookup",
+    "forecast_corrections",
+    "geohash_repair_impact",
+    "hotel_id_conflicts",
+    "hotel_warm_spells",
+    "interpolate_hotel_temperature",
+    "load_forecast_table",
+    "match_distance_profile",
+    "nearest_hotel",
+    "recover_rejected_readings",
+    "stream_dedup_readings",
+    "stream_hotel_daily_weather",
+    "stream_live_hotel_matches",
+    "stream_match_rate_windows",
+}
+
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_awkward_tables(spark, awkward_dir, name):
     expected = expected_result(JOBS[name], awkward_dir)
-    result = JOBS[name](spark, awkward_dir)
+    with recorded_writes() as writes:
+        result = JOBS[name](spark, awkward_dir)
     assert expected.num_rows > 0
     assert_same_rows(result, expected)
-    for slow_operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-        assert slow_operator not in physical_plan(result)
+    for plan in (physical_plan(result), *(write.plan for write in writes)):
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|ArrowEvalPython (?!._split_batch)", plan)
 
 
 @pytest.mark.exhaustive
@@ -26,8 +50,10 @@ def test_on_sample_tables(spark, sample_dir, name):
     assert_same_rows(JOBS[name](spark, sample_dir), expected_result(JOBS[name], sample_dir))
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize(
+    "name",
+    [pytest.param(name, marks=() if name in ALWAYS_WITHOUT_BROADCASTS else pytest.mark.exhaustive) for name in STATED],
+)
 def test_when_no_lookup_can_be_broadcast(spark, awkward_dir, no_broadcasts, name):
     assert_same_rows(JOBS[name](spark, awkward_dir), expected_result(JOBS[name], awkward_dir))
 
