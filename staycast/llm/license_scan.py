@@ -35,7 +35,7 @@ def find_licenses(
     min_coverage: float = MIN_COVERAGE,
     band_words: int = BAND_WORDS,
 ) -> DataFrame:
-    """Per row: ``doc_id`` and its ``matches``, each a ``license``, a ``coverage``, a ``start`` and an exclusive ``end``.
+    """Per row: ``doc_id`` and its ``matches`` of ``license``, ``coverage``, ``start`` and exclusive ``end``.
 
     Coverage is the share of a template's words that are found in order, whatever their case,
     punctuation and line breaks; insertions and omissions may shift them by ``band_words``. Of matches

@@ -62,7 +62,7 @@ def duplicate_lines(
 
 
 def dedup_lines(docs: DataFrame, **options: int) -> DataFrame:
-    """Per row: ``doc_id``, ``n_lines`` that are not blank, how many go (``n_exact``, ``n_near``), and the ``text`` left.
+    """Per row: ``doc_id``, its ``n_lines`` with a word, how many go (``n_exact``, ``n_near``), the ``text`` left.
 
     ``removed`` lists the numbers of the lines that go. A null text stays null, and repeated rows get
     the same result. See :func:`duplicate_lines` for the rules and the options.
@@ -96,8 +96,9 @@ def _cleaned(docs: DataFrame, options: dict[str, int]) -> DataFrame:
         )
     )
     staying = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), line -> lines[line])")
+    shortened = rewritten(docs, F.array_join(staying, "\n"))
     return split.select(
-        F.when(F.size("removed") == 0, F.col("row")).otherwise(rewritten(docs, F.array_join(staying, "\n"))).alias("row"),
+        F.when(F.size("removed") == 0, F.col("row")).otherwise(shortened).alias("row"),
         F.coalesce(F.array_size(F.filter("lines", _has_word)), F.lit(0)).cast("long").alias("n_lines"),
         (F.size("removed") - F.col("n_near")).alias("n_exact"),
         "n_near",
@@ -192,7 +193,7 @@ def _templates(entries: DataFrame, max_edits: int, block_lines: int) -> Lookup |
 
 
 def _first_close_lines(entries: DataFrame, max_edits: int, block_lines: int) -> DataFrame:
-    weighed = entries.withColumns({"party": F.col("member"), "weight": F.expr(f"greatest(length(text), {_LINE_CHARS})")})
+    weighed = entries.selectExpr("*", "member AS party", f"greatest(length(text), {_LINE_CHARS}) AS weight")
     tiles = into_tiles(weighed, block_lines * _LINE_CHARS).drop("bucket", "member", "weight")
     place = entries.schema["place"].dataType.simpleString()
     schema = f"place {place}, original {place}, distance int"

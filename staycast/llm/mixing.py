@@ -86,8 +86,9 @@ class Mix:
     def _pieces(self) -> DataFrame:
         """Cut each source's tape into numbered blocks, up to its quota."""
         words = self._block_words
-        shuffled = self._sizes.filter("size > 0").withColumn("turn", F.struct(F.xxhash64(F.lit(self._seed), "key"), "key"))
-        laid = scan_in_order(shuffled, ["tape"], "turn", "size").selectExpr("tape", "key", "size", "running - size AS at")
+        turn = F.struct(F.xxhash64(F.lit(self._seed), "key"), "key")
+        shuffled = scan_in_order(self._sizes.filter("size > 0").withColumn("turn", turn), ["tape"], "turn", "size")
+        laid = shuffled.selectExpr("tape", "key", "size", "running - size AS at")
         return (
             self._sources.attach(laid, ["tape"], costly=True)
             .filter("at < quota")
@@ -151,7 +152,8 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
     while True:
         is_full = (weight > 0) & (capacity <= weight * level)
         unplaced, open_weight = sources.select(
-            F.sum("source_size") * share - F.sum(F.when(is_full, capacity).otherwise(0)), F.sum(F.when(~is_full, weight))
+            F.sum("source_size") * share - F.sum(F.when(is_full, capacity).otherwise(0)),
+            F.sum(F.when(~is_full, weight)),
         ).first()
         if not open_weight or unplaced / open_weight <= level:
             break

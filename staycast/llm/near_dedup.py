@@ -190,7 +190,8 @@ class _Similarity:
 
     def confirm(self, proposals: pa.RecordBatch) -> pa.RecordBatch:
         """Links between parties, checked on the full sets. Parties that are linked already are not compared again."""
-        sets = [found for part in slices(proposals["text"]) for found in hyperminhash.shingle_sets(part, self.shingle_words)]
+        parts = (hyperminhash.shingle_sets(texts, self.shingle_words) for texts in slices(proposals["text"]))
+        sets = [shingles for part in parts for shingles in part]
         least_shared, of_union = Fraction(str(self.threshold)).as_integer_ratio()
         tiles, seats, parties = (proposals[name].to_pylist() for name in ("tile", "seat", "party"))
         row_at = {place: row for row, place in enumerate(zip(tiles, seats))}
@@ -203,7 +204,8 @@ class _Similarity:
                     shared = len(np.intersect1d(sets[row], sets[other], assume_unique=True))
                     if of_union * shared >= least_shared * (len(sets[row]) + len(sets[other]) - shared):
                         linked_to[max(a, b)] = min(a, b)
-        return pa.record_batch([pa.array(ends, pa.binary()) for ends in (list(linked_to), linked_to.values())], ["a", "b"])
+        links = {"a": list(linked_to), "b": list(linked_to.values())}
+        return pa.record_batch(links, schema=pa.schema(dict.fromkeys(links, pa.binary())))
 
 
 def _root(linked_to: dict[bytes, bytes], party: bytes) -> bytes:

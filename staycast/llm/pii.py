@@ -146,7 +146,8 @@ def _mentions(rows: DataFrame) -> DataFrame:
     return (
         matches.withColumn("overlaps", (seed_before > F.col("start")) | (seed_after < F.col("end")))
         .filter("is_seed OR overlaps IS NOT true")
-        .select("row", "kind", "is_seed", "start", "end", F.lower("value").alias("value"), _patterns().alias("patterns"))
+        .withColumns({"value": F.lower("value"), "patterns": _patterns()})
+        .select("row", "kind", "is_seed", "start", "end", "value", "patterns")
     )
 
 

@@ -130,7 +130,7 @@ class LabelModel:
     def probability(self) -> Column:
         """The posterior probability that a document is good."""
         silence, weights = self.log_odds()
-        cast = (F.when(F.expr(rule.condition), weight).otherwise(0) for rule, weight in zip(self.rules, weights.tolist()))
+        cast = (F.when(F.expr(rule.condition), float(weight)).otherwise(0) for rule, weight in zip(self.rules, weights))
         return 1 / (1 + F.exp(-sum(cast, F.lit(silence))))
 
     def keeps(self, min_probability: float) -> Column:

@@ -76,7 +76,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the licenses that it names or quotes, its best coverage, and ``license:start:end:coverage`` spans."""
+    """Per document: the licenses it names or quotes, its best coverage, and spans as license:start:end:coverage."""
     spans = F.transform("matches", lambda m: F.concat_ws(":", m.license, m.start, m.end, F.round(m.coverage, 3)))
     return find_licenses(_documents(spark, data_dir)).select(
         "doc_id",
@@ -130,4 +130,5 @@ def _span_report(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     counts = [F.size(_of_kinds("base", kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
-    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    digest = F.sha2(listed("base"), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, listed("spans").alias("spans"))

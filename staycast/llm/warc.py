@@ -29,6 +29,7 @@ COMPRESSION_LEVEL = 3
 
 _RECORD_ID_PREFIX = "<urn:staycast:page:"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _BUFFER_BYTES = 1 << 20
 _BATCH_BYTES = 8 << 20
 _HEADER_BYTES = 1 << 10
@@ -157,7 +158,7 @@ def _headers_and_block(
         "WARC-Payload-Digest": f"sha256:{digest}",
         "Content-Type": "application/http; msgtype=response",
     }
-    http_head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
+    http_head = _HTTP_HEAD % len(payload)
     return headers, http_head if refers_to else http_head + payload
 
 

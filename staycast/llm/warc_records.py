@@ -33,7 +33,8 @@ def encode_record(headers: dict[str, str | None], block: bytes, level: int) -> b
     """One gzip member. The block's length and digest are added to the headers, and those that are None left out."""
     framing = {"WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
     lines = [f"{name}: {value}" for name, value in (headers | framing).items() if value is not None]
-    return zlib.compress(_BLANK_LINE.join(["\r\n".join(["WARC/1.1", *lines]).encode(), block, b""]), level, _GZIP_WINDOW)
+    head = "\r\n".join(["WARC/1.1", *lines]).encode()
+    return zlib.compress(head + _BLANK_LINE + block + _BLANK_LINE, level, _GZIP_WINDOW)
 
 
 def read_records(stream: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record]:

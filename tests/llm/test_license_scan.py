@@ -24,7 +24,10 @@ SAMPLE_NOTICES = {
 
 def found_in(spark, texts, *options):
     matches = column(find_licenses(documents(spark, texts), *options), "matches")
-    return [[(m["license"], m["coverage"], text[m["start"] : m["end"]]) for m in found] for text, found in zip(texts, matches)]
+    return [
+        [(match["license"], match["coverage"], text[match["start"] : match["end"]]) for match in found]
+        for text, found in zip(texts, matches)
+    ]
 
 
 @settings(deadline=None, database=None)
@@ -76,7 +79,8 @@ def test_the_sample_notices(spark, sample_dir):
     rows = in_id_order(licenses(spark, sample_dir))
     assert len(rows) == len(plain) and any(row["n_matches"] for row in rows)
     for row in rows:
-        assert {name for name, words in SAMPLE_NOTICES.items() if words in plain[row["doc_id"]]} <= {*row["licenses"].split(",")}
+        noticed = {name for name, words in SAMPLE_NOTICES.items() if words in plain[row["doc_id"]]}
+        assert noticed <= set(row["licenses"].split(","))
         assert not row["licenses"] or re.search("licen|rights", plain[row["doc_id"]])
 
 

@@ -37,7 +37,8 @@ def brute_force(texts, max_edits, min_length):
                 found[doc_id, number] = firsts[line], 0
             elif split_words(line):
                 for earlier, place in firsts.items():
-                    comparable = min(len(line), len(earlier)) >= min_length and abs(len(line) - len(earlier)) <= max_edits
+                    shorter, longer = sorted([len(line), len(earlier)])
+                    comparable = shorter >= max(min_length, longer - max_edits)
                     if comparable and (distance := levenshtein(line, earlier)) <= max_edits:
                         found[doc_id, number] = place, distance
                         break
@@ -79,7 +80,8 @@ def test_crowded_buckets_lose_nothing(spark):
 
 def test_texts_are_rebuilt_without_their_repeats(spark):
     footer, long_line = "Copyright 2021 by the example company", prose(random.Random(5), 10_000)
-    texts = [f"first\n\n{footer}\n{long_line}", f"{footer[:13]}2{footer[14:]}\n\nsecond\nfirst\n", long_line + "!", None, " "]
+    texts = [f"first\n\n{footer}\n{long_line}", f"{footer.replace('21', '22')}\n\nsecond\nfirst\n"]
+    texts += [long_line + "!", None, " "]
     rows = in_id_order(dedup_lines(documents(spark, texts)))
     assert [row["text"] for row in rows] == [texts[0], "\nsecond\n", "", None, " "]
     counts = [(row["n_lines"], row["n_exact"], row["n_near"], row["removed"]) for row in rows]

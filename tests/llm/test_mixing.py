@@ -87,4 +87,4 @@ def test_documents_are_repeated_and_cut_to_what_is_taken(spark):
 
 def test_no_documents_or_no_words(spark):
     assert Mix(sourced(spark, [])).allocation().isEmpty()
-    assert [(row["target"], row["taken"]) for row in rows_of(Mix(sourced(spark, [(1, "", "a")])).allocation())] == [(0, 0)]
+    assert Mix(sourced(spark, [(1, "", "a")])).allocation().select("target", "taken").collect() == [(0, 0)]

@@ -73,7 +73,7 @@ def test_crowds_around_the_threshold_in_small_blocks(spark, no_broadcasts):
 def test_odd_texts(spark):
     long_text = " ".join(invented_words(random.Random(1), 300_000))
     texts = [None, None, "", " ", "One two", "one\tTWO\n", "one two three", "É", "é", long_text, long_text + " more"]
-    texts += ["a b c d e f g", "a b c d e f g h", "p q r s t u", "p q r s t u v", "z z z z z", "z z z z z z z", "z z z z"]
+    texts += ["a b c d e f g", "a b c d e f g h", "p q r s t u", "p q r s t u v", "z " * 5, "z " * 7, "z " * 4]
     assert summary(near_duplicate_groups(documents(spark, texts))) == brute_force(dict(enumerate(texts)))
 
 

@@ -54,7 +54,8 @@ def test_random_fragments_against_regular_expressions(spark):
 
 
 def test_very_long_runs_neither_hang_nor_overflow(spark):
-    runs = ["a" * 400_000, "1" * 400_000, "1 " * 200_000, "1." * 200_000 + "x", "a@b" + ".c" * 200_000, "a@b.c " * 20_000]
+    runs = ["a" * 400_000, "1" * 400_000, "1 " * 200_000, "1." * 200_000 + "x"]
+    runs += ["a@b" + ".c" * 200_000, "a@b.c " * 20_000]
     counts = [len(seeds) for seeds in seeds_of(find_personal_data(documents(spark, [f"{run} 1@x.y" for run in runs])))]
     assert counts == [1, 1, 1, 50_001, 2, 20_001]
 

@@ -24,7 +24,8 @@ def planted(spark, tmp_path):
         105: f"{prose(chance)} {item}",
     }
     rows = [(n, text, None, [None, "books", "web"][n % 3], text and len(text)) for n, text in texts.items()]
-    with_clashing_columns(spark.createDataFrame(rows + rows[5:6], SCHEMA)).write.parquet(f"{tmp_path}/documents.parquet")
+    with_a_repeat = spark.createDataFrame(rows + rows[5:6], SCHEMA)
+    with_clashing_columns(with_a_repeat).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 

@@ -53,7 +53,8 @@ def test_one_objection_is_outvoted_but_junk_is_not(spark):
     clean = [prose(chance) for _ in range(30)]
     with_ruler = prose(chance) + " " + "#" * 40
     # Made-up junk and abuse.
-    junk = [prose(chance).upper().replace(" ", "!! "), prose(chance).replace(" ", " | "), prose(chance) + " stupid idiot"]
+    junk = [prose(chance).upper().replace(" ", "!! "), prose(chance).replace(" ", " | ")]
+    junk.append(prose(chance) + " stupid idiot")
     rows = in_id_order(score_quality(documents(spark, [with_ruler, *junk, *clean])))
     assert rows[0]["objections"] == ["symbols"]
     assert [row["kept"] for row in rows] == [True, False, False, False] + [True] * 30
@@ -61,7 +62,8 @@ def test_one_objection_is_outvoted_but_junk_is_not(spark):
 
 def test_accuracies_are_learned_from_agreement(spark):
     chance = random.Random(2)
-    voters = [(GOOD, 0.9, 0.02), (GOOD, 0.5, 0.09), (GOOD, 0.15, 0.08), (BAD, 0.8, 0.01), (BAD, 0.4, 0.05), (BAD, 0.2, 0.09)]
+    voters = [(GOOD, 0.9, 0.02), (GOOD, 0.5, 0.09), (GOOD, 0.15, 0.08)]
+    voters += [(BAD, 0.8, 0.01), (BAD, 0.4, 0.05), (BAD, 0.2, 0.09)]
     labels = chance.choices([GOOD, BAD], [7, 3], k=20_000)
     voted = [[chance.random() < (hit if vote == label else slip) for vote, hit, slip in voters] for label in labels]
     signals = spark.createDataFrame(voted, [f"v{n}" for n in range(len(voters))])

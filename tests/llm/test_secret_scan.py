@@ -40,7 +40,7 @@ def spans_of(frame):
 def test_the_automaton_accepts_where_some_match_ends(text, padding):
     accepted = COMBINED.accepts[COMBINED.run(b"\xff" * padding + text.encode())][padding:]
     for bit, expression in enumerate(EXPRESSIONS):
-        ends = [any(re.fullmatch(expression, text[start : end + 1]) for start in range(end + 1)) for end in range(len(text))]
+        ends = [bool(re.search(expression + r"\Z", text[: last + 1])) for last in range(len(text))]
         assert (accepted >> bit & 1).tolist() == ends
 
 
@@ -57,8 +57,8 @@ def test_what_no_automaton_can_scan_for_is_refused(expression):
 
 def test_random_fragments_against_regular_expressions(spark):
     chance = random.Random(0)
-    fragments = ["token", "Secret", "API_key", "apikey", "passwd", "=", "=", ":", " ", '"', "AKIA", "ABCDEF12", "0123abcd"]
-    fragments += ["é", "😀", "\n", "x.y/z", "to\u212aen"]
+    fragments = ["token", "Secret", "API_key", "apikey", "passwd", "=", "=", ":", " ", '"']
+    fragments += ["AKIA", "ABCDEF12", "0123abcd", "é", "😀", "\n", "x.y/z", "to\u212aen"]
     texts = ["".join(chance.choices(fragments, k=chance.randint(0, 300))) for _ in range(600)]
     texts += [None, "", "token=secret = abcdefghijklmnop", "0123abcd", "0123abcd", "é token=" + "0123abcd" * 30_000]
     assert spans_of(find_secrets(documents(spark, texts), BASE_RULES)) == list(map(brute_force, texts))

@@ -79,7 +79,8 @@ def test_a_random_graph_against_flooding(spark, no_broadcasts):
     for _ in urls:
         reached.update(end for link in redirects if not reached.isdisjoint(link) for end in link)
     expected = ["block" if url in reached and ".org" not in url else "allow" for url in urls]
-    assert column(judged(spark, [(n, url, "") for n, url in enumerate(urls)], redirects=redirects), "verdict") == expected
+    pages = [(n, url, "") for n, url in enumerate(urls)]
+    assert column(judged(spark, pages, redirects=redirects), "verdict") == expected
 
 
 def test_ties_nulls_repeats_and_empty_tables(spark):

@@ -66,7 +66,7 @@ def test_payloads_come_back_exactly(spark, tmp_path):
 
 def test_null_and_repeated_ids_and_no_pages(spark, tmp_path):
     written = write_warc(pages(spark, [(n, "u", "x" * 100) for n in (None, 1, 1, 2, 2)]), str(tmp_path / "some"))
-    rows = in_id_order(read_warc(written).select(page_id_of("record_id").alias("id"), page_id_of("refers_to").alias("to")))
+    rows = in_id_order(read_warc(written).select(page_id_of("record_id"), page_id_of("refers_to")).toDF("id", "to"))
     assert [tuple(row.values()) for row in rows] == [(None, None), (1, None), (1, None), (2, 1), (2, 1)]
     assert read_warc(write_warc(pages(spark, []), str(tmp_path / "none"))).isEmpty()
 
