@@ -1,9 +1,10 @@
 """Finding personal data by bootstrapping from its context, in DataFrame operations alone.
 
 Strict formats find the *seeds*. The words around them become *patterns*, which form a graph with all
-identifier-like *values* that they surround anywhere in the corpus. A pattern is trusted if its values
-are mostly known to be of one kind, and it then vouches for its other values; these in turn support
-more patterns (Agichtein and Gravano, "Snowball", 2000).
+identifier-like *values* that they surround anywhere in the corpus. A pattern is trusted if its words
+announce values rather than being common everywhere, and if its values are mostly known to be of one
+kind. It then vouches for its other values, and these in turn support more patterns (Agichtein and
+Gravano, "Snowball", 2000).
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from staycast.sources.scratch import materialize, workspace
 
 ITERATIONS = 3
 MIN_CONFIDENCE = 0.8
+MIN_SELECTIVITY = 0.05
 
 # A value of unknown kind counts this much against a pattern; a value of another kind counts fully.
 _UNKNOWN_WEIGHT = 0.2
@@ -80,13 +82,15 @@ def find_personal_data(
     known: DataFrame | None = None,
     iterations: int = ITERATIONS,
     min_confidence: float = MIN_CONFIDENCE,
+    min_selectivity: float = MIN_SELECTIVITY,
 ) -> DataFrame:
     """Per row: ``doc_id`` and its ``spans`` of ``start``, exclusive ``end``, ``kind``, ``is_seed`` and ``confidence``.
 
     Seeds are the leftmost non-overlapping matches of each of the :data:`KINDS` that pass its check.
     ``known`` may add identifiers of any ``kind`` by their ``value``. A learned value is reported wherever
     it occurs outside a seed; if kinds tie for it, the last by name wins. Each of the ``iterations``
-    moves one step away from the seeds. Spans count code points and are ordered by start.
+    moves one step away from the seeds. A pattern's words must stand by a value in ``min_selectivity``
+    of all their occurrences. Spans count code points and are ordered by start.
 
     A null text has no spans. Ids may be null or repeated; every row gets its own result, and copies
     lend a pattern no further support.
@@ -98,7 +102,8 @@ def find_personal_data(
         beliefs = seeds.select("value", "kind", "confidence")
         if known is not None:
             beliefs = beliefs.union(known.select("value", "kind").dropna().select(F.lower("value"), "kind", F.lit(1.0)))
-        learned = _bootstrap(mentions, beliefs, iterations, min_confidence)
+        graph = _pattern_graph(mentions, docs, min_confidence, min_selectivity)
+        learned = _bootstrap(graph, beliefs, iterations, min_confidence)
         found = seeds.unionByName(learned.attach(mentions.filter("NOT is_seed").drop("kind"), ["value"]))
         span = F.struct("start", "end", "kind", "is_seed", "confidence")
         spans = found.groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("spans"))
@@ -151,24 +156,52 @@ def _mentions(rows: DataFrame) -> DataFrame:
     )
 
 
+def _words_in(text: str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
+
+
+def _phrase(first: Column, second: Column) -> Column:
+    return F.concat(first, F.lit(" "), second)
+
+
 def _patterns() -> Column:
-    """The word before a value, the two before, those on both sides and the two after, around its rough shape."""
-    before = F.reverse(F.regexp_extract_all(F.lower("before"), F.lit(r"\p{L}+"), 0))
-    after = F.regexp_extract_all(F.lower("after"), F.lit(r"\p{L}+"), 0)
-    slot, space = F.when(F.col("value").rlike("[A-Za-z]"), " <name> ").otherwise(" <number> "), F.lit(" ")
-    return F.array_compact(
-        F.array(
-            F.concat(F.get(before, 0), slot),
-            F.concat(F.get(before, 1), space, F.get(before, 0), slot),
-            F.concat(F.get(before, 0), slot, F.get(after, 0)),
-            F.concat(slot, F.get(after, 0), space, F.get(after, 1)),
-        )
+    """The word before a value, the two before and the two after; each with its side and the value's rough shape."""
+    before, after = F.reverse(_words_in("before")), _words_in("after")
+    contexts = [
+        ("before", F.get(before, 0)),
+        ("before", _phrase(F.get(before, 1), F.get(before, 0))),
+        ("after", _phrase(F.get(after, 0), F.get(after, 1))),
+    ]
+    has_letters = F.col("value").rlike("[A-Za-z]").alias("has_letters")
+    patterns = (F.struct(words.alias("words"), F.lit(side).alias("side"), has_letters) for side, words in contexts)
+    return F.array(*patterns)
+
+
+def _pattern_graph(mentions: DataFrame, docs: DataFrame, min_confidence: float, min_selectivity: float) -> DataFrame:
+    """The edges between values and those patterns that have enough values and are selective in the whole corpus."""
+    edges = mentions.select(F.explode("patterns").alias("pattern"), "value").filter("pattern.words IS NOT NULL")
+    edges = materialize(edges.groupBy("pattern", "value").count())
+    promising = Lookup.stored(
+        edges.groupBy("pattern")
+        .agg(F.sum("count").alias("uses"), F.expr("count(*) / (count(*) + 1) AS at_best"))
+        .filter(F.col("at_best") >= min_confidence)
+        .select("pattern", "pattern.words", "uses")
+    )
+    pairs = F.arrays_zip("word", F.slice("word", 2, F.size("word")).alias("following"))
+    phrases = (
+        docs.select(_words_in("text").alias("word"))
+        .select(F.inline(pairs))
+        .select(F.explode(F.array("word", _phrase(F.col("word"), F.col("following")))).alias("words"))
     )
+    if promising.is_small:
+        phrases = phrases.join(promising.hinted, "words", "left_semi")
+    counted = promising.rows.join(phrases.groupBy("words").count(), "words")
+    selective = Lookup.stored(counted.filter(F.col("uses") >= min_selectivity * F.col("count")).select("pattern"))
+    return materialize(selective.attach(edges.drop("count"), ["pattern"]))
 
 
-def _bootstrap(mentions: DataFrame, seeds: DataFrame, iterations: int, min_confidence: float) -> Lookup:
+def _bootstrap(graph: DataFrame, seeds: DataFrame, iterations: int, min_confidence: float) -> Lookup:
     """Every ``value`` that is believed to be personal data, with its ``kind`` and ``confidence``."""
-    graph = materialize(mentions.select(F.explode("patterns").alias("pattern"), "value").distinct())
     beliefs = Lookup.stored(_strongest(seeds))
     for _ in range(iterations):
         edges = beliefs.attach(graph, ["value"], "left")

@@ -88,6 +88,12 @@ def test_copies_and_ambiguous_contexts_teach_nothing(spark):
     assert learned(spark, texts) == []
 
 
+def test_words_that_are_common_everywhere_teach_nothing(spark):
+    texts = [f"one of the user{n}@example.com" for n in range(40)] + ["one of the RX7900XT"]
+    assert learned(spark, texts) == [("email", "RX7900XT")]
+    assert learned(spark, [*texts, "some of the best " * 1000]) == []
+
+
 def test_known_identifiers_seed_a_new_kind(spark):
     known = spark.createDataFrame([("patient", f"PX-100{n}") for n in range(8)], "kind string, value string")
     values = [*(f"PX-100{n}" for n in range(8)), "QZ-7777"]
