@@ -45,7 +45,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 
         ends = links.select(F.explode(F.array("url", "target")).alias("url"), F.lit(False).alias("is_page"))
         listed = crawled.select("page_id", "url", F.lit(True).alias("is_page"))
-        places = materialize(located(listed.unionByName(ends, allowMissingColumns=True)))
+        places = materialize(located(listed.unionByName(ends.distinct(), allowMissingColumns=True)))
         ruled = Lookup.stored(_winning_rules(places, rules)).attach(places, ["host", "path"], "left")
         blocks = ruled.filter("NOT allows").groupBy("alias_class").agg(F.min("rule").alias("inherited"))
         return keep(
@@ -58,7 +58,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 
 
 def _winning_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
-    """The ``rule`` that decides each ``host`` and ``path``, and whether it ``allows``; found by the host's suffixes."""
+    """The ``rule`` that decides each ``host`` and ``path``, and whether it ``allows``.
+
+    Rules are looked up by the host's suffixes and the path's prefixes, so a site may have any number of them.
+    """
     rules = rules.select("verdict", "host", "path").dropna()
     rules = rules.selectExpr("verdict", "lower(host) AS domain", "path AS prefix")
     depth, misspelled = rules.selectExpr(
@@ -69,10 +72,14 @@ def _winning_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
     domains = f"array_distinct(transform(sequence(1, {depth}), labels -> substring_index(host, '.', -labels)))"
     rule = F.concat("domain", "prefix")
     strength = F.struct(F.length(rule), (F.col("verdict") == "allow").alias("allows"), rule.alias("rule"))
+    lengths = Lookup.stored(rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths")))
+    sites = places.select("host", "path").distinct().withColumn("domain", F.explode(F.expr(domains)))
+    probes = lengths.attach(sites, ["domain"], costly=True).selectExpr(
+        "host", "path", "domain", "explode(array_distinct(transform(lengths, n -> left(path, n)))) AS prefix"
+    )
     return (
         Lookup(rules)
-        .attach(places.selectExpr("host", "path", f"explode({domains}) AS domain"), ["domain"])
-        .filter("startswith(path, prefix)")
+        .attach(probes, ["domain", "prefix"], costly=True)
         .groupBy("host", "path")
         .agg(F.max(strength).alias("winner"))
         .select("host", "path", "winner.rule", "winner.allows")
