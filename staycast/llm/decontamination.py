@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.llm.arrays import begins_run, lists, portions, ranges, structs
+from staycast.llm.arrays import begins_run, bounds_of, lists, portions, ranges, structs
 from staycast.llm.corpus import document_key, without_keys
 from staycast.llm.suffix_array import SuffixArray
 from staycast.llm.words import ALPHANUMERIC, Words, per_text
@@ -120,12 +120,15 @@ class _Block:
         tokens = layout.tokens(words.ids, len(words.vocabulary) + np.arange(len(shard)))
         translated = pc.index_in(self._vocabulary, words.vocabulary).fill_null(_ABSENT).to_numpy()
         pattern = self._layout.tokens(translated[self._ids], _ABSENT)
-        index = SuffixArray(tokens, self._depth)
-        low, high = index.find(pattern, self._starts, self._widths)
+        # Most windows have a word that the shard lacks, and need no search.
+        absent = bounds_of(pattern == _ABSENT)
+        possible = absent[self._starts + self._widths] == absent[self._starts]
+        index, sought = SuffixArray(tokens, self._depth), self._starts[possible]
+        low, high = index.find(pattern, sought, self._widths[possible])
 
         counts, coverage, longest = high - low, np.zeros(len(tokens), np.int64), np.empty((3, 0), np.int64)
         for part in portions(counts, _FINDS_PER_STEP):
-            finds = np.repeat(self._starts[part], counts[part]), index.suffixes[ranges(low[part], counts[part])]
+            finds = np.repeat(sought[part], counts[part]), index.suffixes[ranges(low[part], counts[part])]
             matches = _, starts, lengths = _maximal_matches(pattern, tokens, *finds)
             np.add.at(coverage, starts, 1)
             np.add.at(coverage, starts + lengths, -1)
