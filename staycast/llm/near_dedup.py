@@ -5,7 +5,8 @@ Links are then sought twice, always by estimate first and confirmed on the full
 
 1. Each member tries only the likeliest of its buckets' leaders. That joins a group of near copies
    of any size into one *party* with linear work.
-2. Where a bucket still holds several parties, members of different parties are compared.
+2. Where a bucket still holds several parties, members of different parties are compared. A crowded
+   bucket first loses the members that have too many shingles of their own to reach the threshold.
 """
 
 from __future__ import annotations
@@ -61,8 +62,8 @@ def near_duplicate_groups(
         entries = _shared_entries(sketched)
         involved = Lookup.stored(entries.select("member").distinct())
         sketches, full_texts = (
-            Lookup.stored(involved.attach(rows, ["member"]).dropDuplicates(["member"]))
-            for rows in (sketched.select("member", "n_shingles", "sketch"), texts.select("member", "text"))
+            Lookup.stored(involved.attach(rows, ["member"]).drop("key").dropDuplicates(["member"]))
+            for rows in (sketched.select("key", "member", "sketch"), texts)
         )
 
         def merged(proposals: DataFrame) -> Lookup:
@@ -72,7 +73,9 @@ def near_duplicate_groups(
             return Lookup(connected_components(links).toDF("party", "merged"))
 
         led = merged(_leader_proposals(entries, sketches, similarity, block_weight))
-        joined = merged(_stranger_proposals(_with_party(entries, led), sketches, similarity, block_weight))
+        mixed = materialize(_where_varied(_with_party(entries, led), "party"))
+        mixed = _thin_crowds(mixed, full_texts.rows, similarity, block_weight)
+        joined = merged(_stranger_proposals(mixed, sketches, similarity, block_weight))
         return keep(_name_groups(_with_party(sketched.select("key", "member", "n_shingles"), led, joined)))
 
 
@@ -82,10 +85,13 @@ def remove_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
 
 
 def _shared_entries(sketched: DataFrame) -> DataFrame:
-    """The distinct entries of the buckets that hold more than one member."""
+    """The distinct entries of the buckets that hold more than one member.
+
+    Copies keep their ``key`` through joins, here and elsewhere, since rows must differ to be dealt out.
+    """
     weight = F.greatest("n_shingles", F.lit(_DOCUMENT_SHINGLES)).alias("weight")
-    entries = sketched.select("member", weight, F.explode("buckets").alias("bucket"))
-    return materialize(_where_varied(entries, "member").distinct())
+    entries = sketched.select("key", "member", "n_shingles", weight, F.explode("buckets").alias("bucket"))
+    return materialize(_where_varied(entries, "member").drop("key").distinct())
 
 
 def _where_varied(entries: DataFrame, column: str) -> DataFrame:
@@ -101,18 +107,19 @@ def _with_party(rows: DataFrame, *mergers: Lookup) -> DataFrame:
 
 
 def _leader_proposals(entries: DataFrame, sketches: Lookup, similarity: _Similarity, block_weight: int) -> DataFrame:
-    """Seat each member with the most similar of the lowest members of its buckets."""
+    """Seat each member with the most similar of its buckets' smallest members, which add least to a template."""
     leaders = entries.groupBy("bucket").agg(
-        F.min("member").alias("leader"), F.ceil(F.sum("weight") / block_weight).alias("blocks")
+        F.expr("min(struct(n_shingles AS leader_size, member AS leader)) AS smallest"),
+        F.ceil(F.sum("weight") / block_weight).alias("blocks"),
     )
     nominated = (
-        Lookup.stored(leaders)
+        Lookup.stored(leaders.select("bucket", "smallest.*", "blocks"))
         .attach(entries, ["bucket"])
         .filter("member <> leader")
-        .groupBy("member", "leader")
+        .groupBy("member", "n_shingles", "leader", "leader_size")
         .agg(F.expr("min(xxhash64(bucket, pmod(xxhash64(member), blocks))) AS tile"))
     )
-    of_leaders = sketches.rows.selectExpr("member AS leader", "n_shingles AS leader_size", "sketch AS leader_sketch")
+    of_leaders = sketches.rows.selectExpr("member AS leader", "sketch AS leader_sketch")
     paired = Lookup(of_leaders, sketches.size).attach(
         sketches.attach(nominated, ["member"], costly=True), ["leader"], costly=True
     )
@@ -133,9 +140,33 @@ def _leader_proposals(entries: DataFrame, sketches: Lookup, similarity: _Similar
     )
 
 
+def _thin_crowds(entries: DataFrame, texts: DataFrame, similarity: _Similarity, block_weight: int) -> DataFrame:
+    """Take out of crowded buckets the members that provably link to no other party there.
+
+    A shingle that no other party of the crowds has is in no intersection, but in every union. So
+    documents that merely share a passage part in linear time, however many they are.
+    """
+    weights = entries.groupBy("bucket").agg((F.sum("weight") > block_weight).alias("crowded"))
+    crowded = Lookup.stored(weights.filter("crowded"))
+    if not crowded.size:
+        return entries
+    marked = crowded.attach(entries, ["bucket"], "left")
+    crowds = marked.filter("crowded")
+    members = Lookup.stored(crowds.select("member", "party").distinct()).attach(texts, ["member"])
+    shingle = F.explode(per_text(similarity.shingles, "array<bigint>"))
+    by_shingle = members.select("member", "party", shingle.alias("bucket"))
+    shared = _where_varied(by_shingle, "party").groupBy("member").agg(F.count("*").alias("shared"))
+    counted = materialize(Lookup.stored(shared).attach(crowds, ["member"]))
+    fewest = Lookup.stored(counted.groupBy("bucket").agg(F.expr("min(n_shingles - shared) AS fewest_own")))
+    least_union = F.col("n_shingles") + F.col("fewest_own")
+    hopeful = fewest.attach(counted, ["bucket"]).filter(F.col("shared") / least_union >= similarity.threshold)
+    still_mixed = _where_varied(hopeful.select(entries.columns), "party")
+    return materialize(marked.filter("crowded IS NULL").drop("crowded").unionByName(still_mixed))
+
+
 def _stranger_proposals(entries: DataFrame, sketches: Lookup, similarity: _Similarity, block_weight: int) -> DataFrame:
     """Seat the members of different parties that share a bucket and may be similar."""
-    tiles = into_tiles(materialize(_where_varied(entries, "party")), block_weight)
+    tiles = into_tiles(entries, block_weight)
     schema = "tile bigint, member binary, party binary, seat int, partners array<int>"
     return map_tiles(sketches.attach(tiles, ["member"]), ["party", "member"], similarity.propose, schema)
 
@@ -163,6 +194,11 @@ class _Similarity:
     def _buckets(self, registers: np.ndarray) -> np.ndarray:
         return hyperminhash.band_keys(registers, hyperminhash.band_width(self.threshold))
 
+    def shingles(self, texts: pa.Array) -> pa.ListArray:
+        """The full set of each text."""
+        sets = hyperminhash.shingle_sets(texts, self.shingle_words)
+        return pa.array([shingles.view(np.int64) for shingles in sets], pa.list_(pa.int64()))
+
     def describe(self, texts: pa.Array) -> pa.StructArray:
         """The set size, the sketch and the buckets of each text."""
         sets = hyperminhash.shingle_sets(texts, self.shingle_words)

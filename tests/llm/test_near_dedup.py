@@ -4,7 +4,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from staycast.llm import hyperminhash
+from staycast.llm import hyperminhash, near_dedup
+from staycast.llm.buckets import into_tiles
 from staycast.llm.near_dedup import near_duplicate_groups, remove_near_duplicates
 from staycast.llm.reports import near_duplicates
 from tests.llm.support import document_rows, documents, in_id_order, invented_words, lower_ascii, split_words
@@ -70,6 +71,21 @@ def test_crowds_around_the_threshold_in_small_blocks(spark, no_broadcasts):
     assert summary(groups) == brute_force(dict(enumerate(texts)))
 
 
+def test_documents_that_share_a_long_passage_are_not_paired(spark, monkeypatch):
+    chance, compared = random.Random(2), []
+    passage = invented_words(chance, 200)
+    texts = [" ".join(passage + invented_words(chance, chance.randint(20, 120))) for _ in range(600)]
+
+    def counting_tiles(entries, block_weight):
+        compared.extend(row["count"] for row in entries.groupBy("bucket").count().collect())
+        return into_tiles(entries, block_weight)
+
+    monkeypatch.setattr(near_dedup, "into_tiles", counting_tiles)
+    groups = near_duplicate_groups(documents(spark, texts), block_documents=20)
+    assert summary(groups) == brute_force(dict(enumerate(texts)))
+    assert max(compared, default=0) < len(texts) / 3
+
+
 def test_odd_texts(spark):
     long_text = " ".join(invented_words(random.Random(1), 300_000))
     texts = [None, None, "", " ", "One two", "one\tTWO\n", "one two three", "É", "é", long_text, long_text + " more"]
