@@ -8,6 +8,7 @@ substrings probe that index, and only lines that meet there are compared.
 from __future__ import annotations
 
 from functools import partial, reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.llm.arrays import begins_run
-from staycast.llm.buckets import into_tiles, map_tiles, meetings, varies
+from staycast.llm.buckets import into_tiles, map_tiles, meetings
 from staycast.llm.corpus import content_digest, document_key, packed, rewritten
 from staycast.llm.edit_distance import MAX_LIMIT, Strings
 from staycast.operators.joins import Lookup
@@ -28,6 +29,9 @@ BLOCK_LINES = 2_000
 # A longer line takes more than one line's room in a block.
 _LINE_CHARS = 500
 
+# Splitting a crowded bucket may add this share of pairs, since it leaves shorter texts for the next split.
+_SPLIT_SLACK = 0.1
+
 
 def duplicate_lines(
     docs: DataFrame, max_edits: int = MAX_EDITS, min_length: int = MIN_FUZZY_LENGTH, block_lines: int = BLOCK_LINES
@@ -48,14 +52,14 @@ def duplicate_lines(
         .select(F.struct("key", "line").alias("place"), content_digest("text").alias("member"), "text")
     )
     with workspace() as keep:
-        signed = materialize(_with_segments(lines, F.lit(0), max_edits).drop("text"))
+        signed = materialize(_with_buckets(lines, "text", F.lit(0), max_edits).drop("text"))
         repeated = signed.groupBy("member").agg(F.min("place").alias("original"), F.count("*").alias("copies"))
         originals = Lookup.stored(repeated.filter("copies > 1").drop("copies"))
         traced = originals.attach(signed, ["member"], "left")
         exact = traced.filter("place <> original").select("place", "original", F.lit(0).alias("distance"))
 
         distinct = traced.filter(f"(original IS NULL OR place = original) AND length >= {min_length}")
-        filed = _probe(distinct).groupBy("place").agg(F.collect_list(F.struct("bucket", "indexed")).alias("filed"))
+        filed = _probe(distinct, max_edits).groupBy("place").agg(F.expr("collect_set(struct(bucket, cut)) AS filed"))
         entries = lines.join(Lookup.stored(filed).hinted, "place").select(*lines.columns, F.inline("filed"))
         entries = _thin_crowds(materialize(entries), max_edits, block_lines)
         return keep(exact.unionByName(_first_close_lines(entries, max_edits, block_lines)))
@@ -112,84 +116,80 @@ def _segment_width(length: Column, max_edits: int) -> Column:
     return F.when(even >= 16, even - even % 8).otherwise(even)
 
 
-def _with_segments(lines: DataFrame, scope: Column, max_edits: int) -> DataFrame:
-    """Add the ``length`` of each text, and the buckets of its ``segments`` and of its other ``probes``.
+def _cuts(max_edits: int) -> list[tuple[int, Column, Column]]:
+    """Where a text is cut for its buckets: a segment's number, a start from 1, and a width.
 
-    Some unchanged segment has no more edits on either side than there are segments on that side.
-    So each is placed from the nearer end of the line, and is sought no farther away than that.
+    First come its own segments, then its probes for lines of its own width, then as many for narrower
+    ones. Some unchanged segment has no more edits on either side than there are segments on that
+    side. So each is placed from the nearer end of the line, and is sought no farther away than that.
     """
-
-    def buckets(width: Column, shifted: bool) -> list[Column]:
-        found = []
-        for before in range(max_edits + 1):
-            after = max_edits - before
+    shifts = sorted(range(-max_edits, max_edits + 1), key=abs)
+    cuts = []
+    for width, shift, before in product([F.col("width"), F.col("narrower")], shifts, range(max_edits + 1)):
+        after = max_edits - before
+        if abs(shift) <= min(before, after):
             start = before * width if before <= after else F.col("length") - (after + 1) * width
-            reach = min(before, after)
-            for shift in [step for step in range(-reach, reach + 1) if step] if shifted else [0]:
-                found.append(F.xxhash64(scope, F.lit(before), F.substr("text", start + shift + 1, width)))
-        return found
-
-    own, narrower = F.col("width"), F.col("narrower")
-    of_shorter_lines = F.array(*buckets(narrower, False), *buckets(narrower, True))
-    probes = F.concat(F.array(*buckets(own, True)), F.when(narrower < own, of_shorter_lines).otherwise(F.array()))
-    return (
-        lines.withColumn("length", F.length("text"))
-        .withColumn("width", _segment_width(F.col("length"), max_edits))
-        .withColumn("narrower", _segment_width(F.col("length") - max_edits, max_edits))
-        .select(*lines.columns, "length", F.array(*buckets(own, False)).alias("segments"), probes.alias("probes"))
-    )
+            cuts.append((before, start + shift + 1, width))
+    return cuts
 
 
-def _probe(signed: DataFrame) -> DataFrame:
-    """The entries of the buckets in which a line's segment meets another line; ``indexed`` marks the segments."""
-    carried = [name for name in signed.columns if name not in ("segments", "probes")]
-    entries = signed.selectExpr(
-        *carried, "size(segments) AS n_segments", "posexplode(concat(segments, probes)) AS (number, bucket)"
-    ).selectExpr(*carried, "bucket", "number < n_segments AS indexed")
-    met = entries.groupBy("bucket").agg((F.bool_or("indexed") & (F.count("*") > 1)).alias("met"))
-    return Lookup.stored(met.filter("met").select("bucket")).attach(entries, ["bucket"])
+def _with_widths(lines: DataFrame, text: str, max_edits: int) -> DataFrame:
+    length = F.col("length")
+    widths = {"width": _segment_width(length, max_edits), "narrower": _segment_width(length - max_edits, max_edits)}
+    return lines.withColumn("length", F.length(text)).withColumns(widths)
 
 
-def _thin_crowds(entries: DataFrame, max_edits: int, block_lines: int) -> DataFrame:
-    """Split crowded buckets of lines that follow a template, by indexing just the part that varies.
+def _with_buckets(lines: DataFrame, text: str, scope: Column, max_edits: int) -> DataFrame:
+    """Add the ``length`` of the named column, and the ``buckets`` of its cuts."""
+    hashes = [F.xxhash64(scope, F.lit(n), F.substr(text, start, width)) for n, start, width in _cuts(max_edits)]
+    buckets = F.when(F.expr("narrower < width"), F.array(*hashes)).otherwise(F.array(*hashes[: len(hashes) // 2]))
+    return _with_widths(lines, text, max_edits).select(*lines.columns, "length", buckets.alias("buckets"))
 
-    Cutting off a start and an end that all lines of a bucket share changes no distance between them.
-    """
-    settled = []
-    while (templates := _templates(entries, max_edits, block_lines)) is not None:
-        marked = templates.attach(entries, ["bucket"], "left")
-        settled.append(marked.filter("head IS NULL").select(*entries.columns))
-        cores = marked.filter("head IS NOT NULL").selectExpr(
-            "bucket AS parent", "place", "member", "substr(text, head + 1, length(text) - head - tail) AS text"
-        )
-        signed = _with_segments(cores.distinct(), F.col("parent"), max_edits)
-        entries = materialize(_probe(signed).select(*entries.columns))
-    return reduce(DataFrame.unionByName, settled, entries)
+
+def _probe(signed: DataFrame, max_edits: int) -> DataFrame:
+    """The entries, each with the number of its ``cut``, of the buckets in which a line's segment meets another line."""
+    entries = signed.selectExpr("*", "posexplode(buckets) AS (cut, bucket)").drop("buckets", "length")
+    met = entries.groupBy("bucket").agg(F.expr(f"min(cut) <= {max_edits} AND count(*) > 1 AS met"))
+    return Lookup.stored(met.filter("met").select("bucket")).attach(entries, ["bucket"])
 
 
-def _templates(entries: DataFrame, max_edits: int, block_lines: int) -> Lookup | None:
-    """The crowded buckets, if any, whose lines are at least half made of a shared ``head`` and ``tail``."""
-    sizes = entries.groupBy("bucket").agg(((F.count("*") > block_lines) & varies("member")).alias("crowded"))
-    crowded = Lookup.stored(sizes.filter("crowded").select("bucket"))
-    if not crowded.size:
-        return None
+def _thin_crowds(entries: DataFrame, max_edits: int, block_lines: int) -> DataFrame:
+    """Split crowded buckets by indexing just the ``core`` of their lines, the part that they do not all share.
 
-    def shared_start(text: str) -> str:
+    Lines that are close have close cores, so no match is lost. A bucket stays whole where a split would add work.
+    """
+    columns, settled = entries.columns, []
+    entries = entries.withColumn("core", F.col("text"))
+    while (crowded := Lookup.stored(entries.groupBy("bucket").count().filter(f"count > {block_lines}"))).size:
+        cores = _cores(crowded.attach(entries, ["bucket"]), max_edits)
+        parts = materialize(_probe(_with_buckets(cores, "core", F.col("parent"), max_edits), max_edits))
+        sizes = parts.groupBy("parent", "bucket").count()
+        pairs = sizes.groupBy(F.col("parent").alias("bucket")).agg(F.expr("sum(pow(count, 2)) AS pairs"))
+        helps = f"coalesce(pairs, 0) <= {1 + _SPLIT_SLACK} * pow(count, 2)"
+        split = Lookup.stored(crowded.rows.join(pairs, "bucket", "left").filter(helps).select("bucket", "count"))
+        settled.append(split.attach(entries, ["bucket"], "left").filter("count IS NULL").select(columns))
+        parents = Lookup(split.rows.selectExpr("bucket AS parent"), split.size)
+        entries = materialize(parents.attach(parts, ["parent"]).drop("parent"))
+    return reduce(DataFrame.union, settled, entries.select(columns))
+
+
+def _cores(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Take out of each core the segment of its bucket, now its ``parent``, and the ends that all there share."""
+
+    def shared_start(text: str) -> Column:
         alike = f"zip_with(split(min({text}), ''), split(max({text}), ''), (x, y) -> x <=> y)"
-        return f"int(array_position({alike}, false)) - 1"
-
-    templates = Lookup.stored(
-        crowded.attach(entries, ["bucket"])
-        .groupBy("bucket")
-        .agg(
-            F.expr(f"{shared_start('text')} AS head"),
-            F.expr(f"{shared_start('reverse(text)')} AS tail"),
-            F.min(F.length("text")).alias("shortest"),
-        )
-        .filter(f"2 * (head + tail) >= shortest AND shortest - head - tail > {max_edits}")
-        .drop("shortest")
+        return F.expr(f"int(least(array_position(array_append({alike}, false), false) - 1, min(length({text}))))")
+
+    cut = F.get(F.array(*(F.array(start, width) for _, start, width in _cuts(max_edits))), "cut")
+    rest = F.overlay("core", F.lit(""), F.greatest(cut[0], F.lit(1)), cut[1])
+    rests = _with_widths(entries, "core", max_edits).withColumn("core", rest)
+    rests = materialize(rests.selectExpr("bucket AS parent", "place", "member", "text", "core").distinct())
+    ends = rests.groupBy("parent").agg(
+        shared_start("core").alias("head"),
+        F.least(shared_start("reverse(core)"), F.min(F.length("core")) - shared_start("core")).alias("tail"),
     )
-    return templates if templates.size else None
+    middle = F.expr("substr(core, head + 1, length(core) - head - tail)")
+    return materialize(Lookup.stored(ends).attach(rests, ["parent"]).withColumn("core", middle).select(rests.columns))
 
 
 def _first_close_lines(entries: DataFrame, max_edits: int, block_lines: int) -> DataFrame:
@@ -203,7 +203,7 @@ def _first_close_lines(entries: DataFrame, max_edits: int, block_lines: int) ->
 
 def _search_tiles(tiles: pa.RecordBatch, max_edits: int) -> pa.RecordBatch:
     """For each line, the first line of its tile that is close to it."""
-    strings, indexed = Strings(tiles["text"]), tiles["indexed"].to_numpy(zero_copy_only=False)
+    strings, indexed = Strings(tiles["text"]), tiles["cut"].to_numpy() <= max_edits
     searching = np.ones(len(tiles), bool)
     originals, distances = np.zeros(len(tiles), np.int64), np.zeros(len(tiles), np.int32)
     for rows, partners in meetings(tiles, searching):

@@ -6,6 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from staycast.llm import line_dedup
+from staycast.llm.buckets import into_tiles
 from staycast.llm.edit_distance import Strings
 from staycast.llm.line_dedup import dedup_lines, duplicate_lines, remove_duplicate_lines
 from staycast.llm.reports import deduplicated_lines
@@ -78,6 +80,20 @@ def test_crowded_buckets_lose_nothing(spark):
     assert found_by_join(spark, texts, 2, 20, 16) == brute_force(texts, 2, 20)
 
 
+@pytest.mark.parametrize("frame", ["A shared opening here {}{}", "{} a shared middle part of the line {}"])
+def test_lines_that_share_only_a_segment_are_not_paired(spark, monkeypatch, frame):
+    chance, compared = random.Random(5), []
+    texts = [frame.format(*(chance.randbytes(8).hex() for _ in range(2))) for _ in range(2_000)]
+
+    def counting_tiles(entries, block_weight):
+        compared.append(entries.count())
+        return into_tiles(entries, block_weight)
+
+    monkeypatch.setattr(line_dedup, "into_tiles", counting_tiles)
+    assert found_by_join(spark, [*texts, f"x{texts[0][1:]}y"], 2, 20, 100) == {(2_000, 0): ((0, 0), 2)}
+    assert compared[0] < 100
+
+
 def test_texts_are_rebuilt_without_their_repeats(spark):
     footer, long_line = "Copyright 2021 by the example company", prose(random.Random(5), 10_000)
     texts = [f"first\n\n{footer}\n{long_line}", f"{footer.replace('21', '22')}\n\nsecond\nfirst\n"]
