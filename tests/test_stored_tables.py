@@ -14,7 +14,6 @@ from staycast.plans.archive import (
     merge_readings,
     publish_weather_archive,
     read_area,
-    readings_in_box,
     upsert_latest_readings,
 )
 from staycast.plans.cells import hotel_cell_map
