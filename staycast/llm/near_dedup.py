@@ -3,8 +3,8 @@
 Equal texts become one *member*, and bands of HyperMinHash registers file the members under buckets.
 Links are then sought twice, always by estimate first and confirmed on the full sets:
 
-1. Each member tries only the likeliest of its buckets' leaders. That joins a group of near copies
-   of any size into one *party* with linear work.
+1. Each member tries only two of its buckets' leaders. That joins a group of near copies of any
+   size into one *party* with linear work.
 2. Where a bucket still holds several parties, members of different parties are compared. A crowded
    bucket first loses the members that have too many shingles of their own to reach the threshold.
 """
@@ -106,17 +106,32 @@ def _with_party(rows: DataFrame, *mergers: Lookup) -> DataFrame:
     return materialize(rows)
 
 
-def _leader_proposals(entries: DataFrame, sketches: Lookup, similarity: _Similarity, block_weight: int) -> DataFrame:
-    """Seat each member with the most similar of its buckets' smallest members, which add least to a template."""
-    leaders = entries.groupBy("bucket").agg(
-        F.expr("min(struct(n_shingles AS leader_size, member AS leader)) AS smallest"),
-        F.ceil(F.sum("weight") / block_weight).alias("blocks"),
+def _leaders(entries: DataFrame, block_weight: int) -> DataFrame:
+    """Each bucket's number of ``blocks``, and its ``leader``: the member with most company in all its buckets.
+
+    Among variants of one text, that is the one closest to the original.
+    """
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
+    met = Lookup.stored(sizes).attach(entries, ["bucket"]).groupBy("member").agg(F.sum("size").alias("company"))
+    return (
+        Lookup.stored(met)
+        .attach(entries, ["member"])
+        .groupBy("bucket")
+        .agg(
+            F.expr("max(struct(company, member AS leader, n_shingles AS leader_size)) AS central"),
+            F.ceil(F.sum("weight") / block_weight).alias("blocks"),
+        )
+        .select("bucket", "central.*", "blocks")
     )
+
+
+def _leader_proposals(entries: DataFrame, sketches: Lookup, similarity: _Similarity, block_weight: int) -> DataFrame:
+    """Seat each member with the most similar and with the most central of its buckets' plausible leaders."""
     nominated = (
-        Lookup.stored(leaders.select("bucket", "smallest.*", "blocks"))
+        Lookup.stored(_leaders(entries, block_weight))
         .attach(entries, ["bucket"])
         .filter("member <> leader")
-        .groupBy("member", "n_shingles", "leader", "leader_size")
+        .groupBy("member", "n_shingles", "leader", "leader_size", "company")
         .agg(F.expr("min(xxhash64(bucket, pmod(xxhash64(member), blocks))) AS tile"))
     )
     of_leaders = sketches.rows.selectExpr("member AS leader", "sketch AS leader_sketch")
@@ -133,8 +148,9 @@ def _leader_proposals(entries: DataFrame, sketches: Lookup, similarity: _Similar
         evaluate_once(paired, estimate=estimate("sketch", "leader_sketch", "n_shingles", "leader_size"))
         .filter("estimate >= 0")
         .groupBy("member")
-        .agg(F.max(F.struct("estimate", "leader", "tile")).alias("best"))
-        .selectExpr("best.tile", "stack(2, best.leader, 0, member, 1) AS (member, seat)")
+        .agg(*(F.expr(f"max_by(struct(leader, tile), struct({by}, leader)) AS {by}") for by in ("estimate", "company")))
+        .selectExpr("member", "inline(array(estimate, company))")
+        .selectExpr("tile", "stack(2, leader, 0, member, 1) AS (member, seat)")
         .distinct()
         .selectExpr("tile", "member", "member AS party", "seat", "array_repeat(0, seat) AS partners")
     )

@@ -71,21 +71,37 @@ def test_crowds_around_the_threshold_in_small_blocks(spark, no_broadcasts):
     assert summary(groups) == brute_force(dict(enumerate(texts)))
 
 
-def test_documents_that_share_a_long_passage_are_not_paired(spark, monkeypatch):
-    chance, compared = random.Random(2), []
-    passage = invented_words(chance, 200)
-    texts = [" ".join(passage + invented_words(chance, chance.randint(20, 120))) for _ in range(600)]
+@pytest.fixture
+def compared(monkeypatch):
+    """Fills with the sizes of the buckets whose members are compared with each other."""
+    sizes = []
 
     def counting_tiles(entries, block_weight):
-        compared.extend(row["count"] for row in entries.groupBy("bucket").count().collect())
+        sizes.extend(row["count"] for row in entries.groupBy("bucket").count().collect())
         return into_tiles(entries, block_weight)
 
     monkeypatch.setattr(near_dedup, "into_tiles", counting_tiles)
+    return sizes
+
+
+def test_documents_that_share_a_long_passage_are_not_paired(spark, compared):
+    chance = random.Random(2)
+    passage = invented_words(chance, 200)
+    texts = [" ".join(passage + invented_words(chance, chance.randint(20, 120))) for _ in range(600)]
     groups = near_duplicate_groups(documents(spark, texts), block_documents=20)
     assert summary(groups) == brute_force(dict(enumerate(texts)))
     assert max(compared, default=0) < len(texts) / 3
 
 
+def test_variants_that_resemble_only_their_original_are_not_paired(spark, compared):
+    chance = random.Random(3)
+    original = invented_words(chance, 150)
+    changes = [chance.sample(range(150), 3) for _ in range(5_000)] + [[]]
+    texts = [" ".join(f"v{n}" if i in at else word for i, word in enumerate(original)) for n, at in enumerate(changes)]
+    assert {row[2] for row in summary(near_duplicate_groups(documents(spark, texts)))} == {0}
+    assert compared == []
+
+
 def test_odd_texts(spark):
     long_text = " ".join(invented_words(random.Random(1), 300_000))
     texts = [None, None, "", " ", "One two", "one\tTWO\n", "one two three", "É", "é", long_text, long_text + " more"]
