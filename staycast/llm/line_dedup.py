@@ -47,7 +47,8 @@ def duplicate_lines(
     if not 0 <= max_edits <= MAX_LIMIT:
         raise ValueError(f"max_edits must be between 0 and {MAX_LIMIT}")
     lines = (
-        docs.select(document_key(), F.posexplode(F.split("text", "\n")).alias("line", "text"))
+        docs.select(document_key(), "text")
+        .select("key", F.posexplode(F.split("text", "\n")).alias("line", "text"))
         .filter(_has_word(F.col("text")))
         .select(F.struct("key", "line").alias("place"), content_digest("text").alias("member"), "text")
     )

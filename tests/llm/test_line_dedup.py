@@ -105,6 +105,11 @@ def test_texts_are_rebuilt_without_their_repeats(spark):
     assert column(remove_duplicate_lines(documents(spark, texts)), "doc_id") == [0, 1, 3, 4]
 
 
+def test_a_document_of_very_many_lines(spark):
+    lines = [f"line {n % 100_000}" for n in range(300_000)]
+    assert column(remove_duplicate_lines(documents(spark, ["\n".join(lines)])), "text") == ["\n".join(lines[:100_000])]
+
+
 def test_null_and_repeated_ids_and_extra_columns(spark):
     docs = document_rows(spark, [(None, "a"), (1, "a\nb"), (1, "a\nb"), (2, "b")])
     expected = document_rows(spark, [(None, "a"), (1, "b"), (1, "b")])
