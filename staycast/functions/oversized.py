@@ -64,13 +64,18 @@ def split_oversized(payload: Column) -> Column:
 
 
 class _Value(NamedTuple):
-    json_text: str
+    """``spelling`` is JSON text, or a list of spellings to be joined. Joining them only once keeps depth cheap."""
+
+    spelling: str | list
     json_type: str
     exact: bool = True
     depth: int = 0
     members: int | None = None
 
 
+_NULL = _Value("null", "null")
+
+
 def _split_batch(payloads: pa.Array) -> pa.Array:
     given = payloads.is_valid().to_numpy(zero_copy_only=False)
     splits = pa.array([_split(payload) for payload in payloads.drop_null().to_pylist()], _SPLIT)
@@ -82,7 +87,8 @@ def _split(payload: str) -> dict:
         fields = _top_level_fields(payload)
     except (ValueError, IndexError):
         return {"rest": ""}
-    members = {name: _member(name, value) for name, value in fields.items()}
+    texts = {name: _joined(value.spelling) for name, value in fields.items()}
+    members = {name: f"{_string(name).spelling}:{json_text}" for name, json_text in texts.items()}
     fitting = {
         name: members[name]
         for name, value in fields.items()
@@ -91,10 +97,10 @@ def _split(payload: str) -> dict:
     if sum(map(len, fitting.values())) > _DOCUMENT_CHARS:
         fitting = {}
     oversized = []
-    for name, (json_text, json_type, _, _, size) in fields.items():
+    for name, value in fields.items():
         if name not in fitting:
-            text = _SURROGATE.sub("�", json.loads(json_text)) if json_type == "string" else json_text
-            field = members[name], json_text, json_type, None if json_type == "null" else text, size
+            text = _SURROGATE.sub("\ufffd", json.loads(texts[name])) if value.json_type == "string" else texts[name]
+            field = members[name], texts[name], value.json_type, None if value is _NULL else text, value.members
             oversized.append((_storable_name(name, fields), field))
     return {"rest": f"{{{','.join(fitting.values())}}}", "fields": oversized}
 
@@ -103,7 +109,7 @@ def _storable_name(name: str, names: dict[str, _Value]) -> str:
     """UTF-8 cannot hold an unpaired surrogate, so such a name is given in its JSON form, apart from all others."""
     if _string(name).exact:
         return name
-    while (name := _string(name).json_text) in names:
+    while (name := _string(name).spelling) in names:
         continue
     return name
 
@@ -139,9 +145,9 @@ def _flat_items(pieces: list[str], nested: list[_Value]) -> dict[str, _Value] |
                 return _string(item)
             case list():
                 return nested[int(item[0])]
-            case bool() | None:
-                return _Value(json.dumps(item), "null" if item is None else "boolean")
-        return item
+            case bool():
+                return _Value(json.dumps(item), "boolean")
+        return _NULL if item is None else item
 
     parsed = _parsed(pieces)
     if isinstance(parsed, dict):
@@ -151,16 +157,24 @@ def _flat_items(pieces: list[str], nested: list[_Value]) -> dict[str, _Value] |
 
 def _container(items: dict[str, _Value] | list[_Value]) -> _Value:
     if isinstance(items, dict):
-        parts, json_type = [*map(_string, items), *items.values()], "object"
-        json_text = f"{{{','.join(map(_member, items, items.values()))}}}"
+        names = list(map(_string, items))
+        parts, json_type, brackets = [*names, *items.values()], "object", "{}"
+        members = [[name.spelling, ":", value.spelling] for name, value in zip(names, items.values())]
     else:
-        parts, json_type, json_text = items, "array", f"[{','.join(item.json_text for item in items)}]"
+        parts, json_type, brackets, members = items, "array", "[]", [item.spelling for item in items]
+    separated = [piece for member in members for piece in (",", member)][1:]
     depth = 1 + max((part.depth for part in parts), default=0)
-    return _Value(json_text, json_type, all(part.exact for part in parts), depth, len(items))
+    return _Value([brackets[0], separated, brackets[1]], json_type, all(p.exact for p in parts), depth, len(items))
 
 
-def _member(name: str, value: _Value) -> str:
-    return f"{_string(name).json_text}:{value.json_text}"
+def _joined(spelling: str | list) -> str:
+    pieces, pending = [], [spelling]
+    while pending:
+        if isinstance(piece := pending.pop(), str):
+            pieces.append(piece)
+        else:
+            pending.extend(reversed(piece))
+    return "".join(pieces)
 
 
 def _string(content: str) -> _Value:
