@@ -159,6 +159,11 @@ class HotelIndex:
             entries = in_regions(tiles, regions).select(entries.columns)
         return Lookup.stored(wanted.attach(entries, ["cell"]))
 
+    def with_entries(self, by_cell: DataFrame) -> tuple[DataFrame, Lookup]:
+        """A batch's sums per cell, and their entries. A large index needs the sums twice, so they are stored."""
+        by_cell = by_cell if self.entries.is_small else materialize(by_cell)
+        return by_cell, self.entries_for(by_cell)
+
     def narrowed_to(self, readings: DataFrame) -> HotelIndex:
         """The part of a large index that a batch of readings needs."""
         return self if self.entries.is_small else HotelIndex(self.entries_for(self.resolve(readings)), self.occupancy)

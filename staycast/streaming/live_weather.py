@@ -54,19 +54,13 @@ def start_daily_weather(records: DataFrame, index: HotelIndex, ledger: Ledger, p
             .groupBy("cell", "weather_date", F.col("precision").alias("best_precision"))
             .agg(*temperatures.summary())
         )
-        cell_days, entries = _with_entries(cell_days, index)
+        cell_days, entries = index.with_entries(cell_days)
         hotel_ids = Lookup(entries.rows.select("cell", "hotel_id").dropna().distinct(), entries.size)
         ledger.add(hotel_ids.attach(cell_days, ["cell"]), load)
 
     return progress.start_batches(records, write)
 
 
-def _with_entries(by_cell: DataFrame, index: HotelIndex) -> tuple[DataFrame, Lookup]:
-    """A batch's rows per cell and their index entries. A large index needs the rows twice, so they are stored."""
-    by_cell = by_cell if index.entries.is_small else materialize(by_cell)
-    return by_cell, index.entries_for(by_cell)
-
-
 def stream_hotel_daily_weather(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
@@ -91,7 +85,7 @@ def start_current_weather(readings: DataFrame, index: HotelIndex, ledger: Ledger
 
     def write(batch: DataFrame, load: Load) -> None:
         resolved = index.resolve(with_temperature(locate(batch))).select("cell", *_MOST_CURRENT, "avg_tmpr_c")
-        best, entries = _with_entries(latest(resolved, ["cell"], _MOST_CURRENT), index)
+        best, entries = index.with_entries(latest(resolved, ["cell"], _MOST_CURRENT))
         ledger.add(entries.attach(best, ["cell"]).select("hotel_id", *_MOST_CURRENT, "avg_tmpr_c"), load)
 
     return progress.start_batches(readings, write)

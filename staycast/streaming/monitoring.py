@@ -40,7 +40,6 @@ def start_match_rates(
     A batch is counted per cell and slide first, so a busy cell is one row when it meets the hotels.
     The window must be a multiple of the slide.
     """
-    cell_sizes = Lookup.stored(count_by_cell(index.entries.rows))
 
     def write(batch: DataFrame, load: Load) -> None:
         slides = (
@@ -48,8 +47,10 @@ def start_match_rates(
             .groupBy("cell", F.window("sent_at", slide)["start"].alias("slide_start"))
             .agg(F.count("*").alias("records"), F.count("geohash").alias("valid"), F.count("cell").alias("matched"))
         )
+        slides, entries = index.with_entries(slides)
         windows = (
-            cell_sizes.attach(slides, ["cell"], "left", costly=True)
+            Lookup(count_by_cell(entries.rows), entries.size)
+            .attach(slides, ["cell"], "left")
             .withColumn("forecasts", F.expr("matched * coalesce(hotel_count, 0)"))
             .select(F.window("slide_start", window, slide)["start"].alias("window_start"), *_RATE_COUNTS)
         )
