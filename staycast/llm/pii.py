@@ -66,12 +66,18 @@ _SEED_FORMATS = (
 )
 KINDS = tuple(seed.kind for seed in _SEED_FORMATS)
 
-# What could be an identifier: seven or more digits in groups, or a token with a digit or an at sign.
+# What could be an identifier: an address in disguise, seven or more digits in groups, or any token
+# with a digit or an at sign.
 _TOKEN = r"[\w.%+@-]*[A-Za-z0-9]"
+_IDENTIFIERS = (
+    r"[\w.%+-]++\x20?[(\[]at[)\]]\x20?[\w-]++(?:(?:\x20?[(\[]dot[)\]]\x20?|\.)[\w-]++)++",
+    rf"[(+]?[0-9](?:[\x20()./-]{{0,2}}[0-9]){{6,}}+(?:{_TOKEN})?",
+    rf"(?=[A-Za-z._%+-]*+[0-9@]){_TOKEN}",
+)
 _CANDIDATE = _Format(
     "candidate",
-    "has_at OR has_digit",
-    rf"(?<![\w.%+@-])(?:[(+]?[0-9](?:[\x20()./-]{{0,2}}[0-9]){{6,}}+(?:{_TOKEN})?|(?=[A-Za-z._%+-]*+[0-9@]){_TOKEN})",
+    "has_at OR has_digit OR contains(text, '(at)') OR contains(text, '[at]')",
+    rf"(?<![\w.%+@-])(?:{'|'.join(_IDENTIFIERS)})",
     "length(value) >= 6",
 )
 _FORMATS = (*_SEED_FORMATS, _CANDIDATE)

@@ -82,6 +82,12 @@ def test_patterns_discover_identifiers_step_by_step(spark, no_broadcasts):
     assert learned(spark, texts) == [*one_step, ("phone", "555-0100-77")]
 
 
+def test_disguised_addresses_are_found_where_plain_ones_stand(spark):
+    disguised = ["ann(at)example(dot)com", "bo.li [at] example.org"]
+    texts = [f"Write to {address}." for address in [*(f"user{n}@example.com" for n in range(10)), *disguised]]
+    assert learned(spark, texts) == [("email", address) for address in disguised]
+
+
 def test_copies_and_ambiguous_contexts_teach_nothing(spark):
     texts = ["ring +44 20 7946 0000"] * 30 + ["ring 5550100123", "see 5550100124"]
     texts += [f"see {value}{n}" for n in range(20) for value in ("10.0.0.", "+44 20 7946 10")]
