@@ -12,11 +12,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from staycast import cli
-from staycast.plans.forecasts import batch_forecasts
+from staycast.plans.forecasts import batch_forecasts, enrich
 from staycast.sources.inputs import RECORD_SCHEMA
 from staycast.sources.records import HEADERS, Folder, headers_as_text
 from staycast.sources.table import Table
-from staycast.streaming.enrichment import Enrichment, enrich_weather, stream_forecast_records
+from staycast.streaming.batches import Progress
+from staycast.streaming.enrichment import Enrichment, enrich_weather, open_feeds, stream_forecast_records
 from tests import brute_force
 from tests.support import deliver, record, rows_of, table_rows, write_tables
 
@@ -60,6 +61,13 @@ def test_the_same_transformation_serves_batches_and_streams(spark, awkward_dir,
     assert_all_forecasts(variant(spark, awkward_dir).collect(), awkward_dir)
 
 
+def test_a_stream_can_be_enriched_without_batch_code(spark, awkward_dir, tmp_path):
+    sink = Folder(f"{tmp_path}/forecasts")
+    writer = sink.write_record_stream(enrich(*open_feeds(spark, awkward_dir)))
+    Progress(f"{tmp_path}/progress").start(writer).awaitTermination()
+    assert_all_forecasts(sink.read_snapshot(spark).collect(), awkward_dir)
+
+
 @pytest.mark.parametrize("variant", [enrich_weather, stream_forecast_records])
 def test_with_too_many_hotels_to_broadcast(spark, awkward_dir, no_broadcasts, variant):
     assert_all_forecasts(variant(spark, awkward_dir).collect(), awkward_dir)
