@@ -7,7 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from staycast.llm.arrays import bounds_of
+from staycast.llm.arrays import bounds_of, portions
+from staycast.llm.words import SLICE_BYTES
 
 # The band of 2 * limit + 1 diagonals has to fit a machine word.
 MAX_LIMIT = 30
@@ -23,12 +24,14 @@ class Strings:
     def __init__(self, texts: pa.Array):
         self._lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
         self._starts = bounds_of(self._lengths)[:-1] + _MARGIN
-        points = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.uint32)
-        self._points = np.pad(points, _MARGIN)
-        cells = np.repeat(np.arange(len(texts)) * _HISTOGRAM_BINS, self._lengths)
-        cells += points.astype(np.uint8) % _HISTOGRAM_BINS
-        counts = np.bincount(cells, minlength=len(texts) * _HISTOGRAM_BINS)
-        self._histograms = counts.astype(np.int32).reshape(-1, _HISTOGRAM_BINS)
+        self._points = np.zeros(self._lengths.sum() + 2 * _MARGIN, np.uint32)
+        self._histograms = np.empty((len(texts), _HISTOGRAM_BINS), np.int32)
+        for part in portions(self._lengths, SLICE_BYTES):
+            points = np.frombuffer("".join(texts[part].to_pylist()).encode("utf-32-le"), np.uint32)
+            self._points[self._starts[part.start] :][: len(points)] = points
+            first_bins = np.arange(part.stop - part.start) * _HISTOGRAM_BINS
+            bins = np.repeat(first_bins, self._lengths[part]) + points % _HISTOGRAM_BINS
+            self._histograms[part].flat = np.bincount(bins, minlength=len(first_bins) * _HISTOGRAM_BINS)
 
     def distances(self, left: np.ndarray, right: np.ndarray, limit: int) -> np.ndarray:
         """The edit distance of each pair, or ``limit + 1`` where it is greater than the limit."""

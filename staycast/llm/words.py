@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from staycast.llm.arrays import bounds_of, portions, scramble
 
-# Working arrays take some twenty times the text that they describe, so texts are worked on in slices.
-SLICE_BYTES = 2 << 20
+# Working arrays take some thirty times the text that they describe, so texts are worked on in slices.
+SLICE_BYTES = 1 << 20
 
 # What words are made of.
 NON_SPACE = rb"[^\x20\x09-\x0D]"
