@@ -15,8 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM does not compile longer methods, and interpreting them is slower than not fusing a stage.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Batches of long texts must not fill a Python worker's memory.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # Batches of long texts are copied several times outside the heap, on both sides of the Python boundary.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     # No reading is too late, so state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
