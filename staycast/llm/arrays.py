@@ -34,7 +34,7 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to no more than the limit and one element."""
-    firsts = np.flatnonzero(begins_run(np.cumsum(sizes, dtype=np.int64) // limit))
+    firsts = np.flatnonzero(begins_run(bounds_of(sizes)[:-1] // limit))
     return (slice(start, stop) for start, stop in pairwise([*firsts.tolist(), len(sizes)]))
 
 

@@ -23,9 +23,11 @@ from staycast.llm.words import ALPHANUMERIC, Words, per_text
 from staycast.sources.scratch import materialize
 
 WINDOW_WORDS = 10
-SHARD_BYTES = 4 << 20
 BLOCK_BYTES = 8 << 20
 
+# A shard also ends with its Arrow batch, so larger ones need a higher spark.sql.execution.arrow.maxBytesPerBatch.
+SHARD_BYTES = 4 << 20
+
 _ITEM_OVERHEAD_BYTES = 32
 _FINDS_PER_STEP = 1 << 19
 _ABSENT = -1
