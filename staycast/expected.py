@@ -18,6 +18,7 @@ def with_shared_views(statement: str) -> str:
 
 def expected_sql(job: Callable) -> str | None:
     """The statement of the job's result, or None if SQL cannot state it."""
-    package = job.__module__.rpartition(".")[0]
+    if not (package := job.__module__.rpartition(".")[0]):
+        return None
     path = files(package) / "sql" / f"{job.__name__}.sql"
     return with_shared_views(path.read_text()) if path.is_file() else None
