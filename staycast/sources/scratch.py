@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
@@ -39,15 +39,17 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return new_folder(spark) if out_dir is None else str(out_dir)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once and return them as read back, through their own session or ``spark``.
 
-    This cuts the lineage, and gives the planner the true size and prunable columns.
+    This cuts the lineage, and gives the planner the true size and prunable columns. Filters on
+    ``partition_by``, columns with a few values, skip whole folders.
     """
     spark = spark or rows.sparkSession
     path = f"{new_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    (rows.write.partitionBy(*partition_by) if partition_by else rows.write).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.select(rows.columns) if partition_by else stored
 
 
 @contextmanager

@@ -34,7 +34,17 @@ from staycast.sources.inputs import read_table
 from staycast.sources.records import Folder
 from staycast.sources.table import Table
 from tests import awkward
-from tests.support import START, assert_same_rows, expected_result, physical_plan, query, record, rows_of, write_tables
+from tests.support import (
+    START,
+    assert_same_rows,
+    expected_result,
+    physical_plan,
+    query,
+    record,
+    recorded_writes,
+    rows_of,
+    write_tables,
+)
 
 
 def test_a_backfill_of_chosen_dates_replaces_only_those(spark, awkward_dir, tmp_path):
@@ -57,11 +67,24 @@ def test_a_backfill_of_chosen_dates_replaces_only_those(spark, awkward_dir, tmp_
 
 def test_reloading_the_forecast_table_replaces_its_rows(spark, awkward_dir, empty_dir, tmp_path):
     load_forecast_table(spark, awkward_dir, tmp_path)
-    assert forecast_table(spark, tmp_path).read().columns == ["record_id", "key", "weather", "hotel", "precision"]
+    columns = ["record_id", "key", "weather", "hotel", "precision", "weather_month"]
+    assert forecast_table(spark, tmp_path).read().columns == columns
     assert_same_rows(Table(spark, tmp_path / "rejected_records").read(), expected_result(rejected_records, awkward_dir))
     assert load_forecast_table(spark, empty_dir, tmp_path).isEmpty()
 
 
+def test_a_month_of_forecasts_and_the_quarantine_read_only_their_folders(spark, awkward_dir, tmp_path):
+    with recorded_writes() as writes:
+        forecasts = load_forecast_table(spark, awkward_dir, tmp_path)
+    (quarantining,) = (write for write in writes if "rejected_records" in write.path)
+    assert "PartitionFilters: [isnotnull(reason" in quarantining.plan
+
+    july = forecast_table(spark, tmp_path).read(["2023-07"])
+    assert july.inputFiles() and all("weather_month=2023-07" in file for file in july.inputFiles())
+    in_july = forecasts.wthr_date.isin([f"2023-07-{day:02d}" for day in range(1, 32)])
+    assert_same_rows(july.select("record_id"), forecasts.filter(in_july).select("record_id"))
+
+
 def test_loads_of_readings_may_be_unordered_repeated_and_overlapping(spark, awkward_dir, tmp_path):
     table = Table(spark, tmp_path, partition_by="weather_date")
     for load in ("reading_id > 900", "reading_id < 400", "reading_id > 900", "reading_id BETWEEN 300 AND 1000"):
