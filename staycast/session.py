@@ -25,6 +25,16 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Fixed once a session runs, so only :func:`build_session` can apply them. Iterative jobs plan many small steps.
+STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Compile a step once, and not again for each pass, stream or batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting where each column expression was written takes several calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session for the library. Calling it again is harmless."""
@@ -42,7 +52,7 @@ def build_session(
     app_name: str = "staycast", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start a configured session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
     if master is not None:
         builder = builder.master(master)
     return configure(builder.config(map=settings or {}).getOrCreate())
