@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staycast.llm.corpus import read_corpus_table
+from staycast.llm.corpus import read_corpus_table, read_documents
 from staycast.llm.decontamination import remove_contaminated
 from staycast.llm.line_dedup import remove_duplicate_lines
 from staycast.llm.mixing import Mix
@@ -64,7 +64,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written to scratch space and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     *filters, (_, last_stage) = STAGES
     with workspace() as keep:
         for _, stage in filters:

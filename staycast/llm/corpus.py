@@ -9,12 +9,22 @@ from staycast.operators.joins import Lookup
 from staycast.session import configure
 from staycast.sources.inputs import table_path
 
+# Half of Spark's smallest file split: a table with less than this per core leaves most cores idle.
+_BYTES_PER_CORE = 2 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``documents``, ``pages`` or ``benchmark``, with all the columns that it has."""
     return configure(spark).read.parquet(table_path(data_dir, name))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``documents``, dealt out to all cores if it is too small to be split. A larger one is not shuffled."""
+    docs, cores = read_corpus_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    stored_bytes = docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return docs.repartition(cores) if stored_bytes <= cores * _BYTES_PER_CORE else docs
+
+
 def document_key() -> Column:
     """Tells documents apart even if ids are null or repeated, and sorts them by id, null first."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.llm import pii, secret_scan
-from staycast.llm.corpus import read_corpus_table
+from staycast.llm.corpus import read_corpus_table, read_documents
 from staycast.llm.decontamination import find_contamination
 from staycast.llm.license_scan import find_licenses
 from staycast.llm.line_dedup import dedup_lines
@@ -18,7 +18,6 @@ from staycast.llm.near_dedup import near_duplicate_groups
 from staycast.llm.quality import score_quality
 from staycast.llm.url_filter import judge_urls
 from staycast.llm.warc import page_id_of, read_warc, write_warc
-from staycast.sources.inputs import spread
 from staycast.sources.scratch import output_folder
 
 # The verdict, host and path prefix of each rule for the pages.
@@ -33,7 +32,7 @@ URL_RULES = (
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the counts and digest of what the strict formats find, and all spans, learned ones included."""
-    found = pii.find_personal_data(read_corpus_table(spark, data_dir, "documents"))
+    found = pii.find_personal_data(read_documents(spark, data_dir))
     by_kind = found.withColumn("spans", F.concat(*(_of_kinds("spans", kind) for kind in pii.KINDS)))
     return _span_report(by_kind.withColumn("base", F.filter("spans", lambda span: span.is_seed)), pii.KINDS)
 
@@ -53,19 +52,19 @@ def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of shingles, its group of near duplicates, and whether it is the one to keep."""
-    return near_duplicate_groups(_documents(spark, data_dir)).drop("key")
+    return near_duplicate_groups(read_documents(spark, data_dir)).drop("key")
 
 
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the counts and digest of what the base rules find, and the spans of all rules."""
     kinds = tuple(rule.kind for rule in secret_scan.BASE_RULES)
-    found = secret_scan.find_secrets(_documents(spark, data_dir))
+    found = secret_scan.find_secrets(read_documents(spark, data_dir))
     return _span_report(found.withColumn("base", _of_kinds("spans", *kinds)), kinds)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its size, its source's size and target, and how many of its words the mix takes."""
-    return Mix(read_corpus_table(spark, data_dir, "documents")).allocation()
+    return Mix(read_documents(spark, data_dir)).allocation()
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +77,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the licenses it names or quotes, its best coverage, and spans as license:start:end:coverage."""
     spans = F.transform("matches", lambda m: F.concat_ws(":", m.license, m.start, m.end, F.round(m.coverage, 3)))
-    return find_licenses(_documents(spark, data_dir)).select(
+    return find_licenses(read_documents(spark, data_dir)).select(
         "doc_id",
         F.size("matches").cast("long").alias("n_matches"),
         F.array_join(F.sort_array(F.array_distinct("matches.license")), ",").alias("licenses"),
@@ -89,7 +88,7 @@ def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many of its words are benchmark text, of which items, and its longest verbatim match."""
-    found = find_contamination(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+    found = find_contamination(read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
     items = F.sort_array(F.array_distinct(F.col("matches.item_id").cast("array<string>")))
     return found.select(
         "doc_id",
@@ -104,23 +103,19 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many and which of its lines repeat earlier ones, and the text without them."""
-    cleaned = dedup_lines(_documents(spark, data_dir))
+    cleaned = dedup_lines(read_documents(spark, data_dir))
     return cleaned.withColumn("removed", F.array_join(F.col("removed").cast("array<string>"), ","))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its basic counts, whether it is kept, how likely it is good, and the rules that object."""
-    return score_quality(_documents(spark, data_dir)).select(
+    return score_quality(read_documents(spark, data_dir)).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"),
         "quality",
         F.array_join("objections", ",").alias("objections"),
     )
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
-
-
 def _of_kinds(spans: str, *kinds: str) -> Column:
     return F.filter(spans, lambda span: span.kind.isin(*kinds))
 
