@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.evaluation import evaluate_once
-from staycast.llm.arrays import structs
+from staycast.llm.arrays import begins_run, structs
 from staycast.llm.words import NON_SPACE, Words, dictionary_of, per_text
 from staycast.sources.scratch import materialize
 
@@ -39,14 +39,17 @@ ABUSIVE_WORDS = """
     moron motherfucker pathetic scum scumbag shithead slut stupid trash whore worthless
 """.split()
 
-# Signals that count the words in which a pattern is found.
+# Most words are bare: letters alone, and small after the first. Those are plain and need no closer look.
+_BARE_WORD = r"^\pL\p{Ll}*$"
+
+# Signals that count the words in which a pattern is found. None of these fits a bare word.
 _WORD_PATTERNS = {
     "n_letterless_words": r"^\PL+$",
     "n_shouted_words": r"^\P{Ll}*\p{Lu}{2}\P{Ll}*$",
     "n_noisy_words": r"[!?#*$%&|<>~^=]{2}",
     "n_sentence_ends": r"""[\pL\pN][.!?]["')”»]?$""",
-    "n_abusive_words": rf"(?i)^[[:punct:]]*({'|'.join(ABUSIVE_WORDS)})s?[[:punct:]]*$",
 }
+_ABUSIVE_WORD = rf"(?i)^[[:punct:]]*({'|'.join(ABUSIVE_WORDS)})s?[[:punct:]]*$"
 _PLAIN_WORD = r"""^["'(“«¿¡]?\pL[\p{Ll}\p{Lo}\pM'’-]*["')”»]?[.,;:!?]?["')”»]?$"""
 
 SIGNALS = (
@@ -60,6 +63,7 @@ SIGNALS = (
     "n_plain_words",
     "n_function_words",
     *_WORD_PATTERNS,
+    "n_abusive_words",
 )
 
 # Too short or too repetitive to be worth a vote.
@@ -212,17 +216,22 @@ def _measure(texts: pa.Array) -> pa.StructArray:
     def each_word(of_vocabulary: pa.Array) -> np.ndarray:
         return of_vocabulary.to_numpy(zero_copy_only=False)[words.ids]
 
+    is_marked = pc.invert(pc.match_substring_regex(words.vocabulary, _BARE_WORD))
+    marked = words.vocabulary.filter(is_marked)
+
+    def each_marked_word(pattern: str) -> np.ndarray:
+        return each_word(pc.replace_with_mask(is_marked, is_marked, pc.match_substring_regex(marked, pattern)))
+
     stutters = (np.diff(words.ids, prepend=-1) == 0) & (np.diff(words.owners, prepend=-1) == 0)
     line_owners, line_words = _duplicate_lines(words)
     per_word = {
         "word_chars": each_word(pc.utf8_length(words.vocabulary)),
         "n_repeat_words": _in_repeated_windows(words, 3),
         "n_stutters": stutters,
-        "n_plain_words": each_word(pc.match_substring_regex(words.vocabulary, _PLAIN_WORD)) & ~stutters,
+        "n_plain_words": (~each_word(is_marked) | each_marked_word(_PLAIN_WORD)) & ~stutters,
         "n_function_words": each_word(pc.is_in(words.vocabulary, pa.array(FUNCTION_WORDS))),
-    }
-    for name, pattern in _WORD_PATTERNS.items():
-        per_word[name] = each_word(pc.match_substring_regex(words.vocabulary, pattern))
+        "n_abusive_words": each_word(pc.match_substring_regex(words.vocabulary, _ABUSIVE_WORD)),
+    } | {name: each_marked_word(pattern) for name, pattern in _WORD_PATTERNS.items()}
     symbols = np.flatnonzero(words.bytes.mask(rb"[#*$%&|<>]"))
     signals = {name: words.totals(values) for name, values in per_word.items()} | {
         "n_words": words.counts,
@@ -245,8 +254,12 @@ def _duplicate_lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
 def _in_repeated_windows(words: Words, width: int) -> np.ndarray:
     """Whether each word lies in a window that its text has more than once."""
     starts = np.flatnonzero(words.remaining() >= width)
-    windows = words.window_hashes(width) + words.owners.astype(np.uint64)
-    repeated = starts[pd.Index(windows[starts]).duplicated(keep=False)]
+    # A window is the number whose digits are its text and its words. An odd base loses no digit on overflow.
+    windows = words.owners[starts]
+    for ahead in range(width):
+        windows = windows * (len(words.vocabulary) | 1) + words.ids[ahead:][starts]
+    ordered = np.sort(windows)
+    repeated = starts[pc.is_in(windows, pa.array(ordered[~begins_run(ordered)])).to_numpy(zero_copy_only=False)]
     inside = np.zeros(len(words.ids), bool)
     inside[repeated[:, None] + np.arange(width)] = True
     return inside

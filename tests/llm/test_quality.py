@@ -37,6 +37,15 @@ def test_signals_of_odd_texts(spark):
     assert [row["kept"] for row in rows] == [False] * 10 + [True]
 
 
+def test_words_are_counted_by_their_shape(spark):
+    # The insults are made up for the test.
+    texts = ["only bare Words été", "HTTP 404 wait!! End. mIxed (aside) Idiot losers!", "", "I 語"]
+    names = [f"n_{shape}_words" for shape in ("plain", "letterless", "shouted", "noisy", "abusive")]
+    rows = in_id_order(score_quality(documents(spark, texts)))
+    counts = [[row[name] for name in (*names, "n_sentence_ends")] for row in rows]
+    assert counts == [[4, 0, 0, 0, 0, 0], [4, 1, 1, 1, 2, 2], [0] * 6, [2, 0, 0, 0, 0, 0]]
+
+
 def test_sample_verdicts_agree_with_labels_that_the_model_never_saw(spark, sample_dir):
     rows = {row["doc_id"]: row for row in in_id_order(quality_verdicts(spark, sample_dir))}
     docs = table_rows(sample_dir, "documents")
