@@ -60,21 +60,17 @@ def near_duplicate_groups(
     with workspace() as keep:
         sketched = materialize(texts.select("key", "member", described.alias("it")).select("key", "member", "it.*"))
         entries = _shared_entries(sketched)
-        involved = Lookup.stored(entries.select("member").distinct())
-        sketches, full_texts = (
-            Lookup.stored(involved.attach(rows, ["member"]).drop("key").dropDuplicates(["member"]))
-            for rows in (sketched.select("key", "member", "sketch"), texts)
-        )
+        sketches, full_texts = _sketches_and_texts(entries, sketched, docs)
 
         def merged(proposals: DataFrame) -> Lookup:
             # The proposals are the small side: a member has a few per bucket, and texts are never broadcast.
-            with_texts = Lookup.stored(proposals).attach(full_texts.rows, ["member"])
+            with_texts = Lookup.stored(proposals).attach(full_texts, ["member"])
             links = map_tiles(with_texts, ["seat"], similarity.confirm, "a binary, b binary")
             return Lookup(connected_components(links).toDF("party", "merged"))
 
         led = merged(_leader_proposals(entries, sketches, similarity, block_weight))
         mixed = materialize(_where_varied(_with_party(entries, led), "party"))
-        mixed = _thin_crowds(mixed, full_texts.rows, similarity, block_weight)
+        mixed = _thin_crowds(mixed, full_texts, similarity, block_weight)
         joined = merged(_stranger_proposals(mixed, sketches, similarity, block_weight))
         return keep(_name_groups(_with_party(sketched.select("key", "member", "n_shingles"), led, joined)))
 
@@ -94,6 +90,19 @@ def _shared_entries(sketched: DataFrame) -> DataFrame:
     return materialize(_where_varied(entries, "member").drop("key").distinct())
 
 
+def _sketches_and_texts(entries: DataFrame, sketched: DataFrame, docs: DataFrame) -> tuple[Lookup, DataFrame]:
+    """The sketch and the text of each member that has an entry.
+
+    Only its first copy is fetched, and by ``key``, so the join with the corpus has no hot key to count and salt.
+    """
+    members = Lookup.stored(entries.select("member").distinct())
+    copies = members.attach(sketched.select("key", "member", "sketch"), ["member"])
+    firsts = Lookup.stored(copies.groupBy("member", "sketch").agg(F.min("key").alias("key")))
+    texts = without_repeats(docs.select("doc_id", "text")).select(document_key(), "text")
+    fetched = texts.join(Lookup(firsts.rows.drop("sketch")).hinted, "key").select("member", "text")
+    return Lookup(firsts.rows.drop("key"), firsts.size), materialize(fetched)
+
+
 def _where_varied(entries: DataFrame, column: str) -> DataFrame:
     buckets = entries.groupBy("bucket").agg(varies(column).alias("varied")).filter("varied").select("bucket")
     return Lookup.stored(buckets).attach(entries, ["bucket"])
