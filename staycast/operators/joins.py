@@ -77,8 +77,15 @@ class Lookup:
 
     @property
     def hinted(self) -> DataFrame:
-        """The rows, marked for broadcast if they fit: for joins in which no key is hot."""
-        return F.broadcast(self.rows) if self.is_small else self.rows
+        """The rows, marked for the cheapest join that their size allows: for joins in which no key is hot.
+
+        Too large for a broadcast, they are hashed if each task's share fits, so the other side is not sorted.
+        """
+        if self.is_small:
+            return F.broadcast(self.rows)
+        spark = self.rows.sparkSession
+        shares_fit = self.size <= broadcast_limit(spark) * shuffle_partitions(spark)
+        return self.rows.hint("shuffle_hash" if shares_fit else "merge")
 
     def attach(self, facts: DataFrame, on: list[str], how: str = "inner", costly: bool = False) -> DataFrame:
         """Join ``facts``, the left side, to these rows. ``how`` is inner or left.
