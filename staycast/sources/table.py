@@ -95,7 +95,7 @@ class Table:
     ) -> None:
         """Replace all rows, or all rows of the given partitions, which ``rows`` must stay within.
 
-        ``clustered`` says that the rows come from :meth:`cluster` and need no further shuffle.
+        ``clustered`` says that the rows need no further shuffle, as when they come from :meth:`cluster`.
         """
         if self.has(load):
             return
