@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM does not compile longer methods, and interpreting them is slower than not fusing a stage.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A task that writes to a few partitions keeps a file open for each, instead of sorting all its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Batches of long texts are copied several times outside the heap, on both sides of the Python boundary.
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     # No reading is too late, so state outgrows the heap.

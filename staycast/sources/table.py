@@ -183,7 +183,7 @@ class Table:
         if self._partition_by is None:
             rows.write.parquet(str(folder))
             return {"": write}
-        arranged = rows.sortWithinPartitions(self._partition_by, *self._sort_by)
+        arranged = rows.sortWithinPartitions(self._partition_by, *self._sort_by) if self._sort_by else rows
         arranged.write.partitionBy(self._partition_by).parquet(str(folder))
         return dict.fromkeys(folder.names(f"{self._partition_by}="), write)
 

@@ -2,6 +2,7 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from staycast.sources.files import SharedPath
 from staycast.sources.ledger import SEGMENTS_PER_TIER, Ledger
 from staycast.sources.records import BROKERS_VARIABLE, Folder, Topic, from_kafka, parse_feed, to_kafka
 from staycast.sources.table import Load, Table
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, recorded_writes, records
 
 MONDAY, TUESDAY = date(2023, 5, 1), date(2023, 5, 2)
 
@@ -158,3 +159,21 @@ def test_kafka_headers_pass_through_and_can_carry_the_time(spark):
     message = spark.sql(f"SELECT X'' key, X'' value, 0 partition, 0 offset, timestamp_micros(7) timestamp, {own}")
     assert to_kafka(from_kafka(message)).first().headers == [("via", b"\xff\x00"), ("via", None)]
     assert to_kafka(from_kafka(message), "sent").first().headers[2:] == [("sent", b"7")]
+
+
+@pytest.mark.parametrize("n_partitions", [3, 40])
+def test_a_table_without_an_order_is_not_sorted_and_gets_one_file_per_task_and_partition(spark, tmp_path, n_partitions):
+    rows = spark.range(400, numPartitions=1).selectExpr("id", f"id % {n_partitions} AS part")
+    table = Table(spark, tmp_path, partition_by="part")
+    with recorded_writes() as writes:
+        table.replace(rows, clustered=True)
+    assert "Sort" not in writes[0].plan
+    assert len(table.read().inputFiles()) == n_partitions
+    assert_same_rows(table.read(), rows)
+
+
+def test_files_keep_their_order_when_a_task_writes_to_many_partitions(spark, tmp_path):
+    rows = spark.range(400, numPartitions=1).selectExpr("xxhash64(id) AS rank", "id % 40 AS part")
+    Table(spark, tmp_path, partition_by="part", sort_by=["rank"]).replace(rows, clustered=True)
+    ranks = [pq.read_table(file)["rank"].to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert len(ranks) == 40 and all(in_file == sorted(in_file) for in_file in ranks)
