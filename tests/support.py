@@ -126,6 +126,29 @@ def recorded_writes() -> Iterator[list[Write]]:
         yield writes
 
 
+class Stage(NamedTuple):
+    tasks: int
+    shuffled_in: int
+    shuffled_out: int
+
+
+@contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list[Stage]]:
+    """Notes, once the block ends, the tasks and the shuffled rows of the stages that ran inside it."""
+    stages, context, group = [], spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for number in {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}:
+        if tracker.getStageInfo(number):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            stages.append(Stage(stage.numCompleteTasks(), stage.shuffleReadRecords(), stage.shuffleWriteRecords()))
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     previous = spark.conf.get(key, None)

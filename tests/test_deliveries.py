@@ -1,13 +1,18 @@
 """Auditing sinks and delivering late. The payloads, corrupted ones included, are made up for the tests."""
 
 import json
+import random
+from collections import Counter
+
+import pytest
 
 from staycast.plans.archive import publish_weather_archive
-from staycast.plans.deliveries import audit_sink, recover_rejected_readings
+from staycast.plans.deliveries import audit_sink, recover_rejected_readings, sink_differences
 from staycast.plans.forecasts import batch_forecasts, retry_unmatched_readings
 from staycast.sources.records import Folder
 from staycast.sources.table import Table
-from tests.support import START, deliver, record, write_tables
+from tests import brute_force
+from tests.support import START, deliver, record, recorded_stages, recorded_writes, setting, write_tables
 
 # A reading in the cell ezs42.
 READING = {"lat": 42.6, "lng": -5.6}
@@ -32,6 +37,41 @@ def test_an_audit_tells_lost_repeated_and_wrong_from_respelled(spark, tmp_path):
     }
 
 
+def test_an_audit_shuffles_and_stores_readings_and_hotels_but_not_their_pairs(spark):
+    value = """format_string('{"weather":{"n":%d},"hotel":{"id":%d},"precision":5}', id DIV 200, id % 200) AS value"""
+    due = spark.range(200 * 200, numPartitions=2).selectExpr("id", "'sender' AS key", value)
+    with recorded_stages(spark) as stages, recorded_writes() as writes:
+        found = sink_differences(due, due.filter("id % 2 = 0")).toArrow()
+    assert found["status"].to_pylist() == ["missing"] * (200 * 100)
+    assert 0 < sum(stage.shuffled_out for stage in stages) + sum(write.rows for write in writes) < 50 * 200
+
+
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_an_audit_counts_values_as_parsed_whatever_their_layout(spark, broadcast_threshold):
+    weather = ['{"n":1}', '{"n":1.0}', '{"n":1,"hotel":{}}', '{"n":1e400}', '{"n":', "null", '1,"more":2']
+    hotels = ['{"id":7,"a":"é"}', '{"a":"\\u00e9","id":7}', '{"id":1e400}', '{},"weather":{"n":1}', "{}", "{]"]
+    layouts = ['{"weather":W,"hotel":H,"precision":5}', '{"precision":5,"hotel":H,"weather":W}']
+    layouts += ['{"weather":W, "hotel":H,"precision":5e0} ', '{"weather":W,"hotel":H}']
+    values = [layout.replace("W", w).replace("H", h) for layout in layouts for w in weather for h in hotels]
+    records = [(key, value) for key in (None, "", "a") for value in (*values, None, "", "[]")]
+    due, sent = (random.Random(seed).choices(records, k=600) for seed in (1, 2))
+    due, sent = due + [("b", values[0])] * 2, sent + [("b", values[len(values) // 4])]
+
+    def identity(key, value):
+        parsed = brute_force.parse_object(value)
+        return (key, value) if parsed is None else (key, "object", brute_force.canonical(parsed))
+
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_threshold),
+        setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "20"),
+    ):
+        rows = sink_differences(*(spark.createDataFrame(side, ["key", "value"]) for side in (due, sent))).collect()
+    due, sent = (Counter(identity(*each) for each in side) for side in (due, sent))
+    found = {identity(row.key, row.value): (row.expected, row.delivered) for row in rows}
+    assert len(found) == len(rows)
+    assert found == {each: (due[each], sent[each]) for each in due | sent if due[each] != sent[each]}
+
+
 def test_recovered_readings_are_delivered_once_as_the_feed_grows(spark, tmp_path):
     payloads = [READING, {"lat": 91, "note": "kept"}, READING, " { } ", "{oops", READING]
     weather = [record(number, payload, "sender") for number, payload in enumerate(payloads)]
