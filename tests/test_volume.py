@@ -7,7 +7,7 @@ import pytest
 
 from staycast.session import configure_for_weather
 from staycast.sources.records import Folder
-from staycast.streaming.enrichment import Enrichment, stream_forecast_records
+from staycast.streaming.enrichment import Enrichment, enrich_weather, stream_forecast_records
 from tests.support import record, write_tables
 
 HOTELS, READINGS, NOTE_BYTES = 100, 200, 500
@@ -44,3 +44,9 @@ def test_a_codec_that_the_session_has_chosen_is_kept(spark):
 def test_the_lean_stream_does_not_store_a_hotel_anew_for_each_reading(spark, town_dir, tmp_path):
     assert stream_forecast_records(spark.newSession(), town_dir, tmp_path).count() == HOTELS * READINGS
     assert_notes_are_not_stored_per_forecast(tmp_path)
+
+
+def test_the_enrichment_and_a_copy_of_its_result_stay_small_together(spark, town_dir, tmp_path):
+    enrich_weather(spark.newSession(), town_dir, tmp_path).write.parquet(f"{tmp_path}/result")
+    assert spark.read.parquet(f"{tmp_path}/result").count() == HOTELS * READINGS
+    assert_notes_are_not_stored_per_forecast(tmp_path)
