@@ -7,7 +7,7 @@ import pytest
 
 from staycast.session import configure_for_weather
 from staycast.sources.records import Folder
-from staycast.streaming.enrichment import Enrichment, enrich_weather, stream_forecast_records
+from staycast.streaming.enrichment import Enrichment, enrich_weather, stream_dedup_readings, stream_forecast_records
 from tests.support import record, write_tables
 
 HOTELS, READINGS, NOTE_BYTES = 100, 200, 500
@@ -50,3 +50,9 @@ def test_the_enrichment_and_a_copy_of_its_result_stay_small_together(spark, town
     enrich_weather(spark.newSession(), town_dir, tmp_path).write.parquet(f"{tmp_path}/result")
     assert spark.read.parquet(f"{tmp_path}/result").count() == HOTELS * READINGS
     assert_notes_are_not_stored_per_forecast(tmp_path)
+
+
+def test_the_deduplicated_stream_does_not_store_a_hotel_anew_for_each_reading(spark, town_dir, tmp_path):
+    counted = stream_dedup_readings(spark.newSession(), town_dir, tmp_path).collect()
+    assert [row.forecasts for row in counted] == [HOTELS] * READINGS
+    assert_notes_are_not_stored_per_forecast(tmp_path)
