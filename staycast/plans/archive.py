@@ -14,6 +14,7 @@ from staycast.operators.changes import latest
 from staycast.operators.decoding import decode_readings
 from staycast.operators.encoding import encode_json
 from staycast.operators.matching import TILE_LENGTH, HotelIndex
+from staycast.session import tasks_for
 from staycast.sources.archive import dated_readings, directory, locate, located_readings
 from staycast.sources.inputs import WEATHER_FIELDS, read_table, spread
 from staycast.sources.records import Folder
@@ -32,6 +33,9 @@ _BACKFILL_COLUMNS = [
     "weather_date",
 ]
 
+# Lots land on tasks at random, so a task needs many of them for its share to even out.
+_LOTS_PER_TASK = 256
+
 
 def store_matches(
     table: Table, readings: DataFrame, index: HotelIndex, columns: list[str], partitions: Sequence | None = None
@@ -84,6 +88,25 @@ def publish_weather_archive(spark: SparkSession, data_dir: str, out_dir: str | N
     return decode_readings(sink.read_snapshot(spark)).select("key", "value", *WEATHER_FIELDS)
 
 
+def _newest_readings(readings: DataFrame, tasks: int) -> DataFrame:
+    """The winner of each place and day, with the sum of its ``versions``.
+
+    Picking a winner sorts a task's rows, so they are dealt out first. A crowded place and day is
+    cut into pieces, whose winners meet in a second step.
+    """
+    keys, order = ["lat", "lng", "weather_date"], ["sent_at", "reading_id"]
+    versions = F.sum("versions").alias("versions")
+    pieces = readings.withColumn("piece", F.pmod(F.xxhash64("reading_id"), F.lit(tasks)))
+    thinned = latest(_dealt(pieces, [*keys, "piece"], tasks), [*keys, "piece", "lot"], order, versions)
+    winners = _dealt(thinned.drop("piece"), keys, tasks)
+    return latest(winners, [*keys, "lot"], order, versions).drop("lot")
+
+
+def _dealt(rows: DataFrame, keys: list[str], tasks: int) -> DataFrame:
+    """Shuffle by ``lot``, a number made of the keys. Spark would shuffle again for a grouping by doubles alone."""
+    return rows.withColumn("lot", F.pmod(F.xxhash64(*keys), F.lit(tasks * _LOTS_PER_TASK))).repartition(tasks, "lot")
+
+
 def merge_readings(table: Table, readings: DataFrame) -> None:
     """Merge a load of dated readings into a table of the current reading per place and day.
 
@@ -92,14 +115,11 @@ def merge_readings(table: Table, readings: DataFrame) -> None:
     """
 
     def combine(stored: DataFrame, loaded: DataFrame) -> DataFrame:
+        tasks = tasks_for(stored.unionByName(loaded))
         receipts = stored.filter(F.isnull("versions")).select("reading_id", "weather_date")
-        fresh = loaded.join(receipts, "reading_id", "left_anti")
-        current = latest(
-            stored.filter(F.isnotnull("versions")).unionByName(fresh),
-            ["lat", "lng", "weather_date"],
-            ["sent_at", "reading_id"],
-            F.sum("versions").alias("versions"),
-        )
+        counted = receipts.select("reading_id").repartition(tasks, "reading_id").hint("merge")
+        fresh = loaded.repartition(tasks, "reading_id").join(counted, "reading_id", "left_anti")
+        current = _newest_readings(stored.filter(F.isnotnull("versions")).unionByName(fresh), tasks)
         all_receipts = receipts.union(fresh.select(receipts.columns))
         return current.select(loaded.columns).unionByName(all_receipts, allowMissingColumns=True)
 

@@ -5,10 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from staycast.plans.archive import current_readings, merge_readings
 from staycast.session import configure_for_weather
 from staycast.sources.records import Folder
+from staycast.sources.table import Table
 from staycast.streaming.enrichment import Enrichment, enrich_weather, stream_dedup_readings, stream_forecast_records
-from tests.support import record, write_tables
+from tests.support import record, recorded_stages, setting, write_tables
 
 HOTELS, READINGS, NOTE_BYTES = 100, 200, 500
 
@@ -56,3 +58,18 @@ def test_the_deduplicated_stream_does_not_store_a_hotel_anew_for_each_reading(sp
     counted = stream_dedup_readings(spark.newSession(), town_dir, tmp_path).collect()
     assert [row.forecasts for row in counted] == [HOTELS] * READINGS
     assert_notes_are_not_stored_per_forecast(tmp_path)
+
+
+def test_a_merge_gets_tasks_in_proportion_to_its_readings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("staycast.session.ROWS_PER_TASK", 100)
+    readings = spark.range(3000, numPartitions=1).selectExpr(
+        *("id AS reading_id", "IF(id % 3 = 0, 0D, id / 100D) AS lat", "IF(id % 2 = 0, 0D, DOUBLE('-0')) AS lng"),
+        *("DATE'2023-06-01' AS weather_date", "1D AS avg_tmpr_f", "2D AS avg_tmpr_c", "TIMESTAMP(-id) AS sent_at"),
+    )
+    table = Table(spark, tmp_path, partition_by="weather_date")
+    with setting(spark, "spark.sql.shuffle.partitions", "1"), recorded_stages(spark) as stages:
+        merge_readings(table, readings)
+    shares = [stage.shuffled_in / stage.tasks for stage in stages if stage.shuffled_in and stage.shuffled_out]
+    assert shares and max(shares) <= 200
+    current = current_readings(table).collect()
+    assert {row.reading_id: row.versions for row in current} == {0: 1000} | {n: 1 for n in range(3000) if n % 3}
