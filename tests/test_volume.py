@@ -4,7 +4,9 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from staycast.operators.matching import HotelIndex
 from staycast.plans.archive import current_readings, merge_readings
 from staycast.session import configure_for_weather
 from staycast.sources.records import Folder
@@ -73,3 +75,13 @@ def test_a_merge_gets_tasks_in_proportion_to_its_readings(spark, tmp_path, monke
     assert shares and max(shares) <= 200
     current = current_readings(table).collect()
     assert {row.reading_id: row.versions for row in current} == {0: 1000} | {n: 1 for n in range(3000) if n % 3}
+
+
+def test_a_large_match_gets_tasks_in_proportion_to_its_output(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr("staycast.operators.joins._OUTPUT_PER_TASK", 1000)
+    cell = "IF(id % 3 = 0, 'ezs42', format_string('u%04d', id % 100))"
+    index = HotelIndex.of(spark.range(300).selectExpr("id AS hotel_id", f"{cell} AS hotel_geohash"))
+    matches = index.match(spark.range(3000).selectExpr("id", f"{cell} AS geohash"))
+    sizes = [row["count"] for row in matches.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 * 100 + 2000 * 2
+    assert max(sizes) <= 4000
