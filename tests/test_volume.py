@@ -12,7 +12,7 @@ from staycast.session import configure_for_weather
 from staycast.sources.records import Folder
 from staycast.sources.table import Table
 from staycast.streaming.enrichment import Enrichment, enrich_weather, stream_dedup_readings, stream_forecast_records
-from tests.support import record, recorded_stages, setting, write_tables
+from tests.support import deliver, record, recorded_stages, setting, table_rows, write_tables
 
 HOTELS, READINGS, NOTE_BYTES = 100, 200, 500
 
@@ -85,3 +85,13 @@ def test_a_large_match_gets_tasks_in_proportion_to_its_output(spark, no_broadcas
     sizes = [row["count"] for row in matches.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1000 * 100 + 2000 * 2
     assert max(sizes) <= 4000
+
+
+def test_resumed_runs_do_not_store_a_hotel_anew_for_each_reading(spark, town_dir, tmp_path):
+    data_dir = write_tables(tmp_path / "in", hotel_records=table_rows(town_dir, "hotel_records"))
+    weather = table_rows(town_dir, "weather_records")
+    for arrivals in (weather[::2], weather[1::2]):
+        deliver(data_dir, "weather_records", arrivals)
+        forecasts = enrich_weather(spark.newSession(), data_dir, tmp_path / "out")
+    assert forecasts.count() == HOTELS * READINGS
+    assert_notes_are_not_stored_per_forecast(tmp_path / "out")
