@@ -95,3 +95,11 @@ def test_resumed_runs_do_not_store_a_hotel_anew_for_each_reading(spark, town_dir
         forecasts = enrich_weather(spark.newSession(), data_dir, tmp_path / "out")
     assert forecasts.count() == HOTELS * READINGS
     assert_notes_are_not_stored_per_forecast(tmp_path / "out")
+
+
+def test_a_delivery_that_one_task_wrote_is_read_by_several(spark, tmp_path):
+    feed = Folder(str(tmp_path))
+    feed.append(spark.range(400_000, numPartitions=1).selectExpr("id AS record_id", "md5(STRING(id)) AS value"))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1m"):
+        tasks = feed.read_snapshot(spark).groupBy(F.spark_partition_id()).count().collect()
+    assert [row["count"] for row in tasks] == [100_000] * 4
