@@ -1,18 +1,20 @@
 """The bytes that forecasts take, and the rows that one task is given. All rows are made up."""
 
 import random
+from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from staycast.operators.matching import HotelIndex
-from staycast.plans.archive import current_readings, merge_readings
+from staycast.plans.archive import backfill_archive_matches, current_readings, merge_readings
 from staycast.session import configure_for_weather
 from staycast.sources.records import Folder
 from staycast.sources.table import Table
 from staycast.streaming.enrichment import Enrichment, enrich_weather, stream_dedup_readings, stream_forecast_records
-from tests.support import deliver, record, recorded_stages, setting, table_rows, write_tables
+from tests.support import START, deliver, record, recorded_stages, setting, table_rows, write_tables
 
 HOTELS, READINGS, NOTE_BYTES = 100, 200, 500
 
@@ -103,3 +105,16 @@ def test_a_delivery_that_one_task_wrote_is_read_by_several(spark, tmp_path):
     with setting(spark, "spark.sql.files.maxPartitionBytes", "1m"):
         tasks = feed.read_snapshot(spark).groupBy(F.spark_partition_id()).count().collect()
     assert [row["count"] for row in tasks] == [100_000] * 4
+
+
+def test_a_backfill_task_has_a_bounded_number_of_matches_to_sort(spark, tmp_path, no_broadcasts, monkeypatch):
+    monkeypatch.setattr("staycast.operators.joins._OUTPUT_PER_TASK", 500)
+    hotels = [{"hotel_id": n, "geohash": "ezs42"} for n in range(20)]
+    place = {"lat": 42.6, "lng": -5.6, "sent_at": START}
+    readings = [place | {"reading_id": n, "wthr_date": f"2023-06-0{1 + n % 2}"} for n in range(2000)]
+    data_dir = write_tables(tmp_path / "in", hotels=hotels, weather_readings=readings)
+    assert backfill_archive_matches(spark, data_dir, tmp_path).count() == 20 * 2000
+    by_task = Counter()
+    for file in (tmp_path / "archive_matches").rglob("*.parquet"):
+        by_task[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+    assert max(by_task.values()) <= 2000
