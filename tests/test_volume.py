@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from staycast.operators.matching import HotelIndex
 from staycast.plans.archive import backfill_archive_matches, current_readings, merge_readings
+from staycast.plans.forecasts import batch_forecasts
 from staycast.session import configure_for_weather
 from staycast.sources.records import Folder
 from staycast.sources.table import Table
@@ -118,3 +119,15 @@ def test_a_backfill_task_has_a_bounded_number_of_matches_to_sort(spark, tmp_path
     for file in (tmp_path / "archive_matches").rglob("*.parquet"):
         by_task[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
     assert max(by_task.values()) <= 2000
+
+
+def test_stored_batch_forecasts_do_not_hold_a_hotel_anew_for_each_reading(spark, town_dir, tmp_path):
+    batch_forecasts(spark.newSession(), town_dir).write.parquet(f"{tmp_path}/result")
+    assert spark.read.parquet(f"{tmp_path}/result").count() == HOTELS * READINGS
+    assert_notes_are_not_stored_per_forecast(tmp_path)
+
+
+def test_a_table_bounds_the_rows_of_its_files(spark, tmp_path):
+    rows = spark.range(600, numPartitions=1).selectExpr("id", "id % 2 AS part")
+    Table(spark, tmp_path, partition_by="part", rows_per_file=100).replace(rows, clustered=True)
+    assert [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")] == [100] * 6
