@@ -29,6 +29,16 @@ def town_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("town"), hotel_records=hotels, weather_records=weather)
 
 
+@pytest.fixture
+def snappy_session(spark):
+    """A session that has chosen Snappy, and in which no index is small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    return session
+
+
 def assert_notes_are_not_stored_per_forecast(folder):
     stored = sum(file.stat().st_size for file in Path(folder).rglob("*.parquet"))
     assert 0 < stored < HOTELS * READINGS * NOTE_BYTES / 2
@@ -131,3 +141,16 @@ def test_a_table_bounds_the_rows_of_its_files(spark, tmp_path):
     rows = spark.range(600, numPartitions=1).selectExpr("id", "id % 2 AS part")
     Table(spark, tmp_path, partition_by="part", rows_per_file=100).replace(rows, clustered=True)
     assert [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")] == [100] * 6
+
+
+def test_the_lean_stream_stays_small_in_a_snappy_session(snappy_session, town_dir, tmp_path):
+    stream_forecast_records(snappy_session, town_dir, tmp_path).write.parquet(f"{tmp_path}/result")
+    assert snappy_session.read.parquet(f"{tmp_path}/result").distinct().count() == HOTELS * READINGS
+    assert_notes_are_not_stored_per_forecast(tmp_path)
+
+
+@pytest.mark.parametrize(("options", "codec"), [({}, "ZSTD"), ({"compression": "gzip"}, "GZIP")])
+def test_a_folder_takes_its_codec_from_its_options_alone(snappy_session, tmp_path, options, codec):
+    Folder(str(tmp_path), options=options).append(snappy_session.range(1, numPartitions=1).toDF("record_id"))
+    (file,) = tmp_path.rglob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == codec
