@@ -154,3 +154,9 @@ def test_a_folder_takes_its_codec_from_its_options_alone(snappy_session, tmp_pat
     Folder(str(tmp_path), options=options).append(snappy_session.range(1, numPartitions=1).toDF("record_id"))
     (file,) = tmp_path.rglob("*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == codec
+
+
+def test_the_enrichment_stays_small_in_a_snappy_session(snappy_session, town_dir, tmp_path):
+    enrich_weather(snappy_session, town_dir, tmp_path).write.parquet(f"{tmp_path}/result")
+    assert snappy_session.read.parquet(f"{tmp_path}/result").distinct().count() == HOTELS * READINGS
+    assert_notes_are_not_stored_per_forecast(tmp_path)
