@@ -14,7 +14,14 @@ from staycast.plans.forecasts import batch_forecasts
 from staycast.session import configure_for_weather
 from staycast.sources.records import Folder
 from staycast.sources.table import Table
-from staycast.streaming.enrichment import Enrichment, enrich_weather, stream_dedup_readings, stream_forecast_records
+from staycast.streaming.batches import Progress
+from staycast.streaming.enrichment import (
+    Enrichment,
+    drop_repeats,
+    enrich_weather,
+    stream_dedup_readings,
+    stream_forecast_records,
+)
 from tests.support import START, deliver, record, recorded_stages, setting, table_rows, write_tables
 
 HOTELS, READINGS, NOTE_BYTES = 100, 200, 500
@@ -160,3 +167,18 @@ def test_the_enrichment_stays_small_in_a_snappy_session(snappy_session, town_dir
     enrich_weather(snappy_session, town_dir, tmp_path).write.parquet(f"{tmp_path}/result")
     assert snappy_session.read.parquet(f"{tmp_path}/result").distinct().count() == HOTELS * READINGS
     assert_notes_are_not_stored_per_forecast(tmp_path)
+
+
+def test_repeats_are_dropped_by_one_shuffle_without_digests_even_after_a_restart_with_more_tasks(spark, tmp_path):
+    source, sink = Folder(f"{tmp_path}/weather_records.parquet"), Folder(f"{tmp_path}/sink")
+    progress = Progress(f"{tmp_path}/progress")
+    for tasks, numbers in (("3", range(50)), ("5", range(100))):
+        deliver(tmp_path, "weather_records", [record(n, {"n": n % 70}) for n in numbers])
+        with setting(spark, "spark.sql.shuffle.partitions", tasks):
+            distinct = drop_repeats(source.read_record_stream(spark).drop("headers"), progress.state_partitions(spark))
+            stream = progress.start(sink.write_record_stream(distinct))
+            stream.awaitTermination()
+        _, shuffled = stream._jsq.explainInternal(False).split("Exchange")
+        assert "digest#" not in shuffled
+    delivered = [row.value for row in sink.read_snapshot(spark).collect()]
+    assert sorted(delivered) == sorted(f'{{"n": {n}}}' for n in range(70))
