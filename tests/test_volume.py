@@ -22,7 +22,7 @@ from staycast.streaming.enrichment import (
     stream_dedup_readings,
     stream_forecast_records,
 )
-from tests.support import START, deliver, record, recorded_stages, setting, table_rows, write_tables
+from tests.support import START, deliver, record, recorded_stages, recorded_writes, setting, table_rows, write_tables
 
 HOTELS, READINGS, NOTE_BYTES = 100, 200, 500
 
@@ -182,3 +182,13 @@ def test_repeats_are_dropped_by_one_shuffle_without_digests_even_after_a_restart
         assert "digest#" not in shuffled
     delivered = [row.value for row in sink.read_snapshot(spark).collect()]
     assert sorted(delivered) == sorted(f'{{"n": {n}}}' for n in range(70))
+
+
+def test_a_resumed_run_stores_the_index_by_tile_only_if_records_have_arrived(snappy_session, town_dir, tmp_path):
+    data_dir = write_tables(tmp_path / "in", hotel_records=table_rows(town_dir, "hotel_records"))
+    deliver(data_dir, "weather_records", table_rows(town_dir, "weather_records"))
+    for has_arrivals in (True, False):
+        with recorded_writes() as writes:
+            assert enrich_weather(snappy_session, data_dir, tmp_path / "out").count() == HOTELS * READINGS
+        assert any("AS tile#" in write.plan for write in writes) == has_arrivals
+    assert_notes_are_not_stored_per_forecast(tmp_path / "out")
