@@ -192,3 +192,13 @@ def test_a_resumed_run_stores_the_index_by_tile_only_if_records_have_arrived(sna
             assert enrich_weather(snappy_session, data_dir, tmp_path / "out").count() == HOTELS * READINGS
         assert any("AS tile#" in write.plan for write in writes) == has_arrivals
     assert_notes_are_not_stored_per_forecast(tmp_path / "out")
+
+
+def test_a_backfill_task_has_fewer_matches_to_sort_if_names_are_long(spark, tmp_path, no_broadcasts, monkeypatch):
+    monkeypatch.setattr("staycast.operators.joins._OUTPUT_PER_TASK", 5000)
+    hotels = [{"hotel_id": n, "geohash": "ezs42", "name": "x" * 4000} for n in range(5)]
+    place = {"lat": 42.6, "lng": -5.6, "wthr_date": "2023-06-01", "sent_at": START}
+    readings = [place | {"reading_id": n} for n in range(2000)]
+    data_dir = write_tables(tmp_path / "in", hotels=hotels, weather_readings=readings)
+    assert backfill_archive_matches(spark, data_dir, tmp_path).count() == 5 * 2000
+    assert max(pq.read_metadata(file).num_rows for file in (tmp_path / "archive_matches").rglob("*.parquet")) <= 750
