@@ -202,3 +202,9 @@ def test_a_backfill_task_has_fewer_matches_to_sort_if_names_are_long(spark, tmp_
     data_dir = write_tables(tmp_path / "in", hotels=hotels, weather_readings=readings)
     assert backfill_archive_matches(spark, data_dir, tmp_path).count() == 5 * 2000
     assert max(pq.read_metadata(file).num_rows for file in (tmp_path / "archive_matches").rglob("*.parquet")) <= 750
+
+
+def test_batch_forecasts_stay_small_in_a_snappy_session(snappy_session, town_dir, tmp_path):
+    batch_forecasts(snappy_session, town_dir).write.parquet(f"{tmp_path}/result")
+    assert snappy_session.read.parquet(f"{tmp_path}/result").distinct().count() == HOTELS * READINGS
+    assert_notes_are_not_stored_per_forecast(tmp_path)
